@@ -40,7 +40,7 @@ def utc_hour(instant: str) -> Column:
 
 
 def hour_bit(instant: str) -> Column:
-    """One bit for the UTC hour; ``bit_count(bit_or(...))`` then counts distinct hours in one pass."""
+    """One bit for the UTC hour; ``bit_count(bit_or(...))`` then counts distinct hours."""
     return F.call_function("shiftleft", F.lit(1), utc_hour(instant))
 
 

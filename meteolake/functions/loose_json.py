@@ -14,15 +14,14 @@ def document(text: str) -> str:
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first of two array elements makes trailing content an error. Bare NaN is a number.
     """
-    elements = (
-        f"from_json(concat('[', {text}, ',0]'), 'array<variant>', map('allowSingleQuotes', 'false'))"
-    )
+    strict = "map('allowSingleQuotes', 'false')"
+    parsed = f"from_json(concat('[', {text}, ',0]'), 'array<variant>', {strict})"
     is_object = "size(parts) = 2 AND startswith(schema_of_variant(parts[0]), 'OBJECT')"
-    return f"transform(array({elements}), parts -> CASE WHEN {is_object} THEN parts[0] END)[0]"
+    return f"transform(array({parsed}), parts -> CASE WHEN {is_object} THEN parts[0] END)[0]"
 
 
 def scalar(variant: str, path: str, kind: DataType) -> str:
-    """The value at ``path`` if JSON gives it the right type: neither "75" nor 75.0 is an integer."""
+    """The value at ``path`` if it has the right JSON type: neither "75" nor 75.0 is an integer."""
     found = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
     if isinstance(kind, StringType):
         fits = f"{found} = 'STRING'"
@@ -30,7 +29,7 @@ def scalar(variant: str, path: str, kind: DataType) -> str:
         fits = f"{found} NOT IN ('STRING', 'BOOLEAN')"
     else:
         fits = f"{found} = 'BIGINT'"
-    return f"CASE WHEN {fits} THEN try_variant_get({variant}, '{path}', '{kind.simpleString()}') END"
+    return f"IF({fits}, try_variant_get({variant}, '{path}', '{kind.simpleString()}'), NULL)"
 
 
 def elements(variant: str, path: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meteolake.functions.clock import DAY, MINUTE, elapsed
+
 # The closed range in which each measure can be true on Earth.
 PLAUSIBLE = {
     "temperature": (-60, 60),
@@ -35,15 +37,22 @@ def is_plausible(measure: str, value: str | None = None) -> Column:
     return F.expr(f"{value or measure} >= {low} AND {value or measure} <= {high}")
 
 
+def has_plausible_clock() -> Column:
+    """Whether ``timestamp`` lies from 30 days before ``ingested_at`` to five minutes after it."""
+    return elapsed("ingested_at", "timestamp").between(-30 * DAY, 5 * MINUTE)
+
+
 def display_round(value: str) -> Column:
     """Round to two places as a database rounds a double that is cast to ``numeric``.
 
     The double is first read as a decimal of 15 significant digits, so 2.675 gives 2.68 although
     its binary value is slightly lower. Halves go away from zero; non-finite values give null.
     """
+    # Going through text is slow, and it only matters close to a half.
+    far_from_half = f"abs({value}) < 1e6 AND abs({value} * 100 - rint({value} * 100)) < 0.499"
     digits = f"format_string('%.14e', {value})"
     return F.expr(
-        f"CASE WHEN abs({value}) < 0.001 THEN 0D "
+        f"CASE WHEN {far_from_half} THEN rint({value} * 100) / 100 + 0D "
         f"WHEN abs({value}) < 1e15 THEN double(round(CAST({digits} AS DECIMAL(38, 20)), 2)) "
         f"WHEN {_finite(value)} THEN double({digits}) END"
     )

@@ -69,7 +69,8 @@ def _solve_across_tasks(observations: DataFrame) -> DataFrame:
     hours = observations.groupBy(*_HOUR).agg(
         F.expr("count(*) AS peers"), F.expr("avg(temperature) AS mean")
     )
-    shared = materialize(Lookup.stored(hours.where("peers > 1"), _HOUR).join(observations), "shared")
+    shared_hours = Lookup.stored(hours.where("peers > 1"), _HOUR)
+    shared = materialize(shared_hours.join(observations), "shared")
     links = shared.select(*_SENSOR, "hour")
     state = (
         shared.groupBy(*_SENSOR)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.clock import utc_date
@@ -20,33 +22,39 @@ from meteolake.workspace import materialize, materialize_measured
 
 _DEVIATIONS = 3
 
-# SQL has no local variables; the last lambda of an aggregate gives its result a name.
-_ONE_PASS = f"""
-    aggregate(state.kept, 0D, (sum, t) -> sum + t, total ->
-    aggregate(state.kept, 0D, (sum, t) -> sum + pow(t - total / size(state.kept), 2), squares ->
-    filter(state.kept, t -> abs(t - total / size(state.kept))
-                            <= {_DEVIATIONS} * sqrt(squares / greatest(size(state.kept) - 1, 1)))))"""
 
-# A pass discards something or is the last, so one step per value is always enough.
-_ALL_PASSES = f"""
-    aggregate(
-        temperatures,
-        named_struct('kept', temperatures, 'before', 0),
-        (state, step) -> IF(size(state.kept) = state.before, state,
-                            named_struct('kept', {_ONE_PASS}, 'before', size(state.kept))),
-        state -> state.kept)"""
+def _survivors(temperatures: Column) -> Column:
+    """The values of an array that outlast every pass."""
+
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    @F.arrow_udf("array<double>")
+    def clip(groups: pa.Array) -> pa.Array:
+        values = groups.flatten().to_numpy()
+        group = np.repeat(np.arange(len(groups)), groups.value_lengths())
+        while True:
+            size = np.bincount(group)
+            squares = (values - (np.bincount(group, values) / size)[group]) ** 2
+            limit = _DEVIATIONS**2 * np.bincount(group, squares)
+            outlier = squares * (size - 1)[group] > limit[group]
+            if not outlier.any():
+                return pa.ListArray.from_arrays(np.append(0, size.cumsum()), values)
+            values, group = values[~outlier], group[~outlier]
+
+    return clip(temperatures)
 
 
 def _clip_in_place(rows: DataFrame) -> DataFrame:
-    """For groups that fit a task: one shuffle, after which all passes run on an array."""
-    groups = rows.groupBy(*DAILY_KEY).agg(F.expr("collect_list(temperature) AS temperatures"))
-    return groups.selectExpr("*", f"{_ALL_PASSES} AS kept").selectExpr(
-        *DAILY_KEY,
-        "bigint(size(kept)) AS kept_count",
-        "bigint(size(temperatures) - size(kept)) AS dropped_count",
-        "aggregate(kept, 0D, (sum, t) -> sum + t) / size(kept) AS avg_temperature",
-        "array_min(kept) AS min_temperature",
-        "array_max(kept) AS max_temperature",
+    """For groups that fit a task: one shuffle, after which all passes run in memory."""
+    groups = rows.groupBy(*DAILY_KEY).agg(
+        F.expr("count(*) AS size"), _survivors(F.collect_list("temperature")).alias("kept")
+    )
+    kept = groups.selectExpr(*DAILY_KEY, "size", "explode(kept) AS temperature")
+    return kept.groupBy(*DAILY_KEY).agg(
+        F.expr("count(*) AS kept_count"),
+        F.expr("max(size) - count(*) AS dropped_count"),
+        F.expr("avg(temperature) AS avg_temperature"),
+        F.expr("min(temperature) AS min_temperature"),
+        F.expr("max(temperature) AS max_temperature"),
     )
 
 

@@ -33,4 +33,5 @@ def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select(*OBSERVATION.names, minute)
     if minutes.agg(total_bytes(minutes)).first()[0] <= session.broadcast_bytes(stored.sparkSession):
         known = null_safe_join(known, F.broadcast(minutes), ["minute"], "left_semi")
-    return null_safe_join(candidates, known.drop("minute").distinct(), OBSERVATION.names, "left_anti")
+    known = known.drop("minute").distinct()
+    return null_safe_join(candidates, known, OBSERVATION.names, "left_anti")

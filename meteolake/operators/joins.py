@@ -95,7 +95,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     """
     sizes = rows.groupBy(*keys).count()
     too_large = sizes.where(f"count > {session.rows_per_task(rows.sparkSession)}").drop("count")
-    if too_large.isEmpty():
-        return rows, None
     crowded = Lookup.stored(too_large, keys)
+    if not crowded.size_bytes:
+        return rows, None
     return crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi")

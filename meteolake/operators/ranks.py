@@ -14,9 +14,9 @@ from meteolake.workspace import materialize
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, bucket: Column, ranks: Mapping[str, str]
 ) -> DataFrame:
-    """Per group, its size ``n`` and the values at given positions in ascending order, counted from 1.
+    """Per group, its size ``n`` and the values at given positions in ascending order.
 
-    ``ranks`` maps each output column to its position, as SQL over ``n``.
+    ``ranks`` maps each output column to its position, counted from 1, as SQL over ``n``.
     ``bucket`` is a function of ``value`` that never falls as it rises. A histogram over the buckets
     tells which of them hold the wanted positions, and only their distinct values are sorted.
     """
@@ -35,7 +35,7 @@ def values_at_ranks(
         .where(holds_a_rank)
     )
     last_position = f"_below + sum(count) OVER (PARTITION BY {group}, _bucket ORDER BY {value})"
-    picks = (f"min({value}) FILTER (WHERE _last >= {rank}) AS {name}" for name, rank in ranks.items())
+    picks = (f"min(IF(_last >= {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items())
     return (
         distinct.join(wanted, [*keys, "_bucket"])
         .selectExpr("*", f"{last_position} AS _last")

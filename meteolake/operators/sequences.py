@@ -27,7 +27,9 @@ def overlapping_days(points: DataFrame, look_back: int, look_ahead: int = 0) ->
     return copies.withColumn("is_own", F.col("chunk") == period_index("timestamp", DAY))
 
 
-def gaps(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, is_gap: Column) -> DataFrame:
+def gaps(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, is_gap: Column
+) -> DataFrame:
     """The rows for which ``is_gap`` is true, with the following row as the struct ``next``.
 
     Rows are unique in ``keys`` and ``order``, and ``chunk`` never falls as ``order`` rises.

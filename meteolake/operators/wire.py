@@ -66,6 +66,14 @@ def _field_by_field(variant: str, path: str, kind: DataType) -> str:
     return loose_json.scalar(variant, path, kind)
 
 
+def _with_fenced(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly column by way of a generator, below which no filter on it can be pushed.
+
+    A filter that sinks below a projection repeats the column's expression for every mention of it.
+    """
+    return rows.withColumn(name, F.expr(value)).withColumn(name, F.explode(F.array(name)))
+
+
 def parse(messages: DataFrame) -> DataFrame:
     """Add ``payload``, null unless ``value`` is a JSON object whose list is an array or absent."""
     typed = F.from_json(F.expr(_ENVELOPE_TEXT), _ENVELOPE, _ENVELOPE_OPTIONS)
@@ -77,12 +85,8 @@ def parse(messages: DataFrame) -> DataFrame:
                OR {loose_json.is_null_or_absent("_loose", "$.list")}
              THEN {_field_by_field("_loose", "$", PAYLOAD)}
         END"""
-    return (
-        messages.withColumn("_typed", typed)
-        .withColumn("_loose", F.expr(loose))
-        .withColumn("payload", F.expr(payload))
-        .drop("_typed", "_loose")
-    )
+    attempts = messages.withColumn("_typed", typed).withColumn("_loose", F.expr(loose))
+    return _with_fenced(attempts, "payload", payload).drop("_typed", "_loose")
 
 
 def decode(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
@@ -112,37 +116,30 @@ def decode(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
     ).withColumn("timestamp", event_time("timestamp_unix"))
 
 
-def _where_computed(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a column and keep the rows where it is not null, computing it only once.
-
-    A plain filter would be pushed below the parse and repeat it for every mention of the payload.
-    """
-    return rows.selectExpr("*", f"explode(filter(array({value}), v -> v IS NOT NULL)) AS {name}")
-
-
 def rejects(messages: DataFrame) -> DataFrame:
     """The messages that yield no reading, with a ``reason``: null, malformed or empty."""
     reason = """
         CASE WHEN coalesce(length(value), 0) = 0 THEN 'null'
              WHEN payload IS NULL THEN 'malformed'
              WHEN coalesce(array_size(payload.list), 0) = 0 THEN 'empty'
-        END"""
-    return _where_computed(parse(messages), "reason", reason).drop("payload")
+        END AS reason"""
+    return parse(messages).selectExpr(*messages.columns, reason).where("reason IS NOT NULL")
 
 
 def decode_flat(messages: DataFrame) -> DataFrame:
     """Readings from messages that have no list but carry a measure at the top level."""
     candidates = messages.where(~F.col("value").cast("string").rlike(_OPENS_WITH_LIST))
     has_measure = " OR ".join(loose_json.is_present("flat", f"$.{name}") for name in MEASURES)
-    flat = _where_computed(candidates, "flat", loose_json.document(MESSAGE_TEXT)).where(
+    flat = _with_fenced(candidates, "flat", loose_json.document(MESSAGE_TEXT)).where(
         f"NOT {loose_json.is_present('flat', '$.list')} AND ({has_measure})"
     )
     fields = {"timestamp": LONG, **SITE_COLUMNS, **MEASURE_COLUMNS, "city": STRING}
-    return flat.selectExpr(
-        "partition_id",
-        "msg_offset",
-        *(f"{loose_json.scalar('flat', f'$.{name}', kind)} AS {name}" for name, kind in fields.items()),
-    ).withColumn("timestamp", event_time("timestamp"))
+    typed = (
+        F.expr(loose_json.scalar("flat", f"$.{name}", kind)).alias(name)
+        for name, kind in fields.items()
+    )
+    recovered = flat.select("partition_id", "msg_offset", *typed)
+    return recovered.withColumn("timestamp", event_time("timestamp"))
 
 
 def encode(readings: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ WHERE date IS NOT NULL AND record_count > 0
 GROUP BY CUBE (city, month) HAVING count(*) > 0"""
 
 DAILY_ANOMALY_SQL = """
-WITH used AS (FROM daily_view WHERE date IS NOT NULL AND avg_temperature BETWEEN -60 AND 60)
+WITH used AS (FROM daily_view WHERE date IS NOT NULL AND abs(avg_temperature) <= 60)
 SELECT d.date, d.city, d.avg_temperature, count(b.date)::INT AS baseline_days,
        if(baseline_days >= 10, avg(b.avg_temperature), NULL) AS baseline_mean,
        if(baseline_days >= 10, stddev_samp(b.avg_temperature), NULL) AS baseline_stddev,

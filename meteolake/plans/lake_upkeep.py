@@ -5,19 +5,21 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
+import operator
 import uuid
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from meteolake.functions.clock import DAY, HOUR, MINUTE, elapsed, period_start, utc_date
+from meteolake.functions.clock import HOUR, period_start, utc_date
 from meteolake.functions.geo import on_globe
-from meteolake.functions.measures import finite_or_null, is_plausible
+from meteolake.functions.measures import finite_or_null, has_plausible_clock, is_plausible
 from meteolake.operators.boxes import BoxIndex, boxed_sql
 from meteolake.operators.copies import first_copies
-from meteolake.schemas import DATE, DOUBLE, LONG, READING, STRING, TIMESTAMP, layout
+from meteolake.schemas import DATE, DOUBLE, LONG, READING, SITE, STRING, TIMESTAMP, layout
 from meteolake.sources import files, tables
 from meteolake.sources.lake import Lake
 from meteolake.workspace import new_folder
@@ -120,11 +122,12 @@ def read_hourly_summaries(spark: SparkSession, summaries: str) -> DataFrame:
 def relabel(spark: SparkSession, lake: Lake, boxes: BoxIndex, target: str) -> DataFrame:
     """Write the lake with today's labels to ``target``; return the counts per old and new label."""
     lake.require_apart(spark, target)
-    labelled = boxes.label(lake.read(spark).withColumnRenamed("city", "old_city"))
-    labelled.select(*READING.names).write.parquet(target)
-    moves = labelled.groupBy("old_city", "city").count()
-    return moves.selectExpr(
-        "old_city", "city AS new_city", "old_city != city AS changed", "count AS reading_count"
+    readings = lake.read(spark)
+    boxes.label(readings).select(*READING.names).write.parquet(target)
+    positions = readings.groupBy(F.col("city").alias("old_city"), *SITE).count()
+    moves = boxes.label(positions).groupBy("old_city", F.col("city").alias("new_city"))
+    return moves.agg(F.expr("sum(count) AS reading_count")).selectExpr(
+        "old_city", "new_city", "old_city != new_city AS changed", "reading_count"
     )
 
 
@@ -140,7 +143,7 @@ def _rules() -> dict[str, Column]:
     """What a sound reading meets, in the order of reporting. A null result breaks the rule."""
     optional = ("feels_like", "humidity", "pressure")
     return {
-        "time": elapsed("ingested_at", "timestamp").between(-30 * DAY, 5 * MINUTE),
+        "time": has_plausible_clock(),
         "place": on_globe() & F.expr("latitude != 0 OR longitude != 0"),
         "temperature": is_plausible("temperature"),
         **{measure: F.isnull(measure) | is_plausible(measure) for measure in optional},
@@ -151,14 +154,16 @@ def validate(spark: SparkSession, lake: Lake, clean: str, quarantine: str) -> di
     """Split the lake into two new folders and return how many rows break each rule."""
     lake.require_apart(spark, clean, quarantine)
     files.require_apart(spark, clean, quarantine)
-    rules = _rules()
-    broken = (F.when(holds, None).otherwise(name) for name, holds in rules.items())
-    judged = lake.read(spark).withColumn("broken_rules", F.concat_ws(",", *broken))
-    judged.where("broken_rules = ''").drop("broken_rules").write.parquet(clean)
+    readings, rules = lake.read(spark), _rules()
+    is_clean = reduce(operator.and_, rules.values()).eqNullSafe(True)
+    readings.where(is_clean).write.parquet(clean)
+
+    broken = {name: ~holds.eqNullSafe(True) for name, holds in rules.items()}
+    names = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in broken.items()))
     counts = Observation()
-    per_rule = (f"count_if(find_in_set('{name}', broken_rules) > 0) AS `{name}`" for name in rules)
-    counted = judged.where("broken_rules != ''").observe(counts, *map(F.expr, per_rule))
-    counted.write.parquet(quarantine)
+    per_rule = (F.count_if(is_broken).alias(name) for name, is_broken in broken.items())
+    counted = readings.where(~is_clean).observe(counts, *per_rule)
+    counted.withColumn("broken_rules", names).write.parquet(quarantine)
     log.info("rows breaking each rule: %s", counts.get)
     return counts.get
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,11 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Each match starts where the last one ended, so a match never starts inside a string.
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+){_NUMBER}'
 _UP_TO_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+# The skeleton of most messages, which one match recognises much faster than blanking would.
+_USUAL_SKELETON = (
+    '{"coord":[0,0],"list":[{"dt":0,"main":{"temp":0,"feels_like":0,"humidity":0,"pressure":0}}]}'
+)
+_USUAL_MESSAGE = re.sub("[:,]", r"\g<0> ?", re.escape(_USUAL_SKELETON)).replace("0", _NUMBER)
 
 
 def quarantine_rejects(messages: DataFrame, path: str) -> DataFrame:
@@ -71,8 +77,10 @@ def field_census(messages: DataFrame) -> DataFrame:
     Values are blanked and equal skeletons counted first, so that only the few distinct shapes are
     walked in Python. Blanking never makes a malformed message well-formed, nor the reverse.
     """
-    without_numbers = F.regexp_replace(F.expr(wire.MESSAGE_TEXT), _UP_TO_NUMBER, "$1 0 ")
-    skeleton = F.coalesce(F.regexp_replace(without_numbers, _UP_TO_TEXT_VALUE, '$1""'), F.lit(""))
+    text = F.coalesce(F.expr(wire.MESSAGE_TEXT), F.lit(""))
+    without_numbers = F.regexp_replace(text, _UP_TO_NUMBER, "$1 0 ")
+    blanked = F.regexp_replace(without_numbers, _UP_TO_TEXT_VALUE, '$1""')
+    skeleton = F.when(text.rlike(rf"\A{_USUAL_MESSAGE}\z"), _USUAL_SKELETON).otherwise(blanked)
     shapes = messages.groupBy(skeleton.alias("skeleton")).agg(
         F.expr("count(*) AS message_count"),
         F.expr("min(received_at) AS first_seen"),

@@ -23,6 +23,7 @@ from meteolake.plans.batch_layer import BATCH_DAILY_STATS_SQL, daily_view
 from meteolake.schemas import DAILY, DAILY_KEY
 from meteolake.sources import tables
 from meteolake.sources.keyed_table import KeyedTable
+from meteolake.sources.lake import Lake
 from meteolake.workspace import materialize, materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,17 @@ def totals_view(path: str) -> KeyedTable:
     return KeyedTable(path, DAILY_TOTALS, DAILY_KEY, time_column="date", period="month")
 
 
+def start_from_lake(spark: SparkSession, lake: Lake, view: KeyedTable) -> None:
+    """Build a :func:`totals_view` of the lake, unless one is stored already."""
+    lake.require_apart(spark, view.path)
+    view.recover(spark)
+    stored = view.read(spark)
+    if stored.isEmpty():
+        view.replace_all(daily_totals(lake.read(spark)))
+    elif not stored.where("count_temperature IS NULL").isEmpty():
+        raise ValueError(f"{view.path} has rows without their sums and counts; name a new folder")
+
+
 def apply_messages(messages: DataFrame, boxes: BoxIndex, view: KeyedTable) -> DataFrame:
     """Add new readings to a :func:`totals_view`, without reading the lake; return their totals.
 
@@ -65,8 +77,7 @@ def backfill_view(readings: DataFrame, view: KeyedTable, first: date, last: date
         raise ValueError(f"the range from {first} to {last} is empty")
     start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(days=1)))
     in_range = readings.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    fresh = materialize(daily_stats(in_range), "backfill")
-    view.replace_where(fresh, F.col("date").between(first, last))
+    view.replace_where(daily_stats(in_range), F.col("date").between(first, last))
 
 
 def upsert_view(readings: DataFrame, view: KeyedTable) -> tuple[UpsertReport, DataFrame]:
@@ -122,7 +133,7 @@ def merge_layers(view: DataFrame, readings: DataFrame) -> DataFrame:
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a view of the lake, apply the topic to it and return the rows that this touched."""
     view = totals_view(new_folder(spark, "daily-view"))
-    view.replace_all(daily_totals(tables.read(spark, data_dir, "lake_readings")))
+    start_from_lake(spark, tables.lake(data_dir), view)
     boxes = BoxIndex(tables.read(spark, data_dir, "city_boxes"))
     additions = apply_messages(tables.topic(data_dir).read(spark), boxes, view)
     touched = additions.selectExpr(*DAILY_KEY, "record_count AS new_count")

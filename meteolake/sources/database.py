@@ -58,9 +58,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> Database:
         """The Derby library that ships with Spark, in memory. Only this process can see it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(
-                f"executors in other processes cannot reach an embedded database; set {_SETTING}.url"
-            )
+            raise ValueError(f"executors cannot reach an embedded database; set {_SETTING}.url")
         spark._jvm.java.lang.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
@@ -146,7 +144,8 @@ class Database:
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Scan a table over several connections, each taking a range of the column ``split_by``."""
         reader = spark.read.format("jdbc").options(**self._options(table))
-        low, high = self.first_row(spark, f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
+        bounds = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
+        low, high = self.first_row(spark, bounds)
         if low != high:
             reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.option("fetchsize", _ROWS_PER_ROUND_TRIP).load()

@@ -43,8 +43,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse an output that is, holds or lies inside the input it is computed from."""
-    first, second = sorted((qualified(spark, source) + "/", qualified(spark, target) + "/"), key=len)
-    if second.startswith(first):
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (source, target)), key=len)
+    if longer.startswith(shorter):
         raise ValueError(f"the output {target} overlaps the input {source}")
 
 

@@ -41,7 +41,7 @@ class Lake:
         return files.read_tree(spark, READING, *self.folders)
 
     def working_copy(self, spark: SparkSession, path: str) -> Lake:
-        """A lake that starts with this one's rows and takes appends at ``path``; no file is copied."""
+        """A lake with this one's rows that takes appends at ``path``; no file is copied."""
         self.require_apart(spark, path)
         files.make_folder(spark, path)
         return Lake(path, self.folders)

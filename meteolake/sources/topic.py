@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.operators.joins import Lookup
 from meteolake.schemas import MESSAGE
 from meteolake.sources import files
 
@@ -25,11 +26,13 @@ class _Subscription:
     """How a stream joins a topic.
 
     ``start`` only matters while there is no checkpoint. With ``tolerate_loss``, offsets that the
-    topic no longer has are passed over.
+    topic no longer has are passed over. ``max_per_batch`` counts offsets in Kafka and files in a
+    recording; what exceeds it waits for the next micro-batch.
     """
 
     start: str = "latest"
     tolerate_loss: bool = True
+    max_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in START_POLICIES:
@@ -52,7 +55,6 @@ class KafkaTopic(_Subscription):
 
     servers: str
     name: str
-    max_offsets_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream_options(self) -> dict[str, str]:
@@ -61,8 +63,8 @@ class KafkaTopic(_Subscription):
             "startingOffsets": self.start,
             "failOnDataLoss": str(not self.tolerate_loss).lower(),
         }
-        if self.max_offsets_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
+        if self.max_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
         return {"subscribe": self.name, **options, **self._connection()}
 
     def _connection(self) -> dict[str, str]:
@@ -91,7 +93,6 @@ class FolderTopic(_Subscription):
     """A topic recorded as Parquet: one file, or a folder to which files are added."""
 
     path: str
-    max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every recorded message."""
@@ -104,8 +105,8 @@ class FolderTopic(_Subscription):
         reader = spark.readStream.schema(MESSAGE).options(
             recursiveFileLookup=True, ignoreMissingFiles=self.tolerate_loss
         )
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
         # The file source takes a folder or a pattern, so the last name is made a pattern of one.
         messages = reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", self.path))
         skipped = self.skipped_offsets(spark, checkpoint)
@@ -138,8 +139,9 @@ class FolderTopic(_Subscription):
             f"monotonically_increasing_id() & {2**33 - 1} AS position",
             "CAST(value AS BINARY) AS value",
         )
+        ends = Lookup.stored(self._end_offsets(spark), ["partition_id"])
         self.record(
-            numbered.join(self._end_offsets(spark), "partition_id", "left").selectExpr(
+            ends.join(numbered, "left").selectExpr(
                 "*",
                 "coalesce(end_offset + 1, 0) + position AS msg_offset",
                 "current_timestamp() AS received_at",

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteolake.functions.cities import BUILT_IN_LABELS, built_in_city
 from meteolake.functions.clock import utc_hour
-from meteolake.functions.measures import is_finite, is_plausible
+from meteolake.functions.measures import finite_or_null, is_finite, is_plausible
 from meteolake.operators import wire
 from meteolake.operators.boxes import BUILT_IN_READINGS_SQL
 from meteolake.operators.joins import Lookup
@@ -42,6 +42,9 @@ ANOMALY = layout(
     baseline_stddev=DOUBLE,
 )
 
+# Every measure and sign that a rule can watch.
+_SLOTS = [(measure, sign) for measure in MEASURES for sign in (1, -1)]
+
 
 def _problem() -> Column:
     """Why a rule can never apply; null if it can."""
@@ -59,6 +62,11 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("problem", _problem()).where("problem IS NOT NULL")
 
 
+def severities() -> list[Column]:
+    """How bad a reading is for each measure and direction; null where it is not finite."""
+    return [finite_or_null(f"{sign}D * {measure}") for measure, sign in _SLOTS]
+
+
 class RuleBook:
     """The usable alert rules, filed by city. The others are reported in the log.
 
@@ -73,25 +81,24 @@ class RuleBook:
         everywhere = F.lit(list(BUILT_IN_LABELS))
         cities = F.when(F.isnull("city"), everywhere).otherwise(F.array("city"))
         usable = rules.where(_problem().isNull()).withColumn("city", F.explode(cities))
+        slots = " ".join(
+            f"WHEN metric = '{measure}' AND sign = {sign} THEN {slot}"
+            for slot, (measure, sign) in enumerate(_SLOTS)
+        )
         signed = usable.selectExpr(
             "city",
             "rule_id",
-            "metric",
             "IF(direction = 'above', 1, -1) AS sign",
+            f"CASE {slots} END AS slot",
             "sign * threshold AS opens_over",
             "least(sign * threshold, sign * nanvl(clear_at, NULL)) AS closes_at",
         )
-        self._by_city = Lookup.of(signed, ["city"])
-
-    def apply(self, decoded: DataFrame) -> DataFrame:
-        """Each reading with each rule of its city, its finite ``observed`` and ``severity``."""
-        branches = " ".join(f"WHEN '{measure}' THEN double({measure})" for measure in MEASURES)
-        observed = f"CASE metric {branches} END"
-        return (
-            self._by_city.join(decoded.withColumn("city", built_in_city()))
-            .selectExpr("*", f"{observed} AS observed", "sign * observed AS severity")
-            .where(is_finite("observed"))
-        )
+        self._by_city = Lookup.stored(signed, ["city"])
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Pair rows that have ``severities`` with their city's rules, and pick the ``severity``."""
+        paired = self._by_city.join(rows.withColumn("city", built_in_city()))
+        return paired.selectExpr("*", "severities[slot] AS severity")
 
 
 def start_threshold_alerts(
@@ -100,7 +107,9 @@ def start_threshold_alerts(
     """Append a row of ``ALERT`` for every reading and rule whose threshold it breaches."""
 
     def check(decoded: DataFrame, key: BatchKey) -> None:
-        BatchTable(path, ALERT).append(rules.apply(decoded).where("severity > opens_over"), key)
+        checked = rules.apply(decoded.withColumn("severities", F.array(*severities())))
+        breaches = checked.where("severity > opens_over")
+        BatchTable(path, ALERT).append(breaches.selectExpr("*", "sign * severity AS observed"), key)
 
     return run.for_each_batch(wire.decode(topic.stream(spark, run.checkpoint)), check)
 

@@ -10,30 +10,43 @@ values on to the next, and an episode is only final once it closed before that h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from meteolake.functions.clock import DAY, period_index
 from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
 from meteolake.operators.sequences import runs
-from meteolake.schemas import DOUBLE, INT, LONG, OBSERVATION, SITE, SITE_COLUMNS, TIMESTAMP, layout
+from meteolake.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LONG,
+    OBSERVATION,
+    SITE,
+    SITE_COLUMNS,
+    TIMESTAMP,
+    layout,
+)
 from meteolake.sources import files, tables
 from meteolake.sources.topic import Topic
 from meteolake.streaming import lateness
-from meteolake.streaming.alerts import RULE_CHECKS_SQL, RuleBook
+from meteolake.streaming.alerts import RULE_CHECKS_SQL, RuleBook, severities
 from meteolake.streaming.runs import BatchKey, BatchTable, Handover, Run
-from meteolake.workspace import materialize, materialize_measured, new_folder
+from meteolake.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 EPISODE = layout(
     rule_id=LONG, **SITE_COLUMNS, opened_at=TIMESTAMP, closed_at=TIMESTAMP, worst_value=DOUBLE
 )
 
 _SERIES = ("rule_id", "sign", *SITE)
-_CLEAR, _BETWEEN, _BREACH = range(3)
-_SIGNAL = layout(
-    rule_id=LONG, sign=INT, **SITE_COLUMNS, timestamp=TIMESTAMP, severity=DOUBLE, zone=INT
-)
+_TRACKED_EPISODE = StructType([*EPISODE, *layout(sign=INT, settled_severity=DOUBLE, final=BOOLEAN)])
 _NO_HORIZON = -(2**62)
 
 
@@ -42,63 +55,74 @@ class _EpisodeTracker:
 
     def __init__(self, run: Run, path: str, rules: RuleBook, disorder: int) -> None:
         self._run, self._path, self._rules, self._disorder = run, path, rules, disorder
-        self._handover = Handover(run, "unsettled", _SIGNAL)
+        self._readings = Handover(run, "readings", OBSERVATION)
+        self._episodes = Handover(run, "episodes", _TRACKED_EPISODE)
 
     def __call__(self, decoded: DataFrame, key: BatchKey) -> None:
-        spark = decoded.sparkSession
         readings, horizon = self._admit(decoded, key)
-        signals = self._signals(readings).unionByName(self._handover.receive(spark, key))
-        episodes = materialize(_episodes(signals, horizon), "episodes")
-
-        is_final = F.expr(f"coalesce(unix_micros(closed_at) < {horizon}, false)")
-        pending, table = episodes.where(~is_final), f"{self._path}/episodes"
-        pending.select(*EPISODE.names).write.mode("overwrite").parquet(f"{table}/pending")
-        BatchTable(f"{table}/final", EPISODE).append(episodes.where(is_final), key)
-
-        # One breach at its opening stands for all that an episode has seen before the horizon.
-        beginnings = pending.where("settled_severity IS NOT NULL").selectExpr(
-            *_SERIES, "opened_at AS timestamp", "settled_severity AS severity", f"{_BREACH} AS zone"
+        # One breach at its opening stands for all that an episode saw before the last horizon.
+        earlier = self._episodes.receive(decoded.sparkSession, key)
+        beginnings = earlier.where("NOT final AND settled_severity IS NOT NULL").selectExpr(
+            *_SERIES, "opened_at AS timestamp", "settled_severity AS severity", "true AS breach"
         )
-        recent = signals.where(f"unix_micros(timestamp) >= {horizon}")
-        self._handover.leave(beginnings.unionByName(recent), key)
+        signals = _signals(readings, self._rules).unionByName(beginnings)
+        episodes = self._episodes.leave(_episodes(signals, horizon), key)
+
+        pending = episodes.where("NOT final").select(*EPISODE.names)
+        pending.write.mode("overwrite").parquet(f"{self._path}/episodes/pending")
+        BatchTable(f"{self._path}/episodes/final", EPISODE).append(episodes.where("final"), key)
 
     def _admit(self, decoded: DataFrame, key: BatchKey) -> tuple[DataFrame, int]:
-        """The readings that can still count, and the new horizon in epoch microseconds."""
+        """All readings from the last horizon on, and the new horizon in epoch microseconds."""
         spark = decoded.sparkSession
         note = files.read_note(spark, self._horizon_note(key.batch_id - 1))
-        settled = horizon = note["micros"] if note else _NO_HORIZON
-        is_settled = f"unix_micros(timestamp) < {settled}"
-        summary = F.expr(f"array(unix_micros(max(received_at)), count_if({is_settled}))")
-        readings, (newest, stragglers) = materialize_measured(decoded, "readings", summary)
-        if stragglers:
+        horizon = note["micros"] if note else _NO_HORIZON
+        is_settled = F.unix_micros("timestamp") < horizon
+        recent = self._readings.receive(spark, key).where(~is_settled)
+        seen = Observation()
+        together = decoded.unionByName(recent, allowMissingColumns=True).observe(
+            seen,
+            F.expr(f"coalesce(unix_micros(max(received_at)), {_NO_HORIZON}) AS newest"),
+            F.count_if(is_settled).alias("stragglers"),
+        )
+        readings = self._readings.leave(together, key)
+        if stragglers := seen.get["stragglers"]:
+            log.warning("batch %d: %d readings came too far out of order", key.batch_id, stragglers)
             straggler_table(self._path).append(readings.where(is_settled), key)
-        if newest is not None:
-            horizon = max(settled, newest - lateness.MAX_DELAY - self._disorder)
+        horizon = max(horizon, seen.get["newest"] - lateness.MAX_DELAY - self._disorder)
         files.write_note(spark, self._horizon_note(key.batch_id), {"micros": horizon})
-        return readings.where(f"NOT {is_settled}"), horizon
+        return readings.where(~is_settled), horizon
 
     def _horizon_note(self, batch_id: int) -> str:
         return f"{self._run.checkpoint}/horizon/{batch_id % 2}.json"
 
-    def _signals(self, readings: DataFrame) -> DataFrame:
-        zone = f"""
-            CASE WHEN severity > opens_over THEN {_BREACH}
-                 WHEN severity > closes_at THEN {_BETWEEN}
-                 ELSE {_CLEAR} END AS zone"""
-        return self._rules.apply(readings).selectExpr(*_SERIES, "timestamp", "severity", zone)
+
+def _signals(readings: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per rule and site, each time's worst value if it is a ``breach`` or may close an episode.
+
+    A clear value after a clear one closes nothing. That rules out most pairs of reading and rule
+    before they are shuffled.
+    """
+    worst = F.array(*map(F.max, severities())).alias("severities")
+    that_day = Window.partitionBy(*SITE, period_index("timestamp", DAY)).orderBy("timestamp")
+    points = readings.groupBy(*SITE, "timestamp").agg(worst)
+    clears = "severity <= closes_at AND coalesce(previous[slot] > closes_at, true)"
+    return (
+        rules.apply(points.withColumn("previous", F.lag("severities").over(that_day)))
+        .where(f"severity > opens_over OR {clears}")
+        .selectExpr(*_SERIES, "timestamp", "severity", "severity > opens_over AS breach")
+    )
 
 
 def _episodes(signals: DataFrame, horizon: int) -> DataFrame:
     """The episodes in ``signals``, each with its ``settled_severity`` from before the horizon."""
-    settled_severity = f"IF(unix_micros(timestamp) < {horizon}, severity, NULL)"
-    deciding = (
-        signals.groupBy(*_SERIES, "timestamp")
-        .agg(F.expr("max(severity) AS severity"), F.expr("max(zone) AS zone"))
-        .where(f"zone != {_BETWEEN}")
-        .selectExpr("*", f"{settled_severity} AS settled_severity")
-    )
+    settled = f"IF(unix_micros(timestamp) < {horizon}, severity, NULL) AS settled_severity"
     breaches = runs(
-        deciding, _SERIES, "zone", F.expr(f"zone = {_BREACH}"), ["severity", "settled_severity"]
+        signals.selectExpr("*", settled),
+        _SERIES,
+        "breach",
+        keep=F.col("breach"),
+        peaks=["severity", "settled_severity"],
     )
     return breaches.selectExpr(
         *_SERIES,
@@ -106,6 +130,7 @@ def _episodes(signals: DataFrame, horizon: int) -> DataFrame:
         "next_at AS closed_at",
         "sign * severity AS worst_value",
         "settled_severity",
+        f"coalesce(unix_micros(next_at) < {horizon}, false) AS final",
     )
 
 

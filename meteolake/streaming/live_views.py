@@ -36,7 +36,7 @@ from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.topic import Topic
 from meteolake.streaming import lateness
 from meteolake.streaming.runs import BatchKey, Run
-from meteolake.workspace import materialize, new_folder
+from meteolake.workspace import new_folder
 
 _PANEL_STEP = 15 * MINUTE
 _SILENT_AFTER = 4 * HOUR
@@ -69,9 +69,8 @@ def start_deduplication(spark: SparkSession, topic: Topic, run: Run, path: str)
     table = distinct_table(path)
 
     def append_new(decoded: DataFrame, _: BatchKey) -> None:
-        arrivals = materialize(decoded.distinct(), "arrivals")
-        stored = table.read_folders(decoded.sparkSession, table.folders_of(arrivals))
-        table.append(absent_from(arrivals, stored))
+        arrivals, days = table.stage(decoded.distinct())
+        table.append(absent_from(arrivals, table.read_folders(decoded.sparkSession, days)))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     return run.for_each_batch(decoded.select(*OBSERVATION.names), append_new)
