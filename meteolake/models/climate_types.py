@@ -51,14 +51,15 @@ def climate_types(daily: DataFrame, types: int = 4) -> DataFrame:
     cities, (count, scales) = materialize_measured(
         profiles(daily), "profiles", F.expr(f"struct(count(*), array({spreads}))")
     )
-    if not count:
+    varying = sum(bool(deviation) for _, deviation in scales)
+    if not varying:
         return cities.withColumn("cluster", F.lit(0))
     standardised = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, scales, strict=True)
     ]
     points = cities.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _best_fit(points, types, count * sum(deviation > 0 for _, deviation in scales))
+    model = _best_fit(points, types, count * varying)
     centres = [(*centre, index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster = F.get(numbers, "prediction").alias("cluster")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless something is at ``path`` already."""
     system, location = resolve(spark, path)

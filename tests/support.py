@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meteolake import session
 from meteolake.sources import tables
 
 NAN = math.nan
@@ -24,6 +25,13 @@ INF = math.inf
 HANOI = (105.85, 21.03)
 START = datetime(2025, 6, 1, tzinfo=UTC)
 
+# Settings under which small input takes the routes that are meant for very large input.
+AT_SCALE = {
+    session.BROADCAST_BYTES: 0,
+    session.ROWS_PER_TASK: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def at(**offset: float) -> datetime:
     """An instant relative to 2025-06-01 00:00 UTC."""
@@ -75,11 +83,23 @@ def write_tables(folder: Path, **rows: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def table_rows(data_dir: str, table: str) -> list[dict[str, Any]]:
+    """The rows of one table of a data folder."""
+    return records(pq.read_table(tables.path(data_dir, table)))
+
+
+def is_finite(value: float | None) -> bool:
+    """Whether ``value`` is neither null, NaN nor infinite."""
+    return value is not None and math.isfinite(value)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in tables.SCHEMAS:
-            connection.read_parquet(tables.path(data_dir, name)).create_view(name)
+            # Loaded, as DuckDB would answer range filters from file statistics that omit NaN.
+            path = tables.path(data_dir, name)
+            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [path])
         return connection.sql(sql).to_arrow_table()
 
 
