@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from meteolake.cli.commands import COMMANDS
 from meteolake.session import build_session
+from meteolake.workspace import scratch_scope
 
 log = logging.getLogger("meteolake")
 
@@ -30,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.job(build_session(f"meteolake {args.command}"), args)
+        spark = build_session(f"meteolake {args.command}")
+        with scratch_scope(spark):
+            args.job(spark, args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

@@ -16,7 +16,9 @@ from meteolake.cli.options import (
     JDBC_LOGIN,
     LAKE,
     LIVE_TABLE,
+    OUT_OF_ORDER,
     OUTPUT,
+    PREVIEW,
     RESULT,
     RULES,
     SET_ASIDE,
@@ -28,17 +30,20 @@ from meteolake.cli.options import (
     optional,
     required,
 )
+from meteolake.functions.clock import MINUTE
 from meteolake.plans import (
     batch_layer,
     dashboard,
     lake_imports,
     lake_upkeep,
     messages,
+    repairs,
     serving_layer,
     view_upkeep,
 )
 from meteolake.plans.all_layers import Stores, run_all_layers
-from meteolake.schemas import ARCHIVED_READING
+from meteolake.schemas import ARCHIVED_READING, DAILY, LISTED_SITE
+from meteolake.sources import files
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DailyTable, LiveTable
 from meteolake.streaming import alerts, episodes, live_views, speed_layer
@@ -90,17 +95,22 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     speed_layer.start_file_archive(spark, *options.stream(args), args.output).awaitTermination()
 
 
-@command(LAKE, VIEW, optional("--zone", "time zone in which days begin", default="UTC"))
+@command(LAKE, VIEW, optional("--zone", "time zone in which days begin", default="UTC"), PREVIEW)
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Batch layer: recompute the daily view from the whole lake."""
-    batch_layer.recompute_view(spark, args.lake, batch_layer.daily_view(args.view), args.zone)
+    view = batch_layer.daily_view(args.view)
+    batch_layer.recompute_view(spark, args.lake, view, args.zone)
+    if args.preview:
+        view.read(spark).show(args.preview, truncate=False)
 
 
-@command(VIEW, DATABASE, DAILY_TABLE, SET_ASIDE)
+@command(VIEW, DATABASE, DAILY_TABLE, SET_ASIDE, PREVIEW)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Serving layer: replace the daily table's rows by the view's, and verify the load."""
     table = DailyTable(options.database(args), args.daily_table)
     serving_layer.refresh_daily_table(spark, args.view, table, args.set_aside)
+    if args.preview:
+        dashboard.spot_check(table.read(spark), args.preview).show(args.preview, truncate=False)
 
 
 @command(SUBSCRIPTION, LAKE, VIEW, DATABASE, LIVE_TABLE, DAILY_TABLE)
@@ -124,6 +134,12 @@ def rebuild_live(spark: SparkSession, args: Namespace) -> None:
     serving_layer.rebuild_live_table(spark, args.lake, table, args.set_aside)
 
 
+@command(required("--source", "folder of a daily view in any layout"), VIEW)
+def copy_view(spark: SparkSession, args: Namespace) -> None:
+    """Copy another job's daily view into the layout that backfill and upsert need."""
+    view_upkeep.copy_view(spark, args.source, batch_layer.daily_view(args.view))
+
+
 @command(
     LAKE,
     VIEW,
@@ -189,6 +205,13 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     lake_upkeep.validate(spark, args.lake, args.output, args.quarantine)
 
 
+@command(LAKE, required("--sites", "Parquet list of sensor sites"), BOXES, OUTPUT)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Write the lake with swapped coordinates, kelvins and placeholders mended."""
+    sites = files.read_tree(spark, LISTED_SITE, args.sites)
+    repairs.repair_lake(args.lake, sites, options.boxes(spark, args), args.output)
+
+
 @command(required("--archive", "folder of unlabelled measurements"), LAKE, BOXES)
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Append the archived readings that the lake lacks."""
@@ -222,10 +245,12 @@ def live_daily(spark: SparkSession, args: Namespace) -> None:
     live_views.start_daily_stats(spark, topic, run, args.output, boxes).awaitTermination()
 
 
-@command(STREAM, OUTPUT)
+@command(STREAM, OUTPUT, OUT_OF_ORDER)
 def live_panel(spark: SparkSession, args: Namespace) -> None:
     """Keep each city's temperature over the last hour, advancing every 15 minutes."""
-    live_views.start_sliding_panel(spark, *options.stream(args), args.output).awaitTermination()
+    topic, run = options.stream(args)
+    disorder = args.disorder * MINUTE
+    live_views.start_sliding_panel(spark, topic, run, args.output, disorder).awaitTermination()
 
 
 @command(STREAM, OUTPUT)
@@ -254,12 +279,13 @@ def live_alerts(spark: SparkSession, args: Namespace) -> None:
     alerts.start_threshold_alerts(spark, topic, run, args.output, rules).awaitTermination()
 
 
-@command(STREAM, RULES, OUTPUT)
+@command(STREAM, RULES, OUTPUT, OUT_OF_ORDER)
 def live_episodes(spark: SparkSession, args: Namespace) -> None:
     """Keep the episodes that open at a rule's threshold and close at its clearing level."""
     topic, run = options.stream(args)
-    rules = options.rules(spark, args)
-    episodes.start_alert_episodes(spark, topic, run, args.output, rules).awaitTermination()
+    rules, disorder = options.rules(spark, args), args.disorder * MINUTE
+    query = episodes.start_alert_episodes(spark, topic, run, args.output, rules, disorder)
+    query.awaitTermination()
 
 
 @command(STREAM, LAKE, OUTPUT)
@@ -273,7 +299,7 @@ def live_anomalies(spark: SparkSession, args: Namespace) -> None:
 @command(optional("query", "one SELECT over the two serving table names"), LAKE, VIEW, RESULT)
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a dashboard's SQL over the lake and the daily view."""
-    dashboard.register_tables(args.lake.read(spark), batch_layer.daily_view(args.view).read(spark))
+    dashboard.register_tables(args.lake.read(spark), files.read_tree(spark, DAILY, args.view))
     options.deliver(dashboard.run_dashboard_query(spark, args.query), args)
 
 

@@ -24,9 +24,12 @@ from meteolake.plans import (
     estimates,
     heat_maps,
     ingest_health,
+    label_audits,
     lake_imports,
     messages,
     positions,
+    repairs,
+    rule_backtest,
     sensor_health,
     series,
     view_upkeep,
@@ -42,12 +45,17 @@ REPORTS = {
         dashboard.reading_count,
         dashboard.reading_city_coverage,
         batch_layer.daily_stats_local_zone,
+        batch_layer.topic_daily_stats,
         view_upkeep.view_reconciliation,
         view_upkeep.merged_batch_speed_view,
         messages.decode_measurements,
         messages.flat_message_recovery,
         messages.payload_field_census,
         lake_imports.label_by_boxes,
+        label_audits.city_spelling_variants,
+        label_audits.box_list_audit,
+        repairs.reading_corrections,
+        rule_backtest.alert_rule_backtest,
         ingest_health.offset_gaps,
         ingest_health.ingest_stalls,
         ingest_health.replayed_batch_audit,

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake import session
 from meteolake.functions.clock import MINUTE, period_index
-from meteolake.operators.joins import null_safe_join, total_bytes
+from meteolake.operators.joins import Lookup
 from meteolake.schemas import OBSERVATION, READING
 
 
@@ -25,13 +24,16 @@ def first_copies(readings: DataFrame) -> DataFrame:
 def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates of which ``stored`` holds no copy. They should be cheap to read repeatedly.
 
-    ``stored`` is usually far larger. Only its rows from the candidates' minutes are shuffled, and
-    those only once per set of copies.
+    ``stored`` is usually far larger, so it is first cut down to the candidates' minutes.
     """
-    minute = period_index("timestamp", MINUTE).alias("minute")
-    minutes = candidates.select(minute).distinct()
-    known = stored.select(*OBSERVATION.names, minute)
-    if minutes.agg(total_bytes(minutes)).first()[0] <= session.broadcast_bytes(stored.sparkSession):
-        known = null_safe_join(known, F.broadcast(minutes), ["minute"], "left_semi")
-    known = known.drop("minute").distinct()
-    return null_safe_join(candidates, known, OBSERVATION.names, "left_anti")
+    # Structs are equal if their fields are, null ones too.
+    keys = {
+        "_minute": F.struct(period_index("timestamp", MINUTE).alias("index")),
+        "_observation": F.struct(*OBSERVATION.names),
+    }
+    keyed, known = candidates.withColumns(keys), stored.withColumns(keys)
+    minutes = Lookup.of(keyed.select("_minute").distinct(), ["_minute"])
+    if minutes.is_small:
+        known = minutes.join(known, "left_semi")
+    observations = Lookup.stored(known.select("_observation").distinct(), ["_observation"])
+    return observations.join(keyed, "left_anti").select(*candidates.columns)

@@ -65,10 +65,15 @@ class Lookup:
         stored, size = materialize_measured(rows, "lookup", total_bytes(rows))
         return cls(stored, tuple(keys), size)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are small enough to be broadcast."""
+        return self.size_bytes <= session.broadcast_bytes(self.rows.sparkSession)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to these rows; ``how`` is ``inner`` or one of the left joins."""
         spark = facts.sparkSession
-        if self.size_bytes <= session.broadcast_bytes(spark):
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
         shares = facts.groupBy(*self.keys).agg(
             F.expr(f"ceil(count(*) / {session.rows_per_task(spark)}) AS _ways")

@@ -2,7 +2,8 @@
 
 A window partitioned by site alone would give the busiest site's whole history to one task. These
 operators cut every series into chunks, work on the chunks in parallel, and then settle what
-crosses a chunk's edge from at most two rows per chunk.
+crosses a chunk's edge from at most two rows per chunk. A series has one point per timestamp and
+sensors send whole seconds, so a day's chunk stays under 100,000 points.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from meteolake.operators.daily import (
 from meteolake.operators.joins import null_safe_join
 from meteolake.plans.batch_layer import BATCH_DAILY_STATS_SQL, daily_view
 from meteolake.schemas import DAILY, DAILY_KEY
-from meteolake.sources import tables
+from meteolake.sources import files, tables
 from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.lake import Lake
 from meteolake.workspace import materialize, materialize_measured, new_folder
@@ -71,6 +71,12 @@ def apply_messages(messages: DataFrame, boxes: BoxIndex, view: KeyedTable) -> Da
     return additions
 
 
+def copy_view(spark: SparkSession, source: str, view: KeyedTable) -> None:
+    """Store a view of any folder layout in the one that can be updated a month at a time."""
+    files.require_apart(spark, source, view.path)
+    view.replace_all(files.read_tree(spark, DAILY, source))
+
+
 def backfill_view(readings: DataFrame, view: KeyedTable, first: date, last: date) -> None:
     """Recompute the UTC dates from ``first`` to ``last``, both included, and keep all others."""
     if last < first:
@@ -148,7 +154,7 @@ def scheduled_daily_backfill(
 ) -> DataFrame:
     """Backfill a range of dates in a copy of the folder's daily view and return the whole copy."""
     view = daily_view(new_folder(spark, "daily-view"))
-    view.replace_all(tables.read(spark, data_dir, "daily_view"))
+    copy_view(spark, tables.path(data_dir, "daily_view"), view)
     backfill_view(tables.read(spark, data_dir, "lake_readings"), view, first, last)
     return view.read(spark)
 

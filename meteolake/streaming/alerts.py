@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteolake.functions.cities import BUILT_IN_LABELS, built_in_city
 from meteolake.functions.clock import utc_hour
-from meteolake.functions.measures import finite_or_null, is_finite, is_plausible
+from meteolake.functions.measures import is_finite, is_plausible
 from meteolake.operators import wire
 from meteolake.operators.boxes import BUILT_IN_READINGS_SQL
 from meteolake.operators.joins import Lookup
+from meteolake.operators.rules import RULE_CHECKS_SQL, RuleBook, severities
 from meteolake.schemas import (
     DOUBLE,
     LONG,
-    MEASURES,
     ORIGIN_COLUMNS,
     SITE,
     SITE_COLUMNS,
@@ -30,8 +27,6 @@ from meteolake.sources.topic import Topic
 from meteolake.streaming.runs import BatchKey, BatchTable, Run
 from meteolake.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 ALERT = layout(rule_id=LONG, **ORIGIN_COLUMNS, city=STRING, timestamp=TIMESTAMP, observed=DOUBLE)
 ANOMALY = layout(
     **ORIGIN_COLUMNS,
@@ -42,64 +37,6 @@ ANOMALY = layout(
     baseline_stddev=DOUBLE,
 )
 
-# Every measure and sign that a rule can watch.
-_SLOTS = [(measure, sign) for measure in MEASURES for sign in (1, -1)]
-
-
-def _problem() -> Column:
-    """Why a rule can never apply; null if it can."""
-    requirements = {
-        "unknown city": F.isnull("city") | F.col("city").isin(*BUILT_IN_LABELS),
-        "unknown metric": F.col("metric").isin(*MEASURES),
-        "unknown direction": F.col("direction").isin("above", "below"),
-        "no finite threshold": is_finite("threshold"),
-    }
-    return F.coalesce(*(F.when(met, None).otherwise(text) for text, met in requirements.items()))
-
-
-def unusable_rules(rules: DataFrame) -> DataFrame:
-    """The rules that can never apply, each with its first ``problem``."""
-    return rules.withColumn("problem", _problem()).where("problem IS NOT NULL")
-
-
-def severities() -> list[Column]:
-    """How bad a reading is for each measure and direction; null where it is not finite."""
-    return [finite_or_null(f"{sign}D * {measure}") for measure, sign in _SLOTS]
-
-
-class RuleBook:
-    """The usable alert rules, filed by city. The others are reported in the log.
-
-    Limits and values are multiplied by a rule's ``sign``, -1 for "below", so that higher is always
-    worse and one comparison serves both directions.
-    """
-
-    def __init__(self, rules: DataFrame) -> None:
-        problems = unusable_rules(rules).groupBy("problem").agg(F.count("*"), F.min("rule_id"))
-        for problem, count, example in problems.collect():
-            log.warning("%s: %d alert rule(s) can never apply, first %d", problem, count, example)
-        everywhere = F.lit(list(BUILT_IN_LABELS))
-        cities = F.when(F.isnull("city"), everywhere).otherwise(F.array("city"))
-        usable = rules.where(_problem().isNull()).withColumn("city", F.explode(cities))
-        slots = " ".join(
-            f"WHEN metric = '{measure}' AND sign = {sign} THEN {slot}"
-            for slot, (measure, sign) in enumerate(_SLOTS)
-        )
-        signed = usable.selectExpr(
-            "city",
-            "rule_id",
-            "IF(direction = 'above', 1, -1) AS sign",
-            f"CASE {slots} END AS slot",
-            "sign * threshold AS opens_over",
-            "least(sign * threshold, sign * nanvl(clear_at, NULL)) AS closes_at",
-        )
-        self._by_city = Lookup.stored(signed, ["city"])
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Pair rows that have ``severities`` with their city's rules, and pick the ``severity``."""
-        paired = self._by_city.join(rows.withColumn("city", built_in_city()))
-        return paired.selectExpr("*", "severities[slot] AS severity")
-
 
 def start_threshold_alerts(
     spark: SparkSession, topic: Topic, run: Run, path: str, rules: RuleBook
@@ -168,19 +105,10 @@ def stream_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchTable(path, ANOMALY).read(spark)
 
 
-RULE_CHECKS_SQL = f"""{BUILT_IN_READINGS_SQL},
-checks AS (
-    SELECT r.*, rule_id, direction, threshold, clear_at,
-           CASE metric WHEN 'temperature' THEN temperature WHEN 'feels_like' THEN feels_like
-                       WHEN 'humidity' THEN humidity WHEN 'pressure' THEN pressure END AS observed
-    FROM readings r JOIN alert_rules a ON a.city IS NULL OR a.city = r.city
-    WHERE direction IN ('above', 'below') AND isfinite(threshold) AND isfinite(observed)
-)"""
-
 STREAM_THRESHOLD_ALERTS_SQL = f"""
-WITH {RULE_CHECKS_SQL}
+WITH {BUILT_IN_READINGS_SQL}, {RULE_CHECKS_SQL}
 SELECT rule_id, partition_id, msg_offset, item_index, city, "timestamp", observed
-FROM checks WHERE if(direction = 'above', observed > threshold, observed < threshold)"""
+FROM checks WHERE breach"""
 
 STREAM_HISTORY_ANOMALIES_SQL = f"""
 WITH {tables.LAKE_SQL}, {wire.MEASUREMENTS_SQL},

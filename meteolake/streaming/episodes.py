@@ -5,7 +5,8 @@ breaches, and the next value closes it. Runs are found day by day in parallel, w
 with state would have to take all of a busy site's readings through one task.
 
 A late reading can still split or extend a recent episode. So each micro-batch hands its recent
-values on to the next, and an episode is only final once it closed before that horizon.
+readings on to the next, and an episode is only final once it closed before that horizon. The work
+of a batch grows with the readings inside the horizon, but not with the history before it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from meteolake.functions.clock import DAY, period_index
 from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
+from meteolake.operators.boxes import BUILT_IN_READINGS_SQL
+from meteolake.operators.rules import RULE_CHECKS_SQL, RuleBook, severities
 from meteolake.operators.sequences import runs
 from meteolake.schemas import (
     BOOLEAN,
@@ -35,7 +38,6 @@ from meteolake.schemas import (
 from meteolake.sources import files, tables
 from meteolake.sources.topic import Topic
 from meteolake.streaming import lateness
-from meteolake.streaming.alerts import RULE_CHECKS_SQL, RuleBook, severities
 from meteolake.streaming.runs import BatchKey, BatchTable, Handover, Run
 from meteolake.workspace import new_folder
 
@@ -169,7 +171,7 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_ALERT_EPISODES_SQL = f"""
-WITH {RULE_CHECKS_SQL},
+WITH {BUILT_IN_READINGS_SQL}, {RULE_CHECKS_SQL},
 worst AS (
     SELECT rule_id, longitude, latitude, "timestamp", direction = 'above' AS above, threshold,
            if(isnan(clear_at), NULL, clear_at) AS clearing,

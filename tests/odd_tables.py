@@ -36,7 +36,7 @@ SITES = [
 FAULTS = {
     "longitude": [None, NAN, INF, 200.0],
     "latitude": [None, NAN, -INF, 90.0],
-    "temperature": [None, NAN, INF, -INF, -999.0, 298.15, 60.0, -60.0, 35.0, 0.0],
+    "temperature": [None, NAN, INF, -INF, -999.0, 298.15, 60.0, -60.0, 35.0, 0.0, -0.0],
     "feels_like": [None, NAN, INF, 80.0, -80.0, 80.01, 35.0],
     "humidity": [None, 0, 100, 255, -1],
     "pressure": [None, 0, 850, 1100, 1101],
@@ -213,7 +213,7 @@ def build() -> dict[str, Rows]:
         ("North", 80.0, INF, -INF, INF),
         ("Sea", -40.0, -39.9, 0.0, 0.1),
     ]
-    sites = [(city, latitude, longitude, 3600) for city, longitude, latitude in SITES[::2]] + [
+    sites = [(city, latitude, longitude, 3600) for city, longitude, latitude in SITES[:-1:2]] + [
         ("Listed twice", HANOI[1], HANOI[0], 0),
         ("Nearby", 10.85, 106.63, None),
         ("Nowhere", NAN, NAN, -5),

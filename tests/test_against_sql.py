@@ -11,10 +11,13 @@ from meteolake.plans import (
     dashboard,
     heat_maps,
     ingest_health,
+    label_audits,
     lake_imports,
     lake_upkeep,
     messages,
     positions,
+    repairs,
+    rule_backtest,
     sensor_health,
     series,
     serving_layer,
@@ -29,6 +32,7 @@ SQL = {
     speed_layer.stream_file_archive: speed_layer.ARCHIVED_READINGS_SQL,
     batch_layer.batch_daily_stats: batch_layer.BATCH_DAILY_STATS_SQL,
     batch_layer.daily_stats_local_zone: batch_layer.DAILY_STATS_LOCAL_ZONE_SQL,
+    batch_layer.topic_daily_stats: batch_layer.TOPIC_DAILY_STATS_SQL,
     serving_layer.serving_refresh: serving_layer.SERVING_REFRESH_SQL,
     serving_layer.live_table_rebuild: serving_layer.LIVE_TABLE_REBUILD_SQL,
     all_layers.lambda_end_to_end: all_layers.LAMBDA_END_TO_END_SQL,
@@ -56,6 +60,11 @@ SQL = {
     lake_upkeep.lake_relabel: lake_upkeep.LAKE_RELABEL_SQL,
     lake_upkeep.lake_deduplicate: lake_upkeep.LAKE_DEDUPLICATE_SQL,
     lake_upkeep.reading_validation: lake_upkeep.READING_VALIDATION_SQL,
+    label_audits.city_spelling_variants: label_audits.CITY_SPELLING_VARIANTS_SQL,
+    label_audits.box_list_audit: label_audits.BOX_LIST_AUDIT_SQL,
+    repairs.reading_repairs: repairs.READING_REPAIRS_SQL,
+    repairs.reading_corrections: repairs.READING_CORRECTIONS_SQL,
+    rule_backtest.alert_rule_backtest: rule_backtest.ALERT_RULE_BACKTEST_SQL,
     ingest_health.offset_gaps: ingest_health.OFFSET_GAPS_SQL,
     ingest_health.ingest_stalls: ingest_health.INGEST_STALLS_SQL,
     ingest_health.replayed_batch_audit: ingest_health.REPLAYED_BATCH_AUDIT_SQL,
@@ -102,6 +111,8 @@ SIZE_AWARE = [
     lake_imports.label_by_boxes,
     lake_imports.archive_migration,
     lake_upkeep.lake_relabel,
+    label_audits.box_list_audit,
+    repairs.reading_repairs,
     ingest_health.ingest_lag_report,
     sensor_health.neighbour_check,
     positions.nearest_site_match,

@@ -19,6 +19,7 @@ WRITE_A_FOLDER = [
     "ingest {stream} --lake {out} --boxes {city_boxes} --run-log {tmp}/log",
     "archive {stream} --output {out}",
     "backfill --lake {lake_readings} --view {out} --first 2025-06-01 --last 2025-06-02",
+    "copy-view --source {daily_view} --view {out}",
     "upsert --lake {lake_readings} --view {out}",
     "refresh {topic} --lake {lake_readings} --view {out} --boxes {city_boxes}",
     "compact --lake {lake_readings} --output {out}",
@@ -26,6 +27,7 @@ WRITE_A_FOLDER = [
     "relabel --lake {lake_readings} --boxes {city_boxes} --output {out}",
     "deduplicate --lake {lake_readings} --output {out}",
     "validate --lake {lake_readings} --output {out} --quarantine {tmp}/bad",
+    "repair --lake {lake_readings} --sites {sensor_sites} --boxes {city_boxes} --output {out}",
     "migrate --archive {archive_readings} --lake {tmp} --boxes {city_boxes}",
     "catch-up {topic} --lake {tmp} --boxes {city_boxes}",
     "replay --lake {lake_readings} --topic-folder {out}",
@@ -70,10 +72,12 @@ def test_a_job_writes_its_folder(spark, run, tmp_path, line):
     assert spark.read.option("recursiveFileLookup", True).parquet(str(folder)).count() > 0
 
 
-def test_the_three_layers_one_by_one(spark, run, odd_dir, table_name):
+def test_the_three_layers_one_by_one(spark, run, odd_dir, table_name, capsys):
     assert run("ingest {stream} --lake {tmp}/lake {jdbc} --live-table {table}_live") == 0
-    assert run("batch --lake {tmp}/lake --view {tmp}/view") == 0
-    assert run("serve --view {tmp}/view {jdbc} --daily-table {table}") == 0
+    assert run("batch --lake {tmp}/lake --view {tmp}/view --preview 20") == 0
+    assert "|record_count|" in capsys.readouterr().out
+    assert run("serve --view {tmp}/view {jdbc} --daily-table {table} --preview 10") == 0
+    assert "|avg_temp|" in capsys.readouterr().out
     assert run("rebuild-live --lake {tmp}/lake {jdbc} --live-table {table}_rebuilt") == 0
     database = Database.embedded(spark)
     served = DailyTable(database, table_name).read(spark)

@@ -62,6 +62,13 @@ def test_a_view_may_not_overlap_the_lake(spark, lake, tmp_path, target):
         recompute_view(spark, lake, daily_view(f"{tmp_path}/{target}"))
 
 
+def test_a_view_does_not_replace_other_data(spark, lake, view):
+    spark.range(3).write.parquet(f"{view.path}/unrelated")
+    with pytest.raises(ValueError, match="other data"):
+        recompute_view(spark, lake, view)
+    assert spark.read.parquet(f"{view.path}/unrelated").count() == 3
+
+
 def test_overlapping_dumps_of_the_topic_count_once(spark, odd_dir, lake, boxes, tmp_path):
     view, topic = view_upkeep.totals_view(f"{tmp_path}/view"), tables.topic(odd_dir).read(spark)
     for dump in (topic.where(topic.received_at < at(days=9)), topic, topic):
