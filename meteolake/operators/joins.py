@@ -36,7 +36,7 @@ def _bytes_of(name: str, kind: DataType) -> str:
     raise TypeError(f"cannot measure {name} of type {kind.simpleString()}")
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the size that ``rows`` take in memory."""
     row = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in rows.schema)
     return F.expr(f"coalesce(sum(8L + {row}), 0)")
@@ -47,7 +47,8 @@ class Lookup:
     """The smaller side of a join, with few rows per key and a measured size.
 
     It is broadcast if it is small. Otherwise both sides are shuffled, and each key with more facts
-    than one task should take is spread over as many tasks as it needs.
+    than one task should take is spread over as many tasks as it needs; finding those keys takes a
+    first pass over the facts.
     """
 
     rows: DataFrame
@@ -57,12 +58,12 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         """For rows that are cheap to read again."""
-        return cls(rows, tuple(keys), rows.agg(total_bytes(rows)).first()[0])
+        return cls(rows, tuple(keys), rows.agg(_total_bytes(rows)).first()[0])
 
     @classmethod
     def stored(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         """For rows that are costly to compute: they are measured on their way to scratch space."""
-        stored, size = materialize_measured(rows, "lookup", total_bytes(rows))
+        stored, size = materialize_measured(rows, "lookup", _total_bytes(rows))
         return cls(stored, tuple(keys), size)
 
     @property

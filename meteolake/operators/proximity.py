@@ -51,7 +51,8 @@ def nearest_site(positions: DataFrame, sites: DataFrame, reach_m: int) -> DataFr
         return copies.withColumn("cube", F.xxhash64(own_cube("side")))
 
     places = in_every_grid(sites.groupBy(*SITE).agg(F.min("site_id").alias("site_id")))
-    filed = Lookup.stored(places.select(*cube, F.struct("site_id", *SITE).alias("site")), cube)
+    site = F.struct("site_id", *SITE, *AXES).alias("site")
+    filed = Lookup.stored(places.select(*cube, site), cube)
     delegates = Lookup.stored(filed.rows.groupBy(*cube).agg(F.min("site").alias("site")), cube)
     bounded = (
         delegates.join(in_every_grid(positions), "left")
@@ -60,11 +61,15 @@ def nearest_site(positions: DataFrame, sites: DataFrame, reach_m: int) -> DataFr
         .agg((F.least(F.min(distance), F.lit(reach_m)) + 1).alias("radius"))
         .selectExpr("*", f"filter({all_sides}, side -> side >= radius)[0] AS side")
     )
-    probes = bounded.withColumn("cube", F.explode(cubes_within("radius", "side")))
-    candidates = filed.join(probes.withColumn("cube", F.xxhash64("cube")), "left")
+    # One probe that matches nothing keeps the positions without any site in reach.
+    cubes = F.array_append(cubes_within("radius", "side"), None)
+    probes = bounded.withColumn("cube", F.explode(cubes)).withColumn("cube", F.xxhash64("cube"))
+    apart = " + ".join(f"pow(site.{axis} - {axis}, 2)" for axis in AXES)
     in_reach = f"IF(distance_m <= {reach_m}, struct(distance_m, site.site_id), NULL)"
     return (
-        candidates.withColumn("distance_m", distance.cast("int"))
+        filed.join(probes, "left")
+        .where(f"site IS NULL OR {apart} <= radius * radius")
+        .withColumn("distance_m", distance.cast("int"))
         .groupBy(*positions.columns)
         .agg(F.expr(f"min({in_reach}) AS best"))
         .select(*positions.columns, "best.site_id", "best.distance_m")

@@ -84,7 +84,8 @@ def start_history_anomalies(
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     usable = decoded.where(is_finite(*SITE, "temperature"))
-    return run.for_each_batch(usable.withColumn("hour", utc_hour("timestamp")), check)
+    timed = usable.withColumn("hour", utc_hour("timestamp"))
+    return run.for_each_batch(timed, check, cache=not usual.is_small)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

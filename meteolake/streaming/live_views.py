@@ -56,7 +56,7 @@ def start_daily_stats(
         daily_table(path).merge(daily_totals(boxes.label(decoded)), add_totals, step=list(key))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
-    return run.for_each_batch(decoded.where("timestamp IS NOT NULL"), add)
+    return run.for_each_batch(decoded.where("timestamp IS NOT NULL"), add, cache=not boxes.is_small)
 
 
 def distinct_table(path: str) -> KeyedTable:

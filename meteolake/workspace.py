@@ -50,6 +50,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(path, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a scratch table."""
     spark = rows.sparkSession
