@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.measures import is_plausible
-from meteolake.operators.joins import Lookup, split_crowded
+from meteolake.operators.joins import Lookup, by_group_size, crowded_keys
 from meteolake.plans.sensor_health import site_hours
 from meteolake.schemas import DOUBLE, LONG, SITE, SITE_COLUMNS, STRING, layout
 from meteolake.sources import tables
@@ -119,10 +119,10 @@ def _step(probed: DataFrame) -> DataFrame:
 
 def biases(readings: DataFrame) -> DataFrame:
     """Rows of ``BIAS`` for every site that shares an hour with another of its city."""
-    observations = site_hours(readings.where(is_plausible("temperature")))
-    small, crowded = split_crowded(materialize(observations, "site-hours"), ["city"])
-    solved = _solve_in_place(small)
-    return solved if crowded is None else solved.unionByName(_solve_across_tasks(crowded))
+    plausible = readings.where(is_plausible("temperature"))
+    observations = materialize(site_hours(plausible), "site-hours")
+    crowded = crowded_keys(observations, ["city"])
+    return by_group_size(observations, crowded, _solve_in_place, _solve_across_tasks)
 
 
 def sensor_bias_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.clock import utc_date
 from meteolake.functions.measures import has_plausible_clock, is_plausible
 from meteolake.operators.ranks import with_median
-from meteolake.plans.sensor_health import site_hours
+from meteolake.plans.sensor_health import crowded_cities, site_hours
 from meteolake.schemas import SITE
 from meteolake.sources import tables
 
@@ -32,14 +32,15 @@ _SENSOR = ("city", *SITE)
 def daily_offsets(readings: DataFrame) -> DataFrame:
     """Per sensor and ``date``, the ``offset`` from where it usually stands among its city's."""
     sound = readings.where(is_plausible("temperature") & has_plausible_clock())
-    compared = with_median(site_hours(sound), ["city", "hour"], "temperature", _MIN_SENSORS)
+    hours, crowded = site_hours(sound), crowded_cities(readings)
+    compared = with_median(hours, ["hour", "city"], "temperature", _MIN_SENSORS, crowded)
     days = compared.groupBy(*_SENSOR, utc_date("hour").alias("date")).agg(
         F.expr("median(temperature - median) AS excess")
     )
     # A sensor that drifts past the others moves their median. A second one takes that out again.
     usual = f"median(excess) OVER (PARTITION BY {', '.join(_SENSOR)})"
     moves = days.selectExpr(*_SENSOR, "date", f"excess - {usual} AS move")
-    moves = with_median(moves, ["city", "date"], "move", _MIN_SENSORS)
+    moves = with_median(moves, ["city", "date"], "move", _MIN_SENSORS, crowded)
     return moves.selectExpr(*_SENSOR, "date", "move - median AS offset")
 
 

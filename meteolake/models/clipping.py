@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.clock import utc_date
 from meteolake.functions.measures import is_finite
-from meteolake.operators.joins import Lookup, split_crowded
+from meteolake.operators.joins import Lookup, by_group_size, crowded_keys
 from meteolake.schemas import DAILY_KEY
 from meteolake.sources import tables
 from meteolake.workspace import materialize, materialize_measured
@@ -117,9 +117,7 @@ def clipped_means(readings: DataFrame) -> DataFrame:
     """Per UTC date and city, the mean and range of the temperatures that survive clipping."""
     usable = readings.where("timestamp IS NOT NULL").where(is_finite("temperature"))
     rows = usable.select(utc_date("timestamp").alias("date"), "city", "temperature")
-    small, crowded = split_crowded(rows, DAILY_KEY)
-    means = _clip_in_place(small)
-    return means if crowded is None else means.unionByName(_clip_across_tasks(crowded))
+    return by_group_size(rows, crowded_keys(rows, DAILY_KEY), _clip_in_place, _clip_across_tasks)
 
 
 def clipped_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meteolake import session
 from meteolake.functions.clock import utc_date, utc_hour
 from meteolake.functions.measures import is_finite, is_plausible
+from meteolake.operators.sequences import sharded
 from meteolake.schemas import SITE
 from meteolake.sources import tables
 from meteolake.workspace import materialize_measured
@@ -49,19 +50,20 @@ def symptoms(readings: DataFrame) -> DataFrame:
             F.max(sound).alias("high"),
         )
     )
-    that_day = "OVER (PARTITION BY longitude, latitude, date ORDER BY hour)"
-    in_context = hours.repartition(*SITE).selectExpr(
+    that_day = "OVER (PARTITION BY shard, longitude, latitude, date ORDER BY hour)"
+    in_context = sharded(hours, *SITE).selectExpr(
         "*",
-        "median(mean) OVER (PARTITION BY longitude, latitude, hour) AS usual",
+        "median(mean) OVER (PARTITION BY shard, longitude, latitude, hour) AS usual",
         f"hour - lag(hour) {that_day} AS hours_passed",
         f"lag(mean) {that_day} AS earlier_mean",
         f"lag(high) {that_day} AS earlier_high",
     )
     # Single precision hides the order of summation, so that a rerun learns the very same forest.
     values = ", ".join(f"double(float(coalesce({value}, 0)))" for value in _SYMPTOMS.values())
-    return in_context.groupBy(*SITE, "date").agg(
+    days = in_context.groupBy("shard", *SITE, "date").agg(
         F.expr("sum(readings) AS reading_count"), F.expr(f"array({values}) AS symptoms")
     )
+    return days.drop("shard")
 
 
 def score_site_days(

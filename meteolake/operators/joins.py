@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from meteolake.workspace import materialize, materialize_measured
 # Only this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
+Solver = Callable[[DataFrame], DataFrame]
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null keys match each other."""
@@ -93,15 +95,22 @@ class Lookup:
         return joined.drop("_salt")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and those of the others or None if there are none.
-
-    Callers solve the first part group by group in one pass, and the second by a method that is
-    slower but never gathers a group. Keys must not be null.
-    """
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup | None:
+    """The keys, which must not be null, with more rows than one task should take; else None."""
     sizes = rows.groupBy(*keys).count()
     too_large = sizes.where(f"count > {session.rows_per_task(rows.sparkSession)}").drop("count")
     crowded = Lookup.stored(too_large, keys)
-    if not crowded.size_bytes:
-        return rows, None
-    return crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi")
+    return crowded if crowded.size_bytes else None
+
+
+def by_group_size(
+    rows: DataFrame, crowded: Lookup | None, in_place: Solver, across_tasks: Solver
+) -> DataFrame:
+    """Solve the groups that fit a task ``in_place``, and the ``crowded`` ones ``across_tasks``.
+
+    Both methods give the same result. The second is slower, but it never gathers a group.
+    """
+    if crowded is None:
+        return in_place(rows)
+    ordinary = in_place(crowded.join(rows, "left_anti"))
+    return ordinary.unionByName(across_tasks(crowded.join(rows, "left_semi")))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.operators.joins import Lookup, split_crowded
+from meteolake.operators.joins import Lookup, by_group_size
 from meteolake.workspace import materialize
 
 
@@ -44,14 +44,26 @@ def values_at_ranks(
     )
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
-    """The rows of groups with at least ``min_rows``, with the ``median`` of a finite ``value``."""
-    small, crowded = split_crowded(materialize(rows, "median-input"), keys)
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    result = small.selectExpr("*", f"count(*) {group} AS n", f"median({value}) {group} AS median")
-    if crowded is not None:
+def with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, min_rows: int, crowded: Lookup | None
+) -> DataFrame:
+    """The rows of groups with at least ``min_rows``, with the ``median`` of a finite ``value``.
+
+    ``crowded`` names the groups that may be too large for one task, by some or all of their keys.
+    """
+
+    def in_place(members: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        counted = members.withColumn("n", F.count("*").over(group)).where(f"n >= {min_rows}")
+        return counted.drop("n").withColumn("median", F.median(value).over(group))
+
+    def across_tasks(members: DataFrame) -> DataFrame:
         middle = {"lower": "(n + 1) div 2", "upper": "n div 2 + 1"}
-        ranked = values_at_ranks(crowded, keys, value, F.expr(f"rint({value} * 1024)"), middle)
-        medians = ranked.selectExpr(*keys, "n", "lower / 2 + upper / 2 AS median")
-        result = result.unionByName(Lookup.stored(medians, keys).join(crowded))
-    return result.where(f"n >= {min_rows}").drop("n")
+        ranked = values_at_ranks(members, keys, value, F.expr(f"rint({value} * 1024)"), middle)
+        enough = ranked.where(f"n >= {min_rows}")
+        medians = enough.selectExpr(*keys, "lower / 2 + upper / 2 AS median")
+        return Lookup.stored(medians, keys).join(members)
+
+    if crowded is not None:
+        rows = materialize(rows, "median-input")
+    return by_group_size(rows, crowded, in_place, across_tasks)

@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from meteolake.functions.clock import DAY, period_index
 
 
+def sharded(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle once by a hash of ``keys``, which is added as ``shard``.
+
+    On floating-point keys, Spark shuffles anew for every window and aggregate. Those that also name
+    ``shard`` share this shuffle, and they sort faster if they name it first.
+    """
+    return rows.withColumn("shard", F.xxhash64(*keys)).repartition("shard")
+
+
 def overlapping_days(points: DataFrame, look_back: int, look_ahead: int = 0) -> DataFrame:
     """Add a ``chunk`` per UTC day, copying points into the chunks that need them as context.
 
@@ -61,16 +70,17 @@ def runs(
     of each column in ``peaks``.
     """
     maxima = [F.max(name).alias(name) for name in peaks]
-    within = f"OVER (PARTITION BY {', '.join(keys)}, _chunk ORDER BY timestamp)"
+    series = ", ".join(["shard", *keys])
+    within = f"OVER (PARTITION BY {series}, _chunk ORDER BY timestamp)"
     pieces = (
-        points.withColumn("_chunk", period_index("timestamp", DAY))
+        sharded(points.withColumn("_chunk", period_index("timestamp", DAY)), *keys, "_chunk")
         .selectExpr(
             "*",
             f"NOT {value} <=> lag({value}) {within} AS _opens",
             f"lead(timestamp) {within} AS next_at",
         )
         .selectExpr("*", f"count_if(_opens) {within} AS _piece")
-        .groupBy(*keys, "_chunk", "_piece", value)
+        .groupBy("shard", *keys, "_chunk", "_piece", value)
         .agg(
             F.expr("min(timestamp) AS started_at"),
             F.expr("max(timestamp) AS ended_at"),
@@ -80,17 +90,18 @@ def runs(
         )
     )
     # The first and last pieces of all days meet in the null lane; the others are whole runs.
-    across = f"OVER (PARTITION BY {', '.join(keys)}, _lane ORDER BY started_at)"
+    across = f"OVER (PARTITION BY {series}, _lane ORDER BY started_at)"
     return (
         pieces.selectExpr("*", "IF(_piece = 1 OR next_at IS NULL, NULL, _chunk) AS _lane")
         .where(F.col("_lane").isNull() | keep)
+        .transform(sharded, *keys, "_lane")
         .selectExpr(
             "*",
             f"NOT (_piece = 1 AND {value} <=> lag({value}) {across}) AS _opens",
             f"coalesce(next_at, lead(started_at) {across}) AS _next_at",
         )
         .selectExpr("*", f"count_if(_opens) {across} AS _run")
-        .groupBy(*keys, "_lane", "_run", value)
+        .groupBy("shard", *keys, "_lane", "_run", value)
         .agg(
             F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
@@ -99,5 +110,5 @@ def runs(
             *maxima,
         )
         .where(keep)
-        .drop("_lane", "_run")
+        .drop("shard", "_lane", "_run")
     )

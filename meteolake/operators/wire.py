@@ -36,6 +36,8 @@ _MAIN = layout(temp=DOUBLE, feels_like=DOUBLE, humidity=INT, pressure=INT)
 PAYLOAD = layout(coord=ArrayType(DOUBLE), list=ArrayType(layout(dt=LONG, main=_MAIN)))
 
 MESSAGE_TEXT = "try_validate_utf8(CAST(value AS STRING))"
+# True for exactly one decoded row of each message, if rejected messages are kept.
+OPENS_MESSAGE = "coalesce(item_index, 0) = 0"
 
 # The payload is parsed inside an envelope, which only closes if nothing trails the payload.
 _ENVELOPE = layout(body=ArrayType(PAYLOAD), closed=BOOLEAN, complaint=STRING)

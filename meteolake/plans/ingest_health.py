@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.clock import DAY, MINUTE, SECOND, elapsed, period_index, utc_date
-from meteolake.operators.joins import split_crowded
+from meteolake.operators.joins import by_group_size, crowded_keys
 from meteolake.operators.ranks import values_at_ranks
 from meteolake.operators.sequences import gaps
 from meteolake.schemas import READING
@@ -14,6 +14,11 @@ from meteolake.sources import tables
 
 _OFFSETS_PER_CHUNK = 2**14
 _LAG_GROUP = ("ingest_date", "city")
+_LAG_COUNTS = {
+    "reading_count": "count(*)",
+    "future_count": "count_if(signed_lag < 0)",
+    "earlier_day_count": "count_if(date < ingest_date)",
+}
 # Positions among n sorted lags: n / 2 and 95 n / 100 rounded up, and the last.
 _LAG_RANKS = {"p50_lag": "(n + 1) div 2", "p95_lag": "(95L * n + 99) div 100", "max_lag": "n"}
 
@@ -65,6 +70,22 @@ def replayed_batches(readings: DataFrame) -> DataFrame:
     ).where("times_written > 1")
 
 
+def _lags_in_place(lags: DataFrame) -> DataFrame:
+    counts = (F.expr(count).alias(name) for name, count in _LAG_COUNTS.items())
+    groups = lags.groupBy(*_LAG_GROUP).agg(
+        *counts, F.expr("sort_array(collect_list(lag)) AS lags"), F.expr("count(lag) AS n")
+    )
+    picks = (f"get(lags, int({rank}) - 1) AS {name}" for name, rank in _LAG_RANKS.items())
+    return groups.selectExpr(*_LAG_GROUP, *_LAG_COUNTS, *picks)
+
+
+def _lags_across_tasks(lags: DataFrame) -> DataFrame:
+    counts = (F.expr(count).alias(name) for name, count in _LAG_COUNTS.items())
+    whole_second = F.expr(f"lag div {SECOND}")
+    ranked = values_at_ranks(lags, _LAG_GROUP, "lag", whole_second, _LAG_RANKS).drop("n")
+    return lags.groupBy(*_LAG_GROUP).agg(*counts).join(ranked, list(_LAG_GROUP), "left")
+
+
 def lag_report(readings: DataFrame) -> DataFrame:
     """Per day of ingest and city, exact percentiles of the seconds from measurement to lake."""
     lags = readings.select(
@@ -73,27 +94,8 @@ def lag_report(readings: DataFrame) -> DataFrame:
         utc_date("timestamp").alias("date"),
         elapsed("timestamp", "ingested_at").alias("signed_lag"),
     ).selectExpr("*", "IF(signed_lag >= 0, signed_lag, NULL) AS lag")
-    counts = {
-        "reading_count": "count(*)",
-        "future_count": "count_if(signed_lag < 0)",
-        "earlier_day_count": "count_if(date < ingest_date)",
-    }
-    counted = [F.expr(f"{aggregate} AS {name}") for name, aggregate in counts.items()]
-    small, crowded = split_crowded(lags, _LAG_GROUP)
-    report = (
-        small.groupBy(*_LAG_GROUP)
-        .agg(*counted, F.expr("sort_array(collect_list(lag)) AS lags"), F.expr("count(lag) AS n"))
-        .selectExpr(
-            *_LAG_GROUP,
-            *counts,
-            *(f"get(lags, int({rank}) - 1) AS {name}" for name, rank in _LAG_RANKS.items()),
-        )
-    )
-    if crowded is not None:
-        whole_second = F.expr(f"lag div {SECOND}")
-        ranked = values_at_ranks(crowded, _LAG_GROUP, "lag", whole_second, _LAG_RANKS).drop("n")
-        totals = crowded.groupBy(*_LAG_GROUP).agg(*counted)
-        report = report.unionByName(totals.join(ranked, list(_LAG_GROUP), "left"))
+    crowded = crowded_keys(lags, _LAG_GROUP)
+    report = by_group_size(lags, crowded, _lags_in_place, _lags_across_tasks)
     return report.withColumns({name: F.expr(f"{name} / {SECOND}") for name in _LAG_RANKS})
 
 

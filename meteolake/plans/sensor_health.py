@@ -19,6 +19,7 @@ from meteolake.functions.clock import (
     whole_seconds,
 )
 from meteolake.functions.measures import is_finite
+from meteolake.operators.joins import Lookup, crowded_keys
 from meteolake.operators.ranks import with_median
 from meteolake.operators.sequences import overlapping_days, runs
 from meteolake.schemas import SITE
@@ -119,9 +120,16 @@ def site_hours(readings: DataFrame) -> DataFrame:
     )
 
 
+def crowded_cities(readings: DataFrame) -> Lookup | None:
+    """The cities with so many sites that even one hour of theirs may not fit a task."""
+    sensors = readings.where(in_known_city()).select("city", *SITE).distinct()
+    return crowded_keys(sensors, ["city"])
+
+
 def against_neighbours(readings: DataFrame, min_sites: int = 3, limit: float = 3.0) -> DataFrame:
     """Per site and day, its temperature next to the hourly medians of its city's sites."""
-    compared = with_median(site_hours(readings), ["city", "hour"], "temperature", min_sites)
+    hours, crowded = site_hours(readings), crowded_cities(readings)
+    compared = with_median(hours, ["hour", "city"], "temperature", min_sites, crowded)
     days = compared.groupBy("city", *SITE, utc_date("hour").alias("date")).agg(
         F.expr("int(count(*)) AS hour_count"),
         F.expr("avg(temperature) AS site_temperature"),

@@ -78,8 +78,8 @@ def rolling_hour(readings: DataFrame) -> DataFrame:
         .withColumn("hour", period_index("timestamp", HOUR) + F.col("age"))
     )
     running = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    forwards = f"OVER (PARTITION BY city, hour ORDER BY into_hour {running})"
-    backwards = f"OVER (PARTITION BY city, hour ORDER BY into_hour DESC, age {running})"
+    forwards = f"OVER (PARTITION BY hour, city ORDER BY into_hour {running})"
+    backwards = f"OVER (PARTITION BY hour, city ORDER BY into_hour DESC, age {running})"
     parts = {"n": "sum", "total": "sum", "low": "min", "high": "max"}
     older = (f"{fn}(IF(age = 1, {x}, NULL)) {backwards} AS older_{x}" for x, fn in parts.items())
     newer = (f"{fn}({x}) {forwards} AS newer_{x}" for x, fn in parts.items())

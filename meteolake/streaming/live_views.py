@@ -1,8 +1,8 @@
 """Stored tables that streams keep current, so that dashboards need not wait for a batch run.
 
-Spark's state store holds what stays small: open windows, one row per site, one per partition and
-hour. What must accept readings of any age would grow there for ever, so the daily statistics and
-the distinct readings use their stored table as their memory and read only the days they touch.
+Sliding windows close, so they live in Spark's state store behind a watermark. The other views must
+accept readings of any age, which would make that state grow for ever. They use their stored table
+as their memory instead, and read only the part of it that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -41,6 +41,15 @@ from meteolake.workspace import new_folder
 _PANEL_STEP = 15 * MINUTE
 _SILENT_AFTER = 4 * HOUR
 
+_HEALTH_COUNTS = {
+    "message_count": f"count_if({wire.OPENS_MESSAGE})",
+    "byte_count": f"sum(IF({wire.OPENS_MESSAGE}, size, 0))",
+    "dropped_count": "count_if(item_index IS NULL)",
+    "reading_count": "count(item_index)",
+    "undated_count": "count(item_index) - count(timestamp)",
+    "late_count": f"count_if({lateness.TOO_LATE})",
+}
+
 
 def daily_table(path: str) -> KeyedTable:
     """The table of :func:`start_daily_stats`."""
@@ -139,11 +148,11 @@ def read_left_out(spark: SparkSession, path: str) -> DataFrame:
     return _panel_table(path).read(spark).selectExpr(*totals)
 
 
-def status_table(path: str) -> KeyedTable:
-    """The table of :func:`start_site_status`."""
+def _status_table(path: str) -> KeyedTable:
     schema = layout(
         **SITE_COLUMNS,
         timestamp=TIMESTAMP,
+        received_at=TIMESTAMP,
         temperature=DOUBLE,
         reading_count=LONG,
         last_received_at=TIMESTAMP,
@@ -154,57 +163,60 @@ def status_table(path: str) -> KeyedTable:
 
 def start_site_status(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
     """Keep every site's newest temperature, and whether it has been silent for over four hours."""
-    table = status_table(path)
 
-    def refresh(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        arrivals = stored.select("last_received_at").union(changes.select("last_received_at"))
-        newest = arrivals.selectExpr("unix_micros(max(last_received_at))").scalar()
-        silent = newest - F.unix_micros("last_received_at") > _SILENT_AFTER
-        return table.overlay(stored.drop("silent"), changes).withColumn("silent", silent)
+    def summarise(rows: DataFrame) -> DataFrame:
+        sites = rows.groupBy(*SITE).agg(
+            F.expr("max(struct(timestamp, received_at, temperature)) AS newest"),
+            F.expr("sum(reading_count) AS reading_count"),
+            F.expr("max(last_received_at) AS last_received_at"),
+        )
+        return sites.select(*SITE, "newest.*", "reading_count", "last_received_at")
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.drop("silent").unionByName(changes)
+        present = both.selectExpr("unix_micros(max(last_received_at))").scalar()
+        silent = present - F.unix_micros("last_received_at") > _SILENT_AFTER
+        return summarise(both).withColumn("silent", silent)
+
+    def update(readings: DataFrame, key: BatchKey) -> None:
+        _status_table(path).merge(summarise(readings), combine, step=list(key))
 
-    sites = (
+    usable = (
         wire.decode(topic.stream(spark, run.checkpoint))
         .where(is_finite(*SITE, "temperature"))
         .where("timestamp <= received_at")
-        .groupBy(*SITE)
-        .agg(
-            F.expr("max(struct(timestamp, received_at, temperature)) AS newest"),
-            F.expr("count(*) AS reading_count"),
-            F.expr("max(received_at) AS last_received_at"),
-        )
-        .select("*", "newest.timestamp", "newest.temperature")
-        .drop("newest")
+        .selectExpr("*", "1L AS reading_count", "received_at AS last_received_at")
     )
-    return run.for_each_batch(sites, lambda rows, _: table.merge(rows, refresh), "update")
+    return run.for_each_batch(usable, update)
+
+
+def read_site_status(spark: SparkSession, path: str) -> DataFrame:
+    """The stored status of every site."""
+    return _status_table(path).read(spark).drop("received_at")
 
 
 def health_table(path: str) -> KeyedTable:
     """The table of :func:`start_topic_health`."""
-    counts = ("message", "byte", "dropped", "reading", "undated", "late")
-    schema = layout(
-        partition_id=LONG, hour_start=TIMESTAMP, **{f"{name}_count": LONG for name in counts}
-    )
+    schema = layout(partition_id=LONG, hour_start=TIMESTAMP, **dict.fromkeys(_HEALTH_COUNTS, LONG))
     return KeyedTable(path, schema, ("hour_start", "partition_id"), "hour_start", period="month")
 
 
 def start_topic_health(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
     """Keep counts of messages, bytes, drops and late readings per partition and hour of arrival."""
+    table = health_table(path)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        hours = stored.unionByName(changes).groupBy(*table.keys)
+        return hours.agg(*(F.sum(name).alias(name) for name in _HEALTH_COUNTS))
+
+    def add(decoded: DataFrame, key: BatchKey) -> None:
+        hour = period_start("received_at", HOUR).alias("hour_start")
+        counts = (F.expr(count).alias(name) for name, count in _HEALTH_COUNTS.items())
+        table.merge(decoded.groupBy("partition_id", hour).agg(*counts), combine, step=list(key))
+
     messages = topic.stream(spark, run.checkpoint)
     sized = messages.selectExpr("*", "coalesce(length(value), 0) AS size")
-    opens_message = "coalesce(item_index, 0) = 0"
-    hours = (
-        wire.decode(sized, keep_rejected=True)
-        .groupBy("partition_id", period_start("received_at", HOUR).alias("hour_start"))
-        .agg(
-            F.expr(f"count_if({opens_message}) AS message_count"),
-            F.expr(f"sum(IF({opens_message}, size, 0)) AS byte_count"),
-            F.expr("count_if(item_index IS NULL) AS dropped_count"),
-            F.expr("count(item_index) AS reading_count"),
-            F.expr("count(item_index) - count(timestamp) AS undated_count"),
-            F.expr(f"count_if({lateness.TOO_LATE}) AS late_count"),
-        )
-    )
-    return run.for_each_batch(hours, lambda rows, _: health_table(path).upsert(rows), "update")
+    return run.for_each_batch(wire.decode(sized, keep_rejected=True), add)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +246,7 @@ def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's topic into a table of site status, and return it."""
     path = new_folder(spark, "site-status")
     start_site_status(spark, tables.topic(data_dir), Run.once(spark), path).awaitTermination()
-    return status_table(path).read(spark)
+    return read_site_status(spark, path)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meteolake import session
 from meteolake.operators.boxes import BoxIndex
 from meteolake.operators.components import connected_components
-from meteolake.operators.joins import Lookup, null_safe_join, split_crowded
+from meteolake.operators.joins import Lookup, crowded_keys, null_safe_join
 from meteolake.operators.proximity import chain_clusters, nearest_site
 from meteolake.operators.ranks import with_median
 from meteolake.operators.sequences import gaps, runs
@@ -91,10 +91,9 @@ def test_null_keys_meet_in_a_null_safe_join(spark):
 
 def test_only_groups_beyond_the_limit_are_crowded(spark):
     rows = table(spark, [(1,)] * 3 + [(2,)] * 4, layout(k=LONG))
-    assert split_crowded(rows, ["k"])[1] is None
+    assert crowded_keys(rows, ["k"]) is None
     with settings(spark, {session.ROWS_PER_TASK: 3}):
-        small, crowded = split_crowded(rows, ["k"])
-    assert (small.collect(), crowded.collect()) == ([(1,)] * 3, [(2,)] * 4)
+        assert crowded_keys(rows, ["k"]).rows.collect() == [(2,)]
 
 
 @BOTH_METHODS
@@ -103,8 +102,9 @@ def test_medians_are_exact(spark, tuning):
     draws = [-1e300, 0.0, 20.0, 20.0001, 20.0002, 21.5, 1e300]
     groups = {size: chance.choices(draws, k=size) for size in range(1, 25)}
     pairs = [(size, value) for size, values in groups.items() for value in values]
+    rows = table(spark, pairs, layout(k=LONG, x=DOUBLE))
     with settings(spark, tuning):
-        found = with_median(table(spark, pairs, layout(k=LONG, x=DOUBLE)), ["k"], "x", min_rows=2)
+        found = with_median(rows, ["k"], "x", min_rows=2, crowded=crowded_keys(rows, ["k"]))
         expected = [(k, x, statistics.median(groups[k])) for k, x in pairs if k >= 2]
         assert sorted(found.collect()) == sorted(expected)
 
