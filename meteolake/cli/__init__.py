@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 
 from meteolake.cli.commands import COMMANDS
+from meteolake.cli.options import key_value
+from meteolake.cli.reports import catalogue
 from meteolake.session import build_session
 from meteolake.workspace import scratch_scope
 
@@ -16,9 +18,16 @@ log = logging.getLogger("meteolake")
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="meteolake", description=__doc__)
+    parser.add_argument("--conf", help="KEY=VALUE for Spark", type=key_value, action="append")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=catalogue() if name == "report" else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(job=job)
         for add_to in options:
             add_to(subparser)
@@ -31,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = build_session(f"meteolake {args.command}")
+        spark = build_session(f"meteolake {args.command}", dict(args.conf or []))
         with scratch_scope(spark):
             args.job(spark, args)
     except Exception:

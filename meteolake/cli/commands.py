@@ -304,7 +304,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    optional("name", "one of: %(choices)s", choices=reports.REPORTS, metavar="NAME"),
+    optional("name", "one of the reports below", choices=reports.REPORTS, metavar="NAME"),
     required("--data", "folder that holds the standard tables"),
     optional("--now", "the moment to report on, by default the present", type=options.instant),
     optional("--zone", "time zone in which days begin, for daily_stats_local_zone"),

@@ -94,6 +94,12 @@ REPORTS = {
 }
 
 
+def catalogue() -> str:
+    """Every report's name with its purpose."""
+    purposes = {name: inspect.getdoc(query).partition("\n")[0] for name, query in REPORTS.items()}
+    return "reports:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
+
+
 def run(
     spark: SparkSession, name: str, data_dir: str, now: datetime | None, zone: str | None
 ) -> DataFrame:

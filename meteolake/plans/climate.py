@@ -20,7 +20,11 @@ _MEANS = ("avg_temperature", "avg_humidity", "avg_pressure")
 
 
 def rollup_months(daily: DataFrame) -> DataFrame:
-    """Statistics per city and month, per city, per month and in all; means are by reading."""
+    """Statistics per city and month, per city, per month and in all; means are by reading.
+
+    ``level`` tells the four apart. Daily means are weighted by their ``record_count``, and a value
+    that is not finite is skipped together with its weight.
+    """
     statistics = (*_MEANS, "min_temperature", "max_temperature")
     # Months are summed first, so that the cube copies a thirtieth of the rows.
     months = (
@@ -53,7 +57,11 @@ def rollup_months(daily: DataFrame) -> DataFrame:
 
 
 def anomalies(daily: DataFrame, days: int = 30, min_days: int = 10) -> DataFrame:
-    """Each day judged against the mean and deviation of its city over the ``days`` before."""
+    """Each day judged against the mean and deviation of its city over the ``days`` before.
+
+    A day is warm or cold beyond two standard deviations. Missing and implausible days are not
+    filled in, and with fewer than ``min_days`` before it a day gets no verdict.
+    """
     before = (
         "OVER (PARTITION BY city ORDER BY unix_date(date) "
         f"RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
@@ -87,7 +95,10 @@ def anomalies(daily: DataFrame, days: int = 30, min_days: int = 10) -> DataFrame
 
 
 def spells(daily: DataFrame, min_days: int = 3) -> DataFrame:
-    """Each city's runs of consecutive hot days."""
+    """Each city's runs of consecutive hot days.
+
+    A missing day or an implausible maximum ends a run. ``peak_date`` is the first day of the peak.
+    """
     # Along consecutive days, the date and the row number rise together.
     spell = "unix_date(date) - row_number() OVER (PARTITION BY city ORDER BY date)"
     return (
@@ -119,7 +130,10 @@ def hottest(daily: DataFrame, places: int = 10) -> DataFrame:
 
 
 def comfort(readings: DataFrame) -> DataFrame:
-    """Felt temperature per day and city, when it peaked, and in how many hours it was hot."""
+    """Felt temperature per day and city, when it peaked, and in how many hours it was hot.
+
+    Only readings with both temperatures plausible count. ``peak_at`` is the first time of the peak.
+    """
     stress_bit = F.when(F.expr(f"feels_like >= {HOT_DEGREES}"), hour_bit("timestamp")).otherwise(0)
     return (
         readings.where("timestamp IS NOT NULL")

@@ -68,7 +68,11 @@ def heat_map(readings: DataFrame) -> DataFrame:
 
 
 def heat_events(readings: DataFrame) -> DataFrame:
-    """One row per connected set of hot cell-days, linked by a shared edge or by the next day."""
+    """One row per connected set of hot cell-days, linked by a shared edge or by the next day.
+
+    A cell is hot on a day if any plausible reading reaches 35 degrees. An event is named by its
+    first cell-day in the order of date, row and column.
+    """
     hot = _gridded(readings).where(f"temperature >= {HOT_DEGREES}").groupBy(*_CELL_DAY)
     peaks = hot.agg(F.expr("max(temperature) AS peak"))
     cells = materialize(peaks.selectExpr("*", f"{_node()} AS node"), "hot-cells")

@@ -61,7 +61,11 @@ def stalls(readings: DataFrame, longer_than: int = 15 * MINUTE) -> DataFrame:
 
 
 def replayed_batches(readings: DataFrame) -> DataFrame:
-    """The micro-batches in which every row comes at least twice."""
+    """The micro-batches in which every row comes at least twice.
+
+    A micro-batch is all rows with one ``ingested_at``. A sensor's retry repeats single rows, so one
+    lone row shows that the batch was not written again.
+    """
     batches = readings.groupBy(*READING.names).count().groupBy("ingested_at")
     return batches.agg(
         F.expr("sum(count) AS row_count"),
@@ -87,7 +91,11 @@ def _lags_across_tasks(lags: DataFrame) -> DataFrame:
 
 
 def lag_report(readings: DataFrame) -> DataFrame:
-    """Per day of ingest and city, exact percentiles of the seconds from measurement to lake."""
+    """Per day of ingest and city, exact percentiles of the seconds from measurement to lake.
+
+    Readings dated after their ingest are counted in ``future_count`` and have no lag.
+    ``earlier_day_count`` counts those that came after their own UTC day had ended.
+    """
     lags = readings.select(
         utc_date("ingested_at").alias("ingest_date"),
         "city",

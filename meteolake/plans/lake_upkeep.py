@@ -52,14 +52,15 @@ def compact(
     """
     lake.require_apart(spark, target)
     files.require_absent(spark, target)
-    readings = lake.read(spark)
-    expected = readings.count()
+    readings = lake.read(spark).withColumn("date", utc_date("timestamp"))
+    expected, dates = readings.agg(F.count("*"), F.count_distinct("date")).first()
     file_count = math.ceil(sum(files.size_bytes(spark, path) for path in lake.folders) / file_bytes)
-    tasks = max(file_count, spark.sparkContext.defaultParallelism)
+    # Every date needs a file of its own anyway, so even a small lake can use that many cores.
+    tasks = max(1, file_count, min(dates, spark.sparkContext.defaultParallelism))
     draft = f"{target.rstrip('/')}.unverified-{uuid.uuid4().hex}"
     # Ranges hold equally many rows whatever the skew; the input split parts even exact copies.
     (
-        readings.withColumns({"date": utc_date("timestamp"), "split": F.spark_partition_id()})
+        readings.withColumn("split", F.spark_partition_id())
         .repartitionByRange(tasks, "date", "city", "timestamp", "split")
         .drop("split")
         .sortWithinPartitions("date", "city", "timestamp")
@@ -151,7 +152,11 @@ def _rules() -> dict[str, Column]:
 
 
 def validate(spark: SparkSession, lake: Lake, clean: str, quarantine: str) -> dict[str, int]:
-    """Split the lake into two new folders and return how many rows break each rule."""
+    """Split the lake into two new folders and return how many rows break each rule.
+
+    Time, place and temperature must be present and plausible; the other measures may be missing.
+    Each quarantined row names its ``broken_rules``.
+    """
     lake.require_apart(spark, clean, quarantine)
     files.require_apart(spark, clean, quarantine)
     readings, rules = lake.read(spark), _rules()

@@ -55,7 +55,11 @@ def outages(readings: DataFrame, now: datetime, longer_than: int = 4 * HOUR) ->
 
 
 def completeness(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each listed site's distinct readings against its plan, on every day on which ingest ran."""
+    """Each listed site's distinct readings against its plan, on every day on which ingest ran.
+
+    A reading belongs to every site listed at exactly its position. ``completeness`` is 1 at the
+    planned rate and may exceed it; it is null for a site without a positive interval.
+    """
     ingest_days = readings.select(utc_date("ingested_at").alias("date")).distinct()
     calendar = ingest_days.agg(F.collect_list("date")).scalar()
     site_days = (
@@ -81,7 +85,10 @@ def completeness(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_points: int = 4, min_span: int = 3 * HOUR) -> DataFrame:
-    """The long stretches in which a site reported exactly one temperature."""
+    """The long stretches in which a site reported exactly one temperature.
+
+    Only another temperature ends a stretch; a silence does not.
+    """
     is_long = (F.col("point_count") >= min_points) & (elapsed("started_at", "ended_at") >= min_span)
     found = runs(temperature_series(readings), SITE, "temperature", keep=is_long)
     return found.select(*SITE, "started_at", "ended_at", "temperature", "point_count")
@@ -127,7 +134,11 @@ def crowded_cities(readings: DataFrame) -> Lookup | None:
 
 
 def against_neighbours(readings: DataFrame, min_sites: int = 3, limit: float = 3.0) -> DataFrame:
-    """Per site and day, its temperature next to the hourly medians of its city's sites."""
+    """Per site and day, its temperature next to the hourly medians of its city's sites.
+
+    Only hours in which ``min_sites`` of the city reported are compared, and they weigh the same. A
+    day is ``suspect`` if the two differ by more than ``limit`` degrees.
+    """
     hours, crowded = site_hours(readings), crowded_cities(readings)
     compared = with_median(hours, ["hour", "city"], "temperature", min_sites, crowded)
     days = compared.groupBy("city", *SITE, utc_date("hour").alias("date")).agg(

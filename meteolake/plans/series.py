@@ -19,7 +19,10 @@ def _dated_and_plausible(readings: DataFrame) -> DataFrame:
 
 
 def latest_conditions(readings: DataFrame, now: datetime) -> DataFrame:
-    """Each city's newest reading with a finite temperature as of ``now``, and its age."""
+    """Each city's newest reading with a finite temperature as of ``now``, and its age.
+
+    All measures come from that one row. Ties go to the latest ingest, then the highest measures.
+    """
     newest = F.max(F.struct("timestamp", "ingested_at", *MEASURES)).alias("newest")
     return (
         readings.where(is_finite("temperature") & (F.col("timestamp") <= now))
@@ -32,7 +35,10 @@ def latest_conditions(readings: DataFrame, now: datetime) -> DataFrame:
 
 
 def hourly_series(readings: DataFrame, max_filled: int = 6) -> DataFrame:
-    """Each city's mean temperature per hour, with short gaps bridged by a straight line."""
+    """Each city's mean temperature per hour, with short gaps bridged by a straight line.
+
+    Bridged hours are marked ``filled``. A gap of more than ``max_filled`` hours stays a gap.
+    """
     hours = (
         _dated_and_plausible(readings)
         .groupBy("city", period_index("timestamp", HOUR).alias("hour"))
@@ -99,7 +105,11 @@ def rolling_hour(readings: DataFrame) -> DataFrame:
 
 
 def downsample(readings: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
-    """Per city and bucket, the four points that decide how a line chart looks."""
+    """Per city and bucket, the four points that decide how a line chart looks.
+
+    They are the first, last, lowest and highest. Of equal times the highest temperature is taken,
+    and of equal temperatures the earliest time.
+    """
     # Structs compare field by field; a negated field turns the direction of a comparison around.
     return (
         readings.where("timestamp IS NOT NULL")
@@ -127,7 +137,11 @@ def downsample(readings: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
 
 
 def tendency(readings: DataFrame, fast_fall: int = -6) -> DataFrame:
-    """Every site's pressure with its change since the latest reading three to four hours before."""
+    """Every site's pressure with its change since the latest reading three to four hours before.
+
+    Of several pressures at one time the highest counts. Without an earlier reading in that span,
+    the change and ``falling_fast`` are null.
+    """
     points = (
         readings.where("timestamp IS NOT NULL")
         .where(is_finite(*SITE) & is_plausible("pressure"))

@@ -106,7 +106,11 @@ def upsert_view(readings: DataFrame, view: KeyedTable) -> tuple[UpsertReport, Da
 
 
 def reconcile(view: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each date and city with its count and mean temperature on both sides, and a verdict."""
+    """Each date and city with its count and mean temperature on both sides, and a verdict.
+
+    ``status`` is view_only, lake_only, same_count or different_count. Undated rows match each
+    other.
+    """
 
     def side(daily: DataFrame, name: str) -> DataFrame:
         return daily.selectExpr(

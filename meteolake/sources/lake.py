@@ -56,9 +56,10 @@ class Lake:
         """Add readings all at once: they stay hidden from readers until every file is written."""
         spark = readings.sparkSession
         name = f"{purpose}-{uuid.uuid4().hex}"
-        draft, target = f"{self.path}/_{name}", f"{self.path}/{name}"
+        # Named like a stream's only micro-batch, so that other tools see one partitioning.
+        draft, target = f"{self.path}/_{name}", f"{self.path}/query_id={name}"
         written = Observation()
         counted = readings.select(*READING.names).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(draft)
+        counted.write.parquet(f"{draft}/batch_id=0")
         files.publish(spark, draft, target)
         return Appended(files.read_tree(spark, READING, target), written.get["rows"])

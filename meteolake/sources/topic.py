@@ -7,9 +7,11 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from meteolake import session
 from meteolake.operators.joins import Lookup
 from meteolake.schemas import MESSAGE
 from meteolake.sources import files
@@ -49,6 +51,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _load_kafka(spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    """Read with a busy partition split over as many tasks as it needs."""
+    reader = reader.format("kafka").option("maxRecordsPerPartition", session.rows_per_task(spark))
+    return from_kafka_records(reader.load())
+
+
 @dataclass(frozen=True)
 class KafkaTopic(_Subscription):
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` are handed to it unchanged."""
@@ -71,16 +79,12 @@ class KafkaTopic(_Subscription):
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages as a stream; a few large partitions are still read by all cores."""
-        reader = spark.readStream.format("kafka")
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_records(reader.options(**self.stream_options()).load())
+        """The messages as a stream. The connector itself applies the start policy."""
+        return _load_kafka(spark, spark.readStream.options(**self.stream_options()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic still holds."""
-        reader = spark.read.format("kafka").option("subscribe", self.name)
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_records(reader.options(**self._connection()).load())
+        return _load_kafka(spark, spark.read.options(subscribe=self.name, **self._connection()))
 
     def publish(self, values: DataFrame) -> None:
         """Send the column ``value`` as UTF-8."""

@@ -7,6 +7,8 @@ as their memory instead, and read only the part of it that a micro-batch touches
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +40,8 @@ from meteolake.streaming import lateness
 from meteolake.streaming.runs import BatchKey, Run
 from meteolake.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 _PANEL_STEP = 15 * MINUTE
 _SILENT_AFTER = 4 * HOUR
 
@@ -162,7 +166,11 @@ def _status_table(path: str) -> KeyedTable:
 
 
 def start_site_status(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
-    """Keep every site's newest temperature, and whether it has been silent for over four hours."""
+    """Keep every site's newest temperature, and whether it has been silent for over four hours.
+
+    A late reading never replaces a newer one. Silence is measured up to the latest arrival from any
+    site, so a stop of the whole stream does not mark every site.
+    """
 
     def summarise(rows: DataFrame) -> DataFrame:
         sites = rows.groupBy(*SITE).agg(
@@ -239,6 +247,7 @@ def stream_sliding_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's topic into sliding windows per city, and return them."""
     path = new_folder(spark, "sliding-panel")
     start_sliding_panel(spark, tables.topic(data_dir), Run.once(spark), path).awaitTermination()
+    log.info("left out of the panel: %s", read_left_out(spark, path).first().asDict())
     return read_sliding_panel(spark, path)
 
 

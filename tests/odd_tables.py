@@ -121,9 +121,9 @@ def _lake(chance: random.Random) -> Rows:
     rows += [reading(**stuck, timestamp=at(hours=hour)) for hour in (20, 23, 30, 50, 51)]
     rows += [reading(**stuck, timestamp=at(hours=52), temperature=26.0)]
     rows += [
-        reading(timestamp=at(days=-day, hours=hour), temperature=20 + day / 10)
-        for day in range(1, 13)
-        for hour in range(6)
+        reading(timestamp=at(days=-day, hours=hour), temperature=15 + day / 100)
+        for day in range(1, 50)
+        for hour in range(4, 8)
     ]
     retries = [{**row, "ingested_at": at(days=3), "city": "HCM"} for row in chance.sample(rows, 30)]
     corrections = [{**row, "temperature": 20.5} for row in chance.sample(rows + retries, 40)]

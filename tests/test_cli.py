@@ -50,7 +50,7 @@ def table_name():
 
 @pytest.fixture
 def run(spark, odd_dir, tmp_path, table_name, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     database = Database.embedded(spark)
     names = {table: tables.path(odd_dir, table) for table in tables.SCHEMAS}
     topic = f"--topic-folder {names['topic_messages']}"

@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from meteolake.plans.all_layers import LayersReport, Stores, run_all_layers
 from meteolake.plans.batch_layer import daily_view
-from meteolake.schemas import MESSAGE
+from meteolake.schemas import MESSAGE, READING
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DailyTable, LiveTable
 from meteolake.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from meteolake.streaming import speed_layer
 from meteolake.streaming.runs import BatchTable, Run
-from tests.support import at, frame, message, payload
+from tests.support import at, frame, message, payload, reading
 
 
 class Rig:
@@ -84,6 +84,13 @@ def test_a_new_checkpoint_overwrites_no_earlier_rows(rig):
     assert rig.held() == [[1, 1]] * 2
 
 
+def test_streamed_and_appended_rows_form_one_plain_parquet_table(spark, rig):
+    rig.send(1)
+    rig.drain()
+    rig.lake.append(frame(spark, [reading(temperature=2.0)], READING), "import")
+    assert sorted(row.temperature for row in spark.read.parquet(rig.lake.path).collect()) == [1, 2]
+
+
 def test_the_source_is_read_once_for_both_sinks(rig):
     rig.send(1, 2, 3)
     assert sum(batch.numInputRows for batch in rig.drain().recentProgress) == 3
