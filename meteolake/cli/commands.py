@@ -113,7 +113,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         dashboard.spot_check(table.read(spark), args.preview).show(args.preview, truncate=False)
 
 
-@command(SUBSCRIPTION, LAKE, VIEW, DATABASE, LIVE_TABLE, DAILY_TABLE)
+@command(SUBSCRIPTION, LAKE, VIEW, DATABASE, LIVE_TABLE, DAILY_TABLE, SET_ASIDE)
 def all_layers(spark: SparkSession, args: Namespace) -> None:
     """Drain the topic, recompute the view and reload the daily table; stop at a failure."""
     database = options.database(args)
@@ -123,6 +123,7 @@ def all_layers(spark: SparkSession, args: Namespace) -> None:
         view=batch_layer.daily_view(args.view),
         live=LiveTable(database, args.live_table),
         daily=DailyTable(database, args.daily_table),
+        set_aside=args.set_aside,
     )
     run_all_layers(spark, options.subscription(args), stores)
 

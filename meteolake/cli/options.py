@@ -66,7 +66,7 @@ VIEW = required("--view", "folder of the daily view")
 OUTPUT = required("--output", "folder to write")
 BOXES = required("--boxes", "Parquet list of city boxes")
 RULES = required("--rules", "Parquet list of alert rules")
-SET_ASIDE = optional("--set-aside", "new folder for the rows that the table cannot hold")
+SET_ASIDE = optional("--set-aside", "folder for the rows that the table cannot hold")
 LIVE_TABLE = optional("--live-table", "table of live readings", default=LIVE_TABLE_NAME)
 DAILY_TABLE = optional("--daily-table", "table of daily statistics", default=DAILY_TABLE_NAME)
 PREVIEW = optional("--preview", "print this many rows of the result", type=int)

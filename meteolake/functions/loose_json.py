@@ -16,20 +16,22 @@ def document(text: str) -> str:
     """
     strict = "map('allowSingleQuotes', 'false')"
     parsed = f"from_json(concat('[', {text}, ',0]'), 'array<variant>', {strict})"
-    is_object = "size(parts) = 2 AND startswith(schema_of_variant(parts[0]), 'OBJECT')"
+    is_object = rf"size(parts) = 2 AND regexp_like({text}, r'^\s*[{{]')"
     return f"transform(array({parsed}), parts -> CASE WHEN {is_object} THEN parts[0] END)[0]"
 
 
 def scalar(variant: str, path: str, kind: DataType) -> str:
     """The value at ``path`` if it has the right JSON type: neither "75" nor 75.0 is an integer."""
-    found = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
+    node = f"try_variant_get({variant}, '{path}')"
+    converted = f"try_variant_get({variant}, '{path}', '{kind.simpleString()}')"
     if isinstance(kind, StringType):
-        fits = f"{found} = 'STRING'"
+        fits = f"""startswith(to_json({node}), '"')"""
     elif isinstance(kind, DoubleType):
-        fits = f"{found} NOT IN ('STRING', 'BOOLEAN')"
+        fits = f"schema_of_variant({node}) NOT IN ('STRING', 'BOOLEAN')"
     else:
-        fits = f"{found} = 'BIGINT'"
-    return f"IF({fits}, try_variant_get({variant}, '{path}', '{kind.simpleString()}'), NULL)"
+        fits = f"schema_of_variant({node}) = 'BIGINT'"
+    # Objects are ruled out first: asking for the schema of a very deep one overflows the stack.
+    return f"CASE WHEN {converted} IS NULL THEN NULL WHEN {fits} THEN {converted} END"
 
 
 def elements(variant: str, path: str) -> str:
@@ -44,4 +46,5 @@ def is_present(variant: str, path: str) -> str:
 
 def is_null_or_absent(variant: str, path: str) -> str:
     """Whether ``path`` is missing or a JSON null."""
-    return f"(try_variant_get({variant}, '{path}', 'string') IS NULL)"
+    node = f"try_variant_get({variant}, '{path}')"
+    return f"({node} IS NULL OR is_variant_null({node}))"

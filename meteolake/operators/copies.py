@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.clock import MINUTE, period_index
-from meteolake.operators.joins import Lookup
+from meteolake.operators.joins import Lookup, null_safe_join
 from meteolake.schemas import OBSERVATION, READING
 
 
@@ -21,19 +21,24 @@ def first_copies(readings: DataFrame) -> DataFrame:
     return sets.select("*", "first.*").select(*READING.names, "copies")
 
 
-def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates of which ``stored`` holds no copy. They should be cheap to read repeatedly.
-
-    ``stored`` is usually far larger, so it is first cut down to the candidates' minutes.
-    """
+def _possible_copies(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct stored observations, cut down to the candidates' minutes before any shuffle."""
     # Structs are equal if their fields are, null ones too.
-    keys = {
-        "_minute": F.struct(period_index("timestamp", MINUTE).alias("index")),
-        "_observation": F.struct(*OBSERVATION.names),
-    }
-    keyed, known = candidates.withColumns(keys), stored.withColumns(keys)
-    minutes = Lookup.of(keyed.select("_minute").distinct(), ["_minute"])
+    minute = F.struct(period_index("timestamp", MINUTE).alias("index")).alias("minute")
+    minutes = Lookup.of(candidates.select(minute).distinct(), ["minute"])
     if minutes.is_small:
-        known = minutes.join(known, "left_semi")
-    observations = Lookup.stored(known.select("_observation").distinct(), ["_observation"])
-    return observations.join(keyed, "left_anti").select(*candidates.columns)
+        stored = minutes.join(stored.select("*", minute), "left_semi")
+    return stored.select(*OBSERVATION.names).distinct()
+
+
+def new_observations(distinct: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that ``stored`` lacks. ``distinct`` has no copies and is cheap to read again."""
+    known = _possible_copies(distinct, stored)
+    return null_safe_join(distinct, known, OBSERVATION.names, "left_anti")
+
+
+def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like :func:`new_observations`, for candidates of which any number may be copies."""
+    observation = F.struct(*OBSERVATION.names).alias("_key")
+    known = Lookup.stored(_possible_copies(candidates, stored).select(observation), ["_key"])
+    return known.join(candidates.select("*", observation), "left_anti").drop("_key")

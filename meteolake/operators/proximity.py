@@ -110,6 +110,7 @@ def _cell_links(points: DataFrame, side: float, chord: float) -> DataFrame:
     """
     members = points.selectExpr("cell", *AXES, f"{_corner(side)} AS part")
     cells = _outlines(members).select("shape", "shape.point.*")
+    # A block has room for a fixed number of cells, however many points lie in them.
     block = f"{side * _CELLS_PER_BLOCK}D"
     nearby_blocks = cubes_within(f"{chord + 2 * side}D", block)
     homes = cells.select(own_cube(block).alias("block"), F.expr("shape AS b"))

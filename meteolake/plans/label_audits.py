@@ -34,7 +34,7 @@ def audit_boxes(boxes: DataFrame, readings: DataFrame) -> DataFrame:
     """
     won = (
         BoxIndex(boxes)
-        .label(readings.groupBy(*SITE).count())
+        .label(readings.groupBy(*SITE).count(), costly=True)
         .groupBy("box_id")
         .agg(F.count("*").alias("sites"), F.sum("count").alias("readings"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.clock import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND, event_time
 from meteolake.operators import wire
 from meteolake.operators.boxes import BOXED_READINGS_SQL, BoxIndex, boxed_sql
-from meteolake.operators.copies import absent_from
+from meteolake.operators.copies import absent_from, new_observations
 from meteolake.schemas import OBSERVATION, READING, SITE
 from meteolake.sources import tables
 from meteolake.sources.lake import Lake
@@ -37,7 +37,7 @@ def migrate_archive(
         "timestamp", event_time("timestamp_unix")
     )
     missing = absent_from(converted, lake.read(archive.sparkSession))
-    added = lake.append(boxes.label(missing), "migration")
+    added = lake.append(boxes.label(missing, costly=True), "migration")
     read = archive.count()
     report = MigrationReport(read, read - added.count, added.count)
     log.info("migrated into %s: %s", lake.path, report)
@@ -48,8 +48,8 @@ def catch_up(messages: DataFrame, lake: Lake, boxes: BoxIndex) -> DataFrame:
     """Append each distinct reading that the lake lacks; return them with ``first_received_at``."""
     distinct = wire.decode(messages).groupBy(*OBSERVATION.names)
     carried = materialize(distinct.agg(F.min("received_at").alias("first_received_at")), "carried")
-    missing = boxes.label(absent_from(carried, lake.read(messages.sparkSession)))
-    missing = materialize(missing.select(*READING.names[1:], "first_received_at"), "missing")
+    labelled = boxes.label(new_observations(carried, lake.read(messages.sparkSession)), costly=True)
+    missing = materialize(labelled.select(*READING.names[1:], "first_received_at"), "missing")
     added = lake.append(missing.withColumn("ingested_at", F.current_timestamp()), "catch-up")
     log.info("appended %d missing readings to %s", added.count, lake.path)
     return missing

@@ -126,7 +126,7 @@ def relabel(spark: SparkSession, lake: Lake, boxes: BoxIndex, target: str) -> Da
     readings = lake.read(spark)
     boxes.label(readings).select(*READING.names).write.parquet(target)
     positions = readings.groupBy(F.col("city").alias("old_city"), *SITE).count()
-    moves = boxes.label(positions).groupBy("old_city", F.col("city").alias("new_city"))
+    moves = boxes.label(positions, costly=True).groupBy("old_city", F.col("city").alias("new_city"))
     return moves.agg(F.expr("sum(count) AS reading_count")).selectExpr(
         "old_city", "new_city", "old_city != new_city AS changed", "reading_count"
     )

@@ -66,8 +66,7 @@ def apply_messages(messages: DataFrame, boxes: BoxIndex, view: KeyedTable) -> Da
         is_old = F.col("msg_offset") <= F.try_element_at(marks, "partition_id")
         messages = messages.where(~is_old.eqNullSafe(True))
     applied.update(messages.groupBy("partition_id").agg(F.max("msg_offset")).collect())
-    decoded = wire.decode(messages)
-    labelled = boxes.label(decoded if boxes.is_small else materialize(decoded, "decoded"))
+    labelled = boxes.label(wire.decode(messages), costly=True)
     additions = materialize(daily_totals(labelled), "daily-additions")
     view.merge(additions, add_totals, step=sorted(map(list, applied.items())))
     return additions

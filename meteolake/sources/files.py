@@ -22,10 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -25,7 +25,7 @@ from meteolake.schemas import (
 from meteolake.sources import tables
 from meteolake.sources.topic import Topic
 from meteolake.streaming.runs import BatchKey, BatchTable, Run
-from meteolake.workspace import new_folder
+from meteolake.workspace import materialize, new_folder
 
 ALERT = layout(rule_id=LONG, **ORIGIN_COLUMNS, city=STRING, timestamp=TIMESTAMP, observed=DOUBLE)
 ANOMALY = layout(
@@ -80,12 +80,13 @@ def start_history_anomalies(
     is_far = f"abs(temperature - baseline_mean) > {deviations}D * baseline_stddev"
 
     def check(readings: DataFrame, key: BatchKey) -> None:
+        if not usual.is_small:
+            readings = materialize(readings, "decoded")
         BatchTable(path, ANOMALY).append(usual.join(readings).where(is_far), key)
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     usable = decoded.where(is_finite(*SITE, "temperature"))
-    timed = usable.withColumn("hour", utc_hour("timestamp"))
-    return run.for_each_batch(timed, check, cache=not usual.is_small)
+    return run.for_each_batch(usable.withColumn("hour", utc_hour("timestamp")), check)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

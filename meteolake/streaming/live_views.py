@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteolake.functions.cities import built_in_city
-from meteolake.functions.clock import HOUR, MINUTE, period_start
+from meteolake.functions.clock import HOUR, period_start
 from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
 from meteolake.operators.boxes import BOXED_READINGS_SQL, BUILT_IN_READINGS_SQL, BoxIndex
-from meteolake.operators.copies import absent_from
+from meteolake.operators.copies import new_observations
 from meteolake.operators.daily import DAILY_AGGREGATES_SQL, DAILY_TOTALS, add_totals, daily_totals
 from meteolake.schemas import (
     BOOLEAN,
@@ -42,7 +42,6 @@ from meteolake.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-_PANEL_STEP = 15 * MINUTE
 _SILENT_AFTER = 4 * HOUR
 
 _HEALTH_COUNTS = {
@@ -66,10 +65,11 @@ def start_daily_stats(
     """Add every dated reading to the statistics of its own day, however late it comes."""
 
     def add(decoded: DataFrame, key: BatchKey) -> None:
-        daily_table(path).merge(daily_totals(boxes.label(decoded)), add_totals, step=list(key))
+        additions = daily_totals(boxes.label(decoded, costly=True))
+        daily_table(path).merge(additions, add_totals, step=list(key))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
-    return run.for_each_batch(decoded.where("timestamp IS NOT NULL"), add, cache=not boxes.is_small)
+    return run.for_each_batch(decoded.where("timestamp IS NOT NULL"), add)
 
 
 def distinct_table(path: str) -> KeyedTable:
@@ -83,7 +83,7 @@ def start_deduplication(spark: SparkSession, topic: Topic, run: Run, path: str)
 
     def append_new(decoded: DataFrame, _: BatchKey) -> None:
         arrivals, days = table.stage(decoded.distinct())
-        table.append(absent_from(arrivals, table.read_folders(decoded.sparkSession, days)))
+        table.append(new_observations(arrivals, table.read_folders(decoded.sparkSession, days)))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     return run.for_each_batch(decoded.select(*OBSERVATION.names), append_new)
@@ -125,16 +125,14 @@ def start_sliding_panel(
             f"{lateness.TOO_EARLY} AS too_early",
         )
         .withWatermark("event_time", f"{patience} microseconds")
-        .select("*", F.window("event_time", "1 hour", f"{_PANEL_STEP} microseconds"))
     )
-    in_first_step = f"unix_micros(event_time) - unix_micros(window.start) < {_PANEL_STEP}"
-    windows = readings.groupBy("city", "window").agg(
+    windows = readings.groupBy("city", F.window("event_time", "1 hour", "15 minutes")).agg(
         F.expr("count(temperature) AS reading_count"),
         F.expr("avg(temperature) AS avg_temperature"),
         F.expr("min(temperature) AS min_temperature"),
         F.expr("max(temperature) AS max_temperature"),
-        F.expr(f"count_if(too_late AND {in_first_step}) AS too_late"),
-        F.expr(f"count_if(too_early AND {in_first_step}) AS too_early"),
+        F.expr("count_if(too_late) AS too_late"),
+        F.expr("count_if(too_early) AS too_early"),
     )
     changes = windows.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
     table = _panel_table(path)
@@ -149,7 +147,9 @@ def read_sliding_panel(spark: SparkSession, path: str) -> DataFrame:
 def read_left_out(spark: SparkSession, path: str) -> DataFrame:
     """One row: how many readings the panel has left out as ``too_late`` and as ``too_early``."""
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("too_late", "too_early"))
-    return _panel_table(path).read(spark).selectExpr(*totals)
+    # The windows that start on the hour hold every reading once.
+    on_the_hour = F.col("window_start") == period_start("window_start", HOUR)
+    return _panel_table(path).read(spark).where(on_the_hour).selectExpr(*totals)
 
 
 def _status_table(path: str) -> KeyedTable:

@@ -122,10 +122,11 @@ def test_refresh_replaces_every_row_and_saves_those_set_aside(spark, tmp_path):
     table = DailyTable.scratch(spark)
     refresh_daily_table(spark, view_of(tmp_path / "old", (FIRST, "Gone")), table)
     view = view_of(tmp_path / "new", (FIRST, "A"), (FIRST, "A "), (None, "A"), (FIRST, "x" * 51))
-    assert refresh_daily_table(spark, view, table, f"{tmp_path}/aside") == LoadReport(2, 2)
-    assert refresh_daily_table(spark, view, table) == LoadReport(2, 2)
+    for _ in range(2):
+        assert refresh_daily_table(spark, view, table, f"{tmp_path}/aside") == LoadReport(2, 2)
     assert sorted(row.city for row in table.read(spark).collect()) == ["A", "A "]
-    assert spark.read.parquet(f"{tmp_path}/aside").count() == 2
+    per_load = spark.read.parquet(f"{tmp_path}/aside").groupBy("load").count()
+    assert [count for _, count in per_load.collect()] == [2, 2]
 
 
 def test_the_primary_key_outlasts_a_refresh(spark, tmp_path):

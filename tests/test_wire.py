@@ -41,6 +41,14 @@ def variants():
         yield USUAL[:position] + bytes([chance.choice(b'{}[],:"0.e- \\\xe9')]) + USUAL[position:]
 
 
+def hostile():
+    """Well-formed messages that strain a parser: deep, long, or with half a surrogate pair."""
+    deep, long = b'{"a":' * 980 + b"1" + b"}" * 980, b'"' + b"a\\n" * 50_000 + b'"'
+    for value in (deep, long, rb'{"a": 1, "\ud800": 2}', b"[" + b'"a", 1,' * 20_000 + b"0]"):
+        yield USUAL.replace(b"27.34", value)
+        yield b'{"temperature": ' + value + b', "city": ' + value + b"}"
+
+
 VALUES = [*BROKEN_MESSAGES, *variants()]
 
 
@@ -107,6 +115,13 @@ def test_every_message_without_a_reading_is_rejected_with_its_reason(topic):
     assert dict(wire.rejects(topic).select("msg_offset", "reason").collect()) == expected
 
 
+def test_no_message_fails_a_job(spark):
+    topic = frame(spark, [message(0, value) for value in hostile()], MESSAGE)
+    assert wire.decode(topic).select("temperature", "humidity").collect() == [(None, 75)] * 4
+    assert wire.decode_flat(topic).select("temperature", "humidity").collect() == [(None, None)] * 4
+    assert not messages.field_census(topic).isEmpty()
+
+
 def test_quarantine_keeps_the_original_bytes(topic, tmp_path):
     stored = records(messages.quarantine_rejects(topic, f"{tmp_path}/quarantine"))
     assert stored
