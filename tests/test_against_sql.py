@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meteolake.plans import (
@@ -110,6 +113,8 @@ OPEN_COLUMNS = {
 SIZE_AWARE = [
     lake_imports.label_by_boxes,
     lake_imports.archive_migration,
+    lake_imports.topic_catch_up,
+    view_upkeep.incremental_daily_refresh,
     lake_upkeep.lake_relabel,
     label_audits.box_list_audit,
     repairs.reading_repairs,
@@ -125,31 +130,54 @@ SIZE_AWARE = [
 ]
 
 
-def compare(spark, query, data_dir):
-    result = query(spark, data_dir).toArrow()
-    if column := OPEN_COLUMNS.get(query):
-        assert result[column].null_count == 0
-        result = result.drop_columns(column)
-    assert_same(result, run_sql(data_dir, SQL[query]))
-    return result
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run all selected cases of a test side by side, since none of them keeps the cores busy."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    @functools.cache
+    def run_all(test, data_dir):
+        cases = [item for item in request.session.items if item.function is test]
+        queries = [case.callspec.params["query"] for case in cases]
+        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            return {query: pool.submit(run, query, data_dir) for query in queries}
+
+    return run_all
+
+
+@pytest.fixture
+def compare(request, results, query):
+    """Check the case's query on a data folder and return its result."""
+
+    def check(data_dir):
+        result = results(request.function, data_dir)[query].result()
+        if column := OPEN_COLUMNS.get(query):
+            assert result[column].null_count == 0
+            result = result.drop_columns(column)
+        assert_same(result, run_sql(data_dir, SQL[query]))
+        return result
+
+    return check
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_sample_tables(spark, sample_dir, query):
-    compare(spark, query, sample_dir)
+def test_sample_tables(compare, sample_dir):
+    compare(sample_dir)
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_odd_tables(spark, odd_dir, query):
-    assert compare(spark, query, odd_dir).num_rows
+def test_odd_tables(compare, odd_dir):
+    assert compare(odd_dir).num_rows
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_empty_tables(spark, empty_dir, query):
-    compare(spark, query, empty_dir)
+def test_empty_tables(compare, empty_dir):
+    compare(empty_dir)
 
 
 @pytest.mark.parametrize("query", SIZE_AWARE)
-def test_methods_for_large_input(spark, odd_dir, query):
+def test_methods_for_large_input(spark, compare, odd_dir):
     with settings(spark, AT_SCALE):
-        compare(spark, query, odd_dir)
+        compare(odd_dir)
