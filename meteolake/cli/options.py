@@ -18,7 +18,7 @@ from meteolake.sources import files
 from meteolake.sources.database import POSTGRESQL_DRIVER, Database
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DAILY_TABLE_NAME, LIVE_TABLE_NAME
-from meteolake.sources.topic import START_POLICIES, FolderTopic, KafkaTopic, Topic
+from meteolake.sources.topic import START_POLICIES, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from meteolake.streaming.lateness import DISORDER
 from meteolake.streaming.runs import Run
 
@@ -83,7 +83,7 @@ TOPIC = together(
         optional("--kafka-servers", "bootstrap servers of the broker"),
         optional("--topic-folder", "a topic recorded as Parquet"),
     ),
-    optional("--kafka-topic", "name of the topic", default="weather_data"),
+    optional("--kafka-topic", "name of the topic", default=TOPIC_NAME),
     optional("--kafka-option", "KEY=VALUE for the connector", type=key_value, action="append"),
 )
 SUBSCRIPTION = together(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.operators.boxes import BOUNDS, BoxIndex, boxed_sql, has_area
+from meteolake.operators.boxes import BOUNDS, BoxIndex, boxed_sql, is_valid_box
 from meteolake.operators.joins import Lookup
 from meteolake.schemas import SITE
 from meteolake.sources import tables
@@ -38,7 +38,7 @@ def audit_boxes(boxes: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy("box_id")
         .agg(F.count("*").alias("sites"), F.sum("count").alias("readings"))
     )
-    originals = boxes.where(has_area()).groupBy(*BOUNDS).agg(F.min("box_id").alias("original"))
+    originals = boxes.where(is_valid_box()).groupBy(*BOUNDS).agg(F.min("box_id").alias("original"))
     status = """
         CASE WHEN original IS NULL THEN 'invalid'
              WHEN original != box_id THEN 'copy'

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 POSTGRESQL_DRIVER = "org.postgresql.Driver"
 EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
+_EMBEDDED_URL = "jdbc:derby:memory:meteolake;create=true"
 _SETTING = "spark.meteolake.jdbc"
 _ROWS_PER_ROUND_TRIP = 10_000
+# No such table in PostgreSQL; no such table, and no such schema, in Derby.
 _UNKNOWN_OBJECT_STATES = ("42P01", "42X05", "42Y07")
 
 
@@ -62,7 +64,7 @@ class Database:
         spark._jvm.java.lang.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls("jdbc:derby:memory:meteolake;create=true", driver=EMBEDDED_DRIVER, connections=4)
+        return cls(_EMBEDDED_URL, driver=EMBEDDED_DRIVER, connections=4)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -138,6 +140,13 @@ class Database:
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Append rows, matching columns by name. A task that is run again inserts again."""
+        if self.url == _EMBEDDED_URL:
+            # Derby would hold a lock in memory for every row; tasks are faster taking turns.
+            self.execute(
+                rows.sparkSession,
+                "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')",
+                f"ALTER TABLE {table} LOCKSIZE TABLE",
+            )
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.option("batchsize", _ROWS_PER_ROUND_TRIP).mode("append").save()
 

@@ -16,6 +16,8 @@ from meteolake.operators.joins import Lookup
 from meteolake.schemas import MESSAGE
 from meteolake.sources import files
 
+# The topic that sensors send to, unless they are told otherwise.
+TOPIC_NAME = "weather_data"
 START_POLICIES = ("latest", "earliest")
 
 # Decoding is costly per stored byte, so a recording too small to be split is spread over the cores.
