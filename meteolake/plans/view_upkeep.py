@@ -17,6 +17,7 @@ from meteolake.operators.daily import (
     add_totals,
     daily_stats,
     daily_totals,
+    labelled_totals,
 )
 from meteolake.operators.joins import null_safe_join
 from meteolake.plans.batch_layer import BATCH_DAILY_STATS_SQL, daily_view
@@ -65,9 +66,9 @@ def apply_messages(messages: DataFrame, boxes: BoxIndex, view: KeyedTable) -> Da
         marks = F.create_map(*(F.lit(n).cast("bigint") for pair in applied.items() for n in pair))
         is_old = F.col("msg_offset") <= F.try_element_at(marks, "partition_id")
         messages = messages.where(~is_old.eqNullSafe(True))
+    # One row per partition of the topic.
     applied.update(messages.groupBy("partition_id").agg(F.max("msg_offset")).collect())
-    labelled = boxes.label(wire.decode(messages), costly=True)
-    additions = materialize(daily_totals(labelled), "daily-additions")
+    additions = materialize(labelled_totals(wire.decode(messages), boxes), "daily-additions")
     view.merge(additions, add_totals, step=sorted(map(list, applied.items())))
     return additions
 

@@ -19,7 +19,12 @@ from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
 from meteolake.operators.boxes import BOXED_READINGS_SQL, BUILT_IN_READINGS_SQL, BoxIndex
 from meteolake.operators.copies import new_observations
-from meteolake.operators.daily import DAILY_AGGREGATES_SQL, DAILY_TOTALS, add_totals, daily_totals
+from meteolake.operators.daily import (
+    DAILY_AGGREGATES_SQL,
+    DAILY_TOTALS,
+    add_totals,
+    labelled_totals,
+)
 from meteolake.schemas import (
     BOOLEAN,
     DAILY,
@@ -65,8 +70,7 @@ def start_daily_stats(
     """Add every dated reading to the statistics of its own day, however late it comes."""
 
     def add(decoded: DataFrame, key: BatchKey) -> None:
-        additions = daily_totals(boxes.label(decoded, costly=True))
-        daily_table(path).merge(additions, add_totals, step=list(key))
+        daily_table(path).merge(labelled_totals(decoded, boxes), add_totals, step=list(key))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     return run.for_each_batch(decoded.where("timestamp IS NOT NULL"), add)
