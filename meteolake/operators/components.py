@@ -51,7 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, size = materialize_measured(edges, "edges", F.count("*"))
         tasks = max(1, math.ceil(size / per_task))
         # All links from a node to lesser ones stay together, so every pass removes nodes.
-        labels = materialize(_local_roots(edges.repartitionByRange(tasks, "high")), "roots")
+        shares = edges.repartitionByRange(tasks, "high") if tasks > 1 else edges.coalesce(1)
+        labels = materialize(_local_roots(shares), "roots")
         if tasks == 1:
             break
         parents = labels.groupBy("node").agg(F.min("component").alias("parent"))

@@ -35,3 +35,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given; larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,16 +68,21 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Store a small JSON object."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a small JSON object."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The object stored by :func:`write_note`, or None if it is missing or was cut short."""
     system, location = resolve(spark, path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from meteolake.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_applications_with_package: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -72,3 +76,30 @@ def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tupl
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), purpose)
     return stored, observation.get["value"]
+
+
+def materialize_outcome(
+    spark: SparkSession, purpose: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    folder = new_folder(spark, purpose)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, also on executors that do not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_package:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    # Outside any scratch scope, since an executor that joins later fetches it from there.
+    path = f"{_shared_folder(spark).rstrip('/')}/{package.name}-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.qualified(spark, path))
+    _applications_with_package.add(context.applicationId)
