@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.functions.clock import MINUTE
 from meteolake.operators.boxes import BoxIndex
 from meteolake.operators.rules import RuleBook
 from meteolake.schemas import ALERT_RULE, CITY_BOX
@@ -19,7 +18,6 @@ from meteolake.sources.database import POSTGRESQL_DRIVER, Database
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DAILY_TABLE_NAME, LIVE_TABLE_NAME
 from meteolake.sources.topic import START_POLICIES, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
-from meteolake.streaming.lateness import DISORDER
 from meteolake.streaming.runs import Run
 
 # Read from the environment, as a command line shows up in process lists and scheduler logs.
@@ -70,9 +68,6 @@ SET_ASIDE = optional("--set-aside", "folder for the rows that the table cannot h
 LIVE_TABLE = optional("--live-table", "table of live readings", default=LIVE_TABLE_NAME)
 DAILY_TABLE = optional("--daily-table", "table of daily statistics", default=DAILY_TABLE_NAME)
 PREVIEW = optional("--preview", "print this many rows of the result", type=int)
-OUT_OF_ORDER = optional(
-    "--disorder", "minutes by which partitions may lag", type=int, default=DISORDER // MINUTE
-)
 RESULT = together(
     optional("--output", "new folder for the whole result; without it, the first rows are printed"),
     optional("--show", "number of rows to print", type=int, default=20),

@@ -5,13 +5,17 @@ Null equals null and NaN equals NaN throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import MINUTE, period_index
+from meteolake.functions.clock import HOUR, MINUTE, period_index
 from meteolake.operators.joins import Lookup, null_safe_join
 from meteolake.schemas import OBSERVATION, READING
 
+_MAX_TIME_RANGES = 32
+
 
 def first_copies(readings: DataFrame) -> DataFrame:
     """The earliest ingested row of every set of copies, with the set's size as ``copies``."""
@@ -21,6 +25,23 @@ def first_copies(readings: DataFrame) -> DataFrame:
     return sets.select("*", "first.*").select(*READING.names, "copies")
 
 
+def times_of(rows: DataFrame) -> Column:
+    """A test that every ``timestamp`` of ``rows`` passes, as a few ranges that Parquet can skip by."""
+    hours = rows.groupBy(period_index("timestamp", HOUR))
+    # One row per hour of the calendar at most.
+    ends = hours.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).collect()
+    spans = sorted((low, high) for _, low, high in ends if low is not None)
+    tests = ["timestamp IS NULL" if len(spans) < len(ends) else "false"]
+    if spans:
+        gaps = sorted((a[1] - b[0], a[1], b[0]) for a, b in pairwise(spans))[: _MAX_TIME_RANGES - 1]
+        edges = sorted([spans[0][0], spans[-1][1], *(edge for gap in gaps for edge in gap[1:])])
+        tests += (
+            f"timestamp >= timestamp_micros({low}) AND timestamp <= timestamp_micros({high})"
+            for low, high in zip(edges[::2], edges[1::2], strict=True)
+        )
+    return F.expr(" OR ".join(tests))
+
+
 def _possible_copies(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct stored observations, cut down to the candidates' minutes before any shuffle."""
     # Structs are equal if their fields are, null ones too.

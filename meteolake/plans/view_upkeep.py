@@ -25,6 +25,7 @@ from meteolake.schemas import DAILY, DAILY_KEY
 from meteolake.sources import files, tables
 from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.lake import Lake
+from meteolake.sources.offsets import OffsetLedger
 from meteolake.workspace import materialize, materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
@@ -57,19 +58,19 @@ def start_from_lake(spark: SparkSession, lake: Lake, view: KeyedTable) -> None:
 def apply_messages(messages: DataFrame, boxes: BoxIndex, view: KeyedTable) -> DataFrame:
     """Add new readings to a :func:`totals_view`, without reading the lake; return their totals.
 
-    The highest applied offset of each partition is stored in the same step as the rows. Messages
-    up to it are passed over, so that repeated or overlapping dumps of a topic count once.
+    The offsets that were applied become valid in the same step as the rows. So dumps of a topic
+    may repeat, overlap and come in any order: every message counts exactly once.
     """
     spark = messages.sparkSession
-    applied = dict(view.recover(spark) or [])
-    if applied:
-        marks = F.create_map(*(F.lit(n).cast("bigint") for pair in applied.items() for n in pair))
-        is_old = F.col("msg_offset") <= F.try_element_at(marks, "partition_id")
-        messages = messages.where(~is_old.eqNullSafe(True))
-    # One row per partition of the topic.
-    applied.update(messages.groupBy("partition_id").agg(F.max("msg_offset")).collect())
-    additions = materialize(labelled_totals(wire.decode(messages), boxes), "daily-additions")
-    view.merge(additions, add_totals, step=sorted(map(list, applied.items())))
+    steps_done = view.recover(spark) or 0
+    ledger = OffsetLedger(f"{view.path}/_applied")
+    unapplied = wire.decode(ledger.unseen(messages, steps_done), keep_rejected=True)
+    # Stored, so that the ledger and the totals see the same messages of a topic that still grows.
+    decoded = materialize(unapplied, "unapplied")
+    ledger.record(decoded, steps_done + 1)
+    totals = labelled_totals(decoded.where("item_index IS NOT NULL"), boxes)
+    additions = materialize(totals, "daily-additions")
+    view.merge(additions, add_totals, step=steps_done + 1)
     return additions
 
 

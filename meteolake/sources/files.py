@@ -28,6 +28,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless something is at ``path`` already."""
     system, location = resolve(spark, path)

@@ -25,7 +25,7 @@ from meteolake.schemas import (
 from meteolake.sources import tables
 from meteolake.sources.topic import Topic
 from meteolake.streaming.runs import BatchKey, BatchTable, Run
-from meteolake.workspace import materialize, new_folder
+from meteolake.workspace import materialize_measured, new_folder
 
 ALERT = layout(rule_id=LONG, **ORIGIN_COLUMNS, city=STRING, timestamp=TIMESTAMP, observed=DOUBLE)
 ANOMALY = layout(
@@ -37,6 +37,8 @@ ANOMALY = layout(
     baseline_stddev=DOUBLE,
 )
 
+_BASELINE_KEY = (*SITE, "hour")
+
 
 def start_threshold_alerts(
     spark: SparkSession, topic: Topic, run: Run, path: str, rules: RuleBook
@@ -67,6 +69,22 @@ def baselines(history: DataFrame, min_readings: int = 10) -> DataFrame:
     )
 
 
+class _HourlyBaselines:
+    """Baselines too many to broadcast, stored by hour so that no batch has to shuffle them all."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        folder = new_folder(rows.sparkSession, "baselines")
+        rows.write.partitionBy("hour").parquet(folder)
+        self._rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def join(self, readings: DataFrame) -> DataFrame:
+        """``readings`` with their baselines, which are first cut down to their hours and sites."""
+        readings, hours = materialize_measured(readings, "decoded", F.collect_set("hour"))
+        wanted = Lookup.stored(readings.select(*_BASELINE_KEY).distinct(), _BASELINE_KEY)
+        relevant = wanted.join(self._rows.where(F.col("hour").isin(hours)), "left_semi")
+        return Lookup.stored(relevant, _BASELINE_KEY).join(readings)
+
+
 def start_history_anomalies(
     spark: SparkSession,
     topic: Topic,
@@ -76,13 +94,12 @@ def start_history_anomalies(
     deviations: float = 3,
 ) -> StreamingQuery:
     """Append a row of ``ANOMALY`` for every temperature far from its baseline in ``history``."""
-    usual = Lookup.stored(baselines(history), [*SITE, "hour"])
+    usual = Lookup.stored(baselines(history), _BASELINE_KEY)
+    compare = usual.join if usual.is_small else _HourlyBaselines(usual.rows).join
     is_far = f"abs(temperature - baseline_mean) > {deviations}D * baseline_stddev"
 
     def check(readings: DataFrame, key: BatchKey) -> None:
-        if not usual.is_small:
-            readings = materialize(readings, "decoded")
-        BatchTable(path, ANOMALY).append(usual.join(readings).where(is_far), key)
+        BatchTable(path, ANOMALY).append(compare(readings).where(is_far), key)
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     usable = decoded.where(is_finite(*SITE, "temperature"))

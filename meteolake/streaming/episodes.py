@@ -1,102 +1,80 @@
 """Alert episodes: open at a rule's threshold, closed at its clearing level.
 
 Values between the two levels change nothing. Among the others, an episode is simply a run of
-breaches, and the next value closes it. Runs are found day by day in parallel, whereas a function
+breaches, and the next value closes it. Runs are found hour by hour in parallel, whereas a function
 with state would have to take all of a busy site's readings through one task.
 
-A late reading can still split or extend a recent episode. So each micro-batch hands its recent
-readings on to the next, and an episode is only final once it closed before that horizon. The work
-of a batch grows with the readings inside the horizon, but not with the history before it.
+A late reading can split or extend an episode of any age. So readings are appended once to a table
+with a folder per hour, and a micro-batch works its own sites over again from the hour of their
+earliest new reading. What came before that hour is known from the episodes that it finds open.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from meteolake.functions.clock import DAY, period_index
+from meteolake.functions.clock import DAY, HOUR, period_index, period_start
 from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
 from meteolake.operators.boxes import BUILT_IN_READINGS_SQL
+from meteolake.operators.joins import Lookup
 from meteolake.operators.rules import RULE_CHECKS_SQL, RuleBook, severities
-from meteolake.operators.sequences import runs
-from meteolake.schemas import (
-    BOOLEAN,
-    DOUBLE,
-    INT,
-    LONG,
-    OBSERVATION,
-    SITE,
-    SITE_COLUMNS,
-    TIMESTAMP,
-    layout,
-)
-from meteolake.sources import files, tables
+from meteolake.operators.sequences import sharded
+from meteolake.schemas import DOUBLE, INT, LONG, OBSERVATION, SITE, SITE_COLUMNS, TIMESTAMP, layout
+from meteolake.sources import tables
+from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.topic import Topic
 from meteolake.streaming import lateness
-from meteolake.streaming.runs import BatchKey, BatchTable, Handover, Run
+from meteolake.streaming.runs import Run
 from meteolake.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 EPISODE = layout(
     rule_id=LONG, **SITE_COLUMNS, opened_at=TIMESTAMP, closed_at=TIMESTAMP, worst_value=DOUBLE
 )
 
 _SERIES = ("rule_id", "sign", *SITE)
-_TRACKED_EPISODE = StructType([*EPISODE, *layout(sign=INT, settled_severity=DOUBLE, final=BOOLEAN)])
-_NO_HORIZON = -(2**62)
-
-
-class _EpisodeTracker:
-    """Handles the micro-batches of one stream."""
-
-    def __init__(self, run: Run, path: str, rules: RuleBook, disorder: int) -> None:
-        self._run, self._path, self._rules, self._disorder = run, path, rules, disorder
-        self._readings = Handover(run, "readings", OBSERVATION)
-        self._episodes = Handover(run, "episodes", _TRACKED_EPISODE)
-
-    def __call__(self, decoded: DataFrame, key: BatchKey) -> None:
-        readings, horizon = self._admit(decoded, key)
-        # One breach at its opening stands for all that an episode saw before the last horizon.
-        earlier = self._episodes.receive(decoded.sparkSession, key)
-        beginnings = earlier.where("NOT final AND settled_severity IS NOT NULL").selectExpr(
-            *_SERIES, "opened_at AS timestamp", "settled_severity AS severity", "true AS breach"
-        )
-        signals = _signals(readings, self._rules).unionByName(beginnings)
-        episodes = self._episodes.leave(_episodes(signals, horizon), key)
-
-        pending = episodes.where("NOT final").select(*EPISODE.names)
-        pending.write.mode("overwrite").parquet(f"{self._path}/episodes/pending")
-        BatchTable(f"{self._path}/episodes/final", EPISODE).append(episodes.where("final"), key)
-
-    def _admit(self, decoded: DataFrame, key: BatchKey) -> tuple[DataFrame, int]:
-        """All readings from the last horizon on, and the new horizon in epoch microseconds."""
-        spark = decoded.sparkSession
-        note = files.read_note(spark, self._horizon_note(key.batch_id - 1))
-        horizon = note["micros"] if note else _NO_HORIZON
-        is_settled = F.unix_micros("timestamp") < horizon
-        recent = self._readings.receive(spark, key).where(~is_settled)
-        seen = Observation()
-        together = decoded.unionByName(recent, allowMissingColumns=True).observe(
-            seen,
-            F.expr(f"coalesce(unix_micros(max(received_at)), {_NO_HORIZON}) AS newest"),
-            F.count_if(is_settled).alias("stragglers"),
-        )
-        readings = self._readings.leave(together, key)
-        if stragglers := seen.get["stragglers"]:
-            log.warning("batch %d: %d readings came too far out of order", key.batch_id, stragglers)
-            straggler_table(self._path).append(readings.where(is_settled), key)
-        horizon = max(horizon, seen.get["newest"] - lateness.MAX_DELAY - self._disorder)
-        files.write_note(spark, self._horizon_note(key.batch_id), {"micros": horizon})
-        return readings.where(~is_settled), horizon
-
-    def _horizon_note(self, batch_id: int) -> str:
-        return f"{self._run.checkpoint}/horizon/{batch_id % 2}.json"
+# An episode's ``records`` are the hours that were worse than all before: first breach and peak.
+_RECORDS = ArrayType(layout(timestamp=TIMESTAMP, severity=DOUBLE))
+_TRACKED_EPISODE = StructType([*EPISODE, *layout(sign=INT, records=_RECORDS)])
+
+
+def _reading_table(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/_readings", OBSERVATION, SITE, "timestamp", period="hour")
+
+
+def _episode_table(path: str) -> KeyedTable:
+    keys = ("rule_id", *SITE, "opened_at")
+    return KeyedTable(f"{path}/episodes", _TRACKED_EPISODE, keys, "closed_at", period="hour")
+
+
+def _update(arrivals: DataFrame, path: str, rules: RuleBook) -> None:
+    """Take in one micro-batch. A replay stores its readings twice, which changes no episode."""
+    spark = arrivals.sparkSession
+    readings, episodes = _reading_table(path), _episode_table(path)
+    arrivals, hours = readings.stage(arrivals)
+    if not hours:
+        return
+    known = readings.read_folders(spark, readings.folders_from(spark, min(hours)))
+    readings.append(arrivals)
+    first_hours = arrivals.groupBy(*SITE).agg(F.min(period_start("timestamp", HOUR)).alias("since"))
+    touched = Lookup.stored(first_hours, SITE)
+    recent = touched.join(known).where("timestamp >= since").drop("since").unionByName(arrivals)
+
+    episodes.recover(spark)
+    folders = episodes.folders_from(spark, min(hours))
+    stored = touched.join(episodes.read_folders(spark, folders), "left")
+    in_doubt = F.expr("since IS NOT NULL AND (closed_at IS NULL OR closed_at >= since)")
+    beginnings = (
+        stored.where(in_doubt)
+        .selectExpr(*_SERIES, "since", "inline(records)", "true AS breach")
+        .where("timestamp < since")
+        .drop("since")
+    )
+    revised = _episodes(_signals(recent, rules).unionByName(beginnings))
+    episodes.rewrite(stored.where(~in_doubt).drop("since").unionByName(revised), folders)
 
 
 def _signals(readings: DataFrame, rules: RuleBook) -> DataFrame:
@@ -116,49 +94,54 @@ def _signals(readings: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def _episodes(signals: DataFrame, horizon: int) -> DataFrame:
-    """The episodes in ``signals``, each with its ``settled_severity`` from before the horizon."""
-    settled = f"IF(unix_micros(timestamp) < {horizon}, severity, NULL) AS settled_severity"
-    breaches = runs(
-        signals.selectExpr("*", settled),
-        _SERIES,
-        "breach",
-        keep=F.col("breach"),
-        peaks=["severity", "settled_severity"],
+def _episodes(signals: DataFrame) -> DataFrame:
+    """The breaches among ``signals``, grouped by the next clear value."""
+    series = ", ".join(["shard", *_SERIES])
+    backwards = "ORDER BY timestamp DESC"
+    pieces = (
+        sharded(signals.withColumn("hour", period_index("timestamp", HOUR)), *_SERIES, "hour")
+        .selectExpr(
+            "*",
+            f"min(IF(breach, NULL, timestamp)) OVER (PARTITION BY {series}, hour {backwards}) AS clear",
+            f"lead(timestamp) OVER (PARTITION BY {series}, hour {backwards}) IS NULL AS opens_hour",
+        )
+        .groupBy("shard", *_SERIES, "hour", "clear")
+        .agg(
+            F.expr("min(timestamp) AS timestamp"),
+            F.expr("max(IF(breach, severity, NULL)) AS severity"),
+            # The first and last pieces of all hours meet in the null lane; the others are whole.
+            F.expr("IF(any(opens_hour) OR clear IS NULL, NULL, hour) AS lane"),
+        )
     )
-    return breaches.selectExpr(
-        *_SERIES,
-        "started_at AS opened_at",
-        "next_at AS closed_at",
-        "sign * severity AS worst_value",
-        "settled_severity",
-        f"coalesce(unix_micros(next_at) < {horizon}, false) AS final",
+    earlier = "ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    worst_before = f"max(severity) OVER (PARTITION BY {series}, lane, closed_at {earlier})"
+    return (
+        sharded(pieces, *_SERIES, "lane")
+        .selectExpr("*", f"min(clear) OVER (PARTITION BY {series}, lane {backwards}) AS closed_at")
+        .where("severity IS NOT NULL")
+        .selectExpr("*", f"coalesce(severity > {worst_before}, true) AS is_record")
+        .groupBy("shard", *_SERIES, "lane", "closed_at")
+        .agg(
+            F.expr("min(timestamp) AS opened_at"),
+            F.expr("sign * max(severity) AS worst_value"),
+            F.expr("collect_list(IF(is_record, struct(timestamp, severity), NULL)) AS records"),
+        )
+        .select(*_TRACKED_EPISODE.names)
     )
 
 
 def start_alert_episodes(
-    spark: SparkSession,
-    topic: Topic,
-    run: Run,
-    path: str,
-    rules: RuleBook,
-    disorder: int = lateness.DISORDER,
+    spark: SparkSession, topic: Topic, run: Run, path: str, rules: RuleBook
 ) -> StreamingQuery:
     """Keep the open and closed episodes of every rule and site under ``path``."""
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
-    current = decoded.where(is_finite(*SITE)).where(lateness.IN_TIME)
-    tracker = _EpisodeTracker(run, path, rules, disorder)
-    return run.for_each_batch(current.select(*OBSERVATION.names, "received_at"), tracker)
+    current = decoded.where(is_finite(*SITE)).where(lateness.IN_TIME).select(*OBSERVATION.names)
+    return run.for_each_batch(current, lambda arrivals, _: _update(arrivals, path, rules))
 
 
 def read_episodes(spark: SparkSession, path: str) -> DataFrame:
     """The stored episodes; ``closed_at`` is null for those still open."""
-    return files.read_tree_or_nothing(spark, EPISODE, f"{path}/episodes")
-
-
-def straggler_table(path: str) -> BatchTable:
-    """The readings that came more than ``disorder`` out of order, after their time was settled."""
-    return BatchTable(f"{path}/stragglers", OBSERVATION)
+    return _episode_table(path).read(spark).select(*EPISODE.names)
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

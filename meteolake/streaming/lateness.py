@@ -9,9 +9,6 @@ from meteolake.functions.clock import HOUR, MINUTE
 MAX_DELAY = 2 * HOUR
 MAX_LEAD = 5 * MINUTE
 
-# How far a stream may by default run out of the order of arrival, as when one partition lags.
-DISORDER = 6 * HOUR
-
 _DELAY = "unix_micros(received_at) - unix_micros(timestamp)"
 TOO_LATE = f"({_DELAY} > {MAX_DELAY})"
 TOO_EARLY = f"({_DELAY} < -{MAX_LEAD})"

@@ -1,8 +1,8 @@
 """Stored tables that streams keep current, so that dashboards need not wait for a batch run.
 
-Sliding windows close, so they live in Spark's state store behind a watermark. The other views must
-accept readings of any age, which would make that state grow for ever. They use their stored table
-as their memory instead, and read only the part of it that a micro-batch touches.
+Every view accepts readings of any age and in any order, which would make Spark's state store grow
+for ever or drop them at a watermark. So each uses its stored table as its memory, and reads only the
+part of it that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from meteolake.functions.clock import HOUR, period_start
 from meteolake.functions.measures import is_finite
 from meteolake.operators import wire
 from meteolake.operators.boxes import BOXED_READINGS_SQL, BUILT_IN_READINGS_SQL, BoxIndex
-from meteolake.operators.copies import new_observations
+from meteolake.operators.copies import new_observations, times_of
 from meteolake.operators.daily import (
     DAILY_AGGREGATES_SQL,
     DAILY_TOTALS,
@@ -39,6 +39,7 @@ from meteolake.schemas import (
     layout,
 )
 from meteolake.sources import tables
+from meteolake.sources.folded_log import FoldedLog
 from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.topic import Topic
 from meteolake.streaming import lateness
@@ -78,16 +79,20 @@ def start_daily_stats(
 
 def distinct_table(path: str) -> KeyedTable:
     """The table of :func:`start_deduplication`."""
-    return KeyedTable(path, OBSERVATION, tuple(OBSERVATION.names), "timestamp")
+    return KeyedTable(path, OBSERVATION, tuple(OBSERVATION.names), "timestamp", period="hour")
 
 
 def start_deduplication(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
-    """Append the readings that the folder lacks. A replayed batch finds its own rows there."""
+    """Append the readings that the folder lacks. A replayed batch finds its own rows there.
+
+    A batch opens the folders of its own hours, and reads only the files that overlap its times.
+    """
     table = distinct_table(path)
 
     def append_new(decoded: DataFrame, _: BatchKey) -> None:
-        arrivals, days = table.stage(decoded.distinct())
-        table.append(new_observations(arrivals, table.read_folders(decoded.sparkSession, days)))
+        arrivals, hours = table.stage(decoded.distinct())
+        stored = table.read_folders(decoded.sparkSession, hours).where(times_of(arrivals))
+        table.append(new_observations(arrivals, stored))
 
     decoded = wire.decode(topic.stream(spark, run.checkpoint))
     return run.for_each_batch(decoded.select(*OBSERVATION.names), append_new)
@@ -102,21 +107,38 @@ def _panel_table(path: str) -> KeyedTable:
         avg_temperature=DOUBLE,
         min_temperature=DOUBLE,
         max_temperature=DOUBLE,
+        sum_temperature=DOUBLE,
         too_late=LONG,
         too_early=LONG,
     )
     return KeyedTable(path, schema, ("window_start", "city"), "window_start")
 
 
-def start_sliding_panel(
-    spark: SparkSession, topic: Topic, run: Run, path: str, disorder: int = lateness.DISORDER
-) -> StreamingQuery:
+def _sum_windows(parts: DataFrame) -> DataFrame:
+    added = ("reading_count", "sum_temperature", "too_late", "too_early")
+    return parts.groupBy("city", "window_start", "window_end").agg(
+        *(F.sum(name).alias(name) for name in added),
+        F.expr("try_divide(sum(sum_temperature), sum(reading_count)) AS avg_temperature"),
+        F.expr("min(min_temperature) AS min_temperature"),
+        F.expr("max(max_temperature) AS max_temperature"),
+    )
+
+
+def start_sliding_panel(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
     """Keep each city's temperature over hour-long windows that start every quarter of an hour.
 
-    A reading with a wrong clock is counted under its time of arrival. So it is on record, and it
-    cannot push the watermark ahead and get sound readings dropped.
+    A window stays open however far a partition lags. A reading with a wrong clock is left out, and
+    counted under its time of arrival.
     """
-    patience = lateness.MAX_DELAY + lateness.MAX_LEAD + disorder
+
+    def add(readings: DataFrame, key: BatchKey) -> None:
+        windowed = readings.withColumn("window", F.window("event_time", "1 hour", "15 minutes"))
+        parts = windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        _panel_table(path).merge(
+            _sum_windows(parts), lambda old, new: _sum_windows(old.unionByName(new)), list(key)
+        )
+
+    used = f"IF({lateness.IN_TIME}, temperature, NULL)"
     readings = (
         wire.decode(topic.stream(spark, run.checkpoint))
         .where(is_finite("temperature") & F.isnotnull("timestamp"))
@@ -124,28 +146,19 @@ def start_sliding_panel(
         .selectExpr(
             "city",
             f"IF({lateness.IN_TIME}, timestamp, received_at) AS event_time",
-            f"IF({lateness.IN_TIME}, temperature, NULL) AS temperature",
-            f"{lateness.TOO_LATE} AS too_late",
-            f"{lateness.TOO_EARLY} AS too_early",
+            f"bigint({lateness.IN_TIME}) AS reading_count",
+            *(f"{used} AS {statistic}_temperature" for statistic in ("sum", "min", "max")),
+            f"bigint({lateness.TOO_LATE}) AS too_late",
+            f"bigint({lateness.TOO_EARLY}) AS too_early",
         )
-        .withWatermark("event_time", f"{patience} microseconds")
     )
-    windows = readings.groupBy("city", F.window("event_time", "1 hour", "15 minutes")).agg(
-        F.expr("count(temperature) AS reading_count"),
-        F.expr("avg(temperature) AS avg_temperature"),
-        F.expr("min(temperature) AS min_temperature"),
-        F.expr("max(temperature) AS max_temperature"),
-        F.expr("count_if(too_late) AS too_late"),
-        F.expr("count_if(too_early) AS too_early"),
-    )
-    changes = windows.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-    table = _panel_table(path)
-    return run.for_each_batch(changes.drop("window"), lambda rows, _: table.upsert(rows), "update")
+    return run.for_each_batch(readings, add)
 
 
 def read_sliding_panel(spark: SparkSession, path: str) -> DataFrame:
     """The stored windows that have readings."""
-    return _panel_table(path).read(spark).where("reading_count > 0").drop("too_late", "too_early")
+    windows = _panel_table(path).read(spark).where("reading_count > 0")
+    return windows.drop("sum_temperature", "too_late", "too_early")
 
 
 def read_left_out(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +169,16 @@ def read_left_out(spark: SparkSession, path: str) -> DataFrame:
     return _panel_table(path).read(spark).where(on_the_hour).selectExpr(*totals)
 
 
-def _status_table(path: str) -> KeyedTable:
+def _sum_sites(rows: DataFrame) -> DataFrame:
+    sites = rows.groupBy(*SITE).agg(
+        F.expr("max(struct(timestamp, received_at, temperature)) AS newest"),
+        F.expr("sum(reading_count) AS reading_count"),
+        F.expr("max(last_received_at) AS last_received_at"),
+    )
+    return sites.select(*SITE, "newest.*", "reading_count", "last_received_at")
+
+
+def _status_table(path: str) -> FoldedLog:
     schema = layout(
         **SITE_COLUMNS,
         timestamp=TIMESTAMP,
@@ -164,47 +186,30 @@ def _status_table(path: str) -> KeyedTable:
         temperature=DOUBLE,
         reading_count=LONG,
         last_received_at=TIMESTAMP,
-        silent=BOOLEAN,
     )
-    return KeyedTable(path, schema, SITE)
+    return FoldedLog(path, schema, _sum_sites)
 
 
 def start_site_status(spark: SparkSession, topic: Topic, run: Run, path: str) -> StreamingQuery:
-    """Keep every site's newest temperature, and whether it has been silent for over four hours.
-
-    A late reading never replaces a newer one. Silence is measured up to the latest arrival from any
-    site, so a stop of the whole stream does not mark every site.
-    """
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        sites = rows.groupBy(*SITE).agg(
-            F.expr("max(struct(timestamp, received_at, temperature)) AS newest"),
-            F.expr("sum(reading_count) AS reading_count"),
-            F.expr("max(last_received_at) AS last_received_at"),
-        )
-        return sites.select(*SITE, "newest.*", "reading_count", "last_received_at")
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.drop("silent").unionByName(changes)
-        present = both.selectExpr("unix_micros(max(last_received_at))").scalar()
-        silent = present - F.unix_micros("last_received_at") > _SILENT_AFTER
-        return summarise(both).withColumn("silent", silent)
-
-    def update(readings: DataFrame, key: BatchKey) -> None:
-        _status_table(path).merge(summarise(readings), combine, step=list(key))
-
+    """Keep every site's newest temperature. A late reading never replaces a newer one."""
     usable = (
         wire.decode(topic.stream(spark, run.checkpoint))
         .where(is_finite(*SITE, "temperature"))
         .where("timestamp <= received_at")
         .selectExpr("*", "1L AS reading_count", "received_at AS last_received_at")
     )
-    return run.for_each_batch(usable, update)
+    return run.for_each_batch(usable, lambda rows, key: _status_table(path).add(rows, list(key)))
 
 
 def read_site_status(spark: SparkSession, path: str) -> DataFrame:
-    """The stored status of every site."""
-    return _status_table(path).read(spark).drop("received_at")
+    """The stored status of every site, and whether it has been ``silent`` for over four hours.
+
+    Silence is measured up to the latest arrival from any site, so a stop of the whole stream does
+    not mark every site.
+    """
+    sites = _status_table(path).read(spark).drop("received_at")
+    present = sites.selectExpr("unix_micros(max(last_received_at))").scalar()
+    return sites.withColumn("silent", present - F.unix_micros("last_received_at") > _SILENT_AFTER)
 
 
 def health_table(path: str) -> KeyedTable:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -161,3 +162,18 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the stages of ``work`` read from storage, shuffled and wrote."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        work()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds()})
+    return sum(s.inputRecords() + s.shuffleWriteRecords() + s.outputRecords() for s in stages)

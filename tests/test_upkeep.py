@@ -78,6 +78,19 @@ def test_overlapping_dumps_of_the_topic_count_once(spark, odd_dir, lake, boxes,
     assert_same(view.read(spark).select(*DAILY.names), daily_stats(everything))
 
 
+@pytest.mark.parametrize("cut_off", ["drafted", "published"])
+def test_dumps_count_in_any_order_and_after_a_cut_off_note(
+    spark, odd_dir, lake, boxes, tmp_path, cut_off
+):
+    view, topic = view_upkeep.totals_view(f"{tmp_path}/view"), tables.topic(odd_dir).read(spark)
+    view_upkeep.start_from_lake(spark, lake, view)
+    for part in (topic.received_at >= at(days=9), topic.msg_offset % 3 == 1, "true"):
+        view_upkeep.apply_messages(topic.where(part), boxes, view)
+        files.write_bytes(spark, f"{view.path}/_draft/{cut_off}.json", b"")
+    everything = lake.read(spark).unionByName(boxes.label(wire.decode(topic)), True)
+    assert_same(view.read(spark).select(*DAILY.names), daily_stats(everything))
+
+
 def test_a_view_without_sums_cannot_be_added_to(spark, lake, view):
     recompute_view(spark, lake, view)
     with pytest.raises(ValueError, match="without their sums"):
