@@ -1,50 +1,106 @@
-"""Strict reading of single values out of JSON whose shape cannot be trusted.
+"""Strict reading of JSON objects whose shape cannot be trusted.
 
-These build SQL text rather than columns, because they are mostly used inside SQL lambdas.
+Spark's parser has limits on depth and on the length of names and numbers, and it gives up on a whole
+array when one element is mistyped. This is for the few messages that it complains about.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, DoubleType, StringType
+import json
+import re
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-def document(text: str) -> str:
-    """``text`` as a variant if it is exactly one well-formed JSON object, else null.
+from meteolake.schemas import DOUBLE, INT, STRING
+from meteolake.workspace import ship_package
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    first of two array elements makes trailing content an error. Bare NaN is a number.
-    """
-    strict = "map('allowSingleQuotes', 'false')"
-    parsed = f"from_json(concat('[', {text}, ',0]'), 'array<variant>', {strict})"
-    is_object = rf"size(parts) = 2 AND regexp_like({text}, r'^\s*[{{]')"
-    return f"transform(array({parsed}), parts -> CASE WHEN {is_object} THEN parts[0] END)[0]"
+# An integer with this many characters fits no integer column, and Python refuses very long ones.
+_DECODER = json.JSONDecoder(parse_int=lambda text: int(text) if len(text) < 24 else float(text))
+_MARK = re.compile(r"[ \t\n\r]*([][{},:]?)[ \t\n\r]*")
+
+
+def _parse_with_stack(text: str) -> Any:
+    """Parse like the standard decoder, but to any depth."""
+    top: list[Any] = []
+    stack, name, position, allowed = [top], None, 0, "value"
+    while allowed != "separator" or len(stack) > 1:
+        found, parent = _MARK.match(text, position), stack[-1]
+        mark, position, in_object = found[1], found.end(), isinstance(parent, dict)
+        may_close = allowed == "separator" or not parent and allowed == ("value", "name")[in_object]
+        if mark == "]}"[in_object] and may_close and parent is not top:
+            allowed = "separator"
+            stack.pop()
+        elif (allowed, mark) == ("separator", ","):
+            allowed = "name" if in_object else "value"
+        elif (allowed, mark) == ("name", "") and text.startswith('"', position):
+            (name, position), allowed = _DECODER.raw_decode(text, position), "colon"
+        elif (allowed, mark) == ("colon", ":"):
+            allowed = "value"
+        elif allowed == "value" and mark in ("", "[", "{"):
+            if mark:
+                value, allowed = ({}, "name") if mark == "{" else ([], "value")
+                stack.append(value)
+            else:
+                (value, position), allowed = _DECODER.raw_decode(text, position), "separator"
+            if in_object:
+                parent[name] = value
+            else:
+                parent.append(value)
+        else:
+            raise ValueError(f"expected a {allowed} before position {position}")
+    if text[position:].strip(" \t\n\r"):
+        raise ValueError(f"trailing text at position {position}")
+    return top[0]
 
 
-def scalar(variant: str, path: str, kind: DataType) -> str:
-    """The value at ``path`` if it has the right JSON type: neither "75" nor 75.0 is an integer."""
-    node = f"try_variant_get({variant}, '{path}')"
-    converted = f"try_variant_get({variant}, '{path}', '{kind.simpleString()}')"
-    if isinstance(kind, StringType):
-        fits = f"""startswith(to_json({node}), '"')"""
-    elif isinstance(kind, DoubleType):
-        fits = f"schema_of_variant({node}) NOT IN ('STRING', 'BOOLEAN')"
-    else:
-        fits = f"schema_of_variant({node}) = 'BIGINT'"
-    # Objects are ruled out first: asking for the schema of a very deep one overflows the stack.
-    return f"CASE WHEN {converted} IS NULL THEN NULL WHEN {fits} THEN {converted} END"
+def parse_object(text: str) -> dict[str, Any] | None:
+    """``text`` if it is exactly one well-formed JSON object, else None.
+
+    Bare NaN is a number, and a name that comes twice counts with its last value.
+    """
+    try:
+        try:
+            root = _DECODER.decode(text)
+        except RecursionError:
+            root = _parse_with_stack(text)
+    except ValueError:
+        return None
+    return root if isinstance(root, dict) else None
 
 
-def elements(variant: str, path: str) -> str:
-    """The elements of the array at ``path``; null if there is anything else."""
-    return f"try_variant_get({variant}, '{path}', 'array<variant>')"
+def conform(value: Any, kind: DataType) -> Any:
+    """``value`` with null for each part of another type: neither "75" nor 75.0 is an integer."""
+    if isinstance(kind, StructType):
+        fields = value if isinstance(value, dict) else {}
+        return {part.name: conform(fields.get(part.name), part.dataType) for part in kind}
+    if isinstance(kind, ArrayType):
+        return [conform(each, kind.elementType) for each in value] if type(value) is list else None
+    if kind == STRING:
+        return value.encode(errors="replace") if isinstance(value, str) else None
+    if kind == DOUBLE:
+        return float(value) if type(value) in (int, float) else None
+    limit = 2**31 if kind == INT else 2**63
+    return value if type(value) is int and -limit <= value < limit else None
 
 
-def is_present(variant: str, path: str) -> str:
-    """Whether ``path`` exists, even as a JSON null."""
-    return f"(try_variant_get({variant}, '{path}') IS NOT NULL)"
+def read_objects(
+    spark: SparkSession, text: Column, kind: DataType, extract: Callable[[dict[str, Any]], Any]
+) -> Column:
+    """``extract(object)`` as a ``kind`` where ``text`` is a JSON object; null texts cost nothing."""
+    ship_package(spark)
+    arrow_kind = to_arrow_type(kind)
 
+    @F.arrow_udf(kind)
+    def read(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        objects = map(parse_object, distinct.dictionary.to_pylist())
+        values = [None if found is None else extract(found) for found in objects]
+        return pa.array(values, arrow_kind).take(distinct.indices)
 
-def is_null_or_absent(variant: str, path: str) -> str:
-    """Whether ``path`` is missing or a JSON null."""
-    node = f"try_variant_get({variant}, '{path}')"
-    return f"({node} IS NULL OR is_variant_null({node}))"
+    return read(text)

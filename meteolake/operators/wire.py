@@ -6,21 +6,23 @@ A message is one UTF-8 JSON object in which every field may be null or missing::
      "list": [{"dt": <epoch seconds>,
                "main": {"temp": 27.3, "feels_like": 28.1, "humidity": 75, "pressure": 1011}}]}
 
-Regular messages take one typed parse. That parse gives up on a whole array when one element is
-mistyped, so the few messages it complains about are read again field by field.
+Regular messages take one typed parse in the JVM. Only the few that it complains about are read
+again, field by field and in Python. No session setting changes what a message means.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import secrets
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType
 
 from meteolake.functions import loose_json
 from meteolake.functions.clock import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND, event_time
 from meteolake.functions.measures import finite_or_null
 from meteolake.schemas import (
-    BOOLEAN,
     DOUBLE,
     INT,
     LONG,
@@ -34,61 +36,62 @@ from meteolake.schemas import (
 # The field names and types on the wire.
 _MAIN = layout(temp=DOUBLE, feels_like=DOUBLE, humidity=INT, pressure=INT)
 PAYLOAD = layout(coord=ArrayType(DOUBLE), list=ArrayType(layout(dt=LONG, main=_MAIN)))
+_FLAT = layout(timestamp=LONG, **SITE_COLUMNS, **MEASURE_COLUMNS, city=STRING)
 
 MESSAGE_TEXT = "try_validate_utf8(CAST(value AS STRING))"
 # True for exactly one decoded row of each message, if rejected messages are kept.
 OPENS_MESSAGE = "coalesce(item_index, 0) = 0"
 
-# The payload is parsed inside an envelope, which only closes if nothing trails the payload.
-_ENVELOPE = layout(body=ArrayType(PAYLOAD), closed=BOOLEAN, complaint=STRING)
-_ENVELOPE_TEXT = f"""concat('{{"body":[', {MESSAGE_TEXT}, '],"closed":true}}')"""
+# Spark ignores what follows a JSON value. So the payload is parsed inside an envelope, whose seal is
+# only reached if nothing trails the payload. The seal is random, so no sender can imitate it.
+_SEAL = secrets.randbits(59)
+_ENVELOPE = layout(body=ArrayType(PAYLOAD), seal=LONG, complaint=STRING)
+_ENVELOPE_TEXT = f"""concat('{{"body":[', {MESSAGE_TEXT}, '],"seal":{_SEAL}}}')"""
 _ENVELOPE_OPTIONS = {
     "columnNameOfCorruptRecord": "complaint",
     "allowSingleQuotes": "false",
     # Left on, this would also take the quoted "NaN" for a number.
     "allowNonNumericNumbers": "false",
 }
-_IS_REGULAR = "_typed.complaint IS NULL AND _typed.closed AND size(_typed.body) = 1"
+_IS_REGULAR = f"_typed.complaint IS NULL AND _typed.seal = {_SEAL} AND size(_typed.body) = 1"
 
 # The usual opening proves that a message has a list, so a search for flat ones need not parse it.
 _OPENS_WITH_LIST = r'^\s*\{\s*"coord"\s*:\s*\[[-+.,\w\s]*\]\s*,\s*"list"'
 
 
-def _field_by_field(variant: str, path: str, kind: DataType) -> str:
-    """SQL that builds a value of ``kind`` from a variant, with null for each part that is wrong."""
-    if isinstance(kind, StructType):
-        parts = (
-            f"'{part.name}', {_field_by_field(variant, f'{path}.{part.name}', part.dataType)}"
-            for part in kind
-        )
-        return f"named_struct({', '.join(parts)})"
-    if isinstance(kind, ArrayType):
-        element = _field_by_field("element", "$", kind.elementType)
-        return f"transform({loose_json.elements(variant, path)}, element -> {element})"
-    return loose_json.scalar(variant, path, kind)
-
-
-def _with_fenced(rows: DataFrame, name: str, value: str) -> DataFrame:
+def _with_fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column by way of a generator, below which no filter on it can be pushed.
 
     A filter that sinks below a projection repeats the column's expression for every mention of it.
     """
-    return rows.withColumn(name, F.expr(value)).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def _as_payload(message: dict[str, Any]) -> dict[str, Any] | None:
+    has_usable_list = isinstance(message.get("list"), list | None)
+    return loose_json.conform(message, PAYLOAD) if has_usable_list else None
+
+
+def _as_flat(message: dict[str, Any]) -> dict[str, Any] | None:
+    is_flat = "list" not in message and not message.keys().isdisjoint(MEASURES)
+    return loose_json.conform(message, _FLAT) if is_flat else None
+
+
+def _with_typed_parse(messages: DataFrame) -> DataFrame:
+    typed = F.from_json(F.expr(_ENVELOPE_TEXT), _ENVELOPE, _ENVELOPE_OPTIONS)
+    return _with_fenced(messages, "_typed", typed)
 
 
 def parse(messages: DataFrame) -> DataFrame:
     """Add ``payload``, null unless ``value`` is a JSON object whose list is an array or absent."""
-    typed = F.from_json(F.expr(_ENVELOPE_TEXT), _ENVELOPE, _ENVELOPE_OPTIONS)
-    loose = f"IF({_IS_REGULAR}, NULL, {loose_json.document(MESSAGE_TEXT)})"
-    payload = f"""
-        CASE WHEN {_IS_REGULAR} THEN _typed.body[0]
-             WHEN _loose IS NULL THEN NULL
-             WHEN {loose_json.elements("_loose", "$.list")} IS NOT NULL
-               OR {loose_json.is_null_or_absent("_loose", "$.list")}
-             THEN {_field_by_field("_loose", "$", PAYLOAD)}
-        END"""
-    attempts = messages.withColumn("_typed", typed).withColumn("_loose", F.expr(loose))
-    return _with_fenced(attempts, "payload", payload).drop("_typed", "_loose")
+    attempts = _with_typed_parse(messages).selectExpr(
+        *messages.columns,
+        f"IF({_IS_REGULAR}, _typed.body[0], NULL) AS _regular",
+        f"IF({_IS_REGULAR}, NULL, {MESSAGE_TEXT}) AS _refused",
+    )
+    reread = loose_json.read_objects(messages.sparkSession, F.col("_refused"), PAYLOAD, _as_payload)
+    parsed = _with_fenced(attempts, "payload", F.coalesce("_regular", reread))
+    return parsed.drop("_regular", "_refused")
 
 
 def decode(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
@@ -131,16 +134,11 @@ def rejects(messages: DataFrame) -> DataFrame:
 def decode_flat(messages: DataFrame) -> DataFrame:
     """Readings from messages that have no list but carry a measure at the top level."""
     candidates = messages.where(~F.col("value").cast("string").rlike(_OPENS_WITH_LIST))
-    has_measure = " OR ".join(loose_json.is_present("flat", f"$.{name}") for name in MEASURES)
-    flat = _with_fenced(candidates, "flat", loose_json.document(MESSAGE_TEXT)).where(
-        f"NOT {loose_json.is_present('flat', '$.list')} AND ({has_measure})"
-    )
-    fields = {"timestamp": LONG, **SITE_COLUMNS, **MEASURE_COLUMNS, "city": STRING}
-    typed = (
-        F.expr(loose_json.scalar("flat", f"$.{name}", kind)).alias(name)
-        for name, kind in fields.items()
-    )
-    recovered = flat.select("partition_id", "msg_offset", *typed)
+    has_list = f"coalesce({_IS_REGULAR} AND _typed.body[0].list IS NOT NULL, false)"
+    candidates = _with_typed_parse(candidates).where(f"NOT {has_list}")
+    fields = loose_json.read_objects(messages.sparkSession, F.expr(MESSAGE_TEXT), _FLAT, _as_flat)
+    flat = _with_fenced(candidates, "flat", fields).where("flat IS NOT NULL")
+    recovered = flat.select("partition_id", "msg_offset", "flat.*")
     return recovered.withColumn("timestamp", event_time("timestamp"))
 
 

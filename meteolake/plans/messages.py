@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-import json
 import re
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from meteolake.functions import loose_json
 from meteolake.functions.clock import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND
 from meteolake.operators import wire
 from meteolake.operators.wire import MEASUREMENTS_SQL, MESSAGES_SQL, json_number_sql
-from meteolake.schemas import MEASURES, ORIGIN, SITE
+from meteolake.schemas import MEASURES, ORIGIN, SITE, STRING, layout
 from meteolake.sources import tables
 from meteolake.sources.topic import FolderTopic, Topic
 from meteolake.workspace import new_folder
 
+_FIELDS = ArrayType(layout(path=STRING, json_type=STRING))
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Each match starts where the last one ended, so a match never starts inside a string.
@@ -43,32 +47,17 @@ def replay_readings(readings: DataFrame, topic: Topic) -> DataFrame:
     return messages
 
 
-def _fields_of(text: str) -> Column:
-    """The distinct pairs of ``path`` and ``json_type`` in a JSON object; none for other text."""
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def walk(document: str) -> list[tuple[bytes, str]]:
-        try:
-            root = json.loads(document)
-        except (ValueError, RecursionError):
-            return []
-        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-        found, pending = set(), list(root.items()) if isinstance(root, dict) else []
-        while pending:
-            path, value = pending.pop()
-            found.add((path.encode(errors="replace"), names.get(type(value), "number")))
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", child) for name, child in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", child) for child in value]
-        return list(found)
-
-    @F.arrow_udf("array<struct<path: string, json_type: string>>")
-    def fields(documents: pa.Array) -> pa.Array:
-        field = pa.struct([("path", pa.string()), ("json_type", pa.string())])
-        return pa.array([walk(document) for document in documents.to_pylist()], pa.list_(field))
-
-    return fields(text)
+def _fields_of(message: dict[str, Any]) -> list[tuple[bytes, str]]:
+    """The distinct pairs of path and JSON type in a message."""
+    found, pending = set(), list(message.items())
+    while pending:
+        path, value = pending.pop()
+        found.add((path.encode(errors="replace"), _JSON_TYPES.get(type(value), "number")))
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", child) for name, child in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", child) for child in value]
+    return list(found)
 
 
 def field_census(messages: DataFrame) -> DataFrame:
@@ -86,8 +75,9 @@ def field_census(messages: DataFrame) -> DataFrame:
         F.expr("min(received_at) AS first_seen"),
         F.expr("max(received_at) AS last_seen"),
     )
+    fields = loose_json.read_objects(messages.sparkSession, F.col("skeleton"), _FIELDS, _fields_of)
     return (
-        shapes.select("*", F.inline(_fields_of("skeleton")))
+        shapes.select("*", F.inline(fields))
         .groupBy("path", "json_type")
         .agg(
             F.expr("sum(message_count) AS message_count"),

@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
     TIMESTAMP_FORMAT: "TIMESTAMP_MICROS",
-    # A JSON field that comes twice counts with its last value, also in an irregular message.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Call-site capture costs several JVM round trips per expression, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from meteolake.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -89,11 +91,7 @@ def materialize_outcome(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package, also on executors that do not have it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
+def _upload_package(spark: SparkSession) -> None:
     package, content = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
@@ -101,5 +99,12 @@ def ship_package(spark: SparkSession) -> None:
     # Outside any scratch scope, since an executor that joins later fetches it from there.
     path = f"{_shared_folder(spark).rstrip('/')}/{package.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _applications_with_package.add(context.applicationId)
+    spark.sparkContext.addPyFile(files.qualified(spark, path))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, also on executors that do not have it installed."""
+    with _shipping:
+        if (application := spark.sparkContext.applicationId) not in _applications_with_package:
+            _upload_package(spark)
+            _applications_with_package.add(application)

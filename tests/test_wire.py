@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from meteolake.functions import loose_json
 from meteolake.operators import wire
 from meteolake.plans import messages
 from meteolake.schemas import MEASURES, MESSAGE, SITE
@@ -122,6 +123,48 @@ def test_no_message_fails_a_job(spark):
     assert not messages.field_census(topic).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "unknown",
+    [
+        b'"x": 1, "x": 2',
+        b'"x": ' + b"[" * 1100 + b"]" * 1100,
+        b'"x": ' + b'{"a": [' * 30_000 + b"]}" * 30_000,
+        b'"x": ' + b"7" * 5000,
+        b'"' + b"n" * 60_000 + b'": 1',
+    ],
+    ids=["repeated", "deep", "very deep", "long number", "long name"],
+)
+def test_no_unknown_field_costs_a_reading(spark, unknown):
+    values = [USUAL.replace(b"27.34", b"NaN")[:-1], USUAL[:-1], b'{"temperature": 3']
+    topic = frame(spark, [message(0, value + b", " + unknown + b"}") for value in values], MESSAGE)
+    assert wire.decode(topic).select("humidity").collect() == [(75,), (75,)]
+    assert wire.decode_flat(topic).select("temperature").collect() == [(3.0,)]
+    assert wire.rejects(topic).select("reason").collect() == [("empty",)]
+
+
+def test_nothing_may_trail_a_message(spark):
+    tails = (b",0] junk", b'],"closed":true} junk', b'],"seal":0} junk', b"]} junk", b'],"x":[')
+    values = [start + tail for start in (USUAL, b'{"temperature":3}') for tail in tails]
+    topic = frame(spark, [message(0, value) for value in values], MESSAGE)
+    assert wire.decode(topic).isEmpty() and wire.decode_flat(topic).isEmpty()
+    assert wire.rejects(topic).select("reason").collect() == [("malformed",)] * len(values)
+
+
+def test_deep_nesting_changes_nothing_about_what_is_well_formed():
+    depth = 20_000
+    for value in (b"{}", b"[]", b'{"a":}', b"[1,]", b'{"a":1,}', b"[}", *VALUES[::9]):
+        text = (value or b"").decode(errors="replace")
+        found = loose_json.parse_object('{"a":' * depth + text + "}" * depth)
+        for _ in range(depth - 1):
+            found = found and found["a"]
+        assert repr(found) == repr(loose_json.parse_object('{"a":' + text + "}"))
+
+
+def test_the_census_goes_to_any_depth(spark):
+    topic = frame(spark, [message(0, b'{"":' * 11_000 + b"1" + b"}" * 11_000)], MESSAGE)
+    assert messages.field_census(topic).where("json_type = 'number'").count() == 1
+
+
 def test_quarantine_keeps_the_original_bytes(topic, tmp_path):
     stored = records(messages.quarantine_rejects(topic, f"{tmp_path}/quarantine"))
     assert stored
