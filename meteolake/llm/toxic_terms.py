@@ -21,33 +21,49 @@ from meteolake.llm.training import LabelledSample, draw_sample
 from meteolake.workspace import scratch_scope
 
 _STEM_LETTERS = range(4, 9)
-_CANDIDATES = 2000
+_CANDIDATES = 1000
 # A term is tested as one of whose hits this share lies in toxic documents, against chance.
 _PRECISION = 0.95
 # The log-likelihood that a term must gain, since very many are tried.
-_LEAST_GAIN = 9.0
-# A toxic document is explained once this many of its words match terms.
-_HITS_TO_EXPLAIN = 2
+_LEAST_GAIN = 8.0
+# Long texts have rare words by chance, so a hit counts less beyond this many distinct words.
+_FULL_WEIGHT_WORDS = 150
+_MAX_HITS_PER_TEXT = 2
+# Each hit that chosen terms explain leaves this share of a document's say for further terms, and
+# a term needs the second share of what its documents would say.
+_SAY_LEFT, _LEAST_SAY = 0.75, 0.25
 # A weight's default counts for this many labelled documents; lesser weights are dropped.
 _PRIOR_DOCUMENTS, _LEAST_WEIGHT = 2.0, 0.4
 _CURVE_STIFFNESS = 0.5
 
 
-def _pairs(words: Words, found: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Given a list of items per vocabulary entry: each text's distinct items, and their names."""
-    items = found.flatten().dictionary_encode()
-    per_word = pa.ListArray.from_arrays(found.offsets, items.indices).take(words.entry)
-    texts = words.text[pc.list_parent_indices(per_word).to_numpy()]
-    keys = np.sort(texts << 32 | per_word.flatten().to_numpy())
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(words.text << 32 | words.entry)
     keys = keys[arrays.run_starts(keys)]
-    return keys >> 32, keys & 0xFFFFFFFF, items.dictionary
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def _pairs(words: Words, found: list[list[str]]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Given items per vocabulary entry: the text and item for each distinct word of a text."""
+    lists = pa.array(found, pa.list_(pa.string()))
+    items = lists.flatten().dictionary_encode()
+    text, entry = _distinct_words(words)
+    per_word = pa.ListArray.from_arrays(lists.offsets, items.indices).take(entry)
+    owners = text[pc.list_parent_indices(per_word).to_numpy()]
+    return owners, per_word.flatten().to_numpy(), items.dictionary
+
+
+def _hit_weights(words: Words) -> np.ndarray:
+    """What one hit counts for in each text."""
+    distinct = np.bincount(_distinct_words(words)[0], minlength=len(words.per_text))
+    return _FULL_WEIGHT_WORDS / distinct.clip(min=_FULL_WEIGHT_WORDS)
 
 
 def _term_hits(texts: pa.Array) -> pa.Table:
-    """Per ``text`` and possible ``term``, the ``hits``: its distinct words that are or start so."""
+    """Per ``text`` and possible ``term``, the weighted ``hits`` of words that are or start so."""
     words = Words.of(texts)
     tokens = words.vocabulary.to_numpy(zero_copy_only=False)
-    text, word, names = _pairs(words, pa.array(list(map(spellings, tokens)), pa.list_(pa.string())))
+    text, word, names = _pairs(words, list(map(spellings, tokens)))
     letters = pc.utf8_length(names).to_numpy()[word]
     found = [pa.table({"text": text, "term": names.take(word)})]
     for size in _STEM_LETTERS:
@@ -56,7 +72,8 @@ def _term_hits(texts: pa.Array) -> pa.Table:
         found.append(pa.table({"text": text[long_enough], "term": stems.take(word[long_enough])}))
     by_pair = pa.concat_tables(found).group_by(["text", "term"], use_threads=False)
     counted = by_pair.aggregate([([], "count_all")])
-    return counted.append_column("hits", pc.min_element_wise(counted["count_all"], _HITS_TO_EXPLAIN))
+    hits = counted["count_all"].to_numpy() * _hit_weights(words)[counted["text"].to_numpy()]
+    return counted.append_column("hits", [hits.clip(max=_MAX_HITS_PER_TEXT)])
 
 
 def _hits_by_label(docs: pa.RecordBatch) -> Columns:
@@ -70,16 +87,22 @@ def _hits_by_label(docs: pa.RecordBatch) -> Columns:
 def _candidate_hits(candidates: pa.Array, docs: pa.RecordBatch) -> Columns:
     found = _term_hits(docs["text"])
     found = found.append_column("column", pc.index_in(found["term"], candidates)).drop_null()
-    matrix = np.zeros((len(docs), len(candidates)), np.uint8)
+    matrix = np.zeros((len(docs), len(candidates)), np.float32)
     matrix[found["text"].to_numpy(), found["column"].to_numpy()] = found["hits"].to_numpy()
     return {"hits": [row.tobytes() for row in matrix]}
 
 
+def _overlap(one: str, other: str) -> bool:
+    """Whether some word is an exact match of both terms."""
+    pairs = (one, other), (other, one)
+    return one == other or any(a.endswith(STEM) and b.startswith(a[:-1]) for a, b in pairs)
+
+
 def _choose_terms(sample: DataFrame, toxic_share: float) -> list[str]:
     """Words and stems that explain the toxic documents, chosen greedily by likelihood ratio.
 
-    A document that is explained speaks for no further term. So a term's shorter and longer forms
-    stay out, and so do the harmless words of a toxic document that has many near copies.
+    The better a document is explained, the less it speaks for further terms. That keeps out most
+    of the harmless words of a toxic document that has many near copies.
     """
     reward = math.log(_PRECISION / toxic_share)
     penalty = math.log((1 - toxic_share) / (1 - _PRECISION))
@@ -97,21 +120,23 @@ def _choose_terms(sample: DataFrame, toxic_share: float) -> list[str]:
     terms = [row.term for row in best]
     count_hits = partial(_candidate_hits, pa.array(terms))
     rows = map_portions(sample.where("label = 1"), count_hits, "hits BINARY").collect()
-    hits = np.frombuffer(b"".join(row.hits for row in rows), np.uint8).reshape(-1, len(terms))
-    doc, term = np.nonzero(hits)
+    hits = np.array([np.frombuffer(row.hits, np.float32) for row in sorted(rows)], order="F")
     cost = penalty * np.array([row.clean for row in best])
     # A stem has to do clearly better than the whole word that it is taken from.
     worth = reward * np.array([0.9 if name.endswith(STEM) else 1.0 for name in terms])
 
-    chosen, unexplained = [], np.full(len(hits), _HITS_TO_EXPLAIN)
+    chosen, say = [], np.ones(len(hits), np.float32)
     while True:
-        explained = np.bincount(term, np.minimum(hits[doc, term], unexplained[doc]), len(terms))
-        gains = worth * explained - cost
-        if gains[pick := gains.argmax()] < _LEAST_GAIN:
+        support, heard = hits.sum(axis=0), say @ hits
+        eligible = (worth * support - cost >= _LEAST_GAIN) & (heard >= _LEAST_SAY * support)
+        if not eligible.any():
             return chosen
+        pick = np.where(eligible, worth * heard - cost, -np.inf).argmax()
         chosen.append(terms[pick])
-        cost[pick] = np.inf
-        unexplained = (unexplained - hits[:, pick]).clip(min=0)
+        say *= _SAY_LEFT ** hits[:, pick]
+        # A word explains only once, whichever of the terms that it matches comes first.
+        related = [index for index, name in enumerate(terms) if _overlap(name, terms[pick])]
+        hits[:, related] = (hits[:, related] - hits[:, [pick]]).clip(min=0)
 
 
 def _weigh_matches(
@@ -130,11 +155,13 @@ def _weigh_matches(
             [f"{term} {n}" for word in spellings(token) for term, n in lexicon.matches(word).items()]
             for token in words.vocabulary.to_numpy(zero_copy_only=False)
         ]
-        text, match, spelled = _pairs(words, pa.array(found, pa.list_(pa.string())))
-        return {"match": spelled.take(match), "label": docs["label"].take(text)}
+        text, match, spelled = _pairs(words, found)
+        hits = _hit_weights(words)[text]
+        return {"match": spelled.take(match), "label": docs["label"].take(text), "hits": hits}
 
-    counted = map_portions(sample.rows, matches, "match STRING, label INT").groupBy("match", "label")
-    seen = Counter({(row.match, row.label): row["count"] for row in counted.count().collect()})
+    found = map_portions(sample.rows, matches, "match STRING, label INT, hits DOUBLE")
+    totals = found.groupBy("match", "label").sum("hits").collect()
+    seen = Counter({(match, label): hits for match, label, hits in totals})
     weights = {}
     for (term, edits), default in defaults.items():
         toxic, clean = (seen[f"{term} {edits}", label] for label in (1, 0))
