@@ -8,7 +8,7 @@ depend on the stages before them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import corpus, jaccard, packing, quality, repeats, toxic_terms
@@ -20,10 +20,14 @@ TOXIC_FROM = 0.7
 QUALITY_TEST_FOLD = (0, 5)
 TOXICITY_TEST_FOLD = (1, 3)
 
-REPEAT_BYTES = 400
+# Fifty words of ordinary prose take at least about this many bytes.
+REPEAT_BYTES = 250
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
 
+# The columns that operators read. All others are set aside, where no output can replace them.
+_READ = ("doc_id", "text")
+
 
 def _training_data(
     spark: SparkSession, data_dir: str, label: str, test_fold: tuple[int, int]
@@ -43,8 +47,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Put the whole row into one column, where an operator's outputs cannot replace any of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return docs.select(*_READ, F.struct("*").alias("row"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -77,13 +80,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document of which nothing is left goes. One that loses nothing stays as it is, also if null.
     """
-    others = F.struct(F.lit(0), *(F.col(f"`{name}`") for name in docs.columns if name != "text"))
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", others.alias("row")), REPEAT_BYTES)
+    own_names = {name: f"_{number}" for number, name in enumerate(docs.columns) if name not in _READ}
+    cut = repeats.remove_repeats(docs.toDF(*(own_names.get(n, n) for n in docs.columns)), REPEAT_BYTES)
     touched = F.size("removed_spans") > 0
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
 
-    def column(name: str):
-        old = F.col("text") if name == "text" else F.col("row")[name]
+    def column(name: str) -> Column:
+        old = F.col(own_names.get(name, name))
         return (F.when(touched, new[name]).otherwise(old) if name in new else old).alias(name)
 
     return cut.where(~touched | (F.col("kept_text") != "")).select(*map(column, docs.columns))
