@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -150,11 +151,28 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.option("batchsize", _ROWS_PER_ROUND_TRIP).mode("append").save()
 
+    def _equal_ranges(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Conditions that cut a table at the quantiles of an indexed column, with nulls first."""
+        counts = f"SELECT COUNT(*), COUNT(*) - COUNT({column}) FROM {table}"
+        rows, nulls = map(int, self.first_row(spark, counts))
+        in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        cuts = []
+        for share in range(1, self.connections):
+            skipped = max(0, rows * share // self.connections - nulls)
+            cuts += self.first_row(spark, f"{in_order} OFFSET {skipped} ROWS FETCH NEXT ROW ONLY")
+        if not cuts:
+            return ["1 = 1"]
+        between = pairwise(dict.fromkeys(cuts))
+        return [
+            f"{column} < '{cuts[0]}' OR {column} IS NULL",
+            *(f"{column} >= '{low}' AND {column} < '{high}'" for low, high in between),
+            f"{column} >= '{cuts[-1]}'",
+        ]
+
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Scan a table over several connections, each taking a range of the column ``split_by``."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        bounds = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
-        low, high = self.first_row(spark, bounds)
-        if low != high:
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.option("fetchsize", _ROWS_PER_ROUND_TRIP).load()
+        """Scan a table over several connections, each taking equally many rows by ``split_by``."""
+        options = {"driver": self.driver, "fetchsize": str(_ROWS_PER_ROUND_TRIP)}
+        ranges = self._equal_ranges(spark, table, f'"{split_by}"')
+        return spark.read.jdbc(
+            self.url, table, predicates=ranges, properties=options | self._credentials()
+        )

@@ -30,16 +30,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data folders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """A sample data folder with enough sites and cities for the models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir() -> str:
+    """The sample data folder with the most sites and documents."""
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from meteolake import workspace
 from meteolake.plans.serving_layer import LoadReport, rebuild_live_table, refresh_daily_table
 from meteolake.schemas import DATE, LONG, READING, layout
-from meteolake.sources import tables
+from meteolake.sources import files, tables
 from meteolake.sources.database import Database
+from meteolake.sources.folded_log import FoldedLog
 from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DailyTable, LiveTable, LoadMismatch
-from tests.support import frame, physical_plan, reading, write_tables
+from tests.support import at, frame, physical_plan, reading, write_tables
 
 COUNTS = layout(date=DATE, n=LONG)
 FIRST, SECOND = date(2025, 6, 1), date(2025, 6, 2)
@@ -177,6 +178,27 @@ def test_an_existing_table_is_filled_by_column_name(spark):
     assert table.read(spark).select("temperature", "pressure").collect() == [(25.0, 1010.0)]
 
 
+@pytest.mark.parametrize("undated", [0, 5, 150])
+def test_a_serving_table_is_read_in_equal_shares_whatever_the_clocks_say(spark, undated):
+    times = [at(seconds=n) for n in range(400)] + [at(days=-20_000), at(days=365)] * 10
+    rows = [reading(timestamp=time) for time in times + [None] * undated]
+    with LiveTable.temporary(spark) as table:
+        table.append_once(frame(spark, rows, READING), "stream", 0)
+        shares = [n for _, n in table.read(spark).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(rows)
+    assert max(shares) <= 1.2 * len(rows) / table.database.connections
+
+
+def test_a_folded_log_adds_each_step_once_and_outlasts_a_cut_off_note(spark, tmp_path):
+    table = FoldedLog(str(tmp_path), COUNTS, lambda rows: add(rows, rows.limit(0)))
+    for step in (*range(9), 8):
+        table.add(counts(spark, {FIRST: 1, None: step}), step)
+    # As if the last step had stopped while its note was written, and were replayed.
+    files.write_bytes(spark, f"{tmp_path}/_state-1.json", b'{"vers')
+    table.add(counts(spark, {FIRST: 1, None: 8}), 8)
+    assert dict(table.read(spark).collect()) == {FIRST: 9, None: 36}
+
+
 def test_filters_on_a_serving_table_run_in_the_database(spark):
     table = LiveTable.scratch(spark)
     table.create(spark)
