@@ -26,9 +26,8 @@ from meteolake.workspace import materialize, materialize_measured
 
 BIAS = layout(city=STRING, **SITE_COLUMNS, hour_count=LONG, bias=DOUBLE)
 
-# In degrees. A step within one task costs almost nothing, so there the solution is polished.
-_TOLERANCE = 0.005
-_TOLERANCE_IN_PLACE = 1e-7
+# In degrees, whichever way a city is solved.
+_TOLERANCE = 1e-4
 
 _SENSOR = ["city", *SITE]
 _HOUR = ["city", "hour"]
@@ -49,7 +48,7 @@ def _solve_in_place(observations: DataFrame) -> DataFrame:
         diagonal = 1 + np.bincount(site, 1 - 1 / peers[hour])
         residual = off_the_hours_mean(city["temperature"].to_numpy())
         bias, direction = np.zeros_like(residual), residual / diagonal
-        while np.linalg.norm(residual) > _TOLERANCE_IN_PLACE:
+        while np.linalg.norm(residual) > _TOLERANCE:
             response = direction + off_the_hours_mean(direction[site])
             energy = residual @ (residual / diagonal)
             step = energy / (direction @ response)

@@ -1,38 +1,47 @@
 """The days on which a sensor began to drift or shifted for good.
 
 Weather moves all sensors of a city together, so each is followed by its offset from their median.
-That takes three sensors: of two that part, nobody can tell which one moved. Steps and ramps are
-then fitted to a sensor's daily offsets, one at a time, for as long as they stand out of the noise.
+That takes three sensors: of two that part, nobody can tell which one moved. A sensor without such a
+city is compared with the smallest region around it that has enough. Local weather then remains in
+its offsets, so only larger changes count. Steps and ramps are fitted to a sensor's daily offsets, one
+at a time, for as long as they stand out of the noise.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import utc_date
-from meteolake.functions.measures import has_plausible_clock, is_plausible
+from meteolake.functions.cities import in_known_city
+from meteolake.functions.clock import HOUR, period_start, utc_date, utc_hour
+from meteolake.functions.measures import has_plausible_clock, is_finite, is_plausible
+from meteolake.operators.joins import Lookup, crowded_keys
 from meteolake.operators.ranks import with_median
-from meteolake.plans.sensor_health import crowded_cities, site_hours
+from meteolake.plans.sensor_health import crowded_cities
 from meteolake.schemas import SITE
 from meteolake.sources import tables
+from meteolake.workspace import materialize
 
 _MIN_SENSORS = 3
 # A change needs this many days with data on either side.
 _MIN_DAYS = 3
-# It must stand out by this many deviations of the noise, which is taken to be at least so large.
+# It must stand out by this many deviations of the noise.
 _DEVIATIONS = 5
-_LEAST_NOISE_DEGREES = 0.15
+# The least noise in degrees, and the least change as a multiple of that within a city.
+_CITY_LIMITS, _REGION_LIMITS = (0.15, 1.0), (1.0, 3.0)
+_REGION_DEGREES = (1, 4, 16, 64)
+# A sensor takes the closest peers that cover this share of the days that any peers cover.
+_COVERAGE = 0.9
 
 _SENSOR = ("city", *SITE)
 
 
-def daily_offsets(readings: DataFrame) -> DataFrame:
+def _city_offsets(hours: DataFrame) -> DataFrame:
     """Per sensor and ``date``, the ``offset`` from where it usually stands among its city's."""
-    sound = readings.where(is_plausible("temperature") & has_plausible_clock())
-    hours, crowded = site_hours(sound), crowded_cities(readings)
+    hours = hours.where(in_known_city())
+    crowded = crowded_cities(hours)
     compared = with_median(hours, ["hour", "city"], "temperature", _MIN_SENSORS, crowded)
     days = compared.groupBy(*_SENSOR, utc_date("hour").alias("date")).agg(
         F.expr("median(temperature - median) AS excess")
@@ -41,10 +50,62 @@ def daily_offsets(readings: DataFrame) -> DataFrame:
     usual = f"median(excess) OVER (PARTITION BY {', '.join(_SENSOR)})"
     moves = days.selectExpr(*_SENSOR, "date", f"excess - {usual} AS move")
     moves = with_median(moves, ["city", "date"], "move", _MIN_SENSORS, crowded)
-    return moves.selectExpr(*_SENSOR, "date", "move - median AS offset")
+    return moves.selectExpr(*_SENSOR, "0 AS width", "date", "move - median AS offset")
 
 
-def _changes(days: str, offsets: str, min_degrees: float) -> Column:
+def _region_offsets(hours: DataFrame) -> DataFrame:
+    """The same among the sensors of grid cells, once for each ``width`` of cell.
+
+    Sensors far apart differ in level and in their daily cycle, so it is their changes from one day
+    to the next that are compared. The medians of those add up to the course of the region.
+    """
+    at_that_hour = Window.partitionBy(*_SENSOR, utc_hour("hour"))
+    by_date = Window.partitionBy(*_SENSOR).orderBy("date")
+    follows = F.lag("date").over(by_date) == F.date_sub("date", 1)
+    days = materialize(
+        hours.withColumn("departure", F.col("temperature") - F.avg("temperature").over(at_that_hour))
+        .groupBy(*_SENSOR, utc_date("hour").alias("date"))
+        .agg(F.median("departure").alias("level"))
+        .withColumn("step", F.when(follows, F.col("level") - F.lag("level").over(by_date))),
+        "sensor-days",
+    )
+    placed = days.withColumn("width", F.explode(F.lit(list(_REGION_DEGREES)))).selectExpr(
+        "*", "xxhash64(floor(longitude / width), floor(latitude / width)) AS cell"
+    )
+    keys, steps = ["width", "cell", "date"], placed.where("step IS NOT NULL")
+    typical = with_median(steps, keys, "step", _MIN_SENSORS, crowded_keys(steps, keys))
+    # The day before a step is on the course too, so that a region's first day counts.
+    course = (
+        typical.selectExpr("width", "cell", "stack(2, date, median, date - 1, NULL) AS (date, step)")
+        .groupBy(*keys)
+        .agg(F.expr("coalesce(max(step), 0) AS step"))
+        .selectExpr(*keys, "sum(step) OVER (PARTITION BY width, cell ORDER BY date) AS course")
+    )
+    compared = Lookup.stored(course, keys).join(placed)
+    return compared.selectExpr(*_SENSOR, "width", "date", "level - course AS offset")
+
+
+def offset_series(readings: DataFrame) -> DataFrame:
+    """Per sensor that has peers, its ``series`` of days and offsets, and their region's ``width``."""
+    sound = readings.where(is_finite(*SITE) & is_plausible("temperature") & has_plausible_clock())
+    by_hour = sound.groupBy(*_SENSOR, period_start("timestamp", HOUR).alias("hour"))
+    hours = materialize(by_hour.agg(F.avg("temperature").alias("temperature")), "sensor-hours")
+    # A sensor has one point per day here, whatever its share of the readings.
+    in_order = "sort_array(collect_list(struct(unix_date(date) AS day, offset))) AS series"
+    longest = f"max(size(series)) OVER (PARTITION BY {', '.join(_SENSOR)})"
+    return (
+        _city_offsets(hours)
+        .union(_region_offsets(hours))
+        .groupBy(*_SENSOR, "width")
+        .agg(F.expr(in_order))
+        .selectExpr("*", f"size(series) >= {_COVERAGE} * {longest} AS covers")
+        .where("covers")
+        .groupBy(*_SENSOR)
+        .agg(F.min("width").alias("width"), F.min_by("series", "width").alias("series"))
+    )
+
+
+def _changes(days: str, offsets: str, in_city: Column, city_degrees: float) -> Column:
     """The lasting changes in one sensor's series, given as two arrays in the order of time."""
 
     # Nested, so that they are shipped by value and executors need not have this package installed.
@@ -64,9 +125,9 @@ def _changes(days: str, offsets: str, min_degrees: float) -> Column:
         is_ramp, start = np.unravel_index(gains.argmax(), gains.shape)
         return gains.max(), is_ramp, start + _MIN_DAYS
 
-    def fit(day: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def fit(day: np.ndarray, offset: np.ndarray, least_noise: float) -> tuple[np.ndarray, list[tuple]]:
         """The fitted offsets, and the start, kind and size of their terms in the order of time."""
-        noise = max(np.median(np.abs(np.diff(offset))), _LEAST_NOISE_DEGREES)
+        noise = max(np.median(np.abs(np.diff(offset))), least_noise)
         # A median of three removes single bad days and leaves steps and ramps as they are.
         calm = np.pad(np.median([offset[:-2], offset[1:-1], offset[2:]], axis=0), 1, mode="edge")
         model, terms = np.ones((len(day), 1)), []
@@ -79,8 +140,10 @@ def _changes(days: str, offsets: str, min_degrees: float) -> Column:
             model = np.column_stack([model, since if is_ramp else since > 0])
             terms.append((start, is_ramp))
 
-    def lasting(day: np.ndarray, offset: np.ndarray) -> list[tuple]:
-        fitted, terms = fit(day - day[0], offset)
+    def lasting(day: np.ndarray, offset: np.ndarray, is_in_city: bool) -> list[tuple]:
+        least_noise, multiple = _CITY_LIMITS if is_in_city else _REGION_LIMITS
+        min_degrees = multiple * city_degrees
+        fitted, terms = fit(day - day[0], offset, least_noise)
         found, slope = [], 0.0
         for start, is_ramp, size in terms:
             before, after = fitted[:start], fitted[start:]
@@ -98,26 +161,33 @@ def _changes(days: str, offsets: str, min_degrees: float) -> Column:
         return found
 
     @F.arrow_udf("array<struct<start: int, kind: string, degrees: double, daily: double>>")
-    def changes(days: pa.Array, offsets: pa.Array) -> pa.Array:
-        series = zip(days.to_pylist(), offsets.to_pylist(), strict=True)
+    def changes(days: pa.Array, offsets: pa.Array, in_cities: pa.Array) -> pa.Array:
+        series = zip(days.to_pylist(), offsets.to_pylist(), in_cities.to_pylist(), strict=True)
+        found = [
+            lasting(*np.array([day, offset]), is_in_city)
+            if len(day or []) >= 2 * _MIN_DAYS
+            else [(None, "not judged", None, None)]
+            for day, offset, is_in_city in series
+        ]
         change = pa.struct({"start": "int32", "kind": "utf8", "degrees": "f8", "daily": "f8"})
-        return pa.array([lasting(*np.array(pair)) for pair in series], pa.list_(change))
+        return pa.array(found, pa.list_(change))
 
-    return changes(days, offsets)
+    return changes(days, offsets, in_city)
 
 
 def change_points(readings: DataFrame, min_degrees: float = 1.0) -> DataFrame:
     """Every lasting change of at least ``min_degrees``, dated by the first day that shows it.
 
     ``degrees`` is the height of a shift, or the furthest that a drift has got. A shift that is
-    later undone is left out, and so is the return.
+    later undone is left out, and so is the return. A sensor that is ``compared_with`` its region
+    rather than its city must change three times as much. One that has under six days in common with
+    any peers gets a row of the kind "not judged", so that it is not taken for sound.
     """
-    # A sensor has one point per day here, whatever its share of the readings.
-    in_order = "sort_array(collect_list(struct(unix_date(date) AS day, offset))) AS series"
-    sensors = daily_offsets(readings).groupBy(*_SENSOR).agg(F.expr(in_order))
+    sensors = readings.where(is_finite(*SITE)).select(*_SENSOR).distinct()
+    changes = _changes("series.day", "series.offset", F.col("width") == 0, min_degrees)
     return (
-        sensors.where(f"size(series) >= {2 * _MIN_DAYS}")
-        .select("*", F.inline(_changes("series.day", "series.offset", min_degrees)))
+        sensors.join(offset_series(readings), list(_SENSOR), "left")
+        .select("*", F.inline(changes))
         .selectExpr(
             *_SENSOR,
             "date_from_unix_date(series[start].day) AS changed_on",
@@ -126,6 +196,7 @@ def change_points(readings: DataFrame, min_degrees: float = 1.0) -> DataFrame:
             "daily AS degrees_per_day",
             "start AS days_before",
             "size(series) - start AS days_since",
+            "CASE WHEN width = 0 THEN 'city' WHEN width > 0 THEN 'region' END AS compared_with",
         )
     )
 

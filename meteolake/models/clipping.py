@@ -33,7 +33,10 @@ def _survivors(temperatures: Column) -> Column:
         group = np.repeat(np.arange(len(groups)), groups.value_lengths())
         while True:
             size = np.bincount(group)
-            squares = (values - (np.bincount(group, values) / size)[group]) ** 2
+            # Scaled by a power of two near the group's largest magnitude, no square overflows.
+            largest = np.maximum.reduceat(np.abs(values), size.cumsum() - size)
+            scaled = np.ldexp(values, -np.frexp(largest)[1][group])
+            squares = (scaled - (np.bincount(group, scaled) / size)[group]) ** 2
             limit = _DEVIATIONS**2 * np.bincount(group, squares)
             outlier = squares * (size - 1)[group] > limit[group]
             if not outlier.any():
@@ -61,24 +64,27 @@ def _clip_in_place(rows: DataFrame) -> DataFrame:
 def _clip_across_tasks(rows: DataFrame) -> DataFrame:
     """For crowded groups: each pass aggregates the counted values of the groups still at work."""
     counted = materialize(rows.groupBy(*DAILY_KEY, "temperature").count(), "temperatures")
-    # Squares are summed around the last known mean, which keeps the variance accurate.
+    # Squares are summed around the last known mean, which keeps the variance accurate, and in a
+    # ``unit`` near the largest magnitude, which keeps them finite.
     at_work = counted.groupBy(*DAILY_KEY).agg(
-        F.expr("sum(count * temperature) / sum(count) AS centre"),
+        F.expr("max_by(temperature, struct(count, temperature)) AS centre"),
         F.expr("min(temperature) AS low"),
         F.expr("max(temperature) AS high"),
         F.expr("sum(count) AS size"),
     )
+    unit = "pow(2, floor(log2(greatest(abs(low), abs(high), 2))) - 1) AS unit"
+    departure = "(temperature / unit - centre / unit)"
     finished = []
     while True:
         moments = (
-            Lookup.stored(at_work, DAILY_KEY)
+            Lookup.stored(at_work.selectExpr("*", unit), DAILY_KEY)
             .join(counted)
             .where("temperature >= low AND temperature <= high")
-            .groupBy(*DAILY_KEY, "centre", "size")
+            .groupBy(*DAILY_KEY, "centre", "unit", "size")
             .agg(
                 F.expr("sum(count) AS n"),
-                F.expr("sum(count * (temperature - centre)) / sum(count) AS shift"),
-                F.expr("sum(count * pow(temperature - centre, 2)) AS squares"),
+                F.expr(f"sum(count * {departure}) / sum(count) AS shift"),
+                F.expr(f"sum(count * pow({departure}, 2)) AS squares"),
                 F.expr("min(temperature) AS min_temperature"),
                 F.expr("max(temperature) AS max_temperature"),
             )
@@ -89,9 +95,10 @@ def _clip_across_tasks(rows: DataFrame) -> DataFrame:
         reach = f"IF(blurred OR min_temperature = max_temperature, NULL, sqrt({variance}))"
         judged = moments.selectExpr(
             "*",
-            "centre + shift AS avg_temperature",
+            "least(greatest(centre + shift * unit, min_temperature), max_temperature)"
+            " AS avg_temperature",
             f"{blurred} AND avg_temperature != centre AS blurred",
-            f"{_DEVIATIONS} * nanvl({reach}, NULL) AS reach",
+            f"{_DEVIATIONS} * nanvl({reach}, NULL) * unit AS reach",
             "greatest(min_temperature, avg_temperature - reach) AS low",
             "least(max_temperature, avg_temperature + reach) AS high",
             "blurred OR low > min_temperature OR high < max_temperature AS goes_on",

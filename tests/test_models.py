@@ -22,8 +22,9 @@ from meteolake.models import (
     faults,
     feels_like,
     forecast,
+    stand_ins,
 )
-from meteolake.schemas import DAILY, READING
+from meteolake.schemas import DAILY, READING, SITE
 from meteolake.sources import tables
 from tests.support import (
     arrow,
@@ -46,6 +47,7 @@ MODELS = [
     faults.sensor_fault_classifier,
     feels_like.feels_like_model,
     forecast.next_day_forecast,
+    stand_ins.silent_site_estimates,
 ]
 
 
@@ -69,6 +71,7 @@ def test_clipping_repeats_until_nothing_is_discarded(spark, odd_dir, rows_per_ta
     rows = table_rows(odd_dir, "lake_readings")
     rows += [reading(city="Onion", temperature=20 + 10.0**power) for power in range(8)]
     rows += [reading(city=city, temperature=20.1) for city in ("Onion", "Equal")] * 30
+    rows += [reading(city="Huge", temperature=value) for value in (1e200, *range(30))]
     groups = defaultdict(list)
     for row in rows:
         if row["timestamp"] and is_finite(row["temperature"]):
@@ -293,3 +296,69 @@ def test_planted_changes_are_found_and_weather_is_not(spark):
     assert (drift.longitude, drift.kind) == (1, "drift")
     assert abs((drift.changed_on - at(days=20).date()).days) <= 2
     assert drift.degrees_per_day == pytest.approx(-0.2, abs=0.03)
+
+
+def test_changes_planted_in_the_lake_are_found_also_outside_large_cities(spark, largest_dir):
+    lake = tables.read(spark, largest_dir, "lake_readings")
+    site, since = F.xxhash64(*SITE), F.expr(f"(unix_seconds(timestamp) - {at(days=-2).timestamp()})")
+    error = F.when(site % 20 == 0, 5.0).when(site % 20 == 1, since / 86_400 * 0.7)
+    planted = lake.withColumn("temperature", F.nvl(F.when(since >= 0, error), F.lit(0)) + lake.temperature)
+    busy = lake.groupBy(*SITE).count().where("count >= 100").dropna().select(site % 20, site)
+    found = change_points.change_points(planted).select(site.alias("site"), "*").collect()
+    judged_sound = {key for _, key in busy.collect()} - {row.site for row in found}
+    on_time = {
+        row.site for row in found if row.changed_on and abs((row.changed_on - at(days=-2).date()).days) <= 3
+    }
+    for plant, least_share in ((0, 0.9), (1, 0.6)):
+        sites = [key for kind, key in busy.collect() if kind == plant]
+        assert len(on_time.intersection(sites)) >= least_share * len(sites) > 10
+    assert len(judged_sound) >= 0.75 * busy.count()
+    assert {"city", "region"} <= {row.compared_with for row in found if row.site in on_time}
+    assert "Unknown" in {row.city for row in found if row.site in on_time}
+
+
+def test_lone_sensors_are_compared_with_their_region_or_reported_as_not_judged(spark):
+    places = {"Hanoi": (105.8, 21.0), "HCM": (106.6, 10.8), "DaNang": (108.2, 16.0), "Far": (-70, -50)}
+    rows = [
+        reading(
+            city=city,
+            longitude=longitude,
+            latitude=latitude,
+            timestamp=at(days=day, hours=hour),
+            temperature=latitude / 2 - 8 * (day >= 6) + 5 * (city == "HCM" and day >= 12),
+        )
+        for city, (longitude, latitude) in places.items()
+        for day in range(20)
+        for hour in (0, 12)
+    ]
+    found = change_points.change_points(frame(spark, rows, READING))
+    assert sorted(found.select("city", "kind", "changed_on", "compared_with").collect()) == [
+        ("Far", "not judged", None, None),
+        ("HCM", "shift", at(days=12).date(), "region"),
+    ]
+
+
+def test_stand_ins_beat_the_usual_temperature_and_ignore_the_site_itself(spark, larger_dir):
+    lake, first = tables.read(spark, larger_dir, "lake_readings"), at(days=1)
+    found = records(stand_ins.silent_site_estimates(spark, larger_dir))
+    assert set(Counter((row["longitude"], row["latitude"]) for row in found).values()) == {7 * 24}
+    assert all(is_finite(row["estimated"]) for row in found)
+    observed = [row for row in found if row["observed"] is not None]
+    usual, estimated = (
+        np.mean([abs(row[name] - row["observed"]) for row in observed]) for name in ("usual", "estimated")
+    )
+    assert estimated <= 0.8 * usual
+
+    example, hours = observed[0], defaultdict(list)
+    for row in dated_and_plausible(larger_dir):
+        if all(row[axis] == example[axis] for axis in SITE):
+            hours[row["timestamp"].replace(minute=0, second=0)].append(row["temperature"])
+    earlier = [np.mean(hours[h]) for h in hours if h < first and h.hour == example["hour_start"].hour]
+    assert example["usual"] == pytest.approx(np.mean(earlier))
+    assert example["observed"] == pytest.approx(np.mean(hours[example["hour_start"]]))
+
+    is_own = (F.col("longitude") == example["longitude"]) & (F.col("latitude") == example["latitude"])
+    silenced = lake.where(~(is_own & (F.col("timestamp") >= first)))
+    again = stand_ins.stand_ins(silenced, first.date(), at(days=7).date()).where(is_own)
+    own = [row for row in found if all(row[axis] == example[axis] for axis in SITE)]
+    assert_same(again, arrow([{**row, "observed": None} for row in own], again.schema))
