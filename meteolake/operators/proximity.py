@@ -21,58 +21,84 @@ from meteolake.operators.joins import Lookup
 from meteolake.schemas import SITE
 from meteolake.workspace import materialize, materialize_measured
 
-_SMALLEST_CUBE_M = 8
-# Each grid, and each refinement of a group, is this many times finer than the one before.
+# Each refinement of a group is this many times finer than the one before.
 _ZOOM = 4
-# A group with no more points than this is refined straight into its points.
+# A group with no more points than this, or no wider than this, is refined straight into its points.
 _FEW_POINTS = 32
+_SMALLEST_PART_M = 2**-10
 _CELLS_PER_BLOCK = 16
 
 
+def _site_groups(members: DataFrame, *keys: str) -> DataFrame:
+    """Each ``part`` of the sites as a ``group``: its size, its bounds and its lowest site."""
+    bounds = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in AXES)
+    site = "min(struct(site_id, longitude, latitude)) AS site"
+    return members.groupBy(*keys, "part").agg(
+        F.expr(f"struct(part, count(*) AS size, {site}, {bounds}) AS group")
+    )
+
+
+def _contenders(pairs: DataFrame, reach_m: int) -> tuple[DataFrame, int]:
+    """Keep each position's best site so far and the groups that may beat it; count the latter."""
+    gap = " + ".join(
+        f"pow(greatest(group.low_{axis} - {axis}, {axis} - group.high_{axis}, 0), 2)" for axis in AXES
+    )
+    arc = f"{2 * EARTH_RADIUS_M} * asin(least(sqrt({gap}) / {2 * EARTH_RADIUS_M}, 1))"
+    distance = great_circle_m(*SITE, "group.site.longitude", "group.site.latitude")
+    judged = (
+        pairs.withColumn("distance_m", F.floor(distance + 0.5))
+        .selectExpr(
+            "*",
+            "struct(distance_m, group.site.site_id) AS found",
+            f"struct(floor({arc} + 0.5 - 1e-6) AS distance_m, group.site.site_id) AS possible",
+        )
+        .where(f"possible.distance_m <= {reach_m}")
+        .selectExpr("*", "min(found) OVER (PARTITION BY longitude, latitude) AS best")
+        .selectExpr("*", "group.size > 1 AND possible < best AS in_doubt")
+        .where("in_doubt OR found = best")
+        .select(*SITE, *AXES, "group", "best", "in_doubt")
+    )
+    return materialize_measured(judged, "contenders", F.count_if("in_doubt"))
+
+
 def nearest_site(positions: DataFrame, sites: DataFrame, reach_m: int) -> DataFrame:
     """Add the nearest ``site_id`` within ``reach_m`` and its ``distance_m`` to distinct positions.
 
     Both frames have valid ``longitude`` and ``latitude``. Distances are rounded to whole metres,
     and ties go to the lowest id.
 
-    Searching the whole reach would pair everything with everything in a dense town. So a position
-    first meets one site from its own cube in each of several grids. The closest of those bounds the
-    distance to the nearest, and only that radius is searched, in the grid that suits it.
+    A position meets groups of sites rather than sites. It measures its way to each group's lowest
+    site, and only the groups whose bounds leave room for a better one are cut into finer ones. So a
+    position meets few groups, however many sites crowd together, near it or far from it.
     """
-    sides = [_SMALLEST_CUBE_M]
-    while sides[-1] <= reach_m:
-        sides.append(sides[-1] * _ZOOM)
-    all_sides = f"array({', '.join(map(str, sides))})"
-    cube = ["side", "cube"]
-    distance = F.floor(great_circle_m(*SITE, "site.longitude", "site.latitude") + 0.5)
-
-    def in_every_grid(points: DataFrame) -> DataFrame:
-        copies = points.withColumns(cartesian()).selectExpr("*", f"explode({all_sides}) AS side")
-        return copies.withColumn("cube", F.xxhash64(own_cube("side")))
-
-    places = in_every_grid(sites.groupBy(*SITE).agg(F.min("site_id").alias("site_id")))
-    site = F.struct("site_id", *SITE, *AXES).alias("site")
-    filed = Lookup.stored(places.select(*cube, site), cube)
-    delegates = Lookup.stored(filed.rows.groupBy(*cube).agg(F.min("site").alias("site")), cube)
-    bounded = (
-        delegates.join(in_every_grid(positions), "left")
-        .groupBy(*positions.columns, *AXES)
-        # The extra metre covers every site whose distance rounds to the same value.
-        .agg((F.least(F.min(distance), F.lit(reach_m)) + 1).alias("radius"))
-        .selectExpr("*", f"filter({all_sides}, side -> side >= radius)[0] AS side")
-    )
-    # One probe that matches nothing keeps the positions without any site in reach.
-    cubes = F.array_append(cubes_within("radius", "side"), None)
-    probes = bounded.withColumn("cube", F.explode(cubes)).withColumn("cube", F.xxhash64("cube"))
-    apart = " + ".join(f"pow(site.{axis} - {axis}, 2)" for axis in AXES)
-    in_reach = f"IF(distance_m <= {reach_m}, struct(distance_m, site.site_id), NULL)"
-    return (
-        filed.join(probes, "left")
-        .where(f"site IS NULL OR {apart} <= radius * radius")
-        .withColumn("distance_m", distance.cast("int"))
-        .groupBy(*positions.columns)
-        .agg(F.expr(f"min({in_reach}) AS best"))
-        .select(*positions.columns, "best.site_id", "best.distance_m")
+    side = 2.0 ** math.ceil(math.log2(reach_m + 1))
+    places = sites.groupBy(*SITE).agg(F.min("site_id").alias("site_id")).withColumns(cartesian())
+    part = f"struct({_corner(side)} AS corner, 0L AS site_id)"
+    members = places.withColumns({"cube": own_cube(f"{side}D"), "part": F.expr(part)})
+    nearby = F.explode(cubes_within(str(reach_m + 1), f"{side}D"))
+    positions = materialize(positions, "positions")
+    probes = positions.select(*SITE).withColumns(cartesian()).withColumn("cube", nearby)
+    pairs = Lookup.stored(_site_groups(members, "cube"), ["cube"]).join(probes)
+    rounds = []
+    while True:
+        judged, doubts = _contenders(pairs.select(*SITE, *AXES, "group"), reach_m)
+        rounds.append(judged.select(*SITE, "best"))
+        if not doubts:
+            break
+        doubtful = judged.where("in_doubt").selectExpr(*SITE, *AXES, "group.part", "group.size")
+        side /= _ZOOM
+        singly = f"size <= {_FEW_POINTS} OR {side < _SMALLEST_PART_M}"
+        finer = f"struct({_corner(side)} AS corner, IF({singly}, site_id, 0L) AS site_id) AS part"
+        refined = Lookup.stored(doubtful.select("part", "size").distinct(), ["part"]).join(members)
+        members = refined.selectExpr("site_id", *SITE, *AXES, "part AS parent", finer)
+        members = materialize(members, "site-groups")
+        children = Lookup.stored(_site_groups(members, "parent").drop("part"), ["parent"])
+        pairs = children.join(doubtful.withColumnRenamed("part", "parent"))
+
+    found = reduce(DataFrame.union, rounds).where(f"best.distance_m <= {reach_m}")
+    nearest = found.groupBy(*SITE).agg(F.min("best").alias("best"))
+    return positions.join(nearest, list(SITE), "left").selectExpr(
+        *positions.columns, "best.site_id", "int(best.distance_m) AS distance_m"
     )
 
 
@@ -143,14 +169,15 @@ def chain_clusters(positions: DataFrame, link_m: float) -> DataFrame:
     Space is cut into cells so small that all points of a cell are linked. The graph is then one of
     cells, each with a bounded number of neighbours, however many points crowd into one place.
     """
+    if link_m <= 0:
+        raise ValueError("a link must be longer than 0 m")
     chord = 2 * EARTH_RADIUS_M * math.sin(link_m / (2 * EARTH_RADIUS_M))
     side = 2.0 ** math.floor(math.log2(chord / math.sqrt(3)))
-    if side < _SMALLEST_CUBE_M:
-        raise ValueError(f"links of {link_m} m need more cells than a 64-bit id can number")
-    width = 2 * math.ceil(EARTH_RADIUS_M / side) + 2
-    cell = f"(floor(x / {side}D) * {width} + floor(y / {side}D)) * {width} + floor(z / {side}D)"
-    points = positions.withColumns(cartesian()).selectExpr("*", f"{cell} AS cell")
-    points = materialize(points, "points")
+    placed = positions.withColumns(cartesian()).withColumn("cube", own_cube(f"{side}D"))
+    # Cells are numbered in the order of space, which lets most of them merge in the first pass.
+    cells = placed.select("cube").distinct().orderBy("cube")
+    numbers = Lookup.stored(cells.withColumn("cell", F.monotonically_increasing_id()), ["cube"])
+    points = materialize(numbers.join(placed).drop("cube"), "points")
     clusters = connected_components(_cell_links(points, side, chord))
     labelled = Lookup.of(clusters.withColumnRenamed("node", "cell"), ["cell"]).join(points, "left")
     return labelled.selectExpr(*positions.columns, "coalesce(component, cell) AS cluster")

@@ -42,18 +42,21 @@ MESSAGE_TEXT = "try_validate_utf8(CAST(value AS STRING))"
 # True for exactly one decoded row of each message, if rejected messages are kept.
 OPENS_MESSAGE = "coalesce(item_index, 0) = 0"
 
-# Spark ignores what follows a JSON value. So the payload is parsed inside an envelope, whose seal is
-# only reached if nothing trails the payload. The seal is random, so no sender can imitate it.
-_SEAL = secrets.randbits(59)
-_ENVELOPE = layout(body=ArrayType(PAYLOAD), seal=LONG, complaint=STRING)
-_ENVELOPE_TEXT = f"""concat('{{"body":[', {MESSAGE_TEXT}, '],"seal":{_SEAL}}}')"""
+# Spark ignores what follows a JSON value. So the payload is parsed inside an array, where a seal must
+# come right after it. The seal is random and names the array too, so no sender can imitate either.
+_SEAL = secrets.randbits(52)
+_BODY = f"_typed.`{_SEAL}`"
+_ENVELOPE = layout(**{str(_SEAL): ArrayType(PAYLOAD)}, complaint=STRING)
+_ENVELOPE_TEXT = f"""concat('{{"{_SEAL}":[', {MESSAGE_TEXT}, ',{{"coord":[{_SEAL}]}}]}}')"""
 _ENVELOPE_OPTIONS = {
     "columnNameOfCorruptRecord": "complaint",
     "allowSingleQuotes": "false",
     # Left on, this would also take the quoted "NaN" for a number.
     "allowNonNumericNumbers": "false",
 }
-_IS_REGULAR = f"_typed.complaint IS NULL AND _typed.seal = {_SEAL} AND size(_typed.body) = 1"
+_IS_REGULAR = (
+    f"_typed.complaint IS NULL AND size({_BODY}) = 2 AND get(get({_BODY}, 1).coord, 0) = {_SEAL}"
+)
 
 # The usual opening proves that a message has a list, so a search for flat ones need not parse it.
 _OPENS_WITH_LIST = r'^\s*\{\s*"coord"\s*:\s*\[[-+.,\w\s]*\]\s*,\s*"list"'
@@ -86,7 +89,7 @@ def parse(messages: DataFrame) -> DataFrame:
     """Add ``payload``, null unless ``value`` is a JSON object whose list is an array or absent."""
     attempts = _with_typed_parse(messages).selectExpr(
         *messages.columns,
-        f"IF({_IS_REGULAR}, _typed.body[0], NULL) AS _regular",
+        f"IF({_IS_REGULAR}, {_BODY}[0], NULL) AS _regular",
         f"IF({_IS_REGULAR}, NULL, {MESSAGE_TEXT}) AS _refused",
     )
     reread = loose_json.read_objects(messages.sparkSession, F.col("_refused"), PAYLOAD, _as_payload)
@@ -134,7 +137,7 @@ def rejects(messages: DataFrame) -> DataFrame:
 def decode_flat(messages: DataFrame) -> DataFrame:
     """Readings from messages that have no list but carry a measure at the top level."""
     candidates = messages.where(~F.col("value").cast("string").rlike(_OPENS_WITH_LIST))
-    has_list = f"coalesce({_IS_REGULAR} AND _typed.body[0].list IS NOT NULL, false)"
+    has_list = f"coalesce({_IS_REGULAR} AND {_BODY}[0].list IS NOT NULL, false)"
     candidates = _with_typed_parse(candidates).where(f"NOT {has_list}")
     fields = loose_json.read_objects(messages.sparkSession, F.expr(MESSAGE_TEXT), _FLAT, _as_flat)
     flat = _with_fenced(candidates, "flat", fields).where("flat IS NOT NULL")

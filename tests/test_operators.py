@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteolake import session
-from meteolake.operators.boxes import BoxIndex
+from meteolake.operators.boxes import BoxIndex, pairs_in_finer_cells
 from meteolake.operators.components import connected_components
 from meteolake.operators.joins import Lookup, crowded_keys, null_safe_join
 from meteolake.operators.proximity import chain_clusters, nearest_site
@@ -27,6 +27,7 @@ from tests.support import (
     frame,
     physical_plan,
     records,
+    rows_moved,
     settings,
 )
 
@@ -186,6 +187,55 @@ def test_nearest_site_in_towns_at_the_date_line_and_at_the_pole(spark):
     assert sorted(found.select("n", "distance_m", "site_id").collect()) == expected
 
 
+def test_the_work_of_matching_two_dense_clouds_grows_with_their_size(spark):
+    def match(size):
+        chance, found = random.Random(8), []
+        positions, sites = (scatter(chance, [(lon, 21, 2e-4, size)]) for lon in (105.8, 105.82))
+        places = table(spark, positions, POINT).withColumnRenamed("site_id", "n")
+
+        def run():
+            nearest = nearest_site(places, table(spark, sites, POINT), 5000)
+            found.extend(sorted(nearest.select("n", "distance_m", "site_id").collect()))
+
+        moved = rows_moved(spark, run)
+        for position, row in zip(positions[:100], found, strict=False):
+            assert row[1:] == min((math.floor(metres(position, s) + 0.5), s[0]) for s in sites)
+        return moved
+
+    assert match(4000) < min(2.6 * match(2000), 4000**2 / 20)
+
+
+def test_a_crowded_cell_is_divided_rather_than_compared_pair_by_pair(spark):
+    def crowd(size):
+        chance = random.Random(9)
+        corners = scatter(chance, [(10.5, 10.5, 0.2, size)])
+        boxes = [(n, f"city {n}", lat, lat + 0.26, lon, lon + 0.26) for n, lon, lat in corners]
+        return boxes, scatter(chance, [(10.6, 10.6, 0.35, size)])
+
+    def pairs(size):
+        boxes, points = crowd(size)
+        filed = table(spark, boxes, CITY_BOX).selectExpr("0L AS cell", "struct(*) AS box")
+        probes = table(spark, points, POINT).selectExpr("*", "0L AS cell")
+        return pairs_in_finer_cells(probes, filed).count()
+
+    assert pairs(4000) < min(2.6 * pairs(2000), 4000**2 / 50)
+    boxes, points = crowd(2000)
+    labelled = BoxIndex(table(spark, boxes, CITY_BOX)).label(table(spark, points, POINT))
+    assert sorted(labelled.select("site_id", "box_id").collect()) == [
+        (n, next((b[0] for b in boxes if b[2] <= lat <= b[3] and b[4] <= lon <= b[5]), None))
+        for n, lon, lat in points
+    ]
+
+
+@pytest.mark.parametrize("link_m", [0.5, 10])
+def test_clusters_with_short_links(spark, link_m):
+    points = scatter(random.Random(10), [(105.8, 21, 6e-5 * link_m, 150)])
+    links = [(a[0], b[0]) for a, b in itertools.combinations(points, 2) if metres(a, b) <= link_m]
+    clusters = chain_clusters(table(spark, points, POINT), link_m).groupBy("cluster")
+    found = {frozenset(ids) for _, ids in clusters.agg(F.collect_list("site_id")).collect()}
+    assert found == connected_sets(range(len(points)), links)
+
+
 def test_clusters_of_dense_clouds_that_barely_touch_or_barely_miss(spark):
     chance = random.Random(7)
     clouds = [(105.8, 21, 1.5e-3, 250), (180, 0, 3e-4, 20), (0, 90, 2e-4, 5), (120, 90, 2e-4, 5)]

@@ -143,7 +143,7 @@ def test_no_unknown_field_costs_a_reading(spark, unknown):
 
 
 def test_nothing_may_trail_a_message(spark):
-    tails = (b",0] junk", b'],"closed":true} junk', b'],"seal":0} junk', b"]} junk", b'],"x":[')
+    tails = (b",0] junk", b'],"closed":true} junk', b',{"coord":[0]}]}', b"]} junk", b'],"x":[')
     values = [start + tail for start in (USUAL, b'{"temperature":3}') for tail in tails]
     topic = frame(spark, [message(0, value) for value in values], MESSAGE)
     assert wire.decode(topic).isEmpty() and wire.decode_flat(topic).isEmpty()
