@@ -18,9 +18,11 @@ from meteolake.cli.options import (
     LIVE_TABLE,
     OUTPUT,
     PREVIEW,
+    QUERY,
     RESULT,
     RULES,
     SET_ASIDE,
+    SITES,
     STREAM,
     SUBSCRIPTION,
     TOPIC,
@@ -35,12 +37,14 @@ from meteolake.plans import (
     lake_imports,
     lake_upkeep,
     messages,
+    previews,
     repairs,
+    revisions,
     serving_layer,
     view_upkeep,
 )
 from meteolake.plans.all_layers import Stores, run_all_layers
-from meteolake.schemas import ARCHIVED_READING, DAILY, LISTED_SITE
+from meteolake.schemas import ARCHIVED_READING, DAILY, INSPECTION, LISTED_SITE
 from meteolake.sources import files
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DailyTable, LiveTable
@@ -96,6 +100,8 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 @command(LAKE, VIEW, optional("--zone", "time zone in which days begin", default="UTC"), PREVIEW)
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Batch layer: recompute the daily view from the whole lake."""
+    if args.preview:
+        previews.log_input(args.lake.path, args.lake.read(spark), previews.BATCH_PREVIEW_ROWS)
     view = batch_layer.daily_view(args.view)
     batch_layer.recompute_view(spark, args.lake, view, args.zone)
     if args.preview:
@@ -105,6 +111,9 @@ def batch(spark: SparkSession, args: Namespace) -> None:
 @command(VIEW, DATABASE, DAILY_TABLE, SET_ASIDE, PREVIEW)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Serving layer: replace the daily table's rows by the view's, and verify the load."""
+    if args.preview:
+        daily = files.read_tree(spark, DAILY, args.view)
+        previews.log_input(args.view, daily, previews.SERVING_PREVIEW_ROWS)
     table = DailyTable(options.database(args), args.daily_table)
     serving_layer.refresh_daily_table(spark, args.view, table, args.set_aside)
     if args.preview:
@@ -148,7 +157,31 @@ def copy_view(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of dates in the daily view and keep all others."""
     view = batch_layer.daily_view(args.view)
-    view_upkeep.backfill_view(args.lake.read(spark), view, args.first, args.last)
+    view_upkeep.backfill_view(spark, args.lake, view, args.first, args.last)
+
+
+@command(LAKE, VIEW)
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the daily view so that corrections replace readings and retries count once."""
+    revisions.recompute_corrected_view(spark, args.lake, batch_layer.daily_view(args.view))
+
+
+@command(
+    LAKE,
+    VIEW,
+    SITES,
+    required("--inspections", "Parquet list of the crews' verdicts"),
+    OUTPUT,
+    required("--quarantine", "folder for the withdrawn rows"),
+)
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Write the lake without the days on which a sensor was faulty, and correct the view."""
+    faulty = revisions.faulty_days(
+        files.read_tree(spark, LISTED_SITE, args.sites),
+        files.read_tree(spark, INSPECTION, args.inspections),
+    )
+    view = batch_layer.daily_view(args.view)
+    revisions.withdraw(args.lake, faulty, view, args.output, args.quarantine)
 
 
 @command(LAKE, VIEW)
@@ -204,7 +237,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     lake_upkeep.validate(spark, args.lake, args.output, args.quarantine)
 
 
-@command(LAKE, required("--sites", "Parquet list of sensor sites"), BOXES, OUTPUT)
+@command(LAKE, SITES, BOXES, OUTPUT)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Write the lake with swapped coordinates, kelvins and placeholders mended."""
     sites = files.read_tree(spark, LISTED_SITE, args.sites)
@@ -292,11 +325,19 @@ def live_anomalies(spark: SparkSession, args: Namespace) -> None:
     alerts.start_history_anomalies(spark, topic, run, args.output, history).awaitTermination()
 
 
-@command(optional("query", "one SELECT over the two serving table names"), LAKE, VIEW, RESULT)
+@command(QUERY, LAKE, VIEW, RESULT)
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a dashboard's SQL over the lake and the daily view."""
-    dashboard.register_tables(args.lake.read(spark), files.read_tree(spark, DAILY, args.view))
-    options.deliver(dashboard.run_dashboard_query(spark, args.query), args)
+    daily = files.read_tree(spark, DAILY, args.view)
+    options.deliver(dashboard.answer(args.query, args.lake.read(spark), daily), args)
+
+
+@command(QUERY, DATABASE, LIVE_TABLE, DAILY_TABLE, RESULT)
+def database_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a dashboard's SQL over the serving tables, to see what dashboards really see."""
+    database = options.database(args)
+    live, daily = LiveTable(database, args.live_table), DailyTable(database, args.daily_table)
+    options.deliver(serving_layer.ask_database(spark, args.query, live, daily), args)
 
 
 @command(

@@ -64,10 +64,12 @@ VIEW = required("--view", "folder of the daily view")
 OUTPUT = required("--output", "folder to write")
 BOXES = required("--boxes", "Parquet list of city boxes")
 RULES = required("--rules", "Parquet list of alert rules")
+SITES = required("--sites", "Parquet list of sensor sites")
 SET_ASIDE = optional("--set-aside", "folder for the rows that the table cannot hold")
 LIVE_TABLE = optional("--live-table", "table of live readings", default=LIVE_TABLE_NAME)
 DAILY_TABLE = optional("--daily-table", "table of daily statistics", default=DAILY_TABLE_NAME)
-PREVIEW = optional("--preview", "print this many rows of the result", type=int)
+PREVIEW = optional("--preview", "log the input, and print this many rows of the result", type=int)
+QUERY = optional("query", "one SELECT over the two serving table names")
 RESULT = together(
     optional("--output", "new folder for the whole result; without it, the first rows are printed"),
     optional("--show", "number of rows to print", type=int, default=20),

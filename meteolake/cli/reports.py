@@ -16,6 +16,7 @@ from meteolake.models import (
     faults,
     feels_like,
     forecast,
+    stand_ins,
 )
 from meteolake.plans import (
     batch_layer,
@@ -28,6 +29,7 @@ from meteolake.plans import (
     lake_imports,
     messages,
     positions,
+    previews,
     repairs,
     rule_backtest,
     sensor_health,
@@ -44,6 +46,7 @@ REPORTS = {
         dashboard.recent_temperature_panel,
         dashboard.reading_count,
         dashboard.reading_city_coverage,
+        previews.job_input_preview,
         batch_layer.daily_stats_local_zone,
         batch_layer.topic_daily_stats,
         view_upkeep.view_reconciliation,
@@ -90,6 +93,7 @@ REPORTS = {
         forecast.next_day_forecast,
         climate_types.city_climate_clusters,
         faults.sensor_fault_classifier,
+        stand_ins.silent_site_estimates,
     )
 }
 

@@ -19,10 +19,10 @@ from meteolake.functions.geo import on_globe
 from meteolake.functions.measures import finite_or_null, has_plausible_clock, is_plausible
 from meteolake.operators.boxes import BoxIndex, boxed_sql
 from meteolake.operators.copies import first_copies
-from meteolake.schemas import DATE, DOUBLE, LONG, READING, SITE, STRING, TIMESTAMP, layout
+from meteolake.schemas import DATED_READING, DOUBLE, LONG, READING, SITE, STRING, TIMESTAMP, layout
 from meteolake.sources import files, tables
 from meteolake.sources.lake import Lake
-from meteolake.workspace import new_folder
+from meteolake.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,26 +71,26 @@ def compact(
     if found != expected:
         raise RuntimeError(f"{draft} holds {found} rows instead of {expected}")
     files.publish(spark, draft, target)
-    return spark.read.schema(StructType([*READING, StructField("date", DATE)])).parquet(target)
+    return spark.read.schema(DATED_READING).parquet(target)
 
 
 def expire(spark: SparkSession, lake: Lake, cutoff: datetime, summaries: str, target: str) -> None:
     """Fold readings from before ``cutoff`` into ``summaries``, then write the rest to ``target``.
 
     Each source lake has one subfolder of ``summaries``. A repeated run replaces its own part, and a
-    later run on the lake of kept rows adds another.
+    later run on the lake of kept rows adds another. A compacted lake keeps its folders per date.
     """
     lake.require_apart(spark, summaries, target)
     files.require_apart(spark, summaries, target)
     files.require_absent(spark, target)
-    readings = lake.read(spark)
     # Spelled without coalesce, so that Parquet statistics can skip the other side's files.
     undated = F.col("timestamp").isNull()
     expired = (F.col("timestamp") < cutoff) | (undated & (F.col("ingested_at") < cutoff))
     kept = (F.col("timestamp") >= cutoff) | (undated & (F.col("ingested_at") >= cutoff))
     averaged = ("temperature", "humidity", "pressure")
     totals = (
-        readings.where(expired)
+        lake.read_around(spark, end=cutoff)
+        .where(expired)
         .withColumn("temperature", finite_or_null("temperature"))
         .groupBy("city", period_start("timestamp", HOUR).alias("hour_start"))
         .agg(
@@ -103,7 +103,11 @@ def expire(spark: SparkSession, lake: Lake, cutoff: datetime, summaries: str, ta
     )
     source = hashlib.sha256(files.qualified(spark, lake.path).encode()).hexdigest()[:16]
     totals.write.mode("overwrite").parquet(f"{summaries}/lake-{source}")
-    readings.where(kept).write.parquet(target)
+    recent = lake.read_around(spark, start=cutoff).where(kept)
+    if lake.is_compacted(spark):
+        recent.withColumn("date", utc_date("timestamp")).write.partitionBy("date").parquet(target)
+    else:
+        recent.write.parquet(target)
 
 
 def read_hourly_summaries(spark: SparkSession, summaries: str) -> DataFrame:
@@ -135,7 +139,7 @@ def relabel(spark: SparkSession, lake: Lake, boxes: BoxIndex, target: str) -> Da
 def deduplicate(spark: SparkSession, lake: Lake, target: str) -> DataFrame:
     """Write the lake without copies to ``target``; return its rows with their ``copies``."""
     lake.require_apart(spark, target)
-    survivors = first_copies(lake.read(spark))
+    survivors = materialize(first_copies(lake.read(spark)), "survivors")
     survivors.drop("copies").write.parquet(target)
     return survivors
 

@@ -80,13 +80,19 @@ def copy_view(spark: SparkSession, source: str, view: KeyedTable) -> None:
     view.replace_all(files.read_tree(spark, DAILY, source))
 
 
-def backfill_view(readings: DataFrame, view: KeyedTable, first: date, last: date) -> None:
-    """Recompute the UTC dates from ``first`` to ``last``, both included, and keep all others."""
+def readings_of_dates(spark: SparkSession, lake: Lake, first: date, last: date) -> DataFrame:
+    """The readings of the UTC dates from ``first`` to ``last``, both included."""
     if last < first:
         raise ValueError(f"the range from {first} to {last} is empty")
     start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(days=1)))
-    in_range = readings.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    view.replace_where(daily_stats(in_range), F.col("date").between(first, last))
+    in_range = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+    return lake.read_around(spark, start, end).where(in_range)
+
+
+def backfill_view(spark: SparkSession, lake: Lake, view: KeyedTable, first: date, last: date) -> None:
+    """Recompute the UTC dates from ``first`` to ``last``, both included, and keep all others."""
+    fresh = daily_stats(readings_of_dates(spark, lake, first, last))
+    view.replace_where(fresh, F.col("date").between(first, last))
 
 
 def upsert_view(readings: DataFrame, view: KeyedTable) -> tuple[UpsertReport, DataFrame]:
@@ -162,7 +168,7 @@ def scheduled_daily_backfill(
     """Backfill a range of dates in a copy of the folder's daily view and return the whole copy."""
     view = daily_view(new_folder(spark, "daily-view"))
     copy_view(spark, tables.path(data_dir, "daily_view"), view)
-    backfill_view(tables.read(spark, data_dir, "lake_readings"), view, first, last)
+    backfill_view(spark, tables.lake(data_dir), view, first, last)
     return view.read(spark)
 
 

@@ -51,6 +51,9 @@ READING = layout(
     ingested_at=TIMESTAMP, **SITE_COLUMNS, **MEASURE_COLUMNS, city=STRING, timestamp=TIMESTAMP
 )
 
+# A reading in a compacted lake, with the UTC date that names its folder.
+DATED_READING = T.StructType([*READING, *layout(date=DATE)])
+
 ARCHIVED_READING = layout(
     timestamp_unix=LONG, processed_time=TIMESTAMP, **SITE_COLUMNS, **MEASURE_COLUMNS
 )

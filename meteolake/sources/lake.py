@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.schemas import READING
+from meteolake.schemas import DATED_READING, READING
 from meteolake.sources import files
 
+_DATE_FOLDER = re.compile(r"/date=[^/]*$")
+
 
 @dataclass(frozen=True)
 class Appended:
@@ -40,6 +45,47 @@ class Lake:
         """The readings. A missing folder is an error rather than an empty lake."""
         return files.read_tree(spark, READING, *self.folders)
 
+    def read_around(
+        self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """At least the readings from ``start`` to before ``end``, and the undated ones.
+
+        The date folders of a compacted lake are skipped where they cannot hold any. Other files are
+        all scanned, so the caller still filters by time.
+        """
+        wanted = F.lit(True)
+        if start:
+            wanted &= F.col("date") >= start.astimezone(UTC).date()
+        if end:
+            wanted &= F.col("date") <= (end - timedelta.resolution).astimezone(UTC).date()
+        parts = []
+        for folder in self.folders:
+            if not files.has_match(spark, f"{folder}/date=*"):
+                parts.append(files.read_tree(spark, READING, folder))
+                continue
+            reader = spark.read.schema(DATED_READING).option("basePath", folder)
+            dated = reader.parquet(f"{folder}/date=*").where(wanted | F.isnull("date"))
+            parts.append(dated.drop("date"))
+            visible = files.matching(spark, f"{folder}/[^_.]*")
+            if later := [path for path in visible if not _DATE_FOLDER.search(path)]:
+                parts.append(files.read_tree(spark, READING, *later))
+        return reduce(DataFrame.union, parts)
+
+    def is_compacted(self, spark: SparkSession) -> bool:
+        """Whether any of the readings lie in a folder per date."""
+        return any(files.has_match(spark, f"{folder}/date=*") for folder in self.folders)
+
+    def last_batches(self, spark: SparkSession) -> dict[str, int]:
+        """For each stream that has written here, the number of its last micro-batch with files."""
+        last = {}
+        for stream in files.matching(spark, f"{self.path}/query_id=*"):
+            batches = files.matching(spark, f"{stream}/batch_id=*")
+            for number in sorted((int(path.rpartition("=")[2]) for path in batches), reverse=True):
+                if files.has_match(spark, f"{stream}/batch_id={number}/*.parquet"):
+                    last[stream.rpartition("=")[2]] = number
+                    break
+        return last
+
     def working_copy(self, spark: SparkSession, path: str) -> Lake:
         """A lake with this one's rows that takes appends at ``path``; no file is copied."""
         self.require_apart(spark, path)

@@ -20,6 +20,7 @@ from meteolake.plans import (
     messages,
     positions,
     repairs,
+    revisions,
     rule_backtest,
     sensor_health,
     series,
@@ -38,6 +39,9 @@ SQL = {
     batch_layer.topic_daily_stats: batch_layer.TOPIC_DAILY_STATS_SQL,
     serving_layer.serving_refresh: serving_layer.SERVING_REFRESH_SQL,
     serving_layer.live_table_rebuild: serving_layer.LIVE_TABLE_REBUILD_SQL,
+    serving_layer.serving_database_sql: serving_layer.SERVING_DATABASE_CITIES_SQL,
+    revisions.corrected_daily_stats: revisions.CORRECTED_DAILY_STATS_SQL,
+    revisions.faulty_reading_withdrawal: revisions.FAULTY_READING_WITHDRAWAL_SQL,
     all_layers.lambda_end_to_end: all_layers.LAMBDA_END_TO_END_SQL,
     dashboard.dashboard_sql: dashboard.CITY_OVERVIEW_SQL,
     dashboard.daily_report: dashboard.DAILY_REPORT_SQL,
@@ -118,6 +122,7 @@ SIZE_AWARE = [
     lake_upkeep.lake_relabel,
     label_audits.box_list_audit,
     repairs.reading_repairs,
+    revisions.faulty_reading_withdrawal,
     ingest_health.ingest_lag_report,
     sensor_health.neighbour_check,
     positions.nearest_site_match,

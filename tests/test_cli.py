@@ -20,6 +20,9 @@ WRITE_A_FOLDER = [
     "archive {stream} --output {out}",
     "backfill --lake {lake_readings} --view {out} --first 2025-06-01 --last 2025-06-02",
     "copy-view --source {daily_view} --view {out}",
+    "correct --lake {lake_readings} --view {out}",
+    "withdraw --lake {lake_readings} --view {tmp}/view --sites {sensor_sites} "
+    "--inspections {site_inspections} --output {out} --quarantine {tmp}/bad",
     "upsert --lake {lake_readings} --view {out}",
     "refresh {topic} --lake {lake_readings} --view {out} --boxes {city_boxes}",
     "compact --lake {lake_readings} --output {out}",
@@ -72,13 +75,17 @@ def test_a_job_writes_its_folder(spark, run, tmp_path, line):
     assert spark.read.option("recursiveFileLookup", True).parquet(str(folder)).count() > 0
 
 
-def test_the_three_layers_one_by_one(spark, run, odd_dir, table_name, capsys):
+def test_the_three_layers_one_by_one(spark, run, odd_dir, table_name, capsys, caplog):
     assert run("ingest {stream} --lake {tmp}/lake {jdbc} --live-table {table}_live") == 0
     assert run("batch --lake {tmp}/lake --view {tmp}/view --preview 20") == 0
     assert "|record_count|" in capsys.readouterr().out
     assert run("serve --view {tmp}/view {jdbc} --daily-table {table} --preview 10") == 0
     assert "|avg_temp|" in capsys.readouterr().out
+    assert "  feels_like double: [" in caplog.text and "  record_count bigint: [" in caplog.text
     assert run("rebuild-live --lake {tmp}/lake {jdbc} --live-table {table}_rebuilt") == 0
+    ask = "database-sql {jdbc} --live-table {table}_live --daily-table {table}"
+    assert run(ask, 'SELECT DISTINCT "city" FROM public.weather_final') == 0
+    assert "|Hanoi" in capsys.readouterr().out
     database = Database.embedded(spark)
     served = DailyTable(database, table_name).read(spark)
     assert_same(served, run_sql(odd_dir, all_layers.LAMBDA_END_TO_END_SQL))

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from meteolake.plans.all_layers import LayersReport, Stores, run_all_layers
 from meteolake.plans.batch_layer import daily_view
+from meteolake.plans.serving_layer import rebuild_live_table
 from meteolake.schemas import MESSAGE, READING
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import DailyTable, LiveTable
 from meteolake.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from meteolake.streaming import speed_layer
 from meteolake.streaming.runs import BatchTable, Run
-from tests.support import at, frame, message, payload, reading
+from tests.support import at, frame, message, payload, reading, records
 
 
 class Rig:
@@ -67,6 +68,18 @@ def test_a_stop_anywhere_in_a_batch_loses_and_doubles_nothing(spark, rig, writes
     assert rig.lake.read(spark).select("ingested_at").distinct().count() == 2
 
 
+def test_a_rebuild_between_a_stop_and_the_restart_doubles_nothing(spark, rig):
+    rig.send(1)
+    rig.drain()
+    rig.send(2)
+    with pytest.raises(StreamingQueryException, match="stopped in batch 1"):
+        rig.drain(rig.to_lake, stop)
+    rebuild_live_table(spark, rig.lake, rig.table)
+    rig.send(3)
+    rig.drain()
+    assert rig.held() == [[1, 2, 3]] * 2
+
+
 def test_a_restart_without_input_writes_nothing(spark, rig):
     rig.send(1, 2)
     rig.drain()
@@ -179,4 +192,6 @@ def test_kafka_starts_at_the_newest_offsets_and_tolerates_loss_by_default():
 
 def test_kafka_records_take_the_message_layout(spark):
     columns = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    assert from_kafka_records(spark.createDataFrame([], columns)).schema == MESSAGE
+    found = from_kafka_records(spark.createDataFrame([(b"key", b"{}", 2, 2**40, at())], columns))
+    assert found.schema == MESSAGE
+    assert records(found) == [message(2**40, b"{}", partition_id=2)]

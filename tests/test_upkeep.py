@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -12,14 +14,23 @@ import pytest
 from meteolake.operators import wire
 from meteolake.operators.boxes import BoxIndex
 from meteolake.operators.daily import daily_stats
-from meteolake.plans import lake_imports, lake_upkeep, view_upkeep
+from meteolake.plans import dashboard, lake_imports, lake_upkeep, previews, revisions, view_upkeep
 from meteolake.plans.batch_layer import RecomputeReport, daily_view, recompute_view
 from meteolake.plans.serving_layer import rebuild_live_table
 from meteolake.schemas import DAILY, OBSERVATION, READING
 from meteolake.sources import files, tables
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import LiveTable
-from tests.support import assert_same, at, frame, reading, run_sql
+from tests.support import (
+    assert_same,
+    at,
+    frame,
+    physical_plan,
+    reading,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -100,10 +111,10 @@ def test_a_view_without_sums_cannot_be_added_to(spark, lake, view):
 def test_a_repeated_backfill_ends_with_the_same_view(spark, odd_dir, lake, view):
     view.replace_all(tables.read(spark, odd_dir, "daily_view"))
     for _ in range(2):
-        view_upkeep.backfill_view(lake.read(spark), view, date(2025, 5, 20), date(2025, 6, 8))
+        view_upkeep.backfill_view(spark, lake, view, date(2025, 5, 20), date(2025, 6, 8))
     assert_same(view.read(spark), run_sql(odd_dir, view_upkeep.SCHEDULED_DAILY_BACKFILL_SQL))
     with pytest.raises(ValueError, match="is empty"):
-        view_upkeep.backfill_view(lake.read(spark), view, date(2025, 6, 8), date(2025, 5, 20))
+        view_upkeep.backfill_view(spark, lake, view, date(2025, 6, 8), date(2025, 5, 20))
 
 
 def test_a_second_upsert_only_updates(spark, lake, view):
@@ -173,6 +184,65 @@ def test_retention_in_stages_equals_retention_at_once(spark, odd_dir, lake, tmp_
     assert_same(Lake(f"{tmp_path}/kept").read(spark), recent)
 
 
+def test_reads_by_time_skip_the_date_folders_of_a_compacted_lake(spark, odd_dir, lake, tmp_path):
+    compacted, first, last = tables.lake(str(tmp_path)), date(2025, 6, 1), date(2025, 6, 2)
+    lake_upkeep.compact(spark, lake, compacted.path)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        panel = dashboard.recent_temperature_panel(spark, str(tmp_path))
+        backfilled = view_upkeep.readings_of_dates(spark, compacted, first, last)
+        for rows in (panel, backfilled, compacted.read_around(spark, end=at(days=1))):
+            assert re.search(r"PartitionFilters: \[[^]]*date#\d+ [<>]=", physical_plan(rows))
+    assert_same(panel, dashboard.recent_temperature_panel(spark, odd_dir))
+    assert_same(backfilled, view_upkeep.readings_of_dates(spark, lake, first, last))
+
+    compacted.append(frame(spark, [reading(timestamp=at(days=3))], READING), "late")
+    lake_upkeep.expire(spark, compacted, at(days=1), f"{tmp_path}/hours", f"{tmp_path}/kept")
+    folded = lake_upkeep.read_hourly_summaries(spark, f"{tmp_path}/hours")
+    assert_same(folded, run_sql(odd_dir, lake_upkeep.LAKE_RETENTION_SQL))
+    recent = compacted.read(spark).where(f"coalesce(timestamp, ingested_at) >= '{at(days=1)}'")
+    assert_same(Lake(f"{tmp_path}/kept").read(spark), recent)
+    assert Lake(f"{tmp_path}/kept").is_compacted(spark)
+
+
+def test_a_correction_replaces_a_reading_and_a_retry_does_not_undo_it(spark, view, tmp_path):
+    versions = [(1, 20.0), (2, 30.0), (2, 32.0), (3, 20.0)]
+    rows = [reading(ingested_at=at(hours=hour), temperature=value) for hour, value in versions]
+    rows += [{**row, "latitude": None, "city": "Unknown"} for row in rows]
+    lake = tables.lake(write_tables(tmp_path / "data", lake_readings=rows))
+    report = revisions.recompute_corrected_view(spark, lake, view)
+    assert report == revisions.CorrectionReport(8, 2, 1, 2)
+    found = view.read(spark).select("city", "min_temperature", "record_count").collect()
+    assert sorted(found) == [("Hanoi", 30.0, 2), ("Unknown", 20.0, 3)]
+
+
+def test_a_withdrawal_that_is_interrupted_and_repeated_ends_the_same(
+    spark, odd_dir, lake, view, tmp_path, monkeypatch
+):
+    recompute_view(spark, lake, view)
+    sites, visits = (tables.read(spark, odd_dir, t) for t in ("sensor_sites", "site_inspections"))
+    arguments = lake, revisions.faulty_days(sites, visits), view, f"{tmp_path}/a", f"{tmp_path}/b"
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(type(view), "_publish")
+        revisions.withdraw(*arguments)
+    assert_same(revisions.withdraw(*arguments), revisions.withdraw(*arguments))
+    remaining, withdrawn = (Lake(path).read(spark) for path in arguments[3:])
+    assert not withdrawn.isEmpty()
+    assert_same(remaining.union(withdrawn), lake.read(spark))
+    assert_same(view.read(spark), daily_stats(remaining))
+
+
+def test_a_preview_gives_the_stored_columns_the_count_and_whole_rows(spark, tmp_path):
+    rows = [reading(city=f'"{n}"' * 100, humidity=n, pressure=None) for n in range(8)]
+    found = previews.job_input_preview(spark, write_tables(tmp_path, lake_readings=rows)).collect()
+    batch = {row.column_name: row for row in found if row.job == "batch"}
+    assert batch["humidity"][1:5] == (6, "humidity", "int", 8)
+    shown = (json.loads(batch[name].preview_values) for name in ("humidity", "city", "pressure"))
+    shown = set(zip(*shown, strict=True))
+    assert len(shown) == 5 and shown < {(str(n), f'"{n}"' * 100, None) for n in range(8)}
+    serving = [row[2:] for row in found if row.job == "serving"]
+    assert serving == [(field.name, field.dataType.simpleString(), 0, "[]") for field in DAILY]
+
+
 def test_relabelling_changes_only_the_city(spark, lake, boxes, tmp_path):
     moves = lake_upkeep.relabel(spark, lake, boxes, f"{tmp_path}/new")
     relabelled = spark.read.parquet(f"{tmp_path}/new")
