@@ -60,7 +60,7 @@ class Vocabulary:
         ]
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids left after joining the leftmost pair of least rank for as long as there is one."""
+        """The ids left after joining the leftmost pair of least rank while there is one."""
         rank_of, size = self.ranks.get, len(piece)
         if (whole := rank_of(piece)) is not None:
             return [whole]

@@ -44,7 +44,7 @@ def suffix_array(block: np.ndarray, depth: int) -> np.ndarray:
 
 
 class BackwardIndex:
-    """Extends intervals of the suffix array by one byte to the left, run by run of the transform."""
+    """Extends intervals of the suffix array by a byte to the left, run by run of the transform."""
 
     def __init__(self, transform: np.ndarray) -> None:
         size = len(transform)
@@ -64,7 +64,7 @@ class BackwardIndex:
         self._next_alike[chained[:-1][same]] = chained[1:][same]
 
     def extend(self, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the disjoint intervals of some strings w, those of every cw that occurs, in order."""
+        """From the disjoint intervals of some strings w, those of every cw that occurs."""
         first_runs, last_runs = self._run_of[begins], self._run_of[ends - 1]
         interval, step = arrays.enumerate_sizes(last_runs - first_runs + 1)
         first_run = first_runs[interval]

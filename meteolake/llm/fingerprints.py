@@ -70,7 +70,7 @@ def _number_occurrences(kmers: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Signatures of ``size`` tuples, each of ``tuple_length`` k-mers of ``k`` matches of ``unit``."""
+    """Signatures of ``size`` tuples of ``tuple_length`` k-mers, each ``k`` matches of ``unit``."""
 
     size: int = 64
     tuple_length: int = 2

@@ -70,7 +70,7 @@ class Forest:
             yield self._leaf_rows[tree][node - self._leaves]
 
     def search(self, query: np.ndarray, count: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest rows and their distances, exactly reranked from the first ``leaves`` leaves."""
+        """The nearest rows and their distances, exactly reranked from the first ``leaves``."""
         candidate = np.zeros(len(self.vectors), bool)
         candidate[np.concatenate(list(islice(self._leaves_by_promise(query), leaves)))] = True
         return nearest_rows(self.vectors, np.flatnonzero(candidate), query, count)
@@ -81,7 +81,8 @@ class Forest:
         found_after = [1]
         for probe in self._random.permutation(everything)[:_PROBES]:
             query, missing = self.vectors[probe], np.zeros(len(everything), bool)
-            missing[nearest_rows(self.vectors, np.delete(everything, probe), query, count)[0]] = True
+            nearest, _ = nearest_rows(self.vectors, np.delete(everything, probe), query, count)
+            missing[nearest] = True
             wanted = len(found_after) + np.count_nonzero(missing)
             for visited, rows in enumerate(self._leaves_by_promise(query), 1):
                 found_after += [visited] * np.count_nonzero(missing[rows])

@@ -1,4 +1,4 @@
-"""Evaluating SPDX licence expressions, such as ``MIT OR (GPL-2.0 WITH Classpath-exception-2.0)``."""
+"""Evaluating SPDX licence expressions, such as ``MIT OR (GPL-2.0 WITH Bison-exception-2.2)``."""
 
 from __future__ import annotations
 

@@ -39,7 +39,8 @@ class ForestIndex:
     def prepare(self, vectors: np.ndarray, count: int) -> Search:
         """Index one shard; the result finds the ``count`` nearest rows of a query."""
         forest = Forest(vectors, self.trees, max(self.leaf_size, 2 * count), seed=len(vectors))
-        return partial(forest.search, count=count, leaves=forest.leaves_for_recall(count, self.recall))
+        leaves = forest.leaves_for_recall(count, self.recall)
+        return partial(forest.search, count=count, leaves=leaves)
 
 
 @dataclass(frozen=True)
@@ -72,16 +73,19 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def nearest(
-    rows: DataFrame, queries: DataFrame, k: int = 10, index: ForestIndex | BruteForce = ForestIndex()
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    index: ForestIndex | BruteForce = ForestIndex(),
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query; both frames have ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
-    precision. Ties go to the smaller id. The row with the query's own id is no candidate, nor is one
-    of another dimension; with fewer than ``k`` candidates a query gets them all.
+    precision. Ties go to the smaller id. The row with the query's own id is no candidate, nor is
+    one of another dimension; with fewer than ``k`` candidates a query gets them all.
 
-    Vectors that are null, empty or zero, have a null or non-finite component, or have a null id take
-    no part. Of rows with the same id, the least vector counts. Other columns are ignored.
+    Vectors that are null, empty or zero, have a null or non-finite component, or have a null id
+    take no part. Of rows with the same id, the least vector counts. Other columns are ignored.
     """
     spark = rows.sparkSession
     ship_package(spark)

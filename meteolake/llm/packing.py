@@ -130,7 +130,8 @@ def _batches(
             offset = 0
             for doc_id, start, doc_tokens, ids in window.pieces:
                 content = ids.astype("<u4").tobytes()
-                rows.append((doc_id, start, len(ids), content, doc_tokens, number, offset, leftover))
+                place = number, offset, leftover
+                rows.append((doc_id, start, len(ids), content, doc_tokens, *place))
                 offset += len(ids)
         yield pa.record_batch(list(map(list, zip(*rows, strict=True))), _LAYOUT)
 

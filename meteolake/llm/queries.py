@@ -30,10 +30,13 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    added = {"held_out": held_out, "predicted": predicted}
+    return scored.withColumns(added).select("doc_id", "held_out", "score", "predicted")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(corpus.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(

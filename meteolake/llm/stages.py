@@ -2,8 +2,8 @@
 
 Each is a function of a session, the documents so far and the data folder. All but the last return
 the columns that they were given, whatever those are named, and none minds an empty table. The
-classifiers learn from the data folder's own labelled documents, so what they make of a text does not
-depend on the stages before them.
+classifiers learn from the data folder's own labelled documents, so what they make of a text does
+not depend on the stages before them.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def _training_data(
     spark: SparkSession, data_dir: str, label: str, test_fold: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     labels = corpus.read(spark, data_dir, "labels").where(~corpus.in_fold(*test_fold))
-    return corpus.read(spark, data_dir, "documents"), labels.selectExpr("doc_id", f"{label} AS label")
+    docs = corpus.read(spark, data_dir, "documents")
+    return docs, labels.selectExpr("doc_id", f"{label} AS label")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
@@ -65,7 +66,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each group that is linked by sharing 80% of its five-word shingles.
 
-    Of rows with the same id one stays. Rows without an id or without words are in no group and stay.
+    Of rows with the same id one stays. Rows without an id or without words are in no group.
     """
     groups = jaccard.similar_documents(docs, width=5, percent=80)
     firsts = groups.where("doc_id = component_id").select("doc_id")
@@ -80,8 +81,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document of which nothing is left goes. One that loses nothing stays as it is, also if null.
     """
-    own_names = {name: f"_{number}" for number, name in enumerate(docs.columns) if name not in _READ}
-    cut = repeats.remove_repeats(docs.toDF(*(own_names.get(n, n) for n in docs.columns)), REPEAT_BYTES)
+    own_names = {name: f"_{n}" for n, name in enumerate(docs.columns) if name not in _READ}
+    renamed = docs.toDF(*(own_names.get(name, name) for name in docs.columns))
+    cut = repeats.remove_repeats(renamed, REPEAT_BYTES)
     touched = F.size("removed_spans") > 0
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
 

@@ -81,7 +81,8 @@ def _hits_by_label(docs: pa.RecordBatch) -> Columns:
     terms = found["term"].combine_chunks().dictionary_encode()
     hits, toxic = found["hits"].to_numpy(), docs["label"].to_numpy()[found["text"].to_numpy()]
     total = partial(np.bincount, terms.indices.to_numpy(), minlength=len(terms.dictionary))
-    return {"term": terms.dictionary, "toxic": total(hits * toxic), "clean": total(hits * (1 - toxic))}
+    in_toxic = total(hits * toxic)
+    return {"term": terms.dictionary, "toxic": in_toxic, "clean": total(hits) - in_toxic}
 
 
 def _candidate_hits(candidates: pa.Array, docs: pa.RecordBatch) -> Columns:
@@ -152,7 +153,7 @@ def _weigh_matches(
     def matches(docs: pa.RecordBatch) -> Columns:
         words, lexicon = Words.of(docs["text"]), FuzzyLexicon(names)
         found = [
-            [f"{term} {n}" for word in spellings(token) for term, n in lexicon.matches(word).items()]
+            [f"{t} {n}" for word in spellings(token) for t, n in lexicon.matches(word).items()]
             for token in words.vocabulary.to_numpy(zero_copy_only=False)
         ]
         text, match, spelled = _pairs(words, found)
@@ -191,7 +192,7 @@ def _fit_curve(sample: LabelledSample, model: ToxicityModel) -> tuple[float, flo
 def fit(
     docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), per_label: int = 4096
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``label``), where 1 marks toxic documents and 0 clean ones.
+    """Learn from ``labels`` (``doc_id``, ``label``), where 1 marks toxic texts and 0 clean ones.
 
     At most ``per_label`` documents of each are used. The lexicon is ``known_terms`` and the words
     and stems that tell the two apart. Other labels are ignored; if one of the two is missing, the

@@ -24,7 +24,10 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     return tiktoken.Encoding(
-        "test", pat_str=word_cache.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test",
+        pat_str=word_cache.SPLIT_PATTERN,
+        mergeable_ranks=vocabulary.ranks,
+        special_tokens={},
     )
 
 

@@ -45,7 +45,9 @@ def likeness_to_first(spark, texts, scheme=OrderMinHash(size=256)):
     return [value for (value,) in frame.select(fingerprints.likeness(frame.a, frame.b)).collect()]
 
 
-@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(16, 3, 4, fingerprints.CHARACTERS)])
+@pytest.mark.parametrize(
+    "scheme", [OrderMinHash(), OrderMinHash(16, 3, 4, fingerprints.CHARACTERS)]
+)
 def test_signatures_agree_exactly_where_the_selected_tuples_do(spark, scheme):
     rng = random.Random(0)
     original = prose(rng, 80, ["ba", "ke"])

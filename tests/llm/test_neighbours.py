@@ -48,7 +48,7 @@ def test_ties_unusable_vectors_and_odd_rows(spark):
     rows = with_clashing(embeddings(spark, usable + others), "score rank shard dimensions")
     found = neighbours.nearest(rows, rows.where("vec_id = 0 OR vec_id >= 100"))
     assert sorted(found.collect()) == [(0, 1, 9, 0.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0)]
-    assert dict(found.dtypes) == dict(query_id="bigint", rank="int", vec_id="bigint", score="double")
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 
 def test_equal_vectors_only_and_no_vectors(spark):

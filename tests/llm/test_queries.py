@@ -32,7 +32,7 @@ def no_corpus(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """Documents whose ids end in 1 are junk, in 2 toxic, in 3 near copies, and in 4 share a passage."""
+    """Ids that end in 1 are junk, in 2 toxic and in 3 near copies; those in 4 share a passage."""
     rng, texts = random.Random(0), []
     passage = prose(rng, 150)
     for doc_id in range(300):
@@ -44,12 +44,16 @@ def planted(tmp_path_factory):
     return write_corpus(
         tmp_path_factory.mktemp("planted"),
         documents=[{"doc_id": i, "text": t, "n_chars": len(t)} for i, t in enumerate(texts)],
-        labels=[{"doc_id": i, "quality": int(i % 10 != 1), "toxic": int(i % 10 == 2)} for i in range(200)],
+        labels=[
+            {"doc_id": i, "quality": int(i % 10 != 1), "toxic": int(i % 10 == 2)}
+            for i in range(200)
+        ],
     )
 
 
 @pytest.mark.parametrize(
-    "query", [*PER_DOCUMENT, queries.packed_pieces, queries.embedding_neighbours, corpus_pipeline.run]
+    "query",
+    [*PER_DOCUMENT, queries.packed_pieces, queries.embedding_neighbours, corpus_pipeline.run],
 )
 def test_empty_tables_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
@@ -59,7 +63,8 @@ def test_near_duplicate_groups_equal_their_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
-    assert by_id(queries.near_duplicate_groups(spark, sample_dir)) == expected.sort_by("doc_id").to_pylist()
+    found = queries.near_duplicate_groups(spark, sample_dir)
+    assert by_id(found) == expected.sort_by("doc_id").to_pylist()
 
 
 def test_every_sample_document_survives_the_round_trip(spark, sample_dir):
@@ -88,7 +93,8 @@ def test_held_out_accuracy_for_every_label(spark, largest_dir, query, table, tru
 
 def test_the_licence_report_counts_only_the_base_phrases(spark, tmp_path):
     texts = ["x MIT-License; CC0, Apache license, mit license", None]
-    folder = write_corpus(tmp_path, documents=[{"doc_id": i, "text": t} for i, t in enumerate(texts)])
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=rows)
     found = [row[:7] for row in sorted(queries.license_findings(spark, folder).collect())]
     assert found == [(0, 8, 3, 1, 6, "apache,mit", "apache,cc0,mit"), (1, 0, 0, None, None, "", "")]
 

@@ -36,7 +36,8 @@ def test_each_window_is_in_one_segment_and_equal_windows_share_the_anchor(texts,
     length = size + more
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), arrays.offsets_of([*map(len, texts)])
     places, anchors_of = [], defaultdict(set)
-    for text, start, count, anchor, _ in zip(*anchors.cut(data, offsets, length, size), strict=True):
+    segments = anchors.cut(data, offsets, length, size)
+    for text, start, count, anchor, _ in zip(*segments, strict=True):
         for place in range(start, start + count):
             places.append((text, place))
             anchors_of[texts[text][place : place + length]].add(anchor)

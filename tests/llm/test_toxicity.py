@@ -28,7 +28,7 @@ def edit_distance(left: str, right: str) -> int:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    st.sets(st.builds(str.__add__, st.text("ab", min_size=1, max_size=10), st.sampled_from(["", "*"]))),
+    st.sets(st.from_regex(r"[ab]{1,10}\*?", fullmatch=True)),
     st.lists(st.text("abc", min_size=1, max_size=12), max_size=10),
 )
 def test_the_automaton_finds_exactly_the_terms_within_their_edits(terms, words):
@@ -36,7 +36,10 @@ def test_the_automaton_finds_exactly_the_terms_within_their_edits(terms, words):
     for word in words:
         prefixes = [word[:end] for end in range(1, len(word) + 1)]
         edits = {
-            term: min(edit_distance(term.strip("*"), w) for w in (prefixes if "*" in term else [word]))
+            term: min(
+                edit_distance(term.strip("*"), form)
+                for form in (prefixes if "*" in term else [word])
+            )
             for term in terms
         }
         assert lexicon.matches(word) == {t: n for t, n in edits.items() if n <= allowed_edits(t)}
@@ -69,7 +72,8 @@ def examples(rng, count):
     for toxic in marks:
         insults = [rng.choice(["grobnik", f"snarf{prose(rng, 1)}"]) for _ in range(3 * toxic)]
         # An ordinary word that is one edit away from an insult.
-        words = [*prose(rng, rng.randint(10, 150)).split(), *insults, *["grobnix"] * rng.randint(0, 4)]
+        harmless = ["grobnix"] * rng.randint(0, 4)
+        words = [*prose(rng, rng.randint(10, 150)).split(), *insults, *harmless]
         texts.append(" ".join(rng.sample(words, len(words))))
     return texts, marks
 
