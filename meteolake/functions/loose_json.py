@@ -1,7 +1,7 @@
 """Strict reading of JSON objects whose shape cannot be trusted.
 
-Spark's parser has limits on depth and on the length of names and numbers, and it gives up on a whole
-array when one element is mistyped. This is for the few messages that it complains about.
+Spark's parser has limits on depth and on the length of names and numbers, and it gives up on a
+whole array when one element is mistyped. This is for the few messages that it complains about.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def conform(value: Any, kind: DataType) -> Any:
 def read_objects(
     spark: SparkSession, text: Column, kind: DataType, extract: Callable[[dict[str, Any]], Any]
 ) -> Column:
-    """``extract(object)`` as a ``kind`` where ``text`` is a JSON object; null texts cost nothing."""
+    """``extract(object)`` as a ``kind`` where ``text`` is a JSON object, and else null."""
     ship_package(spark)
     arrow_kind = to_arrow_type(kind)
 

@@ -3,8 +3,8 @@
 Weather moves all sensors of a city together, so each is followed by its offset from their median.
 That takes three sensors: of two that part, nobody can tell which one moved. A sensor without such a
 city is compared with the smallest region around it that has enough. Local weather then remains in
-its offsets, so only larger changes count. Steps and ramps are fitted to a sensor's daily offsets, one
-at a time, for as long as they stand out of the noise.
+its offsets, so only larger changes count. Steps and ramps are fitted to a sensor's daily offsets,
+one at a time, for as long as they stand out of the noise.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def _region_offsets(hours: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*_SENSOR).orderBy("date")
     follows = F.lag("date").over(by_date) == F.date_sub("date", 1)
     days = materialize(
-        hours.withColumn("departure", F.col("temperature") - F.avg("temperature").over(at_that_hour))
+        hours.withColumn("departure", hours.temperature - F.avg("temperature").over(at_that_hour))
         .groupBy(*_SENSOR, utc_date("hour").alias("date"))
         .agg(F.median("departure").alias("level"))
         .withColumn("step", F.when(follows, F.col("level") - F.lag("level").over(by_date))),
@@ -76,7 +76,8 @@ def _region_offsets(hours: DataFrame) -> DataFrame:
     typical = with_median(steps, keys, "step", _MIN_SENSORS, crowded_keys(steps, keys))
     # The day before a step is on the course too, so that a region's first day counts.
     course = (
-        typical.selectExpr("width", "cell", "stack(2, date, median, date - 1, NULL) AS (date, step)")
+        typical.select("width", "cell", F.expr("stack(2, date, median, date - 1, NULL)"))
+        .toDF(*keys, "step")
         .groupBy(*keys)
         .agg(F.expr("coalesce(max(step), 0) AS step"))
         .selectExpr(*keys, "sum(step) OVER (PARTITION BY width, cell ORDER BY date) AS course")
@@ -86,7 +87,7 @@ def _region_offsets(hours: DataFrame) -> DataFrame:
 
 
 def offset_series(readings: DataFrame) -> DataFrame:
-    """Per sensor that has peers, its ``series`` of days and offsets, and their region's ``width``."""
+    """Per sensor with peers, its ``series`` of days and offsets, and their region's ``width``."""
     sound = readings.where(is_finite(*SITE) & is_plausible("temperature") & has_plausible_clock())
     by_hour = sound.groupBy(*_SENSOR, period_start("timestamp", HOUR).alias("hour"))
     hours = materialize(by_hour.agg(F.avg("temperature").alias("temperature")), "sensor-hours")
@@ -125,7 +126,7 @@ def _changes(days: str, offsets: str, in_city: Column, city_degrees: float) -> C
         is_ramp, start = np.unravel_index(gains.argmax(), gains.shape)
         return gains.max(), is_ramp, start + _MIN_DAYS
 
-    def fit(day: np.ndarray, offset: np.ndarray, least_noise: float) -> tuple[np.ndarray, list[tuple]]:
+    def fit(day: np.ndarray, offset: np.ndarray, least_noise: float) -> tuple[np.ndarray, list]:
         """The fitted offsets, and the start, kind and size of their terms in the order of time."""
         noise = max(np.median(np.abs(np.diff(offset))), least_noise)
         # A median of three removes single bad days and leaves steps and ramps as they are.

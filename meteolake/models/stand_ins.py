@@ -1,9 +1,9 @@
 """A site's hourly temperature, estimated from the other sites, as a stand-in during outages.
 
-The estimate is the site's usual temperature at that hour of the day, plus how far the others are from
-theirs. That departure is averaged in nested grid cells, from the whole globe down to the site's own
-neighbourhood, and each cell's mean corrects that of the cell around it as far as its count warrants.
-A cell is one running sum, so no pairs of sites are formed.
+The estimate is the site's usual temperature at that hour of the day, plus how far the others are
+from theirs. That departure is averaged in nested grid cells, from the whole globe down to the
+site's own neighbourhood, and each cell's mean corrects that of the cell around it as far as its
+count warrants. A cell is one running sum, so no pairs of sites are formed.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _UNITS_PER_DEGREE = 2**30
 
 
 def _site_hours(observations: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Every hour of the period for each site with enough history, with its ``usual`` temperature."""
+    """Every hour of the period for each site with enough history, with its ``usual`` value."""
     by_hour = (
         observations.where(F.col("hour_start") < start)
         .groupBy(*SITE, utc_hour("hour_start").alias("hour"))
@@ -70,7 +70,7 @@ def stand_ins(readings: DataFrame, first: date, last: date) -> DataFrame:
     hours = materialize(
         _site_hours(observations, start, end)
         .join(observations, [*SITE, "hour_start"], "left")
-        .selectExpr("*", f"nvl2(observed, bigint(rint({bounded} * {_UNITS_PER_DEGREE})), NULL) AS own"),
+        .withColumn("own", F.expr(f"nvl2(observed, floor({bounded} * {_UNITS_PER_DEGREE}), NULL)")),
         "site-hours",
     )
     cells = F.array(
@@ -80,7 +80,8 @@ def stand_ins(readings: DataFrame, first: date, last: date) -> DataFrame:
     keys = ["hour_start", "level", "cell"]
     sums = placed.groupBy(*keys).agg(F.sum("own").alias("total"), F.count("own").alias("n"))
     others = "struct(level, nvl(total, 0) - nvl(own, 0) AS total, n - int(own IS NOT NULL) AS n)"
-    refine = f"(around, cell) -> (cell.total + {_OUTER_WEIGHT}D * around) / (cell.n + {_OUTER_WEIGHT}D)"
+    weight = f"{_OUTER_WEIGHT}D"
+    refine = f"(around, cell) -> (cell.total + {weight} * around) / (cell.n + {weight})"
     return (
         Lookup.stored(sums, keys)
         .join(placed)
@@ -93,7 +94,7 @@ def stand_ins(readings: DataFrame, first: date, last: date) -> DataFrame:
 def silent_site_estimates(
     spark: SparkSession, data_dir: str, now: datetime = tables.SNAPSHOT_TIME, days: int = 7
 ) -> DataFrame:
-    """Every site's hourly temperature over the last whole days, as the other sites would tell it."""
+    """Every site's hourly temperature over the last whole days, as the other sites tell it."""
     today = now.astimezone(UTC).date()
     readings = tables.read(spark, data_dir, "lake_readings")
     return stand_ins(readings, today - timedelta(days=days), today - timedelta(days=1))

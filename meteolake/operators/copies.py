@@ -26,7 +26,7 @@ def first_copies(readings: DataFrame) -> DataFrame:
 
 
 def times_of(rows: DataFrame) -> Column:
-    """A test that every ``timestamp`` of ``rows`` passes, as a few ranges that Parquet can skip by."""
+    """A test that every ``timestamp`` of ``rows`` passes: a few ranges that Parquet can skip by."""
     hours = rows.groupBy(period_index("timestamp", HOUR))
     # One row per hour of the calendar at most.
     ends = hours.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).collect()

@@ -41,7 +41,8 @@ def _site_groups(members: DataFrame, *keys: str) -> DataFrame:
 def _contenders(pairs: DataFrame, reach_m: int) -> tuple[DataFrame, int]:
     """Keep each position's best site so far and the groups that may beat it; count the latter."""
     gap = " + ".join(
-        f"pow(greatest(group.low_{axis} - {axis}, {axis} - group.high_{axis}, 0), 2)" for axis in AXES
+        f"pow(greatest(group.low_{axis} - {axis}, {axis} - group.high_{axis}, 0), 2)"
+        for axis in AXES
     )
     arc = f"{2 * EARTH_RADIUS_M} * asin(least(sqrt({gap}) / {2 * EARTH_RADIUS_M}, 1))"
     distance = great_circle_m(*SITE, "group.site.longitude", "group.site.latitude")
@@ -79,10 +80,10 @@ def nearest_site(positions: DataFrame, sites: DataFrame, reach_m: int) -> DataFr
     positions = materialize(positions, "positions")
     probes = positions.select(*SITE).withColumns(cartesian()).withColumn("cube", nearby)
     pairs = Lookup.stored(_site_groups(members, "cube"), ["cube"]).join(probes)
-    rounds = []
+    passes = []
     while True:
         judged, doubts = _contenders(pairs.select(*SITE, *AXES, "group"), reach_m)
-        rounds.append(judged.select(*SITE, "best"))
+        passes.append(judged.select(*SITE, "best"))
         if not doubts:
             break
         doubtful = judged.where("in_doubt").selectExpr(*SITE, *AXES, "group.part", "group.size")
@@ -95,7 +96,7 @@ def nearest_site(positions: DataFrame, sites: DataFrame, reach_m: int) -> DataFr
         children = Lookup.stored(_site_groups(members, "parent").drop("part"), ["parent"])
         pairs = children.join(doubtful.withColumnRenamed("part", "parent"))
 
-    found = reduce(DataFrame.union, rounds).where(f"best.distance_m <= {reach_m}")
+    found = reduce(DataFrame.union, passes).where(f"best.distance_m <= {reach_m}")
     nearest = found.groupBy(*SITE).agg(F.min("best").alias("best"))
     return positions.join(nearest, list(SITE), "left").selectExpr(
         *positions.columns, "best.site_id", "int(best.distance_m) AS distance_m"

@@ -42,8 +42,8 @@ MESSAGE_TEXT = "try_validate_utf8(CAST(value AS STRING))"
 # True for exactly one decoded row of each message, if rejected messages are kept.
 OPENS_MESSAGE = "coalesce(item_index, 0) = 0"
 
-# Spark ignores what follows a JSON value. So the payload is parsed inside an array, where a seal must
-# come right after it. The seal is random and names the array too, so no sender can imitate either.
+# Spark ignores what follows a JSON value. So the payload is parsed inside an array, where a seal
+# must come right after it. The seal is random and names the array too, so no sender can imitate it.
 _SEAL = secrets.randbits(52)
 _BODY = f"_typed.`{_SEAL}`"
 _ENVELOPE = layout(**{str(_SEAL): ArrayType(PAYLOAD)}, complaint=STRING)

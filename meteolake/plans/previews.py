@@ -42,10 +42,10 @@ def log_input(name: str, rows: DataFrame, size: int) -> None:
 
 
 def job_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored columns, row count and first rows of what the batch and serving jobs would read."""
+    """The columns, row count and a few rows of what the batch and serving jobs would read."""
 
     def described(job: str, table: str, size: int) -> DataFrame:
-        stored = spark.read.option("recursiveFileLookup", True).parquet(tables.path(data_dir, table))
+        stored = spark.read.parquet(tables.path(data_dir, table), recursiveFileLookup=True)
         return describe_input(stored, size).select(F.lit(job).alias("job"), "*")
 
     return described("batch", "lake_readings", BATCH_PREVIEW_ROWS).union(

@@ -122,7 +122,7 @@ def withdraw(
 
 
 def corrected_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the daily view in which corrections replace readings and retries count once."""
+    """Write and return a daily view in which corrections replace and retries count once."""
     view = daily_view(new_folder(spark, "daily-view"))
     recompute_corrected_view(spark, tables.lake(data_dir), view)
     return view.read(spark)
@@ -133,7 +133,8 @@ def faulty_reading_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, view = tables.lake(data_dir), daily_view(new_folder(spark, "daily-view"))
     recompute_view(spark, lake, view)
     faulty = faulty_days(
-        tables.read(spark, data_dir, "sensor_sites"), tables.read(spark, data_dir, "site_inspections")
+        tables.read(spark, data_dir, "sensor_sites"),
+        tables.read(spark, data_dir, "site_inspections"),
     )
     return withdraw(lake, faulty, view, new_folder(spark, "lake"), new_folder(spark, "quarantine"))
 
@@ -155,8 +156,12 @@ judged AS (
           AND inspected_on = "timestamp"::DATE) AS withdrawn
     FROM lake
 ),
-touched AS (SELECT date, city, count(*) AS withdrawn_count FROM judged WHERE withdrawn GROUP BY ALL),
-remaining AS (SELECT date, city, {DAILY_AGGREGATES_SQL} FROM judged WHERE NOT withdrawn GROUP BY ALL)
+touched AS (
+    SELECT date, city, count(*) AS withdrawn_count FROM judged WHERE withdrawn GROUP BY ALL
+),
+remaining AS (
+    SELECT date, city, {DAILY_AGGREGATES_SQL} FROM judged WHERE NOT withdrawn GROUP BY ALL
+)
 SELECT date, city, remaining.* EXCLUDE (date, city, record_count),
        coalesce(record_count, 0) AS record_count, withdrawn_count
 FROM touched LEFT JOIN remaining USING (date, city)"""

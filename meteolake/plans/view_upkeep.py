@@ -89,7 +89,9 @@ def readings_of_dates(spark: SparkSession, lake: Lake, first: date, last: date)
     return lake.read_around(spark, start, end).where(in_range)
 
 
-def backfill_view(spark: SparkSession, lake: Lake, view: KeyedTable, first: date, last: date) -> None:
+def backfill_view(
+    spark: SparkSession, lake: Lake, view: KeyedTable, first: date, last: date
+) -> None:
     """Recompute the UTC dates from ``first`` to ``last``, both included, and keep all others."""
     fresh = daily_stats(readings_of_dates(spark, lake, first, last))
     view.replace_where(fresh, F.col("date").between(first, last))

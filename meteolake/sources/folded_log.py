@@ -77,6 +77,7 @@ class FoldedLog:
 
     def _write_part(self, rows: DataFrame, state: _State) -> int:
         written = Observation()
-        counted = self.fold(rows).select(*self.schema.names).observe(written, F.count("*").alias("n"))
+        folded = self.fold(rows).select(*self.schema.names)
+        counted = folded.observe(written, F.count("*").alias("n"))
         counted.write.mode("overwrite").parquet(self._part(state, state.parts))
         return written.get["n"]

@@ -34,11 +34,14 @@ class OffsetLedger:
 
     def record(self, messages: DataFrame, step: int) -> None:
         """Store the offsets of ``messages``, which may repeat, as the step with this number."""
-        run = "msg_offset - dense_rank() OVER (PARTITION BY of_partition, block ORDER BY msg_offset)"
+        in_block = "PARTITION BY of_partition, block ORDER BY msg_offset"
+        run = f"msg_offset - dense_rank() OVER ({in_block})"
         ranges = (
             messages.selectExpr("partition_id AS of_partition", f"{_BLOCK} AS block", "msg_offset")
             .withColumn("run", F.expr(run))
             .groupBy("of_partition", "block", "run")
-            .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+            .agg(
+                F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+            )
         )
         ranges.drop("run").write.mode("overwrite").parquet(f"{self.path}/step={step}")

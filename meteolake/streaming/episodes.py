@@ -102,7 +102,8 @@ def _episodes(signals: DataFrame) -> DataFrame:
         sharded(signals.withColumn("hour", period_index("timestamp", HOUR)), *_SERIES, "hour")
         .selectExpr(
             "*",
-            f"min(IF(breach, NULL, timestamp)) OVER (PARTITION BY {series}, hour {backwards}) AS clear",
+            f"min(IF(breach, NULL, timestamp)) OVER (PARTITION BY {series}, hour {backwards})"
+            " AS clear",
             f"lead(timestamp) OVER (PARTITION BY {series}, hour {backwards}) IS NULL AS opens_hour",
         )
         .groupBy("shard", *_SERIES, "hour", "clear")

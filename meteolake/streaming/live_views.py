@@ -1,8 +1,8 @@
 """Stored tables that streams keep current, so that dashboards need not wait for a batch run.
 
 Every view accepts readings of any age and in any order, which would make Spark's state store grow
-for ever or drop them at a watermark. So each uses its stored table as its memory, and reads only the
-part of it that a micro-batch touches.
+for ever or drop them at a watermark. So each uses its stored table as its memory, and reads only
+the part of it that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from meteolake.operators.daily import (
     labelled_totals,
 )
 from meteolake.schemas import (
-    BOOLEAN,
     DAILY,
     DAILY_KEY,
     DOUBLE,

@@ -175,5 +175,6 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = (tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag))
-    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds()})
+    numbers = {number for job in jobs for number in job.stageIds()}
+    stages = map(context.statusStore().lastStageAttempt, numbers)
     return sum(s.inputRecords() + s.shuffleWriteRecords() + s.outputRecords() for s in stages)

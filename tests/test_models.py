@@ -300,14 +300,19 @@ def test_planted_changes_are_found_and_weather_is_not(spark):
 
 def test_changes_planted_in_the_lake_are_found_also_outside_large_cities(spark, largest_dir):
     lake = tables.read(spark, largest_dir, "lake_readings")
-    site, since = F.xxhash64(*SITE), F.expr(f"(unix_seconds(timestamp) - {at(days=-2).timestamp()})")
+    site = F.xxhash64(*SITE)
+    since = F.unix_seconds("timestamp") - at(days=-2).timestamp()
     error = F.when(site % 20 == 0, 5.0).when(site % 20 == 1, since / 86_400 * 0.7)
-    planted = lake.withColumn("temperature", F.nvl(F.when(since >= 0, error), F.lit(0)) + lake.temperature)
+    planted = lake.withColumn(
+        "temperature", F.nvl(F.when(since >= 0, error), F.lit(0)) + lake.temperature
+    )
     busy = lake.groupBy(*SITE).count().where("count >= 100").dropna().select(site % 20, site)
     found = change_points.change_points(planted).select(site.alias("site"), "*").collect()
     judged_sound = {key for _, key in busy.collect()} - {row.site for row in found}
     on_time = {
-        row.site for row in found if row.changed_on and abs((row.changed_on - at(days=-2).date()).days) <= 3
+        row.site
+        for row in found
+        if row.changed_on and abs((row.changed_on - at(days=-2).date()).days) <= 3
     }
     for plant, least_share in ((0, 0.9), (1, 0.6)):
         sites = [key for kind, key in busy.collect() if kind == plant]
@@ -318,7 +323,7 @@ def test_changes_planted_in_the_lake_are_found_also_outside_large_cities(spark,
 
 
 def test_lone_sensors_are_compared_with_their_region_or_reported_as_not_judged(spark):
-    places = {"Hanoi": (105.8, 21.0), "HCM": (106.6, 10.8), "DaNang": (108.2, 16.0), "Far": (-70, -50)}
+    places = {"Hanoi": (106, 21), "HCM": (107, 11), "DaNang": (108, 16), "Far": (-70, -50)}
     rows = [
         reading(
             city=city,
@@ -345,7 +350,8 @@ def test_stand_ins_beat_the_usual_temperature_and_ignore_the_site_itself(spark,
     assert all(is_finite(row["estimated"]) for row in found)
     observed = [row for row in found if row["observed"] is not None]
     usual, estimated = (
-        np.mean([abs(row[name] - row["observed"]) for row in observed]) for name in ("usual", "estimated")
+        np.mean([abs(row[name] - row["observed"]) for row in observed])
+        for name in ("usual", "estimated")
     )
     assert estimated <= 0.8 * usual
 
@@ -353,11 +359,12 @@ def test_stand_ins_beat_the_usual_temperature_and_ignore_the_site_itself(spark,
     for row in dated_and_plausible(larger_dir):
         if all(row[axis] == example[axis] for axis in SITE):
             hours[row["timestamp"].replace(minute=0, second=0)].append(row["temperature"])
-    earlier = [np.mean(hours[h]) for h in hours if h < first and h.hour == example["hour_start"].hour]
+    hour = example["hour_start"].hour
+    earlier = [np.mean(hours[start]) for start in hours if start < first and start.hour == hour]
     assert example["usual"] == pytest.approx(np.mean(earlier))
     assert example["observed"] == pytest.approx(np.mean(hours[example["hour_start"]]))
 
-    is_own = (F.col("longitude") == example["longitude"]) & (F.col("latitude") == example["latitude"])
+    is_own = F.array(*SITE) == F.lit([example[axis] for axis in SITE])
     silenced = lake.where(~(is_own & (F.col("timestamp") >= first)))
     again = stand_ins.stand_ins(silenced, first.date(), at(days=7).date()).where(is_own)
     own = [row for row in found if all(row[axis] == example[axis] for axis in SITE)]
