@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from meteolake.sources import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
@@ -80,12 +82,23 @@ def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tupl
     return stored, observation.get["value"]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize_outcome(
     spark: SparkSession, purpose: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    """Store what ``build`` returns, and free the tables and shuffles that it made on the way."""
     folder = new_folder(spark, purpose)
-    with scratch_scope(spark):
+    with scratch_scope(spark), _freeing_shuffles(spark):
         rows = build()
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
