@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,18 @@ Columns = Mapping[str, Any]
 
 # Working arrays take tens of times the size of their text, so tasks work on portions of a batch.
 PORTION_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package, and limit Arrow batches unless the session has a limit of its own.
+
+    A running task holds several copies of a batch outside the heap, and texts fill Spark's default.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -50,7 +62,7 @@ def with_computed(
 
     Existing columns with the names in ``schema`` are replaced; all others pass through the JVM.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -61,14 +73,16 @@ def with_computed(
 
     result = f"_{uuid.uuid4().hex}"
     unpacked = {name: F.col(result)[name] for name in fields.names}
-    return rows.withColumn(result, computed(source)).withColumns(unpacked).drop(result)
+    # No filter sinks below a generator, where it would compute everything again in a second worker.
+    fenced = F.explode(F.array(computed(source)))
+    return rows.withColumn(result, fenced).withColumns(unpacked).drop(result)
 
 
 def map_portions(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """The rows, any number of them, that ``compute`` makes from each portion of ``rows``."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from meteolake.llm.texts import cut_bytes, flat_bytes
+from meteolake.llm.texts import BATCH_BYTES, cut_bytes, flat_bytes
 
 # The split pattern of byte-level BPE: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Every lookup indexes the whole cache anew, which larger portions make up for.
-PORTION_BYTES = 8 << 20
+# Every lookup indexes the whole cache anew, so a batch is best looked up in one piece.
+PORTION_BYTES = 2 * BATCH_BYTES
 
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096

@@ -13,6 +13,7 @@ from meteolake.llm import toxic_terms
 from meteolake.llm.lexicon import FuzzyLexicon, allowed_edits
 from meteolake.llm.toxicity import ToxicityModel
 from tests.llm.support import by_id, documents, labels, prose, rows_frame, with_clashing
+from tests.support import physical_plan
 
 KNOWN = ToxicityModel.from_terms(["grobnik", "snarfle*", "zog"])
 
@@ -107,3 +108,9 @@ def test_without_labels_or_documents(spark):
     assert KNOWN.score(documents(spark, [])).collect() == []
     blank = toxic_terms.fit(documents(spark, [None, ""]), labels(spark, [0, 1]))
     assert not blank.weights
+
+
+def test_a_filter_on_the_score_does_not_score_twice(spark):
+    flagged = KNOWN.score(documents(spark, ["you grobnik", "hello"])).where("score >= 0.7")
+    assert physical_plan(flagged).count("ArrowEvalPython") == 1
+    assert [row.doc_id for row in flagged.collect()] == [0]
