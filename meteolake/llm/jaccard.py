@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake import session
@@ -41,15 +41,25 @@ _BLOCK_SETS = 1024
 _LEAST_BLOCK_SETS = 32
 
 
+def _count(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by their key. It is stored, or Spark could not split a hot key."""
+    return rows.join(materialize(totals, f"by-{key}"), key)
+
+
 def _signature_clusters(entries: DataFrame) -> DataFrame:
     """The least ``doc_id`` that shared signatures lead to, for the sets that share one."""
-    buckets = entries.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    stars = entries.join(buckets.where("n > 1"), "signature").where("doc_id != first")
-    return connected_components(stars.select("doc_id", "first").distinct()).toDF("doc_id", "cluster")
+    buckets = entries.groupBy("signature").agg(F.min("doc_id").alias("first"), _count("n"))
+    stars = _with_totals(entries, buckets.where("n > 1"), "signature").where("doc_id != first")
+    clusters = connected_components(stars.select("doc_id", "first").distinct())
+    return clusters.toDF("doc_id", "cluster")
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each candidate once per tile (``cluster``, ``low``, ``high``) in which it has to be compared."""
+    """Each candidate once per tile (``cluster``, ``low``, ``high``) in which it is compared."""
     entries = sets.select("doc_id", F.explode("signatures").alias("signature"))
     clustered = sets.select("doc_id", "n_shingles").join(_signature_clusters(entries), "doc_id")
     # Blocks are as small as a task's memory demands, or as gives every task some tiles.
@@ -58,14 +68,15 @@ def _tiles(sets: DataFrame) -> DataFrame:
         f"ceil(greatest(sum(n_shingles) / {_BLOCK_SHINGLES}, count(*) / {_BLOCK_SETS},"
         f" least(count(*) / {_LEAST_BLOCK_SETS}, {for_all_tasks}))) AS blocks"
     )
-    sized = clustered.join(clustered.groupBy("cluster").agg(F.expr(block_count)), "cluster")
+    block_counts = clustered.groupBy("cluster").agg(F.expr(block_count))
+    sized = _with_totals(clustered, block_counts, "cluster")
     placed = materialize(
         sized.selectExpr("doc_id", "cluster", "pmod(xxhash64(doc_id), blocks) AS block"), "blocks"
     )
     located = entries.join(placed, "doc_id")
     reach = located.groupBy("signature").agg(F.collect_set("block").alias("blocks"))
     partners = (
-        located.join(reach, "signature")
+        _with_totals(located, reach, "signature")
         .groupBy("doc_id", "cluster", "block")
         .agg(F.expr("array_distinct(flatten(collect_set(sort_array(blocks)))) AS others"))
     )
@@ -177,9 +188,7 @@ class _Join:
         """The result of :func:`similar_documents`."""
         digest = F.unhex(F.sha2("text", 256))
         members = materialize(texts.groupBy("doc_id").agg(F.max(digest).alias("digest")), "members")
-        classes = members.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
+        classes = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), _count("copies"))
         common = texts.sparkSession.sparkContext.broadcast(self.common_signatures(texts))
         shared = materialize(self.shared_signatures(texts, common), "shared-signatures")
         representatives = (
@@ -208,7 +217,7 @@ class _Join:
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Link the documents that share ``percent`` percent or more of their shingles of ``width`` words.
+    """Link the documents that share ``percent`` percent of their shingles of ``width`` words.
 
     Returns one row per ``doc_id``: ``n_shingles``, the size of its set; ``component_id``, the least
     id that links lead to, its own included; and ``n_links``, the other documents that it links to.
