@@ -176,5 +176,7 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker = context.statusTracker()
     jobs = (tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag))
     numbers = {number for job in jobs for number in job.stageIds()}
-    stages = map(context.statusStore().lastStageAttempt, numbers)
+    # Spark forgets the stages that it skipped first, and those moved nothing.
+    known = (number for number in numbers if tracker.getStageInfo(number).isDefined())
+    stages = map(context.statusStore().lastStageAttempt, known)
     return sum(s.inputRecords() + s.shuffleWriteRecords() + s.outputRecords() for s in stages)
