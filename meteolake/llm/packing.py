@@ -8,8 +8,7 @@ are still open at the end are merged with those of a few other tasks. Only they
 from __future__ import annotations
 
 import bisect
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
@@ -22,11 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from meteolake.llm import arrays, word_cache
-from meteolake.llm.texts import flat_bytes, whole_text
-from meteolake.workspace import materialize, ship_package
+from meteolake.llm.texts import prepare_tasks, whole_text
+from meteolake.llm.token_ids import TokenIds
+from meteolake.workspace import materialize
 
 _LAYOUT = pa.schema(
     {
@@ -136,31 +134,6 @@ def _batches(
         yield pa.record_batch(list(map(list, zip(*rows, strict=True))), _LAYOUT)
 
 
-def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    tokenizer.encode_special_tokens = True
-    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array(_token_ids(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
-
-
-def _load_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to ids, which caches words if the tokenizer treats each alone."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    settings = json.loads(tokenizer.to_str())
-    usual_split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if (
-        settings["normalizer"] is None
-        and all((settings["pre_tokenizer"] or {}).get(k) == v for k, v in usual_split.items())
-        and all(token["special"] for token in settings["added_tokens"])
-    ):
-        return word_cache.WordCache(partial(_token_ids, tokenizer)).encode
-    return partial(_encode_whole, tokenizer)
-
-
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -185,17 +158,15 @@ def pack(
     """
     if not (open_windows > 0 and 0 <= max_padding < length):
         raise ValueError("packing needs an open window, and less padding than a sequence is long")
-    ship_package(docs.sparkSession)
-    encoder = docs.sparkSession.sparkContext.broadcast(_load_encoder(tokenizer_path))
+    prepare_tasks(docs.sparkSession)
+    token_ids = docs.sparkSession.sparkContext.broadcast(TokenIds(tokenizer_path))
     new_packer = partial(BestFit, length, open_windows, max_padding)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            sizes = np.diff(flat_bytes(batch["text"])[1])
-            for portion in arrays.slices(sizes, word_cache.PORTION_BYTES):
-                encoded = encoder.value(batch["text"][portion]).to_numpy(zero_copy_only=False)
-                for doc_id, ids in zip(batch["doc_id"][portion].to_pylist(), encoded, strict=True):
-                    yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, np.int32(separator_id)))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(token_ids.value.of(text.as_py()), np.uint32(separator_id))
+                yield Piece(doc_id, 0, len(ids), ids)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = new_packer(), count(TaskContext.get().partitionId() << _TASK_SHIFT)
