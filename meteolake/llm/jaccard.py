@@ -4,29 +4,25 @@
 2. Every set gets its PartEnum signatures, and one shuffle counts how many sets have each.
 3. Each set keeps the rarest signatures that guarantee a meeting with every partner. Most keep
    none, since what is theirs alone rules out a partner; so boilerplate makes no candidates.
-4. Sets that are chained by kept signatures form a cluster. A large cluster is cut into blocks, and
-   a set is sent to the tiles (pairs of blocks) in which it shares a signature.
-5. A tile compares its sets exactly. It returns a count and one spanning link per set, never the
-   pairs, and the spanning links give the components.
+4. The sets that share a kept signature are compared exactly, tile by tile (see ``tiles``). A tile
+   returns one spanning link per set, never the pairs, and those links give the components.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake import session
-from meteolake.llm import arrays, shingles
+from meteolake.llm import arrays, shingles, tiles
 from meteolake.llm.partenum import PartEnum, Signatures, needed_signatures
 from meteolake.llm.texts import Columns, map_portions, whole_text
-from meteolake.operators.components import connected_components
 from meteolake.workspace import materialize, materialize_outcome
 
 # Signatures that a sample of documents shows to be very common are ranked last without counting
@@ -36,57 +32,6 @@ _COMMON_IN_SAMPLE = 4
 _MAX_COMMON = 1 << 16
 _COMMON_RANK = 1 << 60
 
-_BLOCK_SHINGLES = 1 << 18
-_BLOCK_SETS = 1024
-_LEAST_BLOCK_SETS = 32
-
-
-def _count(name: str) -> Column:
-    return F.count("*").alias(name)
-
-
-def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Join rows to an aggregate by their key. It is stored, or Spark could not split a hot key."""
-    return rows.join(materialize(totals, f"by-{key}"), key)
-
-
-def _signature_clusters(entries: DataFrame) -> DataFrame:
-    """The least ``doc_id`` that shared signatures lead to, for the sets that share one."""
-    buckets = entries.groupBy("signature").agg(F.min("doc_id").alias("first"), _count("n"))
-    stars = _with_totals(entries, buckets.where("n > 1"), "signature").where("doc_id != first")
-    clusters = connected_components(stars.select("doc_id", "first").distinct())
-    return clusters.toDF("doc_id", "cluster")
-
-
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each candidate once per tile (``cluster``, ``low``, ``high``) in which it is compared."""
-    entries = sets.select("doc_id", F.explode("signatures").alias("signature"))
-    clustered = sets.select("doc_id", "n_shingles").join(_signature_clusters(entries), "doc_id")
-    # Blocks are as small as a task's memory demands, or as gives every task some tiles.
-    for_all_tasks = math.isqrt(4 * session.shuffle_partitions(sets.sparkSession))
-    block_count = (
-        f"ceil(greatest(sum(n_shingles) / {_BLOCK_SHINGLES}, count(*) / {_BLOCK_SETS},"
-        f" least(count(*) / {_LEAST_BLOCK_SETS}, {for_all_tasks}))) AS blocks"
-    )
-    block_counts = clustered.groupBy("cluster").agg(F.expr(block_count))
-    sized = _with_totals(clustered, block_counts, "cluster")
-    placed = materialize(
-        sized.selectExpr("doc_id", "cluster", "pmod(xxhash64(doc_id), blocks) AS block"), "blocks"
-    )
-    located = entries.join(placed, "doc_id")
-    reach = located.groupBy("signature").agg(F.collect_set("block").alias("blocks"))
-    partners = (
-        _with_totals(located, reach, "signature")
-        .groupBy("doc_id", "cluster", "block")
-        .agg(F.expr("array_distinct(flatten(collect_set(sort_array(blocks)))) AS others"))
-    )
-    return (
-        sets.where("text IS NOT NULL")
-        .join(partners, "doc_id")
-        .select("doc_id", "copies", "text", "cluster", "block", F.explode("others").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-
 
 def _least_connected(links: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first row that each row is connected to."""
@@ -165,7 +110,7 @@ class _Join:
         )
         return map_portions(representatives, choose, schema)
 
-    def compare(self, tiles: DataFrame) -> DataFrame:
+    def compare(self, sets: DataFrame, partners: DataFrame) -> DataFrame:
         """Per tile and linked set: the least id connected to it there, and its links to copies."""
 
         def compare_tile(tile: pa.Table) -> pa.Table:
@@ -181,14 +126,23 @@ class _Join:
             found = {"doc_id": ids, "root": ids[_least_connected(links)], "links": counts}
             return pa.table(found).filter(counts > 0)
 
-        by_tile = tiles.groupBy("cluster", "low", "high")
-        return by_tile.applyInArrow(compare_tile, "doc_id BIGINT, root BIGINT, links BIGINT")
+        found = (
+            sets.where("text IS NOT NULL")
+            .join(partners, "doc_id")
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select("cluster", "low", "high", "block", "doc_id", "copies", "text")
+            .groupBy("cluster", "low", "high")
+            .applyInArrow(compare_tile, "doc_id BIGINT, root BIGINT, links BIGINT")
+        )
+        return materialize(found, "links")
 
-    def run(self, texts: DataFrame) -> DataFrame:
+    def run(self, texts: DataFrame, count_links: bool) -> DataFrame:
         """The result of :func:`similar_documents`."""
         digest = F.unhex(F.sha2("text", 256))
         members = materialize(texts.groupBy("doc_id").agg(F.max(digest).alias("digest")), "members")
-        classes = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), _count("copies"))
+        classes = members.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
         common = texts.sparkSession.sparkContext.broadcast(self.common_signatures(texts))
         shared = materialize(self.shared_signatures(texts, common), "shared-signatures")
         representatives = (
@@ -199,29 +153,32 @@ class _Join:
         )
         sets = materialize(self.with_needed_signatures(representatives, common), "sets")
 
-        compared = materialize(self.compare(_tiles(sets)), "links")
-        spanning = compared.where("doc_id != root").select("doc_id", "root").distinct()
+        compared = tiles.compare_candidates(sets, partial(self.compare, sets), count_links)
         link_counts = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
         per_class = (
             sets.drop("signatures", "text")
-            .join(connected_components(spanning).toDF("doc_id", "component"), "doc_id", "left")
+            .join(tiles.components(compared), "doc_id", "left")
             .join(link_counts, "doc_id", "left")
             .withColumnRenamed("doc_id", "first_copy")
         )
-        return members.join(per_class, "digest").selectExpr(
+        per_document = members.join(per_class, "digest").selectExpr(
             "doc_id",
             "n_shingles",
             "IF(n_shingles = 0, doc_id, coalesce(component, first_copy)) AS component_id",
             "IF(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links",
         )
+        return per_document if count_links else per_document.drop("n_links")
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link the documents that share ``percent`` percent of their shingles of ``width`` words.
 
     Returns one row per ``doc_id``: ``n_shingles``, the size of its set; ``component_id``, the least
     id that links lead to, its own included; and ``n_links``, the other documents that it links to.
-    No link is missed, and a pair exactly at the threshold links.
+    No link is missed, and a pair exactly at the threshold links. Without ``count_links`` the last
+    column is left out, which spares comparing a crowd of near copies with each other.
 
     A text that is null or has no word has an empty set and links to nothing. Rows with a null id
     take no part. Rows with the same id are one document; if their texts differ, the one with the
@@ -230,5 +187,5 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
-    join = _Join(width, PartEnum(percent))
-    return materialize_outcome(docs.sparkSession, "similar-documents", lambda: join.run(texts))
+    join = partial(_Join(width, PartEnum(percent)).run, texts, count_links)
+    return materialize_outcome(docs.sparkSession, "similar-documents", join)

@@ -56,7 +56,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 90% of their three-word shingles."""
-    return jaccard.similar_documents(_documents(spark, data_dir), width=3, percent=90)
+    docs = _documents(spark, data_dir)
+    return jaccard.similar_documents(docs, width=3, percent=90, count_links=False)
 
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -86,8 +87,7 @@ reached(doc_id, other) AS (
     SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

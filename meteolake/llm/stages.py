@@ -68,7 +68,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows with the same id one stays. Rows without an id or without words are in no group.
     """
-    groups = jaccard.similar_documents(docs, width=5, percent=80)
+    groups = jaccard.similar_documents(docs, width=5, percent=80, count_links=False)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     compared = F.expr("max_by(struct(*), struct(sha2(coalesce(text, ''), 256))) AS row")
     one_per_id = docs.groupBy("doc_id").agg(compared)
