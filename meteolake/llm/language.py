@@ -100,14 +100,15 @@ class LanguageModel:
         }
 
 
-def _choose_landmarks(sample: DataFrame, count: int, longest: int) -> np.ndarray:
-    """The packed presence bits of ``count`` texts, taken from the languages in turn."""
+def _choose_landmarks(sample: DataFrame, per_language: int, longest: int) -> np.ndarray:
+    """The packed presence bits of the texts that were drawn first for each language."""
 
     def packed(texts: pa.Array) -> Columns:
         return {"bits": [np.packbits(presence_bits(t, longest)).tobytes() for t in texts.tolist()]}
 
-    first = sample.orderBy("draw", "label", "text").limit(count)
-    rows = with_computed(first, F.col("text"), packed, "bits BINARY").select("bits").collect()
+    first = sample.where(F.col("draw") <= per_language)
+    with_bits = with_computed(first, F.col("text"), packed, "bits BINARY")
+    rows = sorted(with_bits.select("bits").collect())
     return np.array([np.frombuffer(row.bits, np.uint8) for row in rows])
 
 
@@ -149,7 +150,7 @@ def fit(
         languages = tuple(sorted(sample.population))
         if not languages:
             return LanguageModel((), np.zeros((_FEATURES, 0), np.float32), longest_ngram)
-        chosen = _choose_landmarks(sample.rows, max(landmarks, 2 * len(languages)), longest_ngram)
+        chosen = _choose_landmarks(sample.rows, max(2, landmarks // len(languages)), longest_ngram)
         sums = _normal_equations(sample.rows, chosen, languages, longest_ngram)
     matrix = _landmark_matrix(chosen)
     gram, moments = np.hsplit(sums, [len(chosen)])

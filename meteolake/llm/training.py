@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meteolake.llm.texts import whole_text
 from meteolake.workspace import materialize
@@ -31,6 +33,21 @@ class LabelledSample:
         return max(1.0, self.population.get(label, 0) / self.per_label)
 
 
+def _lowest_tickets(known: DataFrame, population: dict[Any, int], per_label: int) -> DataFrame:
+    """The ``per_label`` ids of each label that have the least hashes, numbered by ``draw``."""
+    # Tasks pass on only about twice the bound, however frequent a label is.
+    share, enough = F.lit(1.0), 2 * per_label + 100
+    for label, count in population.items():
+        if count > enough:
+            share = F.least(share, F.when(F.col("label") == label, enough / count))
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = known.where(ticket <= share).withColumn("ticket", ticket).toArrow().to_pandas()
+    drawn["draw"] = drawn.sort_values(["ticket", "doc_id"]).groupby("label").cumcount() + 1
+    table = pa.Table.from_pandas(drawn[drawn["draw"] <= per_label], preserve_index=False)
+    schema = StructType([*known.schema, StructField("draw", LongType())])
+    return known.sparkSession.createDataFrame(table.drop_columns("ticket"), schema)
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> LabelledSample:
     """Sample the documents that ``labels`` (``doc_id``, ``label``) names, by a hash of the id.
 
@@ -48,16 +65,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> LabelledS
     if len(population) > MAX_LABELS:
         raise ValueError(f"a classifier learns at most {MAX_LABELS} different labels")
 
-    # Thinning to about twice the bound first keeps a frequent label from filling one task.
-    share = F.lit(1.0)
-    for label, count in population.items():
-        if count > 2 * per_label + 100:
-            share = F.when(F.col("label") == label, (2 * per_label + 100) / count).otherwise(share)
-    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    order = Window.partitionBy("label").orderBy(ticket, "doc_id")
-    drawn = known.where(ticket <= share).withColumn("draw", F.row_number().over(order))
+    drawn = F.broadcast(_lowest_tickets(known, population, per_label)).alias("drawn")
     rows = (
-        docs.join(F.broadcast(drawn.where(F.col("draw") <= per_label)).alias("drawn"), "doc_id")
+        docs.join(drawn, "doc_id")
         .groupBy(whole_text().alias("text"), "drawn.label")
         .agg(F.min("drawn.draw").alias("draw"))
     )
