@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ DEFAULT_CURVE = (-4.0, 6.0, 0.0)
 
 _CONTEXT_WORDS = 6
 _ADDRESSED, _REPORTED, _QUOTED = 2.0, 0.5, 0.2
-_CACHED_TOKENS = 1 << 18
+_CACHED_TOKENS, _CACHED_LETTERS = 1 << 17, 32
+_MEANING = np.dtype([("weight", "f8"), ("roles", "u1")])
 
 # Words that address somebody, and words that introduce reported speech or a mention of a term, in
 # English, French, German and Spanish.
@@ -72,6 +73,24 @@ def _context_factors(words: Words, roles: np.ndarray, hits: np.ndarray) -> np.nd
     return np.select([quoted, reported, addressed], [_QUOTED, _REPORTED, _ADDRESSED], 1.0)
 
 
+class _TokenMeanings(dict[str, tuple[float, int]]):
+    """Each token's weight and roles. The first ones are remembered, as frequent ones come early."""
+
+    def __init__(self, weights: Mapping[tuple[str, int], float]) -> None:
+        super().__init__()
+        self._weights, self._lexicon = weights, FuzzyLexicon({term for term, _ in weights})
+
+    def __missing__(self, token: str) -> tuple[float, int]:
+        words, weight = spellings(token), 0.0
+        for word in words:
+            for match in self._lexicon.matches(word).items():
+                weight = max(weight, self._weights.get(match, 0.0))
+        meaning = weight, _roles(token, words)
+        if len(self) < _CACHED_TOKENS and len(token) <= _CACHED_LETTERS:
+            self[token] = meaning
+        return meaning
+
+
 def curve_inputs(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """The columns that the curve's coefficients multiply."""
     return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(n_words / 1000)])
@@ -106,22 +125,14 @@ class ToxicityModel:
         return with_computed(docs, whole_text(), lambda texts: shared.value.judge(texts), schema)
 
     @cached_property
-    def _read_token(self):
-        lexicon = FuzzyLexicon({term for term, _ in self.weights})
-
-        @lru_cache(_CACHED_TOKENS)
-        def weight_and_roles(token: str) -> tuple[float, int]:
-            words = spellings(token)
-            matches = (match for word in words for match in lexicon.matches(word).items())
-            return max((self.weights.get(m, 0.0) for m in matches), default=0.0), _roles(token, words)
-
-        return weight_and_roles
+    def _meanings(self) -> _TokenMeanings:
+        return _TokenMeanings(self.weights)
 
     def judge(self, texts: pa.Array) -> Columns:
         """The columns of :meth:`score` for some texts."""
         words = Words.of(texts)
         tokens = words.vocabulary.to_numpy(zero_copy_only=False)
-        read = np.fromiter(map(self._read_token, tokens), [("weight", "f8"), ("roles", "u1")])
+        read = np.fromiter(map(self._meanings.__getitem__, tokens), _MEANING)
         hits = np.flatnonzero((read["weight"] > 0)[words.entry])
         factors = _context_factors(words, read["roles"][words.entry], hits)
         weights = read["weight"][words.entry[hits]] * factors
