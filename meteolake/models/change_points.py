@@ -197,7 +197,7 @@ def change_points(readings: DataFrame, min_degrees: float = 1.0) -> DataFrame:
             "daily AS degrees_per_day",
             "start AS days_before",
             "size(series) - start AS days_since",
-            "CASE WHEN width = 0 THEN 'city' WHEN width > 0 THEN 'region' END AS compared_with",
+            "nvl2(start, IF(width = 0, 'city', 'region'), NULL) AS compared_with",
         )
     )
 
