@@ -123,8 +123,8 @@ def _choose_terms(sample: DataFrame, toxic_share: float) -> list[str]:
     rows = map_portions(sample.where("label = 1"), count_hits, "hits BINARY").collect()
     hits = np.array([np.frombuffer(row.hits, np.float32) for row in sorted(rows)], order="F")
     cost = penalty * np.array([row.clean for row in best])
-    # A stem has to do clearly better than the whole word that it is taken from.
-    worth = reward * np.array([0.9 if name.endswith(STEM) else 1.0 for name in terms])
+    # A stem has to do clearly better than the longer stems and the word that it is taken from.
+    worth = reward * np.array([1 - 0.7 * name.endswith(STEM) / len(name) for name in terms])
 
     chosen, say = [], np.ones(len(hits), np.float32)
     while True:

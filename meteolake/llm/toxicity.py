@@ -93,7 +93,7 @@ class _TokenMeanings(dict[str, tuple[float, int]]):
 
 def curve_inputs(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """The columns that the curve's coefficients multiply."""
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(n_words / 1000)])
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(n_words / 100)])
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
