@@ -65,6 +65,15 @@ class BackwardIndex:
 
     def extend(self, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the disjoint intervals of some strings w, those of every cw that occurs."""
+        # Most intervals lie within one run: one byte precedes all of it, and it moves as a whole.
+        mixed = self._run_of.take(begins) != self._run_of.take(ends - 1)
+        parts = self._split(begins[mixed], ends[mixed])
+        begins, ends = begins[~mixed], ends[~mixed]
+        moved = self._earlier_row.take(begins)
+        return np.concatenate([moved, parts[0]]), np.concatenate([moved + ends - begins, parts[1]])
+
+    def _split(self, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An interval per preceding byte, from that byte's first and last row in the interval."""
         first_runs, last_runs = self._run_of[begins], self._run_of[ends - 1]
         interval, step = arrays.enumerate_sizes(last_runs - first_runs + 1)
         first_run = first_runs[interval]
@@ -90,7 +99,7 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     begins, ends = np.array([0]), np.array([len(transform)])
     for level in range(threshold):
         begins, ends = index.extend(begins, ends)
-        fresh = shared[ends] == threshold
+        fresh = shared.take(ends) == threshold
         begins, ends = begins[fresh], ends[fresh]
         if not len(ends):
             break
