@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake import session
 from meteolake.llm import anchors, arrays, bwt
 from meteolake.llm.texts import Columns, flat_bytes, map_portions, with_computed
 from meteolake.workspace import materialize, materialize_measured, materialize_outcome
@@ -61,13 +60,16 @@ def _candidate_segments(texts: DataFrame, length: int, anchor_bytes: int) -> Dat
     cut = partial(_cut_segments, length, anchor_bytes)
     segments = materialize(map_portions(texts, cut, schema), "segments")
     tested = segments.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR any(recurs) AS shared"))
-    return segments.join(tested.where("shared"), "anchor", "left_semi").drop("recurs")
+    # Stored, as Spark splits a hot key's join only if neither side is an aggregate by that key.
+    shared = materialize(tested.where("shared"), "shared-anchors")
+    return segments.join(shared, "anchor", "left_semi").drop("recurs")
 
 
 def _slice_segments(length: int, texts: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(texts["data"])
     wanted = pa.RecordBatch.from_struct_array(texts["wanted"].flatten())
-    begins = offsets[pc.list_parent_indices(texts["wanted"]).to_numpy()] + wanted["start"].to_numpy()
+    owners = pc.list_parent_indices(texts["wanted"]).to_numpy()
+    begins = offsets[owners] + wanted["start"].to_numpy()
     ends = begins + wanted["windows"].to_numpy() + length - 1
     return {
         **{name: wanted[name] for name in ("anchor", "digest", "copies", "crowded")},
@@ -82,12 +84,14 @@ def _distinct_segments(
     folded = candidates.groupBy("anchor", "digest", "windows").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("place")
     )
-    crowding = folded.groupBy("anchor").agg(
+    folded = materialize(folded, "folded-segments")
+    sizes = folded.groupBy("anchor").agg(
         (F.sum(F.col("windows") + length - 1) > group_bytes).alias("crowded")
     )
     segment = F.struct("anchor", "digest", "copies", "crowded", "place.start", "windows")
     wanted = (
-        folded.join(crowding, "anchor")
+        folded.join(materialize(sizes.where("crowded"), "crowded-anchors"), "anchor", "left")
+        .fillna({"crowded": False})
         .groupBy("place.source")
         .agg(F.collect_list(segment).alias("wanted"))
     )
@@ -118,47 +122,32 @@ def _search_block(segments: pa.Table, length: int) -> pa.RecordBatch:
     return pa.record_batch(columns, _WINDOW_RUNS)
 
 
-def _search_shards(segments: DataFrame, total_bytes: int, length: int) -> DataFrame:
-    """Deal segments by anchor into shards of about a block, and search each."""
-
-    def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("anchor")
-        groups = np.append(arrays.run_starts(shard["anchor"].to_numpy()), len(shard))
-        sizes = np.add.reduceat(pc.binary_length(shard["data"]).to_numpy(), groups[:-1])
-        blocks = arrays.slices(sizes, 2 * _BLOCK_BYTES)
-        found = [_search_block(shard[groups[b.start] : groups[b.stop]], length) for b in blocks]
-        return pa.Table.from_batches(found, _WINDOW_RUNS)
-
-    # Small input is dealt more thinly, so that it still occupies the tasks that there are.
-    thinly = min(session.shuffle_partitions(segments.sparkSession), 8 * total_bytes // _BLOCK_BYTES)
-    shards = max(1, thinly, math.ceil(total_bytes / _BLOCK_BYTES))
-    by_shard = segments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    return by_shard.applyInArrow(search, "digest BINARY, first BIGINT, count BIGINT")
-
-
-def _repeated_windows(
-    texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int
-) -> DataFrame:
-    """From ``source``, ``data`` and ``copies`` to runs (``first``, ``count``) of repeated windows."""
-    anchor_bytes, *longer = anchor_sizes
-    candidates = materialize_outcome(
-        texts.sparkSession, "candidates", partial(_candidate_segments, texts, length, anchor_bytes)
-    )
-    distinct, totals = materialize_measured(
-        _distinct_segments(texts, candidates, length, group_bytes if longer else math.inf),
-        "distinct-segments",
-        F.expr("struct(sum(IF(crowded, 0, length(data))) AS bytes, any(crowded) AS crowded)"),
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Segments in the order of their anchors, cut between anchors into blocks of bounded size."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        groups = np.append(arrays.run_starts(rows["anchor"].to_numpy()), len(rows))
+        sizes = np.add.reduceat(pc.binary_length(rows["data"]).to_numpy(), groups[:-1])
+        parts = arrays.slices(sizes, _BLOCK_BYTES)
+        *finished, last = (rows[groups[part.start] : groups[part.stop]] for part in parts)
+        yield from finished
+        unfinished = last.to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _search(segments: DataFrame, length: int) -> DataFrame:
+    """Deal segments to tasks by anchor, and search them block by block."""
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(
+        lambda batches: (_search_block(block, length) for block in _blocks(batches)),
+        "digest BINARY, first BIGINT, count BIGINT",
     )
-    found = _search_shards(distinct.where("NOT crowded"), totals["bytes"] or 0, length)
-    if totals["crowded"]:
-        crowded = distinct.where("crowded").selectExpr("digest AS source", "data", "copies")
-        refined = _repeated_windows(crowded, length, longer, group_bytes)
-        found = found.unionByName(refined.withColumnRenamed("source", "digest"))
-    return candidates.join(found, "digest").selectExpr("source", "start + first AS first", "count")
 
 
-def _covered_spans(runs: Column, length: int) -> Column:
-    """From sorted runs of windows to the maximal spans of bytes that those windows cover."""
+def _maximal_spans(runs: DataFrame, length: int) -> DataFrame:
+    """Per ``source``, the ``spans`` that its runs cover if each place reaches ``length`` bytes."""
 
     def end_of(run: Column) -> Column:
         return run["first"] + run["count"] + length - 1
@@ -166,13 +155,42 @@ def _covered_spans(runs: Column, length: int) -> Column:
     def apart(earlier: Column, later: Column) -> Column:
         return F.coalesce(end_of(earlier) < later["first"], F.lit(True))
 
-    return F.zip_with(
-        F.filter(runs, lambda run, index: apart(F.get(runs, index - 1), run)),
-        F.filter(runs, lambda run, index: apart(run, F.get(runs, index + 1))),
+    spans = F.zip_with(
+        F.filter("runs", lambda run, index: apart(F.get("runs", index - 1), run)),
+        F.filter("runs", lambda run, index: apart(run, F.get("runs", index + 1))),
         lambda opening, closing: F.struct(
             opening["first"].alias("begin"), end_of(closing).alias("end")
         ),
     )
+    in_order = F.sort_array(F.collect_set(F.struct("first", "count"))).alias("runs")
+    return runs.groupBy("source").agg(in_order).select("source", spans.alias("spans"))
+
+
+def _repeated_windows(
+    texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int
+) -> DataFrame:
+    """From ``source``, ``data`` and ``copies`` to runs (``first``, ``count``) of such windows."""
+    spark, (anchor_bytes, *longer) = texts.sparkSession, anchor_sizes
+    candidates = materialize_outcome(
+        spark, "candidates", partial(_candidate_segments, texts, length, anchor_bytes)
+    )
+    distinct, any_crowded = materialize_measured(
+        _distinct_segments(texts, candidates, length, group_bytes if longer else math.inf),
+        "distinct-segments",
+        F.bool_or("crowded"),
+    )
+
+    def refine() -> DataFrame:
+        crowded = distinct.where("crowded").selectExpr("digest AS source", "data", "copies")
+        # Finer segments cut runs into bits, which are joined up before each copy gets them.
+        joined_up = _maximal_spans(_repeated_windows(crowded, length, longer, group_bytes), 1)
+        runs = joined_up.selectExpr("source AS digest", "inline(spans)")
+        return runs.selectExpr("digest", "`begin` AS first", "`end` - `begin` AS count")
+
+    found = _search(distinct.where("NOT crowded"), length)
+    if any_crowded:
+        found = found.union(materialize_outcome(spark, "refined", refine))
+    return candidates.join(found, "digest").selectExpr("source", "start + first AS first", "count")
 
 
 def _cut_out(marked: pa.StructArray) -> Columns:
@@ -186,7 +204,7 @@ def _cut_out(marked: pa.StructArray) -> Columns:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, group_bytes: int = _BLOCK_BYTES // 2
+    docs: DataFrame, min_length: int = 400, group_bytes: int = _BLOCK_BYTES // 8
 ) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes of UTF-8 that also start anywhere else.
 
@@ -209,9 +227,7 @@ def remove_repeats(
 
     def spans_by_source() -> DataFrame:
         runs = _repeated_windows(texts, min_length, anchor_sizes, group_bytes)
-        in_order = F.sort_array(F.collect_list(F.struct("first", "count"))).alias("runs")
-        covered = _covered_spans(F.col("runs"), min_length).alias("removed_spans")
-        return runs.groupBy("source").agg(in_order).select("source", covered)
+        return _maximal_spans(runs, min_length).withColumnRenamed("spans", "removed_spans")
 
     key = f"_{uuid.uuid4().hex}"
     spans = materialize_outcome(docs.sparkSession, "spans", spans_by_source)
