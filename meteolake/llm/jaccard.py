@@ -68,8 +68,8 @@ class _Join:
 
     def common_signatures(self, texts: DataFrame) -> pa.Table:
         """The signatures that are frequent in a sample, with a ``frequency`` above any count."""
-        share = _SAMPLED_DOCUMENTS / max(1, texts.count())
-        sampled = self._signature_rows(texts.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share))
+        share = _SAMPLED_DOCUMENTS / max(_SAMPLED_DOCUMENTS, texts.count())
+        sampled = self._signature_rows(texts.sample(share, seed=0))
         frequent = sampled.groupBy("signature").count().where(f"count >= {_COMMON_IN_SAMPLE}")
         top = frequent.orderBy(F.desc("count"), "signature").limit(_MAX_COMMON)
         return top.selectExpr("signature", f"count + {_COMMON_RANK} AS frequency").toArrow()
@@ -79,7 +79,7 @@ class _Join:
         counted = self._signature_rows(texts, common).withColumn(
             "frequency", F.count("*").over(Window.partitionBy("signature"))
         )
-        shared = F.collect_list(F.struct("signature", "frequency")).alias("shared")
+        shared = F.collect_set(F.struct("signature", "frequency")).alias("shared")
         return counted.where("frequency > 1").groupBy("doc_id").agg(shared)
 
     def with_needed_signatures(self, representatives: DataFrame, common: Broadcast) -> DataFrame:
