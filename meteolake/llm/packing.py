@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meteolake.llm.texts import prepare_tasks, whole_text
-from meteolake.llm.token_ids import TokenIds
+from meteolake.llm import word_cache
+from meteolake.llm.texts import portions, prepare_tasks, whole_text
+from meteolake.llm.token_ids import load_encoder
 from meteolake.workspace import materialize
 
 _LAYOUT = pa.schema(
@@ -159,14 +160,15 @@ def pack(
     if not (open_windows > 0 and 0 <= max_padding < length):
         raise ValueError("packing needs an open window, and less padding than a sequence is long")
     prepare_tasks(docs.sparkSession)
-    token_ids = docs.sparkSession.sparkContext.broadcast(TokenIds(tokenizer_path))
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_path))
     new_packer = partial(BestFit, length, open_windows, max_padding)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(token_ids.value.of(text.as_py()), np.uint32(separator_id))
-                yield Piece(doc_id, 0, len(ids), ids)
+            for portion in portions(batch, word_cache.PORTION_BYTES):
+                encoded = encoder.value(portion["text"]).to_numpy(zero_copy_only=False)
+                for doc_id, ids in zip(portion["doc_id"].to_pylist(), encoded, strict=True):
+                    yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, np.int32(separator_id)))
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = new_packer(), count(TaskContext.get().partitionId() << _TASK_SHIFT)

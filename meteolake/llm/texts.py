@@ -42,11 +42,12 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def _portions(values: pa.Array | pa.RecordBatch, limit: int) -> Iterator[pa.Array | pa.RecordBatch]:
+def portions(values: pa.Array | pa.RecordBatch, limit: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """``values`` in slices of at most ``limit`` bytes, or of one row."""
     if len(values) > 1 and values.nbytes > limit:
         middle = len(values) // 2
-        yield from _portions(values[:middle], limit)
-        yield from _portions(values[middle:], limit)
+        yield from portions(values[:middle], limit)
+        yield from portions(values[middle:], limit)
     elif len(values):
         yield values
 
@@ -68,7 +69,7 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(values: pa.Array) -> pa.Array:
-        parts = (compute(portion) for portion in _portions(values, portion_bytes))
+        parts = (compute(portion) for portion in portions(values, portion_bytes))
         return pa.concat_arrays([pa.record_batch(p, layout).to_struct_array() for p in parts])
 
     result = f"_{uuid.uuid4().hex}"
@@ -87,7 +88,7 @@ def map_portions(
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in _portions(batch, PORTION_BYTES):
+            for portion in portions(batch, PORTION_BYTES):
                 yield pa.record_batch(compute(portion), layout)
 
     return rows.mapInArrow(mapped, schema)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from contextlib import suppress
+from collections.abc import Callable
 from functools import cached_property
 
-import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from meteolake.llm.word_cache import SPLIT_PATTERN
+from meteolake.llm.word_cache import SPLIT_PATTERN, WordCache
 
 _USUAL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+# The pattern matcher behind a table of ranks gives up on about a million blanks in a row.
+_LONGEST_BY_RANK = 100_000
 
 
 def _token_bytes(tokens: list[str]) -> list[bytes]:
@@ -51,14 +53,14 @@ def _as_rank_table(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-class TokenIds:
-    """Encodes whole texts. No special token is added, and the spelling of one is ordinary text."""
+class _TextEncoder:
+    """Encodes texts one by one."""
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         self._definition = tokenizer.to_str()
         # Gives the same ids about six times as fast.
-        self._rank_table = _as_rank_table(tokenizer)
+        self.rank_table = _as_rank_table(tokenizer)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -68,10 +70,24 @@ class TokenIds:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def of(self, text: str) -> np.ndarray:
-        """The ids of one text."""
-        if self._rank_table is not None:
-            # Its pattern matcher gives up on about a million blanks in a row.
-            with suppress(ValueError):
-                return self._rank_table.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _ids(self, text: str) -> list[int]:
+        if self.rank_table is not None and len(text) <= _LONGEST_BY_RANK:
+            return self.rank_table.encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def lists(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+        return list(map(self._ids, texts))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The same for Arrow arrays."""
+        return pa.array(self.lists(texts.to_pylist()), pa.list_(pa.int32()))
+
+
+def load_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from whole texts to their ids, to be broadcast.
+
+    No special token is added, and the spelling of one is ordinary text.
+    """
+    encoder = _TextEncoder(path)
+    return encoder.encode if encoder.rank_table is None else WordCache(encoder.lists).encode

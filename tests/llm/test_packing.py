@@ -7,12 +7,13 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from meteolake.llm import corpus, packing
 from meteolake.llm.packing import BestFit, Piece
-from meteolake.llm.token_ids import TokenIds
+from meteolake.llm.token_ids import load_encoder
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_frame, with_clashing
 
 
@@ -70,10 +71,10 @@ def test_pieces_put_together_give_the_ids_of_the_tokenizer(spark, name):
 
 def test_the_faster_encoder_agrees_with_the_tokenizer_on_all_kinds_of_characters():
     path, rng = corpus.tokenizer_file("byte_bpe_50k.json"), random.Random(1)
-    tokenizer, token_ids = Tokenizer.from_file(path), TokenIds(path)
+    tokenizer, encode = Tokenizer.from_file(path), load_encoder(path)
     alphabet = [*" \n\t's1a.\xa0\xad\x85" * 3000, *map(chr, range(0x3100)), *"東京🙂\U00010d50"]
     for text in ("".join(rng.choices(alphabet, k=100_000)), " " * 1_100_000 + "x"):
-        assert token_ids.of(text).tolist() == tokenizer.encode(text).ids
+        assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
