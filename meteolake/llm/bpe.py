@@ -24,7 +24,8 @@ from meteolake.llm import arrays, word_cache
 from meteolake.llm.texts import Columns, cut_bytes, flat_bytes, whole_text, with_computed
 
 _SPLIT = regex.compile(word_cache.SPLIT_PATTERN)
-_NO_PAIR = 1 << 62
+# Stands for a pair that is no token; all ranks are below it.
+_NO_RANK = 1 << 24
 
 
 def _set_leaf(tree: list[int], node: int, key: int) -> None:
@@ -45,6 +46,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if max(self.ranks.values()) >= _NO_RANK:
+            raise ValueError(f"ranks must be below {_NO_RANK}")
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -65,25 +68,26 @@ class Vocabulary:
         if (whole := rank_of(piece)) is not None:
             return [whole]
         leaves = 1 << (size - 1).bit_length()
-
-        def key(start: int, end: int) -> int:
-            rank = rank_of(piece[start:end]) if end <= size else None
-            return _NO_PAIR if rank is None else rank * leaves + start
-
-        tree = [_NO_PAIR] * (2 * leaves)
+        no_pair = _NO_RANK * leaves
+        tree = [no_pair] * (2 * leaves)
         for start in range(size - 1):
-            _set_leaf(tree, leaves + start, key(start, start + 2))
+            key, node = rank_of(piece[start : start + 2], _NO_RANK) * leaves + start, leaves + start
+            while node and key < tree[node]:
+                tree[node] = key
+                node >>= 1
         # The live positions, at which the current tokens start, as a doubly linked list.
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        while tree[1] != _NO_PAIR:
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        while tree[1] < no_pair:
             start = tree[1] % leaves
-            absorbed = after[start]
-            end = after[absorbed]
-            after[start], before[end] = end, start
-            _set_leaf(tree, leaves + absorbed, _NO_PAIR)
+            absorbed, previous = after[start], before[start]
+            end = after[start] = after[absorbed]
+            before[end] = start
+            _set_leaf(tree, leaves + absorbed, no_pair)
             if start:
-                _set_leaf(tree, leaves + before[start], key(before[start], end))
-            _set_leaf(tree, leaves + start, key(start, after[end]))
+                rank = rank_of(piece[previous:end], _NO_RANK)
+                _set_leaf(tree, leaves + previous, rank * leaves + previous)
+            rank = rank_of(piece[start : after[end]], _NO_RANK) if end < size else _NO_RANK
+            _set_leaf(tree, leaves + start, rank * leaves + start)
 
         ids, start = [], 0
         while start < size:

@@ -22,12 +22,15 @@ _WORDS_PER_CALL = 4096
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places at which ``SPLIT_PATTERN`` starts a match whatever lies further off.
 
-    Those are the first and the last character of a run of white space between other characters.
+    Those are the first and the last character of a run of white space between other characters,
+    and a sign or digit right after a letter.
     """
     blank = (data == 0x20) | (data == 0x0A)
     visible = (data > 0x20) & (data < 0x7F)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-2] = blank[1:-1] & (visible[:-2] | visible[2:])
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    cuts[1:-1] |= letter[:-1] & (data[1:] < 0x41)
     # At the end of a text, the visible neighbour may belong to the next one.
     cuts[text_offsets - 1] = False
     cuts[text_offsets] = True
@@ -63,6 +66,7 @@ class WordCache:
         ids = [self._ids]
         for start in range(known, len(encoded.dictionary), _WORDS_PER_CALL):
             new = encoded.dictionary[start : start + _WORDS_PER_CALL].cast(pa.string())
-            ids.append(pa.array(self._encode_words(new.to_pylist()), self._ids.type))
+            strings = new.to_numpy(zero_copy_only=False).tolist()
+            ids.append(pa.array(self._encode_words(strings), self._ids.type))
         self._words, self._ids = encoded.dictionary, pa.concat_arrays(ids)
         return self._ids.take(encoded.indices[known:])
