@@ -10,19 +10,20 @@ Both directions are a single pass over the rows without a shuffle.
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import arrays, word_cache
 from meteolake.llm.texts import Columns, cut_bytes, flat_bytes, whole_text, with_computed
 
+_IDS, _BYTES = "token_ids ARRAY<INT>", "decoded BINARY"
 _SPLIT = regex.compile(word_cache.SPLIT_PATTERN)
 # Stands for a pair that is no token; all ranks are below it.
 _NO_RANK = 1 << 24
@@ -96,6 +97,26 @@ class Vocabulary:
         return ids
 
 
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], Columns]:
+    cache = spark.sparkContext.broadcast(word_cache.WordCache(vocabulary.encode_texts))
+    return lambda texts: {"token_ids": cache.value.encode(texts)}
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], Columns]:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    unknown = max(by_id) + 1
+    table = pa.array([by_id.get(token_id, b"") for token_id in range(unknown + 1)])
+    tokens = spark.sparkContext.broadcast(table)
+
+    def decoded(lists: pa.Array) -> Columns:
+        ids = lists.flatten().fill_null(unknown).to_numpy().astype("uint32").clip(max=unknown)
+        data, token_offsets = flat_bytes(tokens.value.take(ids))
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return {"decoded": cut_bytes(data, token_offsets[arrays.offsets_of(sizes)])}
+
+    return decoded
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole ``text``.
 
@@ -103,13 +124,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded one by one, so repeated rows and nulls elsewhere pass through. An existing column
     ``token_ids`` is replaced.
     """
-    cache = docs.sparkSession.sparkContext.broadcast(word_cache.WordCache(vocabulary.encode_texts))
-
-    def encoded(texts: pa.Array) -> Columns:
-        return {"token_ids": cache.value.encode(texts)}
-
-    schema = "token_ids ARRAY<INT>"
-    return with_computed(docs, whole_text(), encoded, schema, word_cache.PORTION_BYTES)
+    encoded = _encoder(docs.sparkSession, vocabulary)
+    return with_computed(docs, whole_text(), encoded, _IDS, word_cache.PORTION_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -118,15 +134,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives no bytes, and so does an id that is null or not in the vocabulary, such as a
     separator. An existing column ``decoded`` is replaced.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    table = pa.array([by_id.get(token_id, b"") for token_id in range(unknown + 1)])
-    tokens = rows.sparkSession.sparkContext.broadcast(table)
+    return with_computed(rows, F.col("token_ids"), _decoder(rows.sparkSession, vocabulary), _BYTES)
 
-    def decoded(lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(unknown).to_numpy().astype("uint32").clip(max=unknown)
-        data, token_offsets = flat_bytes(tokens.value.take(ids))
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return {"decoded": cut_bytes(data, token_offsets[arrays.offsets_of(sizes)])}
 
-    return with_computed(rows, F.col("token_ids"), decoded, "decoded BINARY")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode` after :func:`encode`, without handing the ids to a second Python worker."""
+    encoded, decoded = (make(docs.sparkSession, vocabulary) for make in (_encoder, _decoder))
+
+    def both(texts: pa.Array) -> Columns:
+        ids = encoded(texts)
+        return {**ids, **decoded(ids["token_ids"])}
+
+    return with_computed(docs, whole_text(), both, f"{_IDS}, {_BYTES}", word_cache.PORTION_BYTES)

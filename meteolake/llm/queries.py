@@ -39,7 +39,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(corpus.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS BIGINT) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

@@ -62,7 +62,7 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_again(spark, voca
     rows = [*enumerate([*ODD_TEXTS, "<|endoftext|>", *long_texts]), (None, "no id"), (4, "x")]
     docs = with_clashing(rows_frame(spark, rows), "token_ids decoded other")
     found = by_id(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and found == by_id(bpe.round_trip(docs, vocabulary))
     for row in found:
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
         assert (row["decoded"].decode(), row["other"]) == (row["text"] or "", "mine")
