@@ -19,16 +19,48 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from meteolake.llm import arrays, word_cache
 from meteolake.llm.texts import Columns, cut_bytes, flat_bytes, whole_text, with_computed
 
 _IDS, _BYTES = "token_ids ARRAY<INT>", "decoded BINARY"
 _SPLIT = regex.compile(word_cache.SPLIT_PATTERN)
+# The kinds of characters that the split pattern tells apart, each with an ASCII one of that kind.
+_KINDS = {r"[^\s\p{L}\p{N}]": "!", r"\p{L}": "a", r"\p{N}": "0", r"\s": "\t"}
 # Stands for a pair that is no token; all ranks are below it.
 _NO_RANK = 1 << 24
 
 
+class _StandIns(dict[int, str]):
+    """For each code point, an ASCII character of the kind that tokenizer libraries take it for.
+
+    ``regex`` follows a newer Unicode than they do, and has thousands more letters and digits.
+    """
+
+    def __init__(self) -> None:
+        super().__init__((code, chr(code)) for code in range(128))
+        rules = [normalizers.Replace(Regex(kind), example) for kind, example in _KINDS.items()]
+        self._by_kind = normalizers.Sequence(rules)
+
+    def __missing__(self, code: int) -> str:
+        return self.setdefault(code, self._by_kind.normalize_str(chr(code)))
+
+
+_STAND_INS = _StandIns()
+
+
+def split(text: str) -> list[str]:
+    """The matches of the split pattern, which make up the whole text."""
+    if text.isascii():
+        return _SPLIT.findall(text)
+    pieces, end = [], 0
+    for match in _SPLIT.findall(text.translate(_STAND_INS)):
+        start, end = end, end + len(match)
+        pieces.append(text[start:end])
+    return pieces
+
+
 def _set_leaf(tree: list[int], node: int, key: int) -> None:
     """Change a leaf and the minima above it, as far up as they change."""
     while node and tree[node] != key:
@@ -59,7 +91,7 @@ class Vocabulary:
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text; every match of the split pattern is merged on its own."""
         return [
-            [token for piece in _SPLIT.findall(text) for token in self.merge(piece.encode())]
+            [token for piece in split(text) for token in self.merge(piece.encode())]
             for text in texts
         ]
 

@@ -38,6 +38,20 @@ def test_cutting_at_white_space_changes_no_id(vocabulary, library, texts):
     assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_a_letter_digit_or_sign_as_in_the_library(vocabulary, library):
+    # The contraction after it is split off only if the character is no sign.
+    samples = [f"{chr(code)}'s" for code in [*range(0xD800), *range(0xE000, 0x40000)]]
+    texts = ["".join(samples[start : start + 64]) for start in range(0, len(samples), 64)]
+    for text, ids in zip(texts, vocabulary.encode_texts(texts), strict=True):
+        assert ids == library.encode_ordinary(text)
+
+
+def test_very_long_runs_outside_the_latin_blocks_are_split_whole():
+    run = 2_000_000
+    pieces = bpe.split("東" * run + "\u3000" * run + "🙂" * run)
+    assert list(map(len, pieces)) == [run, run - 1, 1, run]
+
+
 def test_a_full_cache_forgets_words_but_changes_no_id(vocabulary, library, monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHE_BYTES", 500)
     cache, rng = word_cache.WordCache(vocabulary.encode_texts), random.Random(0)
