@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors."""
+"""A forest of random-projection trees over a bounded number of vectors."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from itertools import islice
 import numpy as np
 
 _PROBES = 32
+# A plane passes this share of their length above equal vectors, so rounding cannot part them.
+_CLEARANCE = 1e-12
 
 
 def nearest_rows(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, count: int):
@@ -50,12 +52,21 @@ class Forest:
             heights = self.vectors[rows] @ normal
             order, half = np.argsort(heights, kind="stable"), len(rows) // 2
             self._normals[tree, node] = normal
-            self._cuts[tree, node] = heights[order[[half - 1, half]]].mean()
+            clearance = _CLEARANCE * np.linalg.norm(self.vectors[rows[order[half]]])
+            self._cuts[tree, node] = heights[order[[half - 1, half]]].mean() + clearance
             members[2 * node], members[2 * node + 1] = rows[order[:half]], rows[order[half:]]
         return list(members.values())
 
-    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows of all leaves of all trees, best first, from one queue that the trees share.
+    def leaves_of(self, vectors: np.ndarray, tree: int) -> np.ndarray:
+        """The leaf of one tree, numbered from 0, that each of any vectors falls into."""
+        nodes = np.ones(len(vectors), np.int64)
+        for _ in range(self._leaves.bit_length() - 1):
+            heights = np.einsum("ij,ij->i", self._normals[tree, nodes], vectors)
+            nodes = 2 * nodes + (heights > self._cuts[tree, nodes])
+        return nodes - self._leaves
+
+    def route(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """All pairs of tree and leaf, best first, from one queue that the trees share.
 
         A node's priority is the sum of the squared distances from the query to the planes that
         separate it from the node.
@@ -67,7 +78,10 @@ class Forest:
                 margin = float(self._normals[tree, node] @ query - self._cuts[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (penalty + margin * margin, tree, node ^ 1))
-            yield self._leaf_rows[tree][node - self._leaves]
+            yield tree, node - self._leaves
+
+    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        return (self._leaf_rows[tree][leaf] for tree, leaf in self.route(query))
 
     def search(self, query: np.ndarray, count: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest rows and their distances, exactly reranked from the first ``leaves``."""

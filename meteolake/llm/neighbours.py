@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
 
-The rows are dealt by a hash of their ids into shards of bounded size, so equal vectors spread
-evenly. Queries are dealt into blocks. A task grows one shard's forest, measures against brute force
-how far a search must go for the wanted recall, and answers a block. The shards' answers are merged.
+A first tree cuts space into cells, and a query goes only to those that the wanted recall needs (see
+``cells``). A cell's rows are dealt by a hash of their ids into shards of bounded size, so equal
+vectors spread evenly, and its queries into blocks. A task grows one shard's forest, measures
+against brute force how far a search must go there, and answers a block. The answers are merged.
 """
 
 from __future__ import annotations
@@ -14,32 +15,53 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meteolake import session
+from meteolake.llm.cells import Cells, as_matrix
 from meteolake.llm.forest import Forest, nearest_rows
-from meteolake.workspace import ship_package
+from meteolake.operators.joins import Lookup
+from meteolake.workspace import materialize_outcome, ship_package
 
 Search = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _LEAST_SHARD_ROWS = 4096
+_BYTES = "coalesce(sum(8L * dimensions + 128), 0)"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """The shape of each shard's forest, and the share of true neighbours that a search aims for."""
+    """The shape of each shard's forest, and the share of true neighbours that a search aims for.
+
+    ``shard_bytes`` bounds a shard, a block of queries, and the sample that the cells are fitted on.
+    """
 
     trees: int = 12
     leaf_size: int = 64
     recall: float = 0.97
     shard_bytes: int = 32 << 20
 
+    @property
+    def _recall_per_step(self) -> float:
+        """A neighbour can be missed twice: in the choice of cells, and within its shard."""
+        return math.sqrt(self.recall)
+
+    def route(
+        self, rows: DataFrame, queries: DataFrame, k: int, wanted: int, dimensions: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows with their ``cell``, of about ``wanted``; the queries with their ``cells``."""
+        spark, cells = rows.sparkSession, Cells.fit(rows, dimensions, wanted, self.shard_bytes)
+        placed = materialize_outcome(spark, "placed", partial(cells.place, _one_per_id(rows)))
+        visits = cells.visits_for_recall(placed, queries, k, self._recall_per_step)
+        plan = partial(cells.plan_visits, placed, _one_per_id(queries), k, visits)
+        return placed, materialize_outcome(spark, "visits", plan)
+
     def prepare(self, vectors: np.ndarray, count: int) -> Search:
         """Index one shard; the result finds the ``count`` nearest rows of a query."""
         forest = Forest(vectors, self.trees, max(self.leaf_size, 2 * count), seed=len(vectors))
-        leaves = forest.leaves_for_recall(count, self.recall)
+        leaves = forest.leaves_for_recall(count, self._recall_per_step)
         return partial(forest.search, count=count, leaves=leaves)
 
 
@@ -68,8 +90,24 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], len(rows["embedding"][0]))
+
+
+def _into_cells(
+    rows: DataFrame, queries: DataFrame, k: int, index: ForestIndex | BruteForce
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows with their ``cell``, the queries once per cell to visit, and a shard's bytes."""
+    measures = F.count("*"), F.expr(_BYTES), F.mode("dimensions", deterministic=True)
+    count, size, usual_dimensions = rows.agg(*measures).first()
+    for_all_tasks = min(session.shuffle_partitions(rows.sparkSession), count // _LEAST_SHARD_ROWS)
+    shards = max(1, for_all_tasks, math.ceil(size / index.shard_bytes))
+    if shards > 1 and isinstance(index, ForestIndex):
+        rows, queries = index.route(rows, queries, k, shards, usual_dimensions)
+        queries = queries.withColumn("cell", F.explode("cells")).drop("cells")
+    else:
+        rows, queries = (_one_per_id(side).withColumn("cell", F.lit(0)) for side in (rows, queries))
+    # Cells are only about equal, and one a little over its share is not worth splitting.
+    return rows, queries, min(index.shard_bytes, 3 * size // (2 * shards) + 1)
 
 
 def nearest(
@@ -87,19 +125,19 @@ def nearest(
     Vectors that are null, empty or zero, have a null or non-finite component, or have a null id
     take no part. Of rows with the same id, the least vector counts. Other columns are ignored.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    rows, queries = _usable(rows), _usable(queries)
-    measures = F.count("*"), F.expr("coalesce(sum(8L * dimensions + 128), 0)")
-    (count, row_bytes), (_, query_bytes) = (side.agg(*measures).first() for side in (rows, queries))
-    for_all_tasks = min(session.shuffle_partitions(spark), count // _LEAST_SHARD_ROWS)
-    shards = max(1, for_all_tasks, math.ceil(row_bytes / index.shard_bytes))
-    blocks = max(1, math.ceil(query_bytes / index.shard_bytes))
-
-    def deal(side: DataFrame, own: str, ways: int, other: str, other_ways: int):
-        placed = _one_per_id(side).withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {ways})"))
-        copies = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other_ways - 1}))"))
-        return copies.groupBy("dimensions", "shard", "block")
+    ship_package(rows.sparkSession)
+    rows, queries, shard_bytes = _into_cells(_usable(rows), _usable(queries), k, index)
+    shards = rows.groupBy("cell").agg(F.expr(f"ceil({_BYTES} / {shard_bytes}) AS shards"))
+    blocks = queries.groupBy("cell").agg(F.expr(f"ceil({_BYTES} / {index.shard_bytes}) AS blocks"))
+    parts = Lookup.stored(shards.join(blocks, "cell"), ["cell"])
+
+    def deal(side: DataFrame, own: str, other: str) -> GroupedData:
+        copies = parts.join(side).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
+        return copies.groupBy("dimensions", "cell", "shard", "block")
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
@@ -113,8 +151,8 @@ def nearest(
         return pa.table([asking, found, np.concatenate(distances)], _FOUND).filter(asking != found)
 
     found = (
-        deal(rows, "shard", shards, "block", blocks)
-        .cogroup(deal(queries, "block", blocks, "shard", shards))
+        deal(rows, "shard", "block")
+        .cogroup(deal(queries, "block", "shard"))
         .applyInArrow(answer, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -41,6 +41,33 @@ def test_in_clustered_vectors_a_search_reads_a_small_part():
     assert forest.leaves_for_recall(10, 0.97) * 64 < len(vectors) / 10
 
 
+def test_in_clustered_vectors_a_query_visits_few_of_the_cells(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.standard_normal((400, 16)), 25, axis=0) + rng.random((10_000, 16)) / 8
+    rows = embeddings(spark, enumerate(vectors.tolist())).selectExpr("*", "16 AS dimensions")
+    queries = rows.where("vec_id % 50 = 0")
+    placed, planned = neighbours.ForestIndex().route(rows, queries, 10, wanted=64, dimensions=16)
+    homes, plans = dict(placed.select("vec_id", "cell").collect()), planned.collect()
+    assert len(homes) == len(vectors) and len(set(homes.values())) == 64
+    assert max(len(plan.cells) for plan in plans) <= 8
+    # The rest of a query's cluster has the ids that follow its own.
+    passed = [homes[plan.vec_id + step] in plan.cells for plan in plans for step in range(1, 25)]
+    assert np.mean(passed) >= 0.95
+
+
+def test_small_cells_still_give_full_answers_also_in_a_rare_dimension(spark):
+    line = [(n, [1.0 + n, 1.0]) for n in range(200)]
+    copies = [(n, [-500.0, 3.0]) for n in range(200, 300)]
+    rare = [(n, [1.0, 2.0, float(n)]) for n in range(300, 303)]
+    rows, index = embeddings(spark, line + copies + rare), neighbours.ForestIndex(shard_bytes=9000)
+    found = neighbours.nearest(rows, rows.where("vec_id IN (0, 250, 300)"), 90, index).collect()
+    lists = {n: [row.vec_id for row in sorted(found) if row.query_id == n] for n in (0, 250, 300)}
+    assert lists[0] == list(range(1, 91))
+    assert lists[250] == [n for n in range(200, 291) if n != 250]
+    assert lists[300] == [301, 302]
+    assert neighbours.nearest(rows, rows.where("vec_id < 0"), index=index).collect() == []
+
+
 def test_ties_unusable_vectors_and_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (9, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [NAN, 1.0], [-INF, 1.0], [None, 1.0]]
