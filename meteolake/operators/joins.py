@@ -12,8 +12,9 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 from meteolake import session
 from meteolake.workspace import materialize, materialize_measured
 
-# Only this many keys are salted. Any other key holds under a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
+# Hot keys are noted by the slot that they hash to, which bounds the broadcast however many there
+# are. A key that shares a slot with a hotter one is merely spread further than it needs.
+_HOT_SLOTS = 1 << 20
 
 Solver = Callable[[DataFrame], DataFrame]
 
@@ -73,6 +74,13 @@ class Lookup:
         """Whether the rows are small enough to be broadcast."""
         return self.size_bytes <= session.broadcast_bytes(self.rows.sparkSession)
 
+    @property
+    def _slot(self) -> Column:
+        # Equal values hash alike only if they are of one type.
+        kinds = {key: self.rows.schema[key].dataType.simpleString() for key in self.keys}
+        typed = (F.col(key).try_cast(kind) for key, kind in kinds.items())
+        return F.pmod(F.xxhash64(*typed), F.lit(_HOT_SLOTS))
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to these rows; ``how`` is ``inner`` or one of the left joins."""
         spark = facts.sparkSession
@@ -81,14 +89,16 @@ class Lookup:
         shares = facts.groupBy(*self.keys).agg(
             F.expr(f"ceil(count(*) / {session.rows_per_task(spark)}) AS _ways")
         )
-        hottest = shares.where("_ways > 1").orderBy(F.desc("_ways")).limit(_MAX_HOT_KEYS)
-        hot = F.broadcast(materialize(hottest, "hot-keys"))
+        by_slot = shares.where("_ways > 1").groupBy(self._slot.alias("_slot"))
+        hot = F.broadcast(materialize(by_slot.agg(F.max("_ways").alias("_ways")), "hot-keys"))
+
+        def with_ways(side: DataFrame) -> DataFrame:
+            return side.join(hot, self._slot == F.col("_slot"), "left").drop("_slot")
+
         # The input split joins the hash so that exact copies spread too, alike in every retry.
         spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
-        salted = null_safe_join(facts, hot, self.keys, "left").withColumn(
-            "_salt", F.pmod(spread, F.expr("coalesce(_ways, 1)"))
-        )
-        copies = self.rows.join(hot, list(self.keys), "left").withColumn(
+        salted = with_ways(facts).withColumn("_salt", F.pmod(spread, F.expr("coalesce(_ways, 1)")))
+        copies = with_ways(self.rows).withColumn(
             "_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))")
         )
         joined = salted.drop("_ways").join(copies.drop("_ways"), [*self.keys, "_salt"], how)

@@ -83,6 +83,18 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(count for _, count in per_task) < 3000 / 4
 
 
+@pytest.mark.parametrize("kind", ["INT", "DOUBLE"])
+def test_every_hot_key_is_spread_also_if_they_outnumber_the_slots(spark, monkeypatch, kind):
+    monkeypatch.setattr("meteolake.operators.joins._HOT_SLOTS", 4)
+    facts = spark.range(6000).selectExpr(f"-CAST(id % 12 AS {kind}) AS k", "id")
+    rows = spark.range(-20, 1).toDF("k")
+    with settings(spark, {**AT_SCALE, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = Lookup.of(rows, ["k"]).join(facts)
+        per_task = joined.groupBy("k", F.spark_partition_id()).count().collect()
+        assert_same(joined, facts)
+    assert max(row["count"] for row in per_task) < 500 / 2
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     left = table(spark, [(None, 1), (1, 2)], layout(k=LONG, x=LONG))
     right = table(spark, [(None, 3), (2, 4)], layout(k=LONG, y=LONG))
