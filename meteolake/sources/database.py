@@ -15,6 +15,11 @@ POSTGRESQL_DRIVER = "org.postgresql.Driver"
 EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 _EMBEDDED_URL = "jdbc:derby:memory:meteolake;create=true"
+# No log file, and a large cache: even in memory, Derby copies each page that falls out of it.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "16000",
+}
 _SETTING = "spark.meteolake.jdbc"
 _ROWS_PER_ROUND_TRIP = 10_000
 # No such table in PostgreSQL; no such table, and no such schema, in Derby.
@@ -62,9 +67,9 @@ class Database:
         """The Derby library that ships with Spark, in memory. Only this process can see it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"executors cannot reach an embedded database; set {_SETTING}.url")
-        spark._jvm.java.lang.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
+        properties = getattr(spark._jvm, "java.lang.System").getProperties()
+        for name, value in _EMBEDDED_PROPERTIES.items():
+            properties.putIfAbsent(name, value)
         return cls(_EMBEDDED_URL, driver=EMBEDDED_DRIVER, connections=4)
 
     @classmethod
