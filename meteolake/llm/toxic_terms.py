@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import math
+import sys
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meteolake.llm import arrays, toxicity
 from meteolake.llm.lexicon import STEM, FuzzyLexicon, spellings
 from meteolake.llm.texts import Columns, Words, map_portions
 from meteolake.llm.toxicity import ToxicityModel
-from meteolake.llm.training import LabelledSample, draw_sample
-from meteolake.workspace import scratch_scope
+from meteolake.llm.training import LabelledSample, draw_sample, fold_near_copies
+from meteolake.workspace import materialize, scratch_scope
 
 _STEM_LETTERS = range(4, 9)
-_CANDIDATES = 1000
+# So many terms are held in memory at once; further passes fetch the others.
+_TERMS_PER_PASS = 1000
+# Multiples of this step add up exactly, so no choice depends on the order of a sum.
+_HIT_STEP = 2.0**-22
 # A term is tested as one of whose hits this share lies in toxic documents, against chance.
 _PRECISION = 0.95
 # The log-likelihood that a term must gain, since very many are tried.
@@ -59,6 +64,10 @@ def _hit_weights(words: Words) -> np.ndarray:
     return _FULL_WEIGHT_WORDS / distinct.clip(min=_FULL_WEIGHT_WORDS)
 
 
+def _in_steps(hits: np.ndarray) -> np.ndarray:
+    return np.round(hits / _HIT_STEP) * _HIT_STEP
+
+
 def _term_hits(texts: pa.Array) -> pa.Table:
     """Per ``text`` and possible ``term``, the weighted ``hits`` of words that are or start so."""
     words = Words.of(texts)
@@ -73,7 +82,7 @@ def _term_hits(texts: pa.Array) -> pa.Table:
     by_pair = pa.concat_tables(found).group_by(["text", "term"], use_threads=False)
     counted = by_pair.aggregate([([], "count_all")])
     hits = counted["count_all"].to_numpy() * _hit_weights(words)[counted["text"].to_numpy()]
-    return counted.append_column("hits", [hits.clip(max=_MAX_HITS_PER_TEXT)])
+    return counted.append_column("hits", [_in_steps(hits.clip(max=_MAX_HITS_PER_TEXT))])
 
 
 def _hits_by_label(docs: pa.RecordBatch) -> Columns:
@@ -85,59 +94,129 @@ def _hits_by_label(docs: pa.RecordBatch) -> Columns:
     return {"term": terms.dictionary, "toxic": in_toxic, "clean": total(hits) - in_toxic}
 
 
-def _candidate_hits(candidates: pa.Array, docs: pa.RecordBatch) -> Columns:
-    found = _term_hits(docs["text"])
-    found = found.append_column("column", pc.index_in(found["term"], candidates)).drop_null()
-    matrix = np.zeros((len(docs), len(candidates)), np.float32)
-    matrix[found["text"].to_numpy(), found["column"].to_numpy()] = found["hits"].to_numpy()
-    return {"hits": [row.tobytes() for row in matrix]}
+class _OpenHits:
+    """The hits that no chosen term explains yet, in the order of ``terms``, and each text's say."""
+
+    def __init__(self, found: pa.Table, say: np.ndarray) -> None:
+        names = found["term"].combine_chunks().dictionary_encode()
+        order = pc.sort_indices(names.dictionary).to_numpy()
+        column = np.argsort(order)[names.indices.to_numpy()]
+        cells = np.argsort(column)
+        self.terms, self.column = names.dictionary.take(order).to_pylist(), column[cells]
+        self.text, self.hits = (found[name].to_numpy()[cells] for name in ("text", "hits"))
+        self.say, self._offsets = say, arrays.offsets_of(np.bincount(column))
+
+    @classmethod
+    def of(cls, texts: pa.Array, chosen: Sequence[str]) -> _OpenHits:
+        """What is left in ``texts`` after the ``chosen`` terms, taken in their order."""
+        left = cls(_term_hits(texts), np.ones(len(texts)))
+        for term in chosen:
+            left.explain(term)
+        return left
+
+    def _cells(self, first: str, last: str) -> slice:
+        begin, end = bisect_left(self.terms, first), bisect_right(self.terms, last)
+        return slice(self._offsets[begin], self._offsets[end])
+
+    def explain(self, term: str) -> None:
+        """Take away the hits of ``term``, and lower the say of the texts that have them."""
+        own = self._cells(term, term)
+        if own.start == own.stop:
+            return
+        explained = np.bincount(self.text[own], self.hits[own], len(self.say))
+        self.say = self.say * _SAY_LEFT**explained
+        # A word explains only once, whichever of the terms that it matches comes first.
+        start = term.removesuffix(STEM)
+        related = [self._cells(s, s) for s in {start[:n] + STEM for n in _STEM_LETTERS} - {term}]
+        related.append(own if term == start else self._cells(start, start + chr(sys.maxunicode)))
+        for cells in related:
+            self.hits[cells] = (self.hits[cells] - explained[self.text[cells]]).clip(min=0)
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per term, its hits as they are and as weighted by the say of their texts."""
+        total = partial(np.bincount, self.column, minlength=len(self.terms))
+        return total(self.hits), total(_in_steps(self.hits * self.say[self.text]))
 
 
-def _overlap(one: str, other: str) -> bool:
-    """Whether some word is an exact match of both terms."""
-    pairs = (one, other), (other, one)
-    return one == other or any(a.endswith(STEM) and b.startswith(a[:-1]) for a, b in pairs)
+def _open_totals(chosen: Sequence[str], docs: pa.RecordBatch) -> Columns:
+    left = _OpenHits.of(docs["text"], chosen)
+    support, heard = left.totals()
+    return {"term": left.terms, "support": support, "heard": heard}
+
+
+def _open_rows(chosen: Sequence[str], terms: pa.Array, docs: pa.RecordBatch) -> Columns:
+    left = _OpenHits.of(docs["text"], chosen)
+    places = pc.index_in(pa.array(left.terms, pa.string()), terms)
+    column = places.fill_null(-1).to_numpy()[left.column]
+    matrix, wanted = np.zeros((len(docs), len(terms)), np.float32), column >= 0
+    matrix[left.text[wanted], column[wanted]] = left.hits[wanted]
+    return {"hits": [row.tobytes() for row in matrix], "say": left.say}
+
+
+def _choose_among(toxic: DataFrame, chosen: Sequence[str], best: list[Row]) -> Iterator[str]:
+    """Choose from the ``best`` terms until one outside them might be better.
+
+    Gains only fall, so no term outside a full list can come to beat the last one's present gain.
+    """
+    bar = (-best[-1].gain, best[-1].term) if len(best) == _TERMS_PER_PASS else (math.inf, "")
+    by_term = sorted(best, key=lambda row: row.term)
+    terms = pa.array([row.term for row in by_term])
+    worth, cost = np.array([(row.worth, row.cost) for row in by_term]).T
+    fetch = partial(_open_rows, chosen, terms)
+    rows = map_portions(toxic, fetch, "hits BINARY, say DOUBLE").collect()
+    hits = np.array([np.frombuffer(row.hits, np.float32) for row in rows])
+    text, column = hits.nonzero()
+    found = pa.table({"text": text, "term": terms.take(column), "hits": hits[text, column]})
+    left = _OpenHits(found, np.array([row.say for row in rows]))
+
+    term = best[0].term
+    while True:
+        yield term
+        left.explain(term)
+        support, heard = left.totals()
+        eligible = (worth * support - cost >= _LEAST_GAIN) & (heard >= _LEAST_SAY * support)
+        gain = np.where(eligible, worth * heard - cost, -np.inf)
+        term = left.terms[gain.argmax()]
+        if not eligible.any() or (-gain.max(), term) > bar:
+            return
 
 
 def _choose_terms(sample: DataFrame, toxic_share: float) -> list[str]:
     """Words and stems that explain the toxic documents, chosen greedily by likelihood ratio.
 
-    The better a document is explained, the less it speaks for further terms. That keeps out most
-    of the harmless words of a toxic document that has many near copies.
+    The better a document is explained, the less it speaks for further terms. Each pass ranks all
+    terms anew by what is left to explain, and passes go on until no term is eligible.
     """
     reward = math.log(_PRECISION / toxic_share)
     penalty = math.log((1 - toxic_share) / (1 - _PRECISION))
+    # A stem has to do clearly better than the longer stems and the word that it is taken from.
+    discount = 0.7 * F.col("term").endswith(STEM).cast("int") / F.length("term")
     counts = map_portions(sample, _hits_by_label, "term STRING, toxic DOUBLE, clean DOUBLE")
-    best = (
+    candidates = materialize(
         counts.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("gain", F.col("toxic") * reward - F.col("clean") * penalty)
-        .where(F.col("gain") >= _LEAST_GAIN)
-        .orderBy(F.desc("gain"), F.length("term").desc(), "term")
-        .take(_CANDIDATES)
+        .agg(F.sum("toxic").alias("toxic"), (penalty * F.sum("clean")).alias("cost"))
+        .withColumn("worth", reward * (1 - discount))
+        .where(F.expr("worth * toxic - cost") >= _LEAST_GAIN),
+        "terms",
     )
-    if not best:
-        return []
-    terms = [row.term for row in best]
-    count_hits = partial(_candidate_hits, pa.array(terms))
-    rows = map_portions(sample.where("label = 1"), count_hits, "hits BINARY").collect()
-    hits = np.array([np.frombuffer(row.hits, np.float32) for row in sorted(rows)], order="F")
-    cost = penalty * np.array([row.clean for row in best])
-    # A stem has to do clearly better than the longer stems and the word that it is taken from.
-    worth = reward * np.array([1 - 0.7 * name.endswith(STEM) / len(name) for name in terms])
 
-    chosen, say = [], np.ones(len(hits), np.float32)
+    toxic, chosen = sample.where("label = 1"), []
     while True:
-        support, heard = hits.sum(axis=0), say @ hits
-        eligible = (worth * support - cost >= _LEAST_GAIN) & (heard >= _LEAST_SAY * support)
-        if not eligible.any():
+        count = partial(_open_totals, chosen)
+        best = (
+            map_portions(toxic, count, "term STRING, support DOUBLE, heard DOUBLE")
+            .groupBy("term")
+            .agg(F.sum("support").alias("support"), F.sum("heard").alias("heard"))
+            .join(candidates, "term")
+            .where(F.expr("worth * support - cost") >= _LEAST_GAIN)
+            .where(F.col("heard") >= _LEAST_SAY * F.col("support"))
+            .selectExpr("term", "worth", "cost", "worth * heard - cost AS gain")
+            .orderBy(F.desc("gain"), "term")
+            .take(_TERMS_PER_PASS)
+        )
+        if not best:
             return chosen
-        pick = np.where(eligible, worth * heard - cost, -np.inf).argmax()
-        chosen.append(terms[pick])
-        say *= _SAY_LEFT ** hits[:, pick]
-        # A word explains only once, whichever of the terms that it matches comes first.
-        related = [index for index, name in enumerate(terms) if _overlap(name, terms[pick])]
-        hits[:, related] = (hits[:, related] - hits[:, [pick]]).clip(min=0)
+        chosen = [*chosen, *_choose_among(toxic, chosen, best)]
 
 
 def _weigh_matches(
@@ -194,15 +273,16 @@ def fit(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 marks toxic texts and 0 clean ones.
 
-    At most ``per_label`` documents of each are used. The lexicon is ``known_terms`` and the words
-    and stems that tell the two apart. Other labels are ignored; if one of the two is missing, the
-    model has the known terms alone.
+    At most ``per_label`` documents of each are used, and near copies among them count once. The
+    lexicon is ``known_terms`` and the words and stems that tell the two apart, however many. Other
+    labels are ignored; if one of the two is missing, the model has the known terms alone.
     """
     binary = labels.where("label IN (0, 1)").selectExpr("doc_id", "CAST(label AS INT)")
     with scratch_scope(docs.sparkSession):
         sample = draw_sample(docs, binary, per_label)
         if len(sample.population) < 2:
             return ToxicityModel.from_terms(known_terms)
+        sample = fold_near_copies(sample)
         toxic_share = min(sample.rows.agg(F.avg("label")).first()[0], 0.8)
         terms = [*known_terms, *_choose_terms(sample.rows, toxic_share)]
         model = ToxicityModel(_weigh_matches(sample, terms, toxic_share))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from meteolake.llm.texts import whole_text
+from meteolake.llm import arrays, shingles
+from meteolake.llm.texts import Columns, map_portions, whole_text
 from meteolake.workspace import materialize
 
 MAX_LABELS = 1000
 
+# Near copies have the same least shingle in this share of so many random orders.
+_NEAR_SHARE, _ORDERS = 0.7, 64
+_SHINGLE_WORDS = 3
+
 
 @dataclass(frozen=True)
 class LabelledSample:
@@ -72,3 +78,36 @@ def draw_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> LabelledS
         .agg(F.min("drawn.draw").alias("draw"))
     )
     return LabelledSample(materialize(rows, "sample"), population, per_label)
+
+
+def _sketches(docs: pa.RecordBatch) -> Columns:
+    """``docs`` with the MinHash of each text in its place. Texts without words are left out."""
+    sets = shingles.shingle_sets(docs["text"], _SHINGLE_WORDS)
+    starts = arrays.offsets_of(sets.sizes)[:-1][sets.sizes > 0]
+    hashes = sets.features.astype(np.uint32)
+    orders = arrays.scramble(np.arange(_ORDERS, dtype=np.uint64)).astype(np.uint32) | 1
+    least = np.column_stack([np.minimum.reduceat(hashes * order, starts) for order in orders])
+    worded = docs.drop_columns("text").filter(sets.sizes > 0)
+    return {**worded.to_pydict(), "sketch": [row.tobytes() for row in least]}
+
+
+def fold_near_copies(sample: LabelledSample) -> LabelledSample:
+    """``sample`` without the near copies of texts that were drawn earlier for the same label.
+
+    They are no independent evidence: a crowd of them makes all its words look typical of a label.
+    """
+    keyed = sample.rows.withColumn("key", F.xxhash64("text", "label"))
+    schema = f"{keyed.drop('text').schema.toDDL()}, sketch BINARY"
+    drawn = map_portions(keyed, _sketches, schema).toArrow().to_pandas()
+    copies = []
+    for _, texts in drawn.sort_values(["draw", "key"]).groupby("label"):
+        sketches = np.array([np.frombuffer(sketch, np.uint32) for sketch in texts["sketch"]])
+        for place, key in enumerate(texts["key"]):
+            agreeing = (sketches[:place] == sketches[place]).sum(axis=1)
+            if agreeing.max(initial=0) >= _NEAR_SHARE * _ORDERS:
+                copies.append(key)
+    if not copies:
+        return sample
+    dropped = keyed.sparkSession.createDataFrame(pa.table({"key": copies}))
+    kept = keyed.join(F.broadcast(dropped), "key", "left_anti").drop("key")
+    return replace(sample, rows=materialize(kept, "folded-sample"))

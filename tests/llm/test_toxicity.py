@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meteolake.llm import toxic_terms
+from meteolake.llm import toxic_terms, training
 from meteolake.llm.lexicon import FuzzyLexicon, allowed_edits
 from meteolake.llm.toxicity import ToxicityModel
-from tests.llm.support import by_id, documents, labels, prose, rows_frame, with_clashing
+from tests.llm.support import by_id, documents, edited, labels, prose, rows_frame, with_clashing
 from tests.support import physical_plan
 
 KNOWN = ToxicityModel.from_terms(["grobnik", "snarfle*", "zog"])
@@ -94,6 +94,54 @@ def test_learned_terms_find_unseen_toxic_documents(spark, learned):
     assert ("snarf*", 1) in learned.weights and ("grobnik", 1) not in learned.weights
 
 
+def rare_words(rng, count):
+    return ["".join(rng.choices("cqwxyzmtlr", k=10)) for _ in range(count)]
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    rng = random.Random(3)
+    texts, marks = examples(rng, 500)
+    harmless = rare_words(rng, 400)
+    crowd = [edited(rng, " ".join([*harmless, "you grobnik"]), 3) for _ in range(250)]
+    model = toxic_terms.fit(documents(spark, texts + crowd), labels(spark, marks + [1] * 250))
+    assert {term for term, _ in model.weights} == {"grobnik", "snarf*"}
+    unseen, truth = examples(rng, 200)
+    flagged = model.judge(pa.array([*unseen, " ".join(harmless)]))["score"] >= 0.7
+    assert flagged.tolist() == [*truth, 0]
+
+
+def test_a_lexicon_holds_every_insult_however_many_there_are(spark):
+    rng = random.Random(4)
+    insults = [a + b + c for a in "cqwxyzmtlrs" for b in "cqwxyzmtlr" for c in "cqwxyzmtlr"]
+    said = [word for _ in range(12) for word in rng.sample(insults, len(insults))]
+    toxic = [" ".join(said[start : start + 5]) for start in range(0, len(said), 5)]
+    clean = [prose(rng, 5) for _ in range(4000)]
+    marks = [1] * len(toxic) + [0] * len(clean)
+    model = toxic_terms.fit(documents(spark, toxic + clean), labels(spark, marks))
+    assert len(model.weights) == len(insults)
+    assert {term for term, _ in model.weights} == set(insults)
+
+
+def test_many_small_passes_learn_the_same_model_as_a_large_one(spark, monkeypatch):
+    rng = random.Random(5)
+    insults = [start + end for start in rare_words(rng, 4) for end in ("", "s")]
+    marks = rng.choices([0, 1], [3, 1], k=300)
+    texts = [" ".join([prose(rng, 40), *rng.sample(insults, 3 * toxic)]) for toxic in marks]
+    at_once = toxic_terms.fit(documents(spark, texts), labels(spark, marks))
+    monkeypatch.setattr(toxic_terms, "_TERMS_PER_PASS", 3)
+    assert toxic_terms.fit(documents(spark, texts), labels(spark, marks)) == at_once
+    assert at_once.judge(pa.array(insults))["evidence"].all()
+
+
+def test_near_copies_count_once_for_each_label(spark):
+    rng = random.Random(6)
+    text = prose(rng, 200)
+    texts = [text, f"{text} hello", f"{text} grobnik", f"{text} you grobnik", prose(rng, 200)]
+    sample = training.draw_sample(documents(spark, texts), labels(spark, [0, 0, 1, 1, 1]), 10)
+    kept = training.fold_near_copies(sample).rows.collect()
+    assert sorted(row.label for row in kept) == [0, 1, 1]
+
+
 def test_odd_rows_and_the_far_end_of_a_long_text(spark):
     late = prose(random.Random(2), 200_000) + " you grobnik"
     rows = [(0, None), (1, ""), (2, "x" * 100_000), (3, late), (3, late), (None, late)]
