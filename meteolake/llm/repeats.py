@@ -9,6 +9,8 @@ No index of a whole corpus fits a task, so it is sharded without losing a match:
    expansion on its Burrows-Wheeler transform tells which windows are equal (see ``bwt``).
 4. Segments whose anchor is too common for one block go through the same steps again with longer
    anchors. The longest is the window itself, at which a group folds into a single row.
+
+Passages that are long only by their number of words are few, and are matched by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from meteolake.workspace import materialize, materialize_measured, materialize_o
 
 _MAX_LENGTH = 1 << 16
 _BLOCK_BYTES = 1 << 19
+_WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _WINDOW_RUNS = pa.schema({"digest": pa.binary(), "first": pa.int64(), "count": pa.int64()})
 
 
@@ -193,6 +196,50 @@ def _repeated_windows(
     return candidates.join(found, "digest").selectExpr("source", "start + first AS first", "count")
 
 
+def _short_phrases(words: int, length: int, texts: pa.RecordBatch) -> Columns:
+    """Every ``words`` consecutive words of a text that take fewer than ``length`` bytes."""
+    data, offsets = flat_bytes(texts["data"])
+    # A blank around each text keeps its words apart from those of its neighbours.
+    data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(len(offsets)) + 1
+    edges = np.flatnonzero(np.diff(_WHITE_SPACE[data])) + 1
+    ends = edges[1::2][words - 1 :]
+    begins = edges[::2][: len(ends)]
+    short = ends - begins < length
+    begins, ends = begins[short], ends[short]
+    owners = np.searchsorted(offsets, begins, "right") - 1
+    within = ends < offsets[owners + 1]
+    begins, ends, owners = begins[within], ends[within], owners[within]
+    content, spans = memoryview(data), zip(begins.tolist(), ends.tolist(), strict=True)
+    return {
+        "source": texts["source"].take(owners),
+        "begin": begins - offsets[owners],
+        "end": ends - offsets[owners],
+        "digest": [xxhash.xxh3_128_digest(content[begin:end]) for begin, end in spans],
+    }
+
+
+def _repeated_phrases(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """The ``source``, ``begin`` and ``end`` of the short phrases that occur more than once."""
+    schema = (
+        f"source {texts.schema['source'].dataType.simpleString()}, `begin` BIGINT, `end` BIGINT,"
+        " digest BINARY"
+    )
+    cut = partial(_short_phrases, words, length)
+    phrases = materialize(map_portions(texts, cut, schema), "phrases")
+    shared = materialize(phrases.groupBy("digest").count().where("count > 1"), "shared-phrases")
+    return phrases.join(shared, "digest", "left_semi").drop("digest")
+
+
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Per ``source``, the maximal ``spans`` that its rows of ``begin`` and ``end`` cover."""
+    # Begins and ends that are sorted apart cover the same bytes, with no span inside another.
+    edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("begin", "end"))
+    paired = F.inline(F.arrays_zip("begin", "end"))
+    runs = spans.groupBy("source").agg(*edges).select("source", paired)
+    runs = runs.selectExpr("source", "`begin` AS first", "`end` - `begin` AS count")
+    return _maximal_spans(runs, 1)
+
+
 def _cut_out(marked: pa.StructArray) -> Columns:
     kept, texts = [], []
     for row in marked.to_pylist():
@@ -204,13 +251,17 @@ def _cut_out(marked: pa.StructArray) -> Columns:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, group_bytes: int = _BLOCK_BYTES // 8
+    docs: DataFrame,
+    min_length: int = 400,
+    group_bytes: int = _BLOCK_BYTES // 8,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes of UTF-8 that also start anywhere else.
 
     Matches may overlap and may lie in one document, but never cross documents. All occurrences go,
     the first too, so there are no ties. An anchor with over ``group_bytes`` of different segments
-    is split further; that changes the work, not the result.
+    is split further; that changes the work, not the result. With ``min_words``, so many words that
+    recur byte for byte go as well, however short they are; ASCII white space separates words.
 
     Returns ``docs`` with ``removed_spans``, the maximal runs of removed bytes as ``begin`` and
     ``end``; ``kept_bytes``; and ``kept_text``, which also lacks any character that a span cut in
@@ -219,6 +270,8 @@ def remove_repeats(
     """
     if not (0 < min_length <= _MAX_LENGTH and group_bytes <= _BLOCK_BYTES):
         raise ValueError(f"the limits are {_MAX_LENGTH} bytes a window, {_BLOCK_BYTES} a group")
+    if min_words is not None and min_words < 1:
+        raise ValueError("a passage has at least one word")
     anchor_sizes = sorted({math.ceil(min_length * share) for share in (0.25, 0.75, 0.95, 1)})
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # The checksum tells apart the texts of rows whose ids are null or equal.
@@ -227,7 +280,11 @@ def remove_repeats(
 
     def spans_by_source() -> DataFrame:
         runs = _repeated_windows(texts, min_length, anchor_sizes, group_bytes)
-        return _maximal_spans(runs, min_length).withColumnRenamed("spans", "removed_spans")
+        found = _maximal_spans(runs, min_length)
+        if min_words is not None:
+            phrases = _repeated_phrases(texts, min_words, min_length)
+            found = _merged_spans(found.selectExpr("source", "inline(spans)").unionByName(phrases))
+        return found.withColumnRenamed("spans", "removed_spans")
 
     key = f"_{uuid.uuid4().hex}"
     spans = materialize_outcome(docs.sparkSession, "spans", spans_by_source)

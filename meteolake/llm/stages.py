@@ -20,7 +20,8 @@ TOXIC_FROM = 0.7
 QUALITY_TEST_FOLD = (0, 5)
 TOXICITY_TEST_FOLD = (1, 3)
 
-# Fifty words of ordinary prose take at least about this many bytes.
+# A repeated passage is cut if it has this many words or this many bytes.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 250
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
@@ -83,7 +84,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """
     own_names = {name: f"_{n}" for n, name in enumerate(docs.columns) if name not in _READ}
     renamed = docs.toDF(*(own_names.get(name, name) for name in docs.columns))
-    cut = repeats.remove_repeats(renamed, REPEAT_BYTES)
+    cut = repeats.remove_repeats(renamed, REPEAT_BYTES, min_words=REPEAT_WORDS)
     touched = F.size("removed_spans") > 0
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meteolake.llm import corpus, queries
+from meteolake.llm import corpus, queries, stages
 from tests.llm.support import by_id, edited, prose, rows_frame, with_clashing, write_corpus
 
 PER_DOCUMENT = [
@@ -107,6 +107,14 @@ def test_the_pipeline_packs_what_every_stage_kept(spark, planted):
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, no_corpus):
+    rng = random.Random(2)
+    over, fifty = (" ".join(rng.choices("abcdefgh", k=words)) for words in (51, 50))
+    texts = [f"one {over} two", f"three {over}", over, f"four {fifty} five", f"six {fifty} ten"]
+    found = stages.cut_repeated_passages(spark, rows_frame(spark, enumerate(texts)), no_corpus)
+    assert [row["text"] for row in by_id(found)] == ["one  two", "three ", *texts[3:]]
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

@@ -90,3 +90,23 @@ def test_odd_ids_clashing_columns_and_split_characters(spark):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_repeats_by_words_and_by_bytes_merge_into_maximal_spans(spark):
+    rng, words, length = random.Random(7), 5, 24
+    pieces = ["a ", "b ", "c\n", "é ", "de  ", "longer ", "muchlongerword "]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(80))]
+    encoded, places = [(text or "").encode() for text in texts], defaultdict(list)
+    for doc_id, data in enumerate(encoded):
+        found = list(re.finditer(rb"\S+", data))
+        by_words = [(a.start(), b.end()) for a, b in zip(found, found[words - 1 :])]
+        by_bytes = [(begin, begin + length) for begin in range(len(data) - length + 1)]
+        for rule, spans in enumerate([by_words, by_bytes]):
+            for begin, end in spans:
+                places[rule, data[begin:end]].append((doc_id, begin, end))
+    masks = [bytearray(len(data)) for data in encoded]
+    for doc_id, begin, end in (place for same in places.values() if same[1:] for place in same):
+        masks[doc_id][begin:end] = b"x" * (end - begin)
+    cut = by_id(repeats.remove_repeats(documents(spark, texts), length, min_words=words))
+    expected = [[match.span() for match in re.finditer(b"x+", mask)] for mask in masks]
+    assert [[tuple(span.values()) for span in row["removed_spans"]] for row in cut] == expected
