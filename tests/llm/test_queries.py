@@ -67,6 +67,15 @@ def test_near_duplicate_groups_equal_their_sql(spark, sample_dir):
     assert by_id(found) == expected.sort_by("doc_id").to_pylist()
 
 
+def test_near_duplicate_groups_count_every_link(spark, tmp_path):
+    rng = random.Random(3)
+    text = prose(rng, 200)
+    texts = [text, text, f"{text} one", f"{text} two", prose(rng, 200), None]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    found = by_id(queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=rows)))
+    assert [row["n_links"] for row in found] == [3, 3, 3, 3, 0, 0]
+
+
 def test_every_sample_document_survives_the_round_trip(spark, sample_dir):
     docs = corpus.read(spark, sample_dir, "documents")
     rows = queries.bpe_round_trip(spark, sample_dir).join(docs, "doc_id").collect()
