@@ -139,7 +139,9 @@ class _Join:
     def run(self, texts: DataFrame, count_links: bool) -> DataFrame:
         """The result of :func:`similar_documents`."""
         digest = F.unhex(F.sha2("text", 256))
-        members = materialize(texts.groupBy("doc_id").agg(F.max(digest).alias("digest")), "members")
+        # Hashed first, or the aggregate would sort the whole texts.
+        hashed = texts.select("doc_id", digest.alias("digest"))
+        members = materialize(hashed.groupBy("doc_id").agg(F.expr("max(digest) digest")), "members")
         classes = members.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )

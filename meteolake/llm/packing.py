@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meteolake.llm import word_cache
-from meteolake.llm.texts import portions, prepare_tasks, whole_text
+from meteolake.llm.texts import portions, prepare_tasks, release_memory, whole_text
 from meteolake.llm.token_ids import load_encoder
 from meteolake.workspace import materialize
 
@@ -167,6 +167,7 @@ def pack(
         for batch in batches:
             for portion in portions(batch, word_cache.PORTION_BYTES):
                 encoded = encoder.value(portion["text"]).to_numpy(zero_copy_only=False)
+                release_memory()
                 for doc_id, ids in zip(portion["doc_id"].to_pylist(), encoded, strict=True):
                     yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, np.int32(separator_id)))
 

@@ -197,7 +197,10 @@ def _repeated_windows(
 
 
 def _short_phrases(words: int, length: int, texts: pa.RecordBatch) -> Columns:
-    """Every ``words`` consecutive words of a text that take fewer than ``length`` bytes."""
+    """Every ``words`` consecutive words of a text that take fewer than ``length`` bytes.
+
+    Where a phrase overlaps itself, as in periodic text, one row spans all those ``copies``.
+    """
     data, offsets = flat_bytes(texts["data"])
     # A blank around each text keeps its words apart from those of its neighbours.
     data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(len(offsets)) + 1
@@ -210,11 +213,19 @@ def _short_phrases(words: int, length: int, texts: pa.RecordBatch) -> Columns:
     within = ends < offsets[owners + 1]
     begins, ends, owners = begins[within], ends[within], owners[within]
     content, spans = memoryview(data), zip(begins.tolist(), ends.tolist(), strict=True)
+    digests = [xxhash.xxh3_128_digest(content[begin:end]) for begin, end in spans]
+    distinct = pa.array(digests, pa.binary()).dictionary_encode()
+    phrases = distinct.indices.to_numpy()
+    order = np.argsort(phrases, kind="stable")
+    runs = arrays.run_starts(phrases[order], np.cumsum(begins[order] > np.roll(ends[order], 1)))
+    copies = np.diff(runs, append=len(order))
+    first, last = order[runs], order[runs + copies - 1]
     return {
-        "source": texts["source"].take(owners),
-        "begin": begins - offsets[owners],
-        "end": ends - offsets[owners],
-        "digest": [xxhash.xxh3_128_digest(content[begin:end]) for begin, end in spans],
+        "source": texts["source"].take(owners[first]),
+        "begin": begins[first] - offsets[owners[first]],
+        "end": ends[last] - offsets[owners[first]],
+        "digest": distinct.dictionary.take(phrases[first]),
+        "copies": copies,
     }
 
 
@@ -222,12 +233,13 @@ def _repeated_phrases(texts: DataFrame, words: int, length: int) -> DataFrame:
     """The ``source``, ``begin`` and ``end`` of the short phrases that occur more than once."""
     schema = (
         f"source {texts.schema['source'].dataType.simpleString()}, `begin` BIGINT, `end` BIGINT,"
-        " digest BINARY"
+        " digest BINARY, copies BIGINT"
     )
     cut = partial(_short_phrases, words, length)
     phrases = materialize(map_portions(texts, cut, schema), "phrases")
-    shared = materialize(phrases.groupBy("digest").count().where("count > 1"), "shared-phrases")
-    return phrases.join(shared, "digest", "left_semi").drop("digest")
+    counted = phrases.groupBy("digest").agg(F.sum("copies").alias("copies"))
+    shared = materialize(counted.where("copies > 1"), "shared-phrases")
+    return phrases.join(shared, "digest", "left_semi").drop("digest", "copies")
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from meteolake.llm.texts import BATCH_BYTES, cut_bytes, flat_bytes
+from meteolake.llm.texts import BATCH_BYTES, cut_bytes, flat_bytes, release_memory
 
 # The split pattern of byte-level BPE: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Every lookup indexes the whole cache anew, so a batch is best looked up in one piece.
+# Every lookup reads through the whole cache, so a batch is best looked up in one piece.
 PORTION_BYTES = 2 * BATCH_BYTES
 
 _CACHE_BYTES = 32 << 20
@@ -37,6 +38,13 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, end to end, and the place at which each text's words start."""
+    data, text_offsets = flat_bytes(texts)
+    offsets = _word_offsets(data, text_offsets)
+    return cut_bytes(data, offsets).dictionary_encode(), np.searchsorted(offsets, text_offsets)
+
+
 class WordCache:
     """Encodes texts by way of a bounded table of the words seen so far.
 
@@ -50,23 +58,26 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        ids = self._look_up(cut_bytes(data, word_offsets))
-        first_words = np.searchsorted(word_offsets, text_offsets)
+        words, first_words = _split(texts)
+        release_memory()
+        ids = self._look_up(words)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def _look_up(self, wanted: pa.DictionaryArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Only the wanted words are indexed: an index of the cache takes several times its size.
+        found = pc.index_in(self._words, wanted.dictionary)
+        places = np.full(len(wanted.dictionary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        missing = wanted.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(missing))
         ids = [self._ids]
-        for start in range(known, len(encoded.dictionary), _WORDS_PER_CALL):
-            new = encoded.dictionary[start : start + _WORDS_PER_CALL].cast(pa.string())
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            new = missing[start : start + _WORDS_PER_CALL].cast(pa.string())
             strings = new.to_numpy(zero_copy_only=False).tolist()
             ids.append(pa.array(self._encode_words(strings), self._ids.type))
-        self._words, self._ids = encoded.dictionary, pa.concat_arrays(ids)
-        return self._ids.take(encoded.indices[known:])
+        self._words, self._ids = pa.concat_arrays([self._words, missing]), pa.concat_arrays(ids)
+        return self._ids.take(places).take(wanted.indices)

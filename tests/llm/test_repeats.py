@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -110,3 +111,16 @@ def test_repeats_by_words_and_by_bytes_merge_into_maximal_spans(spark):
     cut = by_id(repeats.remove_repeats(documents(spark, texts), length, min_words=words))
     expected = [[match.span() for match in re.finditer(b"x+", mask)] for mask in masks]
     assert [[tuple(span.values()) for span in row["removed_spans"]] for row in cut] == expected
+
+
+def test_periodic_text_makes_one_row_per_different_phrase():
+    texts = pa.record_batch({"source": [0, 1], "data": [b"a b " * 500, b"a b a longerword a b a"]})
+    rows = pa.table(repeats._short_phrases(3, 6, texts)).drop_columns("digest").to_pylist()
+    found = sorted(tuple(row.values()) for row in rows)
+    assert found == [(0, 0, 1997, 499), (0, 2, 1999, 499), (1, 0, 5, 1), (1, 17, 22, 1)]
+
+
+def test_a_phrase_that_only_overlaps_itself_is_a_repeat(spark):
+    docs = documents(spark, ["x a a a a y", "x b b b y", "c d c d c", "e f e f"])
+    cut = by_id(repeats.remove_repeats(docs, 100, min_words=3))
+    assert [row["kept_text"] for row in cut] == ["x  y", "x b b b y", "", "e f e f"]
