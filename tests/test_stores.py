@@ -15,7 +15,7 @@ from meteolake import workspace
 from meteolake.plans.serving_layer import LoadReport, rebuild_live_table, refresh_daily_table
 from meteolake.schemas import DATE, LONG, READING, layout
 from meteolake.sources import files, tables
-from meteolake.sources.database import Database
+from meteolake.sources.database import Database, Transaction
 from meteolake.sources.folded_log import FoldedLog
 from meteolake.sources.keyed_table import KeyedTable
 from meteolake.sources.lake import Lake
@@ -211,3 +211,32 @@ def test_table_names_cannot_carry_sql_and_passwords_are_not_shown():
     assert "made-up" not in repr(LiveTable(database, "public.readings"))
     with pytest.raises(ValueError, match="plain table name"):
         LiveTable(database, "readings; DROP TABLE other")
+
+
+@pytest.mark.parametrize(
+    ("state", "failures", "attempts", "dropped"),
+    [("40001", 1, 2, True), ("40001", 9, 3, False), ("42501", 1, 1, False)],
+)
+def test_only_a_deadlock_makes_statements_run_again(
+    spark, monkeypatch, state, failures, attempts, dropped
+):
+    table, execute, tried = LiveTable.scratch(spark), Transaction.execute, []
+    table.create(spark)
+    drops = [f"DROP TABLE {table.name}", f"DROP TABLE {table.name}_progress"]
+
+    def failing(transaction, sql):
+        tried.append(sql)
+        if sql == drops[-1] and tried.count(sql) <= failures:
+            # The error is made up for the test, and thrown by the JVM like a real one.
+            error = spark._jvm.java.sql.SQLException("rolled back", state)
+            spark._jvm.org.apache.commons.lang3.exception.ExceptionUtils.rethrow(error)
+        return execute(transaction, sql)
+
+    monkeypatch.setattr(Transaction, "execute", failing)
+    if dropped:
+        table.database.execute(spark, *drops)
+    else:
+        with pytest.raises(Py4JJavaError, match="rolled back"):
+            table.database.execute(spark, *drops)
+    assert tried == drops * attempts
+    assert table.database.has_table(spark, table.name) != dropped
