@@ -28,12 +28,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm import anchors, arrays, bwt
-from meteolake.llm.texts import Columns, flat_bytes, map_portions, with_computed
+from meteolake.llm.texts import (
+    PORTION_BYTES,
+    Columns,
+    flat_bytes,
+    map_portions,
+    prepare_tasks,
+    release_memory,
+    with_computed,
+)
 from meteolake.workspace import materialize, materialize_measured, materialize_outcome
 
 _MAX_LENGTH = 1 << 16
 _BLOCK_BYTES = 1 << 19
 _WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# Nullable like a stored key: a join that has to cast its key shuffles and sorts all texts again.
+_SOURCE_TYPE = "STRUCT<id: BIGINT, checksum: BIGINT>"
 _WINDOW_RUNS = pa.schema({"digest": pa.binary(), "first": pa.int64(), "count": pa.int64()})
 
 
@@ -68,16 +78,20 @@ def _candidate_segments(texts: DataFrame, length: int, anchor_bytes: int) -> Dat
     return segments.join(shared, "anchor", "left_semi").drop("recurs")
 
 
-def _slice_segments(length: int, texts: pa.RecordBatch) -> Columns:
-    data, offsets = flat_bytes(texts["data"])
-    wanted = pa.RecordBatch.from_struct_array(texts["wanted"].flatten())
-    owners = pc.list_parent_indices(texts["wanted"]).to_numpy()
-    begins = offsets[owners] + wanted["start"].to_numpy()
-    ends = begins + wanted["windows"].to_numpy() + length - 1
-    return {
-        **{name: wanted[name] for name in ("anchor", "digest", "copies", "crowded")},
-        "data": [data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)],
-    }
+def _slice_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` segments, in portions, since they overlap and so outgrow their texts."""
+    for texts in batches:
+        data, offsets = flat_bytes(texts["data"])
+        wanted = pa.RecordBatch.from_struct_array(texts["wanted"].flatten())
+        owners = pc.list_parent_indices(texts["wanted"]).to_numpy()
+        begins = offsets[owners] + wanted["start"].to_numpy()
+        ends = begins + wanted["windows"].to_numpy() + length - 1
+        segments = wanted.select(["anchor", "digest", "copies", "crowded"])
+        for part in arrays.slices(ends - begins, PORTION_BYTES):
+            spans = zip(begins[part].tolist(), ends[part].tolist(), strict=True)
+            content = pa.array([data[begin:end].tobytes() for begin, end in spans], pa.binary())
+            yield segments[part].append_column("data", content)
+        release_memory()
 
 
 def _distinct_segments(
@@ -98,8 +112,9 @@ def _distinct_segments(
         .groupBy("place.source")
         .agg(F.collect_list(segment).alias("wanted"))
     )
-    return map_portions(
-        texts.select("source", "data").dropDuplicates(["source"]).join(wanted, "source"),
+    with_texts = texts.select("source", "data").dropDuplicates(["source"]).join(wanted, "source")
+    prepare_tasks(texts.sparkSession)
+    return with_texts.mapInArrow(
         partial(_slice_segments, length),
         "anchor BIGINT, digest BINARY, copies BIGINT, crowded BOOLEAN, data BINARY",
     )
@@ -287,7 +302,7 @@ def remove_repeats(
     anchor_sizes = sorted({math.ceil(min_length * share) for share in (0.25, 0.75, 0.95, 1)})
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # The checksum tells apart the texts of rows whose ids are null or equal.
-    source = F.struct(F.col("doc_id").cast("bigint"), F.xxhash64(data).alias("checksum"))
+    source = F.struct("doc_id", F.xxhash64(data)).cast(_SOURCE_TYPE)
     texts = docs.select(source.alias("source"), data.alias("data"), F.lit(1).alias("copies"))
 
     def spans_by_source() -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import mmap
+import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -10,8 +12,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.llm.texts import map_portions, with_computed
+from meteolake.llm import repeats
+from meteolake.llm.texts import BATCH_BYTES, map_portions, with_computed
 from meteolake.llm.word_cache import WordCache
+from tests.llm.support import by_id, documents
+from tests.support import physical_plan, settings
 
 
 @pytest.mark.parametrize("per_row", [False, True])
@@ -43,3 +48,39 @@ def test_a_lookup_does_not_index_the_whole_word_cache():
     found = cache.encode(pa.array([" 7 123456 7", "", " 299999"]))
     assert pa.default_memory_pool().total_bytes_allocated() - before < 5 * len(text)
     assert found.to_pylist() == [[7, 123456, 7], [], [299999]]
+
+
+def test_the_segments_of_a_long_text_leave_a_worker_in_bounded_batches(spark, monkeypatch):
+    # Random digits, made up for the test, in which no passage recurs.
+    passage = random.Random(1).randbytes(1_500_000).hex()
+    docs = documents(spark, [f"<{passage}>", f"[{passage}]"])
+    sent, excess = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    unwatched = type(docs).mapInArrow
+
+    def weighed(batch):
+        sent.add(batch.nbytes)
+        excess.add(max(0, batch.nbytes - BATCH_BYTES))
+        return batch
+
+    def watched(rows, compute, schema):
+        return unwatched(rows, lambda batches: map(weighed, compute(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    cut = by_id(repeats.remove_repeats(docs).select("doc_id", "kept_text"))
+    assert [row["kept_text"] for row in cut] == ["<>", "[]"]
+    assert sent.value > BATCH_BYTES
+    assert excess.value == 0
+
+
+def test_the_texts_are_shuffled_once_to_fetch_their_segments(spark, monkeypatch):
+    plans, store = [], repeats.materialize_measured
+
+    def recorded(rows, *more):
+        plans.append(physical_plan(rows))
+        return store(rows, *more)
+
+    monkeypatch.setattr(repeats, "materialize_measured", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cut = by_id(repeats.remove_repeats(documents(spark, ["1 shared 2", "3 shared 4"]), 8))
+    assert [row["kept_text"] for row in cut] == ["12", "34"]
+    assert [len(re.findall(r"Exchange \S+source#", plan)) for plan in plans] == [1]
