rolling_hour_temperature: shuffle the readings once

Symptom: Smoothing a 0.06 GB lake wrote and read 501 MB of shuffle.
Evidence: Grouping by city and time moved 127 MB and folded few rows; the windows then moved every point twice, in wide rows, for 373 MB.
Fix: Shuffle narrow readings once, in six-hour chunks per city, and double them inside the task. A counting pass finds tasks that would get mostly repeated times, as from a stuck clock; those still combine first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 730 -> 621 s, shuffle 5.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3082 -> 2686 s, shuffle 27.87 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 5.79 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 602 -> 686 s, shuffle 4.57 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -124,3 +124,36 @@ def by_group_size(
         return in_place(rows)
     ordinary = in_place(crowded.join(rows, "left_anti"))
     return ordinary.unionByName(across_tasks(crowded.join(rows, "left_semi")))
+
+
+def to_tasks(rows: DataFrame) -> DataFrame:
+    """Shuffle rows to the ``task`` that :func:`by_repetition` gave them.
+
+    Windows and aggregates that name ``task`` among their keys share this shuffle.
+    """
+    return rows.repartitionById(session.shuffle_partitions(rows.sparkSession), "task")
+
+
+def by_repetition(
+    rows: DataFrame,
+    group: Sequence[str | Column],
+    keys: Sequence[str],
+    in_place: Solver,
+    combining: Solver,
+) -> DataFrame:
+    """Give each ``group`` a ``task`` and solve it there ``in_place``, after a single shuffle.
+
+    That shuffle combines nothing. So a first pass estimates which tasks would get over two rows per
+    value of ``keys``, from one hot key or many repeated ones. Their rows go unshuffled to
+    ``combining``, which gives the same result but folds such rows before it moves them.
+    """
+    tasks = session.shuffle_partitions(rows.sparkSession)
+    placed = rows.select(F.pmod(F.hash(*group), F.lit(tasks)).alias("task"), "*")
+    repeats = F.count("*") > 2 * F.approx_count_distinct(F.xxhash64(*keys))
+    shares = placed.groupBy("task").agg(repeats.alias("repeats"))
+    repetitive = [share.task for share in shares.where("repeats").collect()]
+    if not repetitive:
+        return in_place(to_tasks(placed))
+    is_repetitive = F.col("task").isin(repetitive)
+    ordinary = in_place(to_tasks(placed.where(~is_repetitive)))
+    return ordinary.unionByName(combining(placed.where(is_repetitive)))

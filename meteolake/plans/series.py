@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.clock import HOUR, period_index, period_start, whole_seconds
 from meteolake.functions.measures import is_finite, is_plausible
+from meteolake.operators.joins import by_repetition, to_tasks
 from meteolake.operators.sequences import overlapping_days
 from meteolake.schemas import MEASURES, SITE
 from meteolake.sources import tables
 
+# Longer chunks copy fewer readings; shorter ones spread a busy city more evenly over the tasks.
+_CHUNK_HOURS = 6
+# What is kept of a city's readings at one time.
+_POINT = {
+    "n": "count(*)",
+    "total": "sum(temperature)",
+    "low": "min(temperature)",
+    "high": "max(temperature)",
+}
+
 
 def _dated_and_plausible(readings: DataFrame) -> DataFrame:
     return readings.where("timestamp IS NOT NULL").where(is_plausible("temperature"))
@@ -62,30 +73,21 @@ def hourly_series(readings: DataFrame, max_filled: int = 6) -> DataFrame:
     )
 
 
-def rolling_hour(readings: DataFrame) -> DataFrame:
-    """At every timestamp of a city, the count, mean and range of its trailing hour.
-
-    A sliding frame would be summed afresh for each row and keep a city in one task. But a trailing
-    hour is the current clock hour up to some minute plus the previous clock hour after that same
-    minute. Both are running aggregates, and they need only two hours of one city at a time.
-    """
-    points = (
-        _dated_and_plausible(readings)
-        .groupBy("city", "timestamp")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(temperature) AS total"),
-            F.expr("min(temperature) AS low"),
-            F.expr("max(temperature) AS high"),
-        )
-        .selectExpr(
-            "*", f"pmod(unix_micros(timestamp), {HOUR}) AS into_hour", "explode(array(0, 1)) AS age"
-        )
+def _in_both_hours(chunks: DataFrame) -> DataFrame:
+    """Every row in its own clock ``hour`` and, with ``age`` 1, in the next; once in each."""
+    rest_of_hour = f"{HOUR} - pmod(unix_micros(timestamp), {HOUR})"
+    return (
+        chunks.selectExpr("*", f"{rest_of_hour} AS rest", "explode(array(0, 1)) AS age")
         .withColumn("hour", period_index("timestamp", HOUR) + F.col("age"))
+        .where(f"floor(hour / {_CHUNK_HOURS}) = chunk")
     )
+
+
+def _trailing_hours(points: DataFrame) -> DataFrame:
+    """The rolling figures, from one ``_POINT`` per city and time that is :func:`_in_both_hours`."""
     running = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    forwards = f"OVER (PARTITION BY hour, city ORDER BY into_hour {running})"
-    backwards = f"OVER (PARTITION BY hour, city ORDER BY into_hour DESC, age {running})"
+    forwards = f"OVER (PARTITION BY hour, city, task ORDER BY rest DESC {running})"
+    backwards = f"OVER (PARTITION BY hour, city, task ORDER BY rest, age {running})"
     parts = {"n": "sum", "total": "sum", "low": "min", "high": "max"}
     older = (f"{fn}(IF(age = 1, {x}, NULL)) {backwards} AS older_{x}" for x, fn in parts.items())
     newer = (f"{fn}({x}) {forwards} AS newer_{x}" for x, fn in parts.items())
@@ -95,7 +97,7 @@ def rolling_hour(readings: DataFrame) -> DataFrame:
         .selectExpr("*", *newer)
         .selectExpr(
             "city",
-            "timestamp",
+            f"timestamp_micros(hour * {HOUR} + ({HOUR} - rest)) AS timestamp",
             "newer_n + coalesce(older_n, 0) AS reading_count",
             "(newer_total + coalesce(older_total, 0)) / reading_count AS avg_temperature",
             "least(newer_low, older_low) AS min_temperature",
@@ -104,6 +106,38 @@ def rolling_hour(readings: DataFrame) -> DataFrame:
     )
 
 
+def _roll_in_place(chunks: DataFrame) -> DataFrame:
+    """Combine equal times by a window: it shares the next one's sort and needs no hash table."""
+    ties = "OVER (PARTITION BY hour, city, task, rest, age ORDER BY age)"
+    parts = (f"{aggregate} {ties} AS {x}" for x, aggregate in _POINT.items())
+    points = _in_both_hours(chunks).selectExpr("*", *parts, f"row_number() {ties} AS tie")
+    return _trailing_hours(points.where("tie = 1"))
+
+
+def _roll_combining(chunks: DataFrame) -> DataFrame:
+    """Combine equal times before the chunks are gathered, at the price of a second shuffle."""
+    parts = (F.expr(f"{aggregate} AS {x}") for x, aggregate in _POINT.items())
+    points = chunks.groupBy("task", "chunk", "city", "timestamp").agg(*parts)
+    return _trailing_hours(_in_both_hours(to_tasks(points)))
+
+
+def rolling_hour(readings: DataFrame) -> DataFrame:
+    """At every timestamp of a city, the count, mean and range of its trailing hour.
+
+    A sliding frame would be summed afresh for each row and keep a city in one task. But a trailing
+    hour is the current clock hour up to some minute plus the previous clock hour after that same
+    minute. Both are running aggregates, and they need only two hours of one city at a time. So a
+    city is shuffled in chunks of a few hours, and only a chunk's last hour is sent twice.
+    """
+    hour = period_index("timestamp", HOUR)
+    needed_in = F.sequence(F.floor(hour / _CHUNK_HOURS), F.floor((hour + 1) / _CHUNK_HOURS))
+    chunks = _dated_and_plausible(readings).select(
+        F.explode(needed_in).alias("chunk"), "city", "timestamp", "temperature"
+    )
+    chunk = ["chunk", "city"]
+    return by_repetition(chunks, chunk, [*chunk, "timestamp"], _roll_in_place, _roll_combining)
+
+
 def downsample(readings: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
     """Per city and bucket, the four points that decide how a line chart looks.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meteolake import session
 from meteolake.operators.boxes import BoxIndex, pairs_in_finer_cells
 from meteolake.operators.components import connected_components
-from meteolake.operators.joins import Lookup, crowded_keys, null_safe_join
+from meteolake.operators.joins import Lookup, by_repetition, crowded_keys, null_safe_join
 from meteolake.operators.proximity import chain_clusters, nearest_site
 from meteolake.operators.ranks import with_median
 from meteolake.operators.sequences import gaps, runs
@@ -109,6 +109,17 @@ def test_only_groups_beyond_the_limit_are_crowded(spark):
         assert crowded_keys(rows, ["k"]).rows.collect() == [(2,)]
 
 
+def test_a_hot_key_is_combined_first_and_the_other_tasks_are_not(spark):
+    def counted(method):
+        return lambda part: part.groupBy("task", "k").count().selectExpr("*", f"'{method}' AS how")
+
+    rows = table(spark, [(key,) for key in range(400)] + [(None,)] * 100, layout(k=LONG))
+    found = by_repetition(rows, ["k"], ["k"], counted("in place"), counted("combining")).collect()
+    assert sorted(row["count"] for row in found) == [1] * 400 + [100]
+    (hot_task,) = (row.task for row in found if row.k is None)
+    assert {row.task for row in found if row.how == "combining"} == {hot_task}
+
+
 @BOTH_METHODS
 def test_medians_are_exact(spark, tuning):
     chance = random.Random(1)

@@ -7,7 +7,15 @@ import re
 import pytest
 
 from meteolake.cli.reports import REPORTS
-from meteolake.plans import batch_layer, climate, dashboard, ingest_health, lake_imports, messages
+from meteolake.plans import (
+    batch_layer,
+    climate,
+    dashboard,
+    ingest_health,
+    lake_imports,
+    messages,
+    series,
+)
 from tests.support import physical_plan, settings
 
 
@@ -56,3 +64,9 @@ def test_a_short_list_of_boxes_is_broadcast(spark, sample_dir):
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(climate.hottest_cities(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_the_trailing_hour_takes_one_shuffle_and_two_sorts(spark, sample_dir):
+    plan = physical_plan(series.rolling_hour_temperature(spark, sample_dir))
+    assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 2

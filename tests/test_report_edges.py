@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,27 @@ def test_the_trailing_hour_leaves_out_its_start_and_counts_ties(lake):
     assert found == [(at(hours=0.5), 1, 50.0), (at(hours=0.75), 2, 30.0), (at(hours=1.5), 3, 20.0)]
 
 
+@pytest.mark.parametrize("tasks", [1, 8])
+@pytest.mark.parametrize("stuck", [0, 2000])
+def test_the_trailing_hour_is_whole_across_chunks_with_nulls_and_copies(spark, lake, stuck, tasks):
+    epoch, hour = datetime(1970, 1, 1, tzinfo=UTC), timedelta(hours=1)
+    used = [
+        reading(city=city, timestamp=epoch + step * hour / 3, temperature=float(step * 7 % 11))
+        for city in ("Hanoi", "", None)
+        for step in range(-40, 40)
+    ]
+    used += used[::5] + [reading(timestamp=epoch - timedelta.resolution)] * (1 + stuck)
+    unused = [reading(timestamp=epoch, temperature=value) for value in (None, NAN, 60.5)]
+    expected = []
+    for city, time in {(row["city"], row["timestamp"]) for row in used}:
+        own = (row for row in used if row["city"] == city)
+        span = [row["temperature"] for row in own if time - hour < row["timestamp"] <= time]
+        expected.append((city, time, len(span), sum(span) / len(span), min(span), max(span)))
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        found = records(series.rolling_hour(lake([*used, *unused, reading(timestamp=None)])))
+    assert Counter(tuple(row.values()) for row in found) == Counter(expected)
+
+
 def test_a_tendency_looks_back_three_to_four_hours(lake):
     rows = by_hour("pressure", [(21, 1010), (23.5, 1008), (24, 1005), (25, 1004), (25.5, 1000)])
     found = series.tendency(lake(rows)).where("earlier_at IS NOT NULL")
