corrected_daily_stats: settle retries and corrections in one shuffle

Symptom: Correcting a 0.06 GB lake wrote 477 MB of shuffle and read 519 MB.
Evidence: Nearly every reading moved twice, 244 MB to drop retries and 186 MB to drop replaced versions; the scattered daily sums took 42 MB more.
Fix: Shuffle once by site and six-hour span, and drop both over a single sort. Undated readings and tasks that would get mostly repeats, as from a stuck clock, still combine before they move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 677 -> 485 s, shuffle 5.91 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.66 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 273 MB; at 6 GB of input CPU 2820 -> 1696 s, shuffle 38.22 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 9.97 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 604 -> 340 MB; with hot keys, at 1 GB of input CPU 655 -> 511 s, shuffle 5.73 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.66 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 273 MB.

@@ -7,18 +7,33 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.clock import HOUR, MINUTE, period_index
 from meteolake.operators.joins import Lookup, null_safe_join
-from meteolake.schemas import OBSERVATION, READING
+from meteolake.schemas import MEASURES, OBSERVATION, READING, SITE
 
 _MAX_TIME_RANGES = 32
 
 
-def first_copies(readings: DataFrame) -> DataFrame:
-    """The earliest ingested row of every set of copies, with the set's size as ``copies``."""
+def first_copies(readings: DataFrame, *placed_by: str) -> DataFrame:
+    """The earliest ingested row of every set of copies, with the set's size as ``copies``.
+
+    If the rows are partitioned by columns in which copies agree, naming them saves the shuffle.
+    """
+    if placed_by:
+        # With no shuffle to combine for, a window is cheaper: it sorts once, the aggregate twice.
+        copies = Window.partitionBy(*SITE, "timestamp", *placed_by, *MEASURES)
+        by_ingest = copies.orderBy("ingested_at", "city")
+        whole = by_ingest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbered = readings.withColumns(
+            {"copy": F.row_number().over(by_ingest), "copies": F.count("*").over(whole)}
+        )
+        # A measure of -0.0 becomes 0.0, as it does in a grouping key.
+        unsigned = {name: F.col(name) + 0.0 for name in ("temperature", "feels_like")}
+        first = numbered.where("copy = 1").withColumns(unsigned)
+        return first.select(*READING.names, "copies", *placed_by)
     sets = readings.groupBy(*OBSERVATION.names).agg(
         F.expr("min(struct(ingested_at, city)) AS first"), F.expr("count(*) AS copies")
     )

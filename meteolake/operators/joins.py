@@ -140,20 +140,23 @@ def by_repetition(
     keys: Sequence[str],
     in_place: Solver,
     combining: Solver,
+    ungrouped: str = "false",
 ) -> DataFrame:
-    """Give each ``group`` a ``task`` and solve it there ``in_place``, after a single shuffle.
+    """Add the ``task`` that a shuffle by ``group`` sends each row to, and pick a method per task.
 
-    That shuffle combines nothing. So a first pass estimates which tasks would get over two rows per
-    value of ``keys``, from one hot key or many repeated ones. Their rows go unshuffled to
-    ``combining``, which gives the same result but folds such rows before it moves them.
+    ``in_place`` makes that one shuffle, which combines nothing. So a first pass estimates which
+    tasks would get over two rows per value of ``keys``, from one hot key or many repeated ones.
+    Their rows go to ``combining``, which gives the same result but folds rows before it moves them.
+    So do the rows that meet the SQL condition ``ungrouped``; their ``task`` is -1.
     """
     tasks = session.shuffle_partitions(rows.sparkSession)
-    placed = rows.select(F.pmod(F.hash(*group), F.lit(tasks)).alias("task"), "*")
+    task = F.when(F.expr(ungrouped), -1).otherwise(F.pmod(F.hash(*group), F.lit(tasks)))
+    placed = rows.select(task.alias("task"), "*")
     repeats = F.count("*") > 2 * F.approx_count_distinct(F.xxhash64(*keys))
     shares = placed.groupBy("task").agg(repeats.alias("repeats"))
-    repetitive = [share.task for share in shares.where("repeats").collect()]
+    repetitive = [share.task for share in shares.where("repeats OR task = -1").collect()]
     if not repetitive:
-        return in_place(to_tasks(placed))
+        return in_place(placed)
     is_repetitive = F.col("task").isin(repetitive)
-    ordinary = in_place(to_tasks(placed.where(~is_repetitive)))
+    ordinary = in_place(placed.where(~is_repetitive))
     return ordinary.unionByName(combining(placed.where(is_repetitive)))

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import utc_date
+from meteolake.functions.clock import HOUR, period_index, utc_date
 from meteolake.functions.measures import is_finite
 from meteolake.operators.copies import first_copies
 from meteolake.operators.daily import DAILY_AGGREGATES_SQL, daily_stats
-from meteolake.operators.joins import Lookup
+from meteolake.operators.joins import Lookup, by_repetition
 from meteolake.plans.batch_layer import daily_view, recompute_view
 from meteolake.plans.lake_upkeep import LAKE_DEDUPLICATE_SQL
 from meteolake.schemas import DAILY, DAILY_KEY, MEASURES, READING, SITE
@@ -24,6 +24,9 @@ from meteolake.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+# Longer spans leave fewer daily sums to shuffle; shorter ones spread a busy site more evenly.
+_SHARD_SPAN = 6 * HOUR
+
 
 @dataclass(frozen=True)
 class CorrectionReport:
@@ -35,13 +38,19 @@ class CorrectionReport:
     rows_written: int = 0
 
 
-def latest_versions(distinct: DataFrame) -> DataFrame:
+def latest_versions(distinct: DataFrame, *placed_by: str) -> DataFrame:
     """Of the readings with the same site and time, those that were ingested last.
 
     Readings without a time or a place replace nothing. Each task drops what it sees replaced before
-    the shuffle, so a sensor with a stuck clock does not fill one task.
+    the shuffle, so a sensor with a stuck clock does not fill one task. If the rows are partitioned
+    by columns in which versions agree, naming them saves the shuffle.
     """
     comparable = is_finite(*SITE) & F.isnotnull("timestamp")
+    if placed_by:
+        # Unlike a rank, a maximum can use the order that first_copies leaves.
+        last = F.max("ingested_at").over(Window.partitionBy(*SITE, "timestamp", *placed_by))
+        survives = F.when(comparable, F.expr("ingested_at <=> last")).otherwise(True)
+        return distinct.withColumn("last", last).where(survives).drop("last")
     on_its_own = F.when(comparable, None).otherwise(F.struct("ingested_at", *MEASURES))
     versions = Window.partitionBy(*SITE, "timestamp", on_its_own).orderBy(F.desc("ingested_at"))
     return distinct.withColumn("age", F.rank().over(versions)).where("age = 1").drop("age")
@@ -53,18 +62,35 @@ def recompute_corrected_view(spark: SparkSession, lake: Lake, view: KeyedTable)
     A reading dates from its first ingest, so a retry does not undo a correction.
     """
     lake.require_apart(spark, view.path)
-    seen = Observation()
-    distinct = first_copies(lake.read(spark)).observe(
-        seen, F.sum("copies").alias("rows"), F.count("*").alias("readings")
+    seen: list[Observation] = []
+
+    def settle(rows: DataFrame, *placed_by: str) -> DataFrame:
+        seen.append(Observation())
+        distinct = first_copies(rows, *placed_by).observe(
+            seen[-1], F.expr("coalesce(sum(copies), 0) AS rows"), F.count("*").alias("readings")
+        )
+        return latest_versions(distinct, *placed_by).select(*READING.names)
+
+    # All copies and versions of a reading have one shard. Windows share a shuffle by this hash,
+    # which they would not with floating-point keys; it is added afterwards to keep the rows narrow.
+    shard = F.xxhash64(*SITE, period_index("timestamp", _SHARD_SPAN))
+    survivors = by_repetition(
+        lake.read(spark),
+        group=[shard],
+        keys=[*SITE, "timestamp"],
+        in_place=lambda rows: settle(rows.repartition(shard).withColumn("shard", shard), "shard"),
+        combining=settle,
+        ungrouped="timestamp IS NULL",
     )
     written = view.replace_all(
-        daily_stats(latest_versions(distinct)),
+        daily_stats(survivors),
         F.sum("record_count").alias("readings"),
         F.count("*").alias("rows"),
     )
     report = CorrectionReport()
     if written["rows"]:
-        rows, readings = seen.get["rows"], seen.get["readings"]
+        rows = sum(part.get["rows"] for part in seen)
+        readings = sum(part.get["readings"] for part in seen)
         replaced = readings - written["readings"]
         report = CorrectionReport(rows, rows - readings, replaced, written["rows"])
     log.info("recomputed %s: %s", view.path, report)

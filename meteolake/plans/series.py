@@ -110,7 +110,8 @@ def _roll_in_place(chunks: DataFrame) -> DataFrame:
     """Combine equal times by a window: it shares the next one's sort and needs no hash table."""
     ties = "OVER (PARTITION BY hour, city, task, rest, age ORDER BY age)"
     parts = (f"{aggregate} {ties} AS {x}" for x, aggregate in _POINT.items())
-    points = _in_both_hours(chunks).selectExpr("*", *parts, f"row_number() {ties} AS tie")
+    gathered = _in_both_hours(to_tasks(chunks))
+    points = gathered.selectExpr("*", *parts, f"row_number() {ties} AS tie")
     return _trailing_hours(points.where("tie = 1"))
 
 

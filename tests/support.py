@@ -164,8 +164,7 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The rows that the stages of ``work`` read from storage, shuffled and wrote."""
+def _stages(spark: SparkSession, work: Callable[[], object]) -> Iterator[Any]:
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     spark.sparkContext.addJobTag(tag)
     try:
@@ -178,5 +177,15 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     numbers = {number for job in jobs for number in job.stageIds()}
     # Spark forgets the stages that it skipped first, and those moved nothing.
     known = (number for number in numbers if tracker.getStageInfo(number).isDefined())
-    stages = map(context.statusStore().lastStageAttempt, known)
+    return map(context.statusStore().lastStageAttempt, known)
+
+
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the stages of ``work`` read from storage, shuffled and wrote."""
+    stages = _stages(spark, work)
     return sum(s.inputRecords() + s.shuffleWriteRecords() + s.outputRecords() for s in stages)
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the stages of ``work`` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))

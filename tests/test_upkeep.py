@@ -22,11 +22,14 @@ from meteolake.sources import files, tables
 from meteolake.sources.lake import Lake
 from meteolake.sources.serving import LiveTable
 from tests.support import (
+    INF,
+    NAN,
     assert_same,
     at,
     frame,
     physical_plan,
     reading,
+    rows_shuffled,
     run_sql,
     settings,
     write_tables,
@@ -215,6 +218,42 @@ def test_a_correction_replaces_a_reading_and_a_retry_does_not_undo_it(spark, vie
     assert sorted(found) == [("Hanoi", 30.0, 2), ("Unknown", 20.0, 3)]
 
 
+def test_corrections_shuffle_each_reading_once(spark, view, tmp_path):
+    rows = [reading(longitude=float(n % 10), timestamp=at(minutes=n)) for n in range(2000)]
+    lake = tables.lake(write_tables(tmp_path / "data", lake_readings=rows))
+    shuffled = rows_shuffled(spark, lambda: revisions.recompute_corrected_view(spark, lake, view))
+    assert shuffled < 1.1 * len(rows)
+
+
+def test_a_stuck_clock_is_settled_before_its_versions_meet(spark, view, tmp_path):
+    rows = [reading(ingested_at=at(hours=n), temperature=float(n % 10)) for n in range(2000)]
+    lake = tables.lake(write_tables(tmp_path / "data", lake_readings=rows))
+
+    def correct():
+        report = revisions.recompute_corrected_view(spark, lake, view)
+        assert report == revisions.CorrectionReport(2000, 1990, 9, 1)
+
+    assert rows_shuffled(spark, correct) < 50
+
+
+@pytest.mark.parametrize("stuck", [0, 3000])
+def test_corrections_and_their_report_hold_with_nulls_and_copies(spark, view, tmp_path, stuck):
+    rows = [reading(longitude=float(n % 50), timestamp=at(minutes=n)) for n in range(1000)]
+    versions = [(1, "B", NAN), (1, "A", NAN), (2, "C", None), (2, "D", -0.0), (3, "E", 0.0)]
+    places = {}, {"timestamp": None}, {"latitude": None}, {"latitude": NAN}, {"longitude": INF}
+    rows += [
+        reading(ingested_at=at(hours=hour), city=city, temperature=value, **place)
+        for hour, city, value in versions
+        for place in places
+    ]
+    rows += [reading(longitude=-0.0, ingested_at=at(hours=1), humidity=None), *rows[1:2] * stuck]
+    data_dir = write_tables(tmp_path / "data", lake_readings=rows)
+    report = revisions.recompute_corrected_view(spark, tables.lake(data_dir), view)
+    assert report == revisions.CorrectionReport(1026 + stuck, 10 + stuck, 2, 7)
+    assert_same(view.read(spark), run_sql(data_dir, revisions.CORRECTED_DAILY_STATS_SQL))
+    assert view.read(spark).where("string(min_temperature) = '-0.0'").isEmpty()
+
+
 def test_a_withdrawal_that_is_interrupted_and_repeated_ends_the_same(
     spark, odd_dir, lake, view, tmp_path, monkeypatch
 ):
