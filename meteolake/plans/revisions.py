@@ -74,11 +74,15 @@ def recompute_corrected_view(spark: SparkSession, lake: Lake, view: KeyedTable)
     # All copies and versions of a reading have one shard. Windows share a shuffle by this hash,
     # which they would not with floating-point keys; it is added afterwards to keep the rows narrow.
     shard = F.xxhash64(*SITE, period_index("timestamp", _SHARD_SPAN))
+
+    def in_shards(rows: DataFrame, _count: int) -> DataFrame:
+        return settle(rows.repartition(shard).withColumn("shard", shard), "shard")
+
     survivors = by_repetition(
         lake.read(spark),
         group=[shard],
         keys=[*SITE, "timestamp"],
-        in_place=lambda rows: settle(rows.repartition(shard).withColumn("shard", shard), "shard"),
+        in_place=in_shards,
         combining=settle,
         ungrouped="timestamp IS NULL",
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteolake import session
 from meteolake.functions.cities import in_known_city
 from meteolake.functions.clock import (
     DAY,
@@ -19,12 +20,17 @@ from meteolake.functions.clock import (
     whole_seconds,
 )
 from meteolake.functions.measures import is_finite
-from meteolake.operators.joins import Lookup, crowded_keys
+from meteolake.operators.joins import Lookup, by_repetition, crowded_keys
 from meteolake.operators.ranks import with_median
 from meteolake.operators.sequences import overlapping_days, runs
 from meteolake.schemas import SITE
 from meteolake.sources import tables
 
+# Longer spans leave fewer daily sums to shuffle; shorter ones spread a large city more evenly.
+_CITY_SPAN = 6 * HOUR
+# About a megabyte of shuffled readings, the size below which Spark merges partitions of its own.
+_LEAST_TASK_ROWS = 50_000
+
 
 def temperature_series(readings: DataFrame) -> DataFrame:
     """One point per site and timestamp, with the highest finite temperature reported for it."""
@@ -117,14 +123,25 @@ def spikes(readings: DataFrame, jump: float = 6.0, within: int = 4 * HOUR) -> Da
     )
 
 
-def site_hours(readings: DataFrame) -> DataFrame:
-    """Each site's mean finite ``temperature`` per labelled city and UTC ``hour``."""
+def _usable_in_city(readings: DataFrame) -> DataFrame:
     usable = readings.where(is_finite(*SITE, "temperature") & in_known_city())
-    return (
-        usable.where("timestamp IS NOT NULL")
-        .groupBy("city", period_start("timestamp", HOUR).alias("hour"), *SITE)
-        .agg(F.expr("avg(temperature) AS temperature"))
-    )
+    return usable.where("timestamp IS NOT NULL")
+
+
+def site_hours(readings: DataFrame, *placed_by: str) -> DataFrame:
+    """Each site's mean finite ``temperature`` per labelled city and UTC ``hour``.
+
+    If the rows are partitioned by the city and columns that are constant within an hour, naming
+    those saves the shuffle.
+    """
+    usable, hour = _usable_in_city(readings), period_start("timestamp", HOUR).alias("hour")
+    if placed_by:
+        # A window needs no hash table, and its sort also serves later windows over a city's hour.
+        own = Window.partitionBy("hour", "city", *placed_by, *SITE).orderBy("hour")
+        means = {"temperature": F.avg("temperature").over(own), "nth": F.row_number().over(own)}
+        hourly = usable.select("city", hour, *SITE, "temperature", *placed_by)
+        return hourly.withColumns(means).where("nth = 1").drop("nth")
+    return usable.groupBy("city", hour, *SITE).agg(F.expr("avg(temperature) AS temperature"))
 
 
 def crowded_cities(readings: DataFrame) -> Lookup | None:
@@ -133,14 +150,40 @@ def crowded_cities(readings: DataFrame) -> Lookup | None:
     return crowded_keys(sensors, ["city"])
 
 
+def _with_city_medians(readings: DataFrame, min_sites: int) -> DataFrame:
+    """The :func:`site_hours` in which ``min_sites`` of the city reported, with their ``median``."""
+    group, crowded = ["city", "span"], crowded_cities(readings)
+
+    def in_place(rows: DataFrame, count: int) -> DataFrame:
+        # Up to two readings per mean are sorted, in coarser groups; more tasks keep each as small.
+        most = 3 * session.shuffle_partitions(rows.sparkSession)
+        tasks = min(most, count // _LEAST_TASK_ROWS)
+        gathered = rows.repartition(tasks, *group) if tasks > 1 else rows.repartition(*group)
+        hours = site_hours(gathered, "span")
+        return with_median(hours, ["hour", *group], "temperature", min_sites, crowded).drop("span")
+
+    def combining(rows: DataFrame) -> DataFrame:
+        return with_median(site_hours(rows), ["hour", "city"], "temperature", min_sites, crowded)
+
+    if crowded is not None:
+        return combining(readings)
+    hourly = _usable_in_city(readings).select(
+        period_index("timestamp", _CITY_SPAN).alias("span"),
+        period_start("timestamp", HOUR).alias("timestamp"),
+        "temperature",
+        *SITE,
+        "city",
+    )
+    return by_repetition(hourly, group, [*SITE, "timestamp"], in_place, combining)
+
+
 def against_neighbours(readings: DataFrame, min_sites: int = 3, limit: float = 3.0) -> DataFrame:
     """Per site and day, its temperature next to the hourly medians of its city's sites.
 
     Only hours in which ``min_sites`` of the city reported are compared, and they weigh the same. A
     day is ``suspect`` if the two differ by more than ``limit`` degrees.
     """
-    hours, crowded = site_hours(readings), crowded_cities(readings)
-    compared = with_median(hours, ["hour", "city"], "temperature", min_sites, crowded)
+    compared = _with_city_medians(readings, min_sites)
     days = compared.groupBy("city", *SITE, utc_date("hour").alias("date")).agg(
         F.expr("int(count(*)) AS hour_count"),
         F.expr("avg(temperature) AS site_temperature"),

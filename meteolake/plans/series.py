@@ -106,7 +106,7 @@ def _trailing_hours(points: DataFrame) -> DataFrame:
     )
 
 
-def _roll_in_place(chunks: DataFrame) -> DataFrame:
+def _roll_in_place(chunks: DataFrame, _count: int) -> DataFrame:
     """Combine equal times by a window: it shares the next one's sort and needs no hash table."""
     ties = "OVER (PARTITION BY hour, city, task, rest, age ORDER BY age)"
     parts = (f"{aggregate} {ties} AS {x}" for x, aggregate in _POINT.items())

@@ -111,7 +111,7 @@ def test_only_groups_beyond_the_limit_are_crowded(spark):
 
 def test_a_hot_key_is_combined_first_and_the_other_tasks_are_not(spark):
     def counted(method):
-        return lambda part: part.groupBy("task", "k").count().selectExpr("*", f"'{method}' AS how")
+        return lambda part, *_: part.groupBy("task", "k").count().withColumn("how", F.lit(method))
 
     rows = table(spark, [(key,) for key in range(400)] + [(None,)] * 100, layout(k=LONG))
     found = by_repetition(rows, ["k"], ["k"], counted("in place"), counted("combining")).collect()

@@ -8,11 +8,25 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake import session
 from meteolake.operators.boxes import BoxIndex
 from meteolake.operators.daily import daily_stats
 from meteolake.plans import climate, heat_maps, ingest_health, repairs, sensor_health, series
 from meteolake.schemas import CITY_BOX, DAILY, LISTED_SITE, READING
-from tests.support import HANOI, NAN, at, frame, reading, records, settings
+from tests.support import (
+    HANOI,
+    INF,
+    NAN,
+    assert_same,
+    at,
+    frame,
+    reading,
+    records,
+    rows_shuffled,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -112,6 +126,47 @@ def test_a_tendency_looks_back_three_to_four_hours(lake):
     ]
 
 
+@pytest.mark.parametrize(("per_hour", "most"), [(1, 1.3), (30, 0.2)])
+def test_neighbours_are_shuffled_once_or_combined_first(spark, lake, per_hour, most):
+    points = [(step / per_hour, 20.0) for step in range(480)]
+    rows = [row for x in range(8) for row in by_hour("temperature", points, longitude=float(x))]
+    shuffled = rows_shuffled(spark, lambda: sensor_health.against_neighbours(lake(rows)).collect())
+    assert shuffled < most * len(rows)
+
+
+@pytest.mark.parametrize(("stuck", "rows_per_task"), [(0, 100), (3000, 100), (0, 10)])
+def test_neighbours_compare_alike_by_any_method_with_nulls_and_copies(
+    spark, tmp_path, monkeypatch, stuck, rows_per_task
+):
+    # Even these few rows are dealt over many tasks.
+    monkeypatch.setattr(sensor_health, "_LEAST_TASK_ROWS", 1)
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    rows = [
+        reading(
+            city=city,
+            longitude=float(site),
+            timestamp=epoch + timedelta(minutes=40 * step),
+            temperature=float((site * 5 + step) % 13),
+        )
+        for city, sites in {"A": 2, "B": 3, "C": 12, "Unknown": 3, None: 3}.items()
+        for site in range(sites)
+        for step in range(-40, 40)
+        if (site + step) % 7
+    ]
+    last = reading(city="B", longitude=-0.0, timestamp=epoch - timedelta.resolution)
+    rows += rows[::9] + [last] * (1 + stuck)
+    rows += [
+        reading(city="B", timestamp=epoch, **{name: value})
+        for name in ("temperature", "latitude")
+        for value in (None, NAN, INF)
+    ]
+    data_dir = write_tables(tmp_path, lake_readings=[*rows, reading(city="B", timestamp=None)])
+    with settings(spark, {session.ROWS_PER_TASK: rows_per_task}):
+        found = sensor_health.neighbour_check(spark, data_dir).toArrow()
+    assert set(found["city"].to_pylist()) == {"B", "C"}
+    assert_same(found, run_sql(data_dir, sensor_health.NEIGHBOUR_CHECK_SQL))
+
+
 def test_the_map_wraps_at_the_date_line_and_ends_at_the_pole(lake):
     found = heat_maps.heat_map(lake([reading(longitude=179.9, latitude=89.9)]))
     expected = [(row, column) for row in (358, 359) for column in (-720, 718, 719)]
