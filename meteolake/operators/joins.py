rolling_hour_temperature: sort half as many readings per task

Symptom: On a large lake with busy cities, the fullest task took more memory than with two shuffles.
Evidence: It sorts readings of equal time before they are combined, and several busy chunks can meet in it.
Fix: Send each task's even and odd chunks to separate tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 730 -> 621 s, shuffle 5.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3082 -> 2686 s, shuffle 27.87 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 5.79 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 602 -> 686 s, shuffle 4.57 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -126,12 +126,14 @@ def by_group_size(
     return ordinary.unionByName(across_tasks(crowded.join(rows, "left_semi")))
 
 
-def to_tasks(rows: DataFrame) -> DataFrame:
+def to_tasks(rows: DataFrame, halved_by: str) -> DataFrame:
     """Shuffle rows to the ``task`` that :func:`by_repetition` gave them.
 
-    Windows and aggregates that name ``task`` among their keys share this shuffle.
+    Windows and aggregates that name ``task`` among their keys share this shuffle. As a task may get
+    two rows per key, each is split by the parity of ``halved_by``, a whole number of the group.
     """
-    return rows.repartitionById(session.shuffle_partitions(rows.sparkSession), "task")
+    halves = rows.withColumn("task", F.expr(f"int(2 * task + pmod({halved_by}, 2))"))
+    return halves.repartitionById(2 * session.shuffle_partitions(rows.sparkSession), "task")
 
 
 def by_repetition(

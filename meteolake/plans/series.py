@@ -110,7 +110,7 @@ def _roll_in_place(chunks: DataFrame, _count: int) -> DataFrame:
     """Combine equal times by a window: it shares the next one's sort and needs no hash table."""
     ties = "OVER (PARTITION BY hour, city, task, rest, age ORDER BY age)"
     parts = (f"{aggregate} {ties} AS {x}" for x, aggregate in _POINT.items())
-    gathered = _in_both_hours(to_tasks(chunks))
+    gathered = _in_both_hours(to_tasks(chunks, "chunk"))
     points = gathered.selectExpr("*", *parts, f"row_number() {ties} AS tie")
     return _trailing_hours(points.where("tie = 1"))
 
@@ -119,7 +119,7 @@ def _roll_combining(chunks: DataFrame) -> DataFrame:
     """Combine equal times before the chunks are gathered, at the price of a second shuffle."""
     parts = (F.expr(f"{aggregate} AS {x}") for x, aggregate in _POINT.items())
     points = chunks.groupBy("task", "chunk", "city", "timestamp").agg(*parts)
-    return _trailing_hours(_in_both_hours(to_tasks(points)))
+    return _trailing_hours(_in_both_hours(to_tasks(points, "chunk")))
 
 
 def rolling_hour(readings: DataFrame) -> DataFrame:
